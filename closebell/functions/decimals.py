@@ -53,7 +53,7 @@ def to_ticks(price: str, kind: str = "bigint") -> Column:
 
 def mean_price(tick_sum: str, count: int) -> Column:
     """The exact mean of `count` prices, given their sum in ticks, rounded to the price type."""
-    return F.expr(_from_half_units(f"({tick_sum}) * 2 div {count}", DecimalType(12, 4)))
+    return F.expr(_from_half_units(f"bigint(({tick_sum}) * 2) div {count}", DecimalType(12, 4)))
 
 
 def relative_change(value: str, previous: str, result: DecimalType) -> Column:

@@ -62,8 +62,7 @@ def violations(rows: DataFrame, rules: Sequence[Rule], *keep: str) -> DataFrame:
         f"CASE WHEN {rule.breach} THEN struct('{rule.column}' AS column_name, '{rule.name}' AS rule_name) END"
         for rule in rules
     )
-    broken = rows.where(first_breach(rules).isNotNull())
-    return broken.selectExpr(*keep, f"inline(array_compact(array({findings})))")
+    return rows.selectExpr(*keep, f"inline(array_compact(array({findings})))")
 
 
 def breach_summary(rules: Sequence[Rule], key: Sequence[str]) -> list[Column]:

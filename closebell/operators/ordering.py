@@ -14,12 +14,17 @@ BLOCK_BITS = 16
 _ROW_COUNTER_BITS = 33
 
 
-def with_serial_number(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
+def with_serial_number(
+    rows: DataFrame, order: Sequence[str], name: str, after: int = 0, count: int | None = None
+) -> DataFrame:
     """Number all rows in the given order without gaps, starting at `after` + 1.
 
     Rows are sorted into ranges of about equal size and counted there. Only one offset per range
     is combined centrally and broadcast. The ranges are sampled, so they are fixed by a checkpoint.
+    A known `count` of rows that fits one block is simply numbered by one task.
     """
+    if count is not None and count <= 2**BLOCK_BITS:
+        return rows.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long") + after)
     sorted_rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     placed = materialize(sorted_rows.withColumn("_place", F.monotonically_increasing_id())).selectExpr(
         "*", f"shiftright(_place, {_ROW_COUNTER_BITS}) AS _range"

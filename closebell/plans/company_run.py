@@ -79,10 +79,10 @@ def preview_roster_changes(store: Store, pages: DataFrame) -> DataFrame:
     """
     newest = rosters.parse_pages(rosters.newest_pages(pages))
     with store.changes() as changes:
-        unreadable = set_aside(changes, UNREADABLE_PAGES, newest)
+        set_aside(changes, UNREADABLE_PAGES, newest)
     entries = rosters.roster_entries(newest)
-    preview = roster_changes(store.read(COMPANY), entries)
-    return preview.where("false") if unreadable or entries.isEmpty() else preview
+    usable = rosters.unreadable_pages(newest).isEmpty() and not entries.isEmpty()
+    return roster_changes(store.read(COMPANY), entries).where(F.lit(usable))
 
 
 def roster_reconciliation(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -24,7 +24,9 @@ from closebell.sources.fetching import FETCH_RESULTS, fetch_with_retry, with_rec
 from closebell.sources.folder import read_table
 from closebell.sources.profiles import with_profile
 from closebell.sources.providers import Provider, count_bar_lines, count_profiles, recorded_provider, url_provider
-from closebell.tables import BAR_FETCHES, COMPANY, PROFILE_FETCHES, Partitioning
+from closebell.tables import BAR_FETCHES, COMPANY, PROFILE_FETCHES, Partitioning, Table
+
+_SETTINGS = "spark.closebell.provider"
 
 _BY_OUTCOME = Partitioning("outcome", "if(succeeded, 'answers', 'errors')")
 BAR_DOWNLOADS = replace(FETCH_RESULTS, name="bar_downloads", partitioning=_BY_OUTCOME)
@@ -56,6 +58,17 @@ class Service:
         return with_recorded_answers(requests, self.recording, self.policy.max_attempts)
 
 
+def configured_service(spark: SparkSession, kind: str) -> Service:
+    """The provider of `bars` or `profiles` that the session's settings name.
+
+    `spark.closebell.provider.<kind>Url` is a template for `providers.url_provider`. The settings
+    `callsPerSecond` and `connections` under the same prefix limit the whole cluster's requests.
+    """
+    rate = float(spark.conf.get(f"{_SETTINGS}.callsPerSecond", "2"))
+    connections = int(spark.conf.get(f"{_SETTINGS}.connections", "4"))
+    return Service(url_provider(spark.conf.get(f"{_SETTINGS}.{kind}Url")), FetchPolicy.at_rate(rate, connections))
+
+
 def download_bars(store: Store, requests: DataFrame, service: Service) -> None:
     """Store the accepted answer or the final error of each request, as `answers` and `errors`."""
     with store.changes() as changes:
@@ -111,10 +124,14 @@ def live_provider_fetch(spark: SparkSession, data_dir: str, store_dir: str | Non
 
     See `configured_service` for naming the provider. Without one, recorded answers are replayed.
     """
+
+    def service(kind: str, recording: Table) -> Service:
+        if spark.conf.get(f"{_SETTINGS}.{kind}Url", None):
+            return configured_service(spark, kind)
+        return Service.replaying(read_table(spark, data_dir, recording))
+
     store = trial_store(spark, data_dir, store_dir)
-    profiles = configured_service(spark, "profiles") or Service.replaying(read_table(spark, data_dir, PROFILE_FETCHES))
-    bars = configured_service(spark, "bars") or Service.replaying(read_table(spark, data_dir, BAR_FETCHES))
-    download_active_tickers(store, profiles, bars)
+    download_active_tickers(store, service("profiles", PROFILE_FETCHES), service("bars", BAR_FETCHES))
     profile_results = store.read(PROFILE_DOWNLOADS).withColumn("request_kind", F.lit("profile"))
     results = profile_results.unionByName(store.read(BAR_DOWNLOADS).withColumn("request_kind", F.lit("bars")))
     return results.select("ticker", "request_kind", "attempts", "succeeded", "records", "error_type")
@@ -126,17 +143,3 @@ def provider_price_refresh(spark: SparkSession, data_dir: str, store_dir: str |
     with suppress(DataRejected):
         refresh_from_provider(store, Service.replaying(read_table(spark, data_dir, BAR_FETCHES)))
     return price_run.bars_with_indicators(store)
-
-
-def configured_service(spark: SparkSession, kind: str) -> Service | None:
-    """The provider of `bars` or `profiles` that the session's settings name, if any.
-
-    `spark.closebell.provider.<kind>Url` is a template for `providers.url_provider`. The settings
-    `callsPerSecond` and `connections` under the same prefix limit the whole cluster's requests.
-    """
-    prefix = "spark.closebell.provider"
-    template = spark.conf.get(f"{prefix}.{kind}Url", None)
-    if template is None:
-        return None
-    rate, connections = spark.conf.get(f"{prefix}.callsPerSecond", "2"), spark.conf.get(f"{prefix}.connections", "4")
-    return Service(url_provider(template), FetchPolicy.at_rate(float(rate), int(connections)))

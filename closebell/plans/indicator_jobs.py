@@ -4,10 +4,10 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from closebell.errors import ConstraintViolation
 from closebell.functions.decimals import to_price
-from closebell.operators.constraints import duplicate_keys, orphan_keys
+from closebell.operators.constraints import Rule, breach_summary, raise_on_breach
 from closebell.operators.incremental import changed_indicators, for_tickers, overlay
 from closebell.operators.indicators import SERIES_COLUMNS, with_indicators
 from closebell.operators.merge import keep_last
@@ -68,19 +68,19 @@ def upsert_corrected_indicators(store: Store, staged: DataFrame) -> None:
     batch = materialize(
         with_indicators(overlay(for_tickers(prices.drop("created_at"), corrections), corrections)).where("is_new")
     )
-    changes = store.changes()
-    changes.upsert(PROVISIONAL_INDICATORS, batch)
-    require_one_row_per_bar(changes.preview(PROVISIONAL_INDICATORS), prices.unionByName(corrections, True))
-    changes.publish()
+    # An upsert keeps the keys of both sides, once each, so these are the keys of its result.
+    keys = store.read(PROVISIONAL_INDICATORS).join(batch, list(BAR_KEY), "left_anti").unionByName(batch, True)
+    require_one_row_per_bar(keys, prices.unionByName(corrections, True))
+    with store.changes() as changes:
+        changes.upsert(PROVISIONAL_INDICATORS, batch)
 
 
 def require_one_row_per_bar(indicators: DataFrame, bars: DataFrame) -> None:
     """Raise `ConstraintViolation` if an indicator key occurs twice or has no bar."""
-    repeated = duplicate_keys(indicators, BAR_KEY).selectExpr(*BAR_KEY, "'is not unique' AS fault")
-    orphaned = orphan_keys(indicators, bars, BAR_KEY).selectExpr(*BAR_KEY, "'has no price row' AS fault")
-    found = repeated.unionByName(orphaned).selectExpr("min(concat_ws(' ', ticker, trade_date, fault))").first()[0]
-    if found:
-        raise ConstraintViolation(f"the indicator key {found}")
+    both = indicators.selectExpr(*BAR_KEY, "true AS is_indicator").union(bars.selectExpr(*BAR_KEY, "false"))
+    keys = both.groupBy(*BAR_KEY).agg(F.count_if("is_indicator").alias("copies"), F.count("*").alias("holders"))
+    rules = [Rule("repeated_key", "copies > 1"), Rule("no_price_row", "copies = holders")]
+    raise_on_breach(INDICATORS, keys.agg(*breach_summary(rules, BAR_KEY)).first())
 
 
 def indicator_rebuild(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

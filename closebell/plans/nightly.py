@@ -1,14 +1,12 @@
 """The nightly job: the company run, then the price run on the companies that result."""
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.errors import DataRejected
 from closebell.plans.company_run import sync_companies
 from closebell.plans.price_run import refresh_prices
-from closebell.plans.runs import RunSummary
+from closebell.plans.runs import COMPANY_JOB, STOCK_JOB, RunSummary
 from closebell.plans.trials import trial_store
 from closebell.settings import RefreshPolicy
 from closebell.sinks.store import Store
@@ -16,30 +14,25 @@ from closebell.sources.folder import read_table
 from closebell.tables import COMPANY, INDICATORS, PRICES, PROFILE_FETCHES, RAW_BARS, ROSTER_PAGES
 
 
-class Night(NamedTuple):
-    """For each of the two runs, its summary or the reason why it was refused."""
-
-    companies: RunSummary | DataRejected
-    prices: RunSummary | DataRejected
-
-
 def run_night(
     store: Store, pages: DataFrame, fetches: DataFrame, raw_bars: DataFrame, policy: RefreshPolicy = RefreshPolicy()
-) -> Night:
+) -> dict[str, RunSummary | DataRejected]:
     """Run both jobs, so that joiners are backfilled and leavers stop refreshing the same night.
 
     Each run has its own ledger row and commit. If the company run is refused, prices are still
-    refreshed for the companies known before.
+    refreshed for the companies known before. Returns each job's summary or refusal.
     """
-    try:
-        companies = sync_companies(store, pages, fetches)
-    except DataRejected as refusal:
-        companies = refusal
-    try:
-        prices = refresh_prices(store, raw_bars, policy)
-    except DataRejected as refusal:
-        prices = refusal
-    return Night(companies, prices)
+    jobs = {
+        COMPANY_JOB: lambda: sync_companies(store, pages, fetches),
+        STOCK_JOB: lambda: refresh_prices(store, raw_bars, policy),
+    }
+    outcomes = {}
+    for name, job in jobs.items():
+        try:
+            outcomes[name] = job()
+        except DataRejected as refusal:
+            outcomes[name] = refusal
+    return outcomes
 
 
 def nightly_run(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -16,9 +16,11 @@ def reject_table(name: str, columns: Mapping[str, str]) -> Table:
     return Table(name, {**columns, "reason": "string"}, partitioning=Partitioning("rejected_for", "reason"))
 
 
-def set_aside(changes: Changes, table: Table, rows: DataFrame) -> list[str]:
+def set_aside(changes: Changes, table: Table, rows: DataFrame) -> None:
     """Append the rows that have a `reason` to a reject table, and warn of the reasons found."""
-    reasons = changes.append(table, rows.where("reason IS NOT NULL"))
-    if reasons:
-        logger.warning("rows were set aside in %s for: %s", table.name, ", ".join(reasons))
-    return reasons
+
+    def warn(reasons: list[str]) -> None:
+        if reasons:
+            logger.warning("rows were set aside in %s for: %s", table.name, ", ".join(reasons))
+
+    changes.append(table, rows.where("reason IS NOT NULL"), on_written=warn)

@@ -96,7 +96,6 @@ def audited_run(store: Store, job_name: str, first_task: Task) -> Iterator[Run]:
     run = Run(store, job_id, first_task)
     try:
         yield run
-        run.task = CLOSE_RUN
         close_runs(store, run.changes, [run.summary])
         run.changes.publish()
     except Exception as error:
@@ -178,7 +177,7 @@ def append_with_new_ids(
 ) -> None:
     """Append `count` rows under consecutive ids, given out in `order`."""
     ids = take_ids(store, changes, table, count)
-    changes.append(table, with_serial_number(rows, order, *table.key, after=ids.start - 1))
+    changes.append(table, with_serial_number(rows, order, *table.key, after=ids.start - 1, count=count))
 
 
 def latest_run_with_errors(store: Store) -> DataFrame:

@@ -64,3 +64,10 @@ def price_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     store = trial_store(spark, data_dir, store_dir)
     load_staged_prices(store, read_table(spark, data_dir, STAGED_PRICES), repair_indicators=False)
     return store.read(PRICES)
+
+
+def staged_load_repair(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Trial of loading the staged prices with their indicators: the indicator rows that it wrote."""
+    store = trial_store(spark, data_dir, store_dir)
+    load_staged_prices(store, read_table(spark, data_dir, STAGED_PRICES))
+    return store.read(INDICATORS).drop("created_at")

@@ -1,6 +1,14 @@
 """DuckDB statements of the verdicts on staged loads and of the price table after them."""
 
-from closebell.sql_fragments import BAR_VALUE_LIST, ROUNDED_STAGED, STORABLE, TRIAL_TIMESTAMP, laid_over
+from closebell.sql_fragments import (
+    BAR_VALUE_LIST,
+    INDICATOR_LIST,
+    ROUNDED_STAGED,
+    STORABLE,
+    TRIAL_TIMESTAMP,
+    laid_over,
+    with_indicators,
+)
 
 _JUDGED_ROWS = f"""
 SELECT *, bool_or(bad) OVER (PARTITION BY load_id) AS rejected
@@ -25,3 +33,8 @@ WITH winners AS (
     FROM ({_JUDGED_ROWS}) WHERE NOT rejected
     QUALIFY stage_seq = max(stage_seq) OVER (PARTITION BY ticker, trade_date))
 SELECT * EXCLUDE (is_new) FROM {laid_over("winners")}"""
+
+INDICATORS_CHANGED_BY_LOADS = f"""
+SELECT ticker, trade_date, {INDICATOR_LIST} FROM ({with_indicators(f"({MERGED_PRICES})")})
+EXCEPT
+SELECT ticker, trade_date, {INDICATOR_LIST} FROM ({with_indicators("daily_stock_price")})"""

@@ -12,11 +12,13 @@ from closebell.operators.constraints import (
     length_rules,
     not_null_rules,
     orphan_keys,
+    row_rules,
     unrounded_price_rules,
     value_rules,
     violations,
 )
 from closebell.plans.staged_loads import rounded
+from closebell.sinks.store import Store
 from closebell.sources.folder import read_table
 from closebell.sources.profiles import with_profile
 from closebell.tables import (
@@ -31,6 +33,7 @@ from closebell.tables import (
     RAW_BARS,
     RUN_MESSAGES,
     STAGED_PRICES,
+    STORED_TABLES,
 )
 
 # The columns that should identify a row. Staged prices are held to the key they are bound for.
@@ -119,6 +122,24 @@ def check_audit_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("source_table", "msg_id", "rule_name", "job_id").distinct()
 
 
+def check_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every rule and key of each stored table in the folder, the rows that break it; all should be 0."""
+    store = Store(spark, data_dir, seed_dir=data_dir)
+    counts = []
+    for table in filter(store.has, STORED_TABLES):
+        rows, source = store.read(table), f"'{table.name}' AS source_table"
+        rules = row_rules(table, list(table.columns))
+        per_rule = ", ".join(f"'{rule.label}', count_if({rule.breach})" for rule in rules)
+        counts.append(rows.selectExpr(source, f"stack({len(rules)}, {per_rule}) AS (rule_name, bad_rows)"))
+        offenders = {"primary_key": duplicate_keys(rows, table.key).selectExpr("copies AS bad_rows")}
+        if parent := table.parent:
+            orphans = orphan_keys(rows, store.read(parent), parent.key)
+            offenders["foreign_key"] = orphans.selectExpr("orphan_rows AS bad_rows")
+        for name, keys in offenders.items():
+            counts.append(keys.selectExpr(source, f"'{name}' AS rule_name", "coalesce(sum(bad_rows), 0) AS bad_rows"))
+    return _union(counts)
+
+
 def _union(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 

@@ -15,6 +15,8 @@ from closebell.operators.constraints import require_valid
 from closebell.session import is_local
 from closebell.tables import Table
 
+URL_SETTING = "spark.closebell.jdbc.url"
+
 
 class Database:
     """A database at a JDBC `url`. At most `connections` tasks use it at once."""
@@ -27,14 +29,14 @@ class Database:
         self._properties = dict(properties or {})
         self._connections = connections
 
-    def create_table(self, table: Table, parent: Table | None = None) -> None:
-        """Create a table with its keys, unless it exists. It refers to `parent` by that one's key."""
+    def create_table(self, table: Table) -> None:
+        """Create a table with its primary and foreign key, unless it exists."""
         clauses = [
             f'"{name}" {_sql_type(table, name)}{" NOT NULL" if name in table.required else ""}'
             for name in table.columns
         ]
         clauses.append(f"PRIMARY KEY ({_names(table.key)})")
-        if parent:
+        if parent := table.parent:
             clauses.append(f"FOREIGN KEY ({_names(parent.key)}) REFERENCES {parent.name} ({_names(parent.key)})")
         if not self._exists(table.name):
             self._execute(f"CREATE TABLE {table.name} ({', '.join(clauses)})")
@@ -115,19 +117,21 @@ class Database:
             connection.close()
 
 
+def configured_database(spark: SparkSession) -> Database:
+    """The database at `spark.closebell.jdbc.url`, with `user` and `password` under the same prefix."""
+    login = {name: spark.conf.get(f"spark.closebell.jdbc.{name}", None) for name in ("user", "password")}
+    return Database(spark, spark.conf.get(URL_SETTING), {name: value for name, value in login.items() if value})
+
+
 @contextmanager
-def configured_database(spark: SparkSession) -> Iterator[Database]:
-    """The database at `spark.closebell.jdbc.url`, with `user` and `password` under the same prefix.
+def trial_database(spark: SparkSession) -> Iterator[Database]:
+    """The configured database, or in a local session without one, an embedded one for this block.
 
-    A local session without that setting gets an embedded in-memory Derby database, which lasts
-    until the block ends. Executors of a cluster could not see it, so there the setting is required.
+    That is an in-memory Derby database, which the executors of a cluster could not see.
     """
-    settings = {name: spark.conf.get(f"spark.closebell.jdbc.{name}", None) for name in ("url", "user", "password")}
-    if url := settings.pop("url"):
-        yield Database(spark, url, {name: value for name, value in settings.items() if value is not None})
+    if spark.conf.get(URL_SETTING, None) or not is_local(spark):
+        yield configured_database(spark)
         return
-    if not is_local(spark):
-        raise RuntimeError("set spark.closebell.jdbc.url to a database that all executors can reach")
     java = spark._jvm.java
     java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:closebell{uuid.uuid4().hex}"

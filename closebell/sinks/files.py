@@ -9,12 +9,13 @@ class Folder:
     """A folder on HDFS, an object store or a local disk. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.root = root.rstrip("/")
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
-        self._system = self._path_class(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._system = self._path_class(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.root = self._system.makeQualified(self._path_class(root)).toString().rstrip("/")
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        """The full path of a name. One that is already a full path, with its scheme, stays."""
+        return name if ":/" in name else f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
         return self._system.exists(self._resolve(name))

@@ -9,16 +9,17 @@ import copy
 import json
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from functools import reduce
-from typing import Any, Self
+from typing import Any, NamedTuple, Self
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from closebell.errors import ConcurrentWrite
 from closebell.operators.merge import upsert, with_defaults
 from closebell.sinks.files import Folder
-from closebell.sources.folder import table_path
 from closebell.tables import STORED_TABLES, Table
 
 _UNPARTITIONED = "all"
@@ -28,12 +29,21 @@ def utc_now() -> datetime:
     return datetime.now(UTC)
 
 
+class Write(NamedTuple):
+    """Rows that take the place of the `replaced` partitions of a table, or of all of it for None."""
+
+    table: Table
+    rows: DataFrame
+    replaced: Sequence[str] | None
+    on_written: Callable[[list[str]], None] | None = None
+
+
 class Store:
     """The tables under `root`, as of the last commit that this object has seen or made.
 
-    A new store adopts those of `seed_tables` that lie in `seed_dir`. They are read where they
-    are and never changed; a partition moves into the store when it is first rewritten. `clock`
-    supplies every time stamp that jobs write.
+    A new store adopts those of `seed_tables` that `seed_dir`, a plain folder or another store,
+    holds. They are read where they are and never changed; a partition moves into the store when
+    it is first rewritten. `clock` supplies every time stamp that jobs write.
     """
 
     def __init__(
@@ -48,48 +58,38 @@ class Store:
         self.folder = Folder(spark, root)
         self.clock = clock
         self.version = 0
-        self._state: dict[str, dict] = {"tables": {}, "marks": {}}
+        self._tables: dict[str, dict] = {}
+        self._marks: dict[str, Any] = {}
         self.refresh()
         if self.version == 0 and seed_dir is not None:
-            seeds = Folder(spark, seed_dir)
-            for table in seed_tables:
-                if seeds.exists(f"{table.name}.parquet"):
-                    self._state["tables"][table.name] = _entry(table_path(seed_dir, table))
+            self._adopt(Store(spark, seed_dir), seed_tables)
 
     def refresh(self) -> None:
         """Move on to the newest commit, which may be another writer's."""
         commits = [name for name in self.folder.children("_commits") if name.endswith(".json")]
         if commits:
             self.version = int(max(commits).removesuffix(".json"))
-            self._state = json.loads(self.folder.read_text(_commit_file(self.version)))
+            state = json.loads(self.folder.read_text(_commit_file(self.version)))
+            self._tables, self._marks = state["tables"], state["marks"]
 
     def has(self, table: Table) -> bool:
-        return table.name in self._state["tables"]
+        return table.name in self._tables
 
     def mark(self, name: str) -> Any:
         """A note of progress that a job committed together with its data, or None."""
-        return self._state["marks"].get(name)
+        return self._marks.get(name)
 
     def read(self, table: Table, partitions: Iterable[object] | None = None) -> DataFrame:
         """A table, or only some of its partitions. A table that was never written is empty."""
-        return self._scan(self._state, table, partitions)
-
-    def changes(self) -> "Changes":
-        """Begin a commit. Used in a `with` block, it is published unless the block raises."""
-        return Changes(self, self.version, copy.deepcopy(self._state))
-
-    def _scan(self, state: dict[str, dict], table: Table, partitions: Iterable[object] | None = None) -> DataFrame:
-        entry = state["tables"].get(table.name, _entry())
+        entry = self._tables.get(table.name, _entry())
         wanted = None if partitions is None else set(map(str, partitions))
-        parts = []
         paths = [
             self.folder.path(folder)
             for partition, folders in entry["folders"].items()
             if wanted is None or partition in wanted
             for folder in folders
         ]
-        if paths:
-            parts.append(self.spark.read.schema(table.ddl).parquet(*paths))
+        parts = [self.spark.read.schema(table.ddl).parquet(*paths)] if paths else []
         if entry["seed"] and (wanted is None or wanted.difference(entry["rewritten"])):
             seed = self.spark.read.schema(table.ddl).parquet(entry["seed"])
             if wanted is not None:
@@ -99,10 +99,29 @@ class Store:
             parts.append(seed)
         return reduce(DataFrame.unionByName, parts) if parts else table.empty(self.spark)
 
+    def changes(self) -> "Changes":
+        """Begin a commit. Used in a `with` block, it is published unless the block raises."""
+        return Changes(self)
+
+    def commit(self, base_version: int, writes: Sequence[Write], marks: dict[str, Any]) -> None:
+        """Run the writes side by side, then publish them, unless `base_version` is no longer the newest."""
+        with ThreadPoolExecutor() as pool:
+            running = [
+                pool.submit(inheritable_thread_target(self.spark)(self.write_files), write.table, write.rows)
+                for write in writes
+            ]
+        tables = copy.deepcopy(self._tables)
+        for write, future in zip(writes, running):
+            _apply(tables, write, future.result())
+        state = {"tables": tables, "marks": self._marks | marks}
+        if not self.folder.create_text(_commit_file(base_version + 1), json.dumps(state, indent=1)):
+            raise ConcurrentWrite(f"{self.folder.root} has changed since version {base_version}; run the job again")
+        self.version, self._tables, self._marks = base_version + 1, tables, state["marks"]
+
     def write_files(self, table: Table, rows: DataFrame) -> dict[str, str]:
         """Write rows where no reader looks yet, and return the new folder of each partition."""
         folder = f"{table.name}/{uuid.uuid4().hex}"
-        rows, layout = table.conform(rows), table.partitioning
+        layout = table.partitioning
         if layout is None:
             rows.write.parquet(self.folder.path(folder))
             return {_UNPARTITIONED: folder}
@@ -112,21 +131,24 @@ class Store:
         rows.write.partitionBy(layout.name).parquet(self.folder.path(folder))
         return {name.partition("=")[2]: f"{folder}/{name}" for name in self.folder.children(folder) if "=" in name}
 
-    def commit(self, base_version: int, state: dict[str, dict]) -> None:
-        """Publish the state that follows `base_version`, unless someone else already has."""
-        if not self.folder.create_text(_commit_file(base_version + 1), json.dumps(state, indent=1)):
-            raise ConcurrentWrite(f"{self.folder.root} has changed since version {base_version}; run the job again")
-        self.version, self._state = base_version + 1, state
+    def _adopt(self, source: "Store", tables: Sequence[Table]) -> None:
+        for table in tables:
+            if entry := source._tables.get(table.name):
+                folders = {value: list(map(source.folder.path, names)) for value, names in entry["folders"].items()}
+                self._tables[table.name] = entry | {"folders": folders}
+            elif source.folder.exists(table.file_name):
+                self._tables[table.name] = _entry(source.folder.path(table.file_name))
 
 
 class Changes:
-    """Writes that become visible together. Until then, the store reads as it did before."""
+    """At most one write per table, all carried out by `publish` and visible together afterwards."""
 
-    def __init__(self, store: Store, base_version: int, state: dict[str, dict]):
+    def __init__(self, store: Store):
         self._store = store
-        self._base_version = base_version
-        self._state = state
+        self._base_version = store.version
         self._now = store.clock()
+        self._writes: list[Write] = []
+        self._marks: dict[str, Any] = {}
 
     def __enter__(self) -> Self:
         return self
@@ -135,57 +157,63 @@ class Changes:
         if error_type is None:
             self.publish()
 
-    def append(self, table: Table, rows: DataFrame) -> list[str]:
-        """Add rows without touching a stored file. Returns the partitions that received some."""
-        return self.replace(table, rows, partitions=())
+    def append(self, table: Table, rows: DataFrame, on_written: Callable[[list[str]], None] | None = None) -> None:
+        """Add rows without touching a stored file. `on_written` learns which partitions received some."""
+        self._stage(Write(table, rows, [], on_written))
 
-    def replace(self, table: Table, rows: DataFrame, partitions: Iterable[object] | None = None) -> list[str]:
+    def replace(self, table: Table, rows: DataFrame, partitions: Iterable[object] | None = None) -> None:
         """Drop the whole table, or the given partitions of it, and append `rows`."""
-        written = self._store.write_files(table, with_defaults(rows, table, self._now))
-        if partitions is None:
-            self._state["tables"].pop(table.name, None)
-        entry = self._state["tables"].setdefault(table.name, _entry())
-        for partition in map(str, partitions or ()):
-            entry["folders"].pop(partition, None)
-            if entry["seed"] and partition not in entry["rewritten"]:
-                entry["rewritten"].append(partition)
-        for partition, folder in written.items():
-            entry["folders"].setdefault(partition, []).append(folder)
-        return sorted(written)
+        self._stage(Write(table, rows, None if partitions is None else list(map(str, partitions))))
 
     def upsert(self, table: Table, batch: DataFrame, overlap: Sequence[object] | None = None) -> None:
-        """Add or overwrite rows by key, at most once per table and commit. Stamps survive.
+        """Add or overwrite rows by key, which is unique in `batch`. Stored time stamps survive.
 
         Only partitions that already hold one of the batch's keys are rewritten; elsewhere the
         new rows are appended. Finding those partitions evaluates `batch` twice more, so pass a
         materialized batch, or name them in `overlap`.
         """
-        if overlap is None and table.partitioning and self._store.has(table):
+        if not self._store.has(table):
+            overlap = []
+        elif overlap is None and table.partitioning:
             stored = self._store.read(table, _partitions_of(table, batch))
             overlap = _partitions_of(table, stored.join(batch, list(table.key), "left_semi"))
-        if overlap == [] or not self._store.has(table):
-            self.append(table, batch)
-            return
         stamped = with_defaults(batch, table, self._now)
         keep = [table.stamp] if table.stamp else []
         self.replace(table, upsert(self._store.read(table, overlap), stamped, table.key, keep), overlap)
 
     def mark(self, name: str, value: Any) -> None:
         """Commit a JSON value along with the data, so that progress and data never disagree."""
-        self._state["marks"][name] = value
-
-    def preview(self, table: Table) -> DataFrame:
-        """A table as it will read once these changes are published."""
-        return self._store._scan(self._state, table)
+        self._marks[name] = value
 
     def publish(self) -> None:
-        self._store.commit(self._base_version, self._state)
+        self._store.commit(self._base_version, self._writes, self._marks)
+
+    def _stage(self, write: Write) -> None:
+        if any(staged.table.name == write.table.name for staged in self._writes):
+            raise ValueError(f"{write.table.name} is already written by this commit")
+        rows = write.table.conform(with_defaults(write.rows, write.table, self._now))
+        self._writes.append(write._replace(rows=rows))
 
 
 def _entry(seed: str | None = None) -> dict:
+    """Where a table lies: an adopted `seed` less its `rewritten` partitions, and `folders` by partition."""
     return {"seed": seed, "rewritten": [], "folders": {}}
 
 
+def _apply(tables: dict[str, dict], write: Write, written: dict[str, str]) -> None:
+    if write.replaced is None:
+        tables.pop(write.table.name, None)
+    entry = tables.setdefault(write.table.name, _entry())
+    for partition in write.replaced or ():
+        entry["folders"].pop(partition, None)
+        if entry["seed"] and partition not in entry["rewritten"]:
+            entry["rewritten"].append(partition)
+    for partition, folder in written.items():
+        entry["folders"].setdefault(partition, []).append(folder)
+    if write.on_written:
+        write.on_written(sorted(written))
+
+
 def _commit_file(version: int) -> str:
     return f"_commits/{version:012d}.json"
 

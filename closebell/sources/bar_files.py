@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from closebell.errors import MissingColumn
-from closebell.operators.cleaning import BAR_FIELDS, PROVIDER_FIELDS
-from closebell.tables import Table
+from closebell.functions.dates import MICROS_PER_DAY
+from closebell.operators.cleaning import BAR_FIELDS, LANDED_FIELDS, PROVIDER_FIELDS
+from closebell.tables import RAW_BARS, Table
 
 DELIVERED_BARS = Table(
     "delivered_bars", {"ingest_seq": "long", "landing_day": "date", "ticker": "string", **BAR_FIELDS}
@@ -35,6 +36,13 @@ def read_bar_files(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, scans, DELIVERED_BARS.empty(spark))
 
 
+def as_raw_bars(delivered: DataFrame) -> DataFrame:
+    """Delivered bars in the shape of the landed feed, as if they had landed at their day's UTC midnight."""
+    midnight = f"timestamp_micros(unix_date(landing_day) * {MICROS_PER_DAY}) AS landed_at"
+    renamed = delivered.withColumnsRenamed(dict(zip(BAR_FIELDS, LANDED_FIELDS)))
+    return RAW_BARS.conform(renamed.selectExpr("*", "NULL AS repaired", midnight))
+
+
 def _layouts(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct header line with the paths of its files; null for files that have none."""
     options = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}

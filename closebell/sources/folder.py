@@ -2,16 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from closebell.sinks.store import Store
 from closebell.tables import Table
 
 
-def table_path(folder: str, table: Table) -> str:
-    return f"{folder.rstrip('/')}/{table.name}.parquet"
-
-
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read a table with its declared schema, so that nothing is inferred from the files."""
-    return spark.read.schema(table.ddl).parquet(table_path(folder, table))
+    """Read a table with its declared schema, so that nothing is inferred from the files.
+
+    If the folder is also a store that holds the table, its latest commit is read instead.
+    """
+    store = Store(spark, folder)
+    if store.has(table):
+        return store.read(table)
+    return spark.read.schema(table.ddl).parquet(store.folder.path(table.file_name))
 
 
 def stream_table(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
@@ -20,4 +23,4 @@ def stream_table(spark: SparkSession, folder: str, table: Table, files_per_batch
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream wants a directory or a glob. This glob matches the one name, whichever it is.
-    return reader.parquet(f"{folder.rstrip('/')}/{{{table.name}.parquet}}")
+    return reader.parquet(f"{folder.rstrip('/')}/{{{table.file_name}}}")

@@ -27,14 +27,15 @@ class Partitioning:
 class Table:
     """A table's columns and what its rows must satisfy.
 
-    `breaches` maps the name of each value rule to the SQL condition that breaks it; a null
-    condition breaks nothing. `defaults` fill columns that a batch does not bring, and `stamp`
-    names the column that records when a key was first written.
+    Each row holds the key of a row of `parent`. `breaches` maps the name of each value rule to
+    the SQL condition that breaks it; a null condition breaks nothing. `defaults` fill columns that
+    a batch does not bring, and `stamp` names the column that records when a key was first written.
     """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
+    parent: "Table | None" = None
     required: tuple[str, ...] = ()
     max_lengths: Mapping[str, int] = field(default_factory=dict)
     breaches: Mapping[str, str] = field(default_factory=dict)
@@ -46,6 +47,11 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
 
+    @property
+    def file_name(self) -> str:
+        """What the table is called in a plain folder, where it is a file or a directory of files."""
+        return f"{self.name}.parquet"
+
     def pick(self, *names: str) -> dict[str, str]:
         """Some of the columns with their types, for declaring a related table."""
         return {name: self.columns[name] for name in names}
@@ -108,6 +114,7 @@ PRICES = Table(
         "created_at": "timestamp",
     },
     key=BAR_KEY,
+    parent=COMPANY,
     required=(*BAR_KEY, *BAR_VALUES, "ohlc_valid", "created_at"),
     max_lengths={"ticker": 10},
     breaches={
@@ -127,6 +134,7 @@ INDICATORS = Table(
     "daily_stock_indicator",
     {**PRICES.pick(*BAR_KEY), **INDICATOR_TYPES, "created_at": "timestamp"},
     key=BAR_KEY,
+    parent=PRICES,
     required=(*BAR_KEY, "created_at"),
     max_lengths={"ticker": 10},
     stamp="created_at",
@@ -155,6 +163,7 @@ ERROR_LOG = Table(
     "etl_error_log",
     {"error_id": "bigint", "job_id": "bigint", **dict.fromkeys(ERROR_FIELDS, "string"), "occurred_at": "timestamp"},
     key=("error_id",),
+    parent=LEDGER,
     required=("error_id", "job_id", "pipeline_step", "task_name", "error_type", "error_msg", "occurred_at"),
     max_lengths={"ticker": 10, "pipeline_step": 20, "task_name": 100, "error_type": 100},
     breaches={"bad_step": f"pipeline_step NOT IN {PIPELINE_STEPS}"},

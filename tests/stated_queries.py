@@ -69,6 +69,7 @@ STATED_QUERIES = {
     feed.bar_quarantine: feed_sql.QUARANTINED_BARS,
     staged_loads.guarded_load: staged_loads_sql.LOAD_VERDICTS,
     staged_loads.price_upsert: staged_loads_sql.MERGED_PRICES,
+    staged_loads.staged_load_repair: staged_loads_sql.INDICATORS_CHANGED_BY_LOADS,
     indicator_jobs.indicator_rebuild: indicator_jobs_sql.REBUILT_INDICATORS,
     indicator_jobs.indicator_upsert: indicator_jobs_sql.MERGED_INDICATORS,
     indicator_jobs.indicator_repair: indicator_jobs_sql.REPAIRED_INDICATORS,
