@@ -1,6 +1,7 @@
 """Bars delivered as CSV files, in folders named `landing_day=yyyy-MM-dd`."""
 
 import csv
+import re
 from functools import reduce
 from urllib.parse import unquote
 
@@ -65,5 +66,10 @@ def _read_layout(spark: SparkSession, header: str | None, paths: list[str]) -> D
     for name in names:
         schema.add(name, DELIVERED_BARS.columns[_REQUIRED[name]] if name in _REQUIRED else "string")
     day = "try_cast(regexp_extract(_metadata.file_path, '.*/landing_day=([0-9-]+)/') AS date) AS landing_day"
-    rows = spark.read.schema(schema).options(**_CSV_OPTIONS).csv([unquote(path) for path in paths])
+    rows = spark.read.schema(schema).options(**_CSV_OPTIONS).csv([_literal(path) for path in paths])
     return rows.selectExpr(day, *(f"`{old}` AS {new}" for old, new in _REQUIRED.items()))
+
+
+def _literal(uri: str) -> str:
+    """A file's URI as a path in which nothing is taken for a glob pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))

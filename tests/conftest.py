@@ -44,3 +44,18 @@ def make_store(spark, tmp_path_factory) -> Callable[..., Store]:
         return Store(spark, str(tmp_path_factory.mktemp("store")), seeds, clock=lambda: NOW)
 
     return make
+
+
+@pytest.fixture
+def session_settings(spark) -> Iterator[Callable[[dict[str, str]], None]]:
+    """Changes settings of the session for one test."""
+    changed = []
+
+    def change(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+            changed.append(name)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)
