@@ -1,3 +1 @@
 """Daily equity prices on Spark: ingestion, cleaning, indicators, audited loads and reports."""
-
-__version__ = "0.1.0"

@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from closebell.catalog import STORE_TABLES
 from closebell.errors import DataRejected
 from closebell.models import anomalies, forecasts, sectors, segments
 from closebell.plans import (
@@ -44,7 +45,6 @@ from closebell.tables import (
     ROSTER_PAGES,
     RUN_MESSAGES,
     STAGED_PRICES,
-    STORED_TABLES,
     Table,
 )
 
@@ -196,9 +196,8 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
-    tables = {table.name: table for table in STORED_TABLES}
-    if options.name in tables:
-        rows = read_table(spark, options.input, tables[options.name])
+    if options.name in STORE_TABLES:
+        rows = read_table(spark, options.input, STORE_TABLES[options.name])
     else:
         rows = REPORTS[options.name](spark, options.input)
     if options.output:
@@ -237,7 +236,7 @@ def _parser() -> argparse.ArgumentParser:
         writing.add_argument("--refresh-rows", type=int, default=RefreshPolicy.refresh_rows)
 
     readable = {name: _summary(report) for name, report in REPORTS.items()}
-    readable |= {table.name: "The stored table itself." for table in STORED_TABLES}
+    readable |= dict.fromkeys(STORE_TABLES, "The store's table of this name.")
     report = add_command("report", _report, "compute a report, a check or a model", readable)
     report.add_argument("--output", help="new folder for the result; without it, print the first rows")
     return parser

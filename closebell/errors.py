@@ -22,4 +22,4 @@ class ConstraintViolation(DataRejected):
 
 
 class ConcurrentWrite(Exception):
-    """Another writer changed the store after this one had read it."""
+    """Another writer changed a table after this one had read it."""

@@ -60,7 +60,8 @@ def score_bars(raw_bars: DataFrame, prices: DataFrame, suspect_share: float = 0.
     scored = landed.join(own, "ticker", "left").withColumns(in_typical_sizes).withColumn("anomaly_score", distance)
     oddest = ", ".join(f"struct(abs({name}) AS size, '{name}' AS name)" for name in _FEATURES)
     suspect = F.coalesce(F.col("anomaly_score") > F.lit(threshold), F.lit(False)).alias("is_suspect")
-    return scored.select("ingest_seq", *BAR_KEY, "anomaly_score", suspect, F.expr(f"greatest({oddest}).name AS main_cause"))
+    main_cause = F.expr(f"greatest({oddest}).name AS main_cause")
+    return scored.select("ingest_seq", *BAR_KEY, "anomaly_score", suspect, main_cause)
 
 
 def _describe(bars: DataFrame) -> DataFrame:

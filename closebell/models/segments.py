@@ -44,10 +44,9 @@ def segment_tickers(
         return traits.withColumn("cluster_id", F.lit(0))
 
     points = traits.withColumn("features", array_to_vector(F.array(*axes)))
-    fits = (
-        KMeans(k=clusters, seed=seed, maxIter=50, tol=0.02, predictionCol="cluster_id").fit(points)
-        for seed in range(starts)
-    )
+    # With one seeding step per cluster, a few far outliers cannot use up all the draws.
+    kmeans = KMeans(k=clusters, initSteps=clusters, maxIter=50, tol=0.02, predictionCol="cluster_id")
+    fits = (kmeans.setSeed(seed).fit(points) for seed in range(starts))
     model = min(fits, key=lambda fit: fit.summary.trainingCost)
     logger.info("ticker segments: squared distances sum to %s", model.summary.trainingCost)
     return model.transform(points).drop("features")

@@ -14,6 +14,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closebell.operators.lookup import lookup
 from closebell.session import materialize
 
 TICKERS_PER_BLOCK = 1024
@@ -84,7 +85,7 @@ def _for_each_tile(
     series = materialize(packed.selectExpr("ticker", group, "entries.day AS days", "entries.bar_return AS returns"))
     block_counts = series.groupBy(group).agg(F.expr(f"int(ceil(count(*) / {block_size})) AS blocks"))
     tiled = (
-        series.join(block_counts, group)
+        lookup(series, block_counts, [group], spread_by="ticker")
         .selectExpr("*", "pmod(hash(ticker), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")
         .selectExpr(*series.columns, "block", "least(block, other) AS low", "greatest(block, other) AS high")
     )
@@ -125,7 +126,8 @@ def _pairwise_sums(tile: pd.DataFrame, left: pd.DataFrame, right: pd.DataFrame)
     for start in range(0, len(shared), _DAYS_PER_STEP):
         step = shared[start : start + _DAYS_PER_STEP]
         (has_x, x), (has_y, y) = _on_calendar(left, step), _on_calendar(right, step)
-        for total, (a, b) in zip(sums, [(has_x, has_y), (x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y)]):
+        factors = [(has_x, has_y), (x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y)]
+        for total, (a, b) in zip(sums, factors):
             total += a @ b.T
     return sums
 

@@ -102,17 +102,21 @@ def bars_around(prices: DataFrame, changes: DataFrame) -> DataFrame:
 def overlay(history: DataFrame, batch: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One series per ticker from two sets of bars; `is_new` marks the batch's, which win a date.
 
-    Columns that one side lacks are null there, except that a new bar inherits the `keep` columns
-    of the bar it displaces. The rows come out partitioned and sorted as the indicator windows
-    need them, so those add no shuffle.
+    `is_stored` marks the dates that `history` has. Columns that one side lacks are null there,
+    except that a new bar inherits the `keep` columns of the bar it displaces. The rows come out
+    partitioned and sorted as the indicator windows need them, so those add no shuffle.
     """
     both = history.selectExpr("*", "false AS is_new").unionByName(
         batch.selectExpr("*", "true AS is_new"), allowMissingColumns=True
     )
     over = "OVER (PARTITION BY ticker ORDER BY trade_date, is_new)"
-    inherited = {name: F.expr(f"if(lag(trade_date) {over} = trade_date, lag({name}) {over}, {name})") for name in keep}
-    displaced = F.expr(f"lead(trade_date) {over} <=> trade_date")
-    return both.withColumns({**inherited, "_displaced": displaced}).where("NOT _displaced").drop("_displaced")
+    displaces = f"lag(trade_date) {over} <=> trade_date"
+    added = {
+        **{name: F.expr(f"if({displaces}, lag({name}) {over}, {name})") for name in keep},
+        "is_stored": F.expr(f"NOT is_new OR {displaces}"),
+        "_displaced": F.expr(f"lead(trade_date) {over} <=> trade_date"),
+    }
+    return both.withColumns(added).where("NOT _displaced").drop("_displaced")
 
 
 def derive_batch(bars: DataFrame, history: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from closebell.errors import DataRejected, UnreadableRoster
 from closebell.operators.companies import deactivate_unlisted, roster_changes, upsert_companies
 from closebell.operators.constraints import require_valid
+from closebell.operators.lookup import lookup
 from closebell.plans import runs
 from closebell.plans.ingestion import UNREADABLE_PAGES
 from closebell.plans.rejects import set_aside
@@ -60,8 +61,9 @@ def apply_profiles(run: Run, entries: DataFrame, requests: DataFrame) -> None:
     total, succeeded = listed.selectExpr(
         "coalesce(sum(entries), 0)", "coalesce(sum(entries) FILTER (WHERE succeeded), 0)"
     ).first()
-    failed = entries.join(listed.where("succeeded IS NOT TRUE"), "ticker")
-    errors = failed.select("page_id", "row_no", "ticker", "error_type", "error_msg")
+    failed = listed.where("succeeded IS NOT TRUE").select("ticker", "error_type", "error_msg")
+    failed_entries = lookup(entries, failed, ["ticker"], spread_by="page_id, row_no", how="inner")
+    errors = failed_entries.select("page_id", "row_no", *failed.columns)
     run.record(total, succeeded, total - succeeded, errors.fillna({"error_type": NO_PROFILE}))
     if not succeeded:
         return

@@ -10,23 +10,13 @@ from closebell.functions.bars import bar_fault, is_complete
 from closebell.functions.dates import utc_day
 from closebell.operators.cleaning import as_stored, standardize
 from closebell.operators.incremental import for_tickers
+from closebell.operators.lookup import lookup
 from closebell.plans import runs
 from closebell.plans.runs import Failure, RunSummary
 from closebell.plans.trials import trial_store
 from closebell.sinks.store import Store
 from closebell.sources.folder import read_table
-from closebell.tables import (
-    BAR_KEY,
-    BAR_VALUES,
-    COMPANY,
-    ERROR_LOG,
-    LEDGER,
-    PRICES,
-    RAW_BARS,
-    RUN_COUNTS,
-    Partitioning,
-    Table,
-)
+from closebell.tables import BAR_KEY, BAR_VALUES, COMPANY, PRICES, RAW_BARS, RUN_COUNTS, Partitioning, Table
 
 CLEANED_DELIVERIES = Table(
     "cleaned_deliveries",
@@ -54,7 +44,7 @@ def load_deliveries(store: Store, raw_bars: DataFrame) -> dict[date, RunSummary
     if failures := [outcome for outcome in outcomes.values() if isinstance(outcome, Failure)]:
         runs.record_failures(store, failures)
     if good := {day: outcome for day, outcome in outcomes.items() if isinstance(outcome, RunSummary)}:
-        _store_days(store, for_tickers(bars, company), good)
+        _store_days(store, lookup(bars, company.select("ticker"), ["ticker"], "ingest_seq", "left_semi"), good)
     return outcomes
 
 
@@ -108,5 +98,5 @@ def failed_run_audit(spark: SparkSession, data_dir: str, store_dir: str | None =
     store = trial_store(spark, data_dir, store_dir)
     outcomes = load_deliveries(store, read_table(spark, data_dir, RAW_BARS))
     days = _RUN_DAYS.rows(spark, [{"run_day": day, "job_id": outcome.job_id} for day, outcome in outcomes.items()])
-    audited = days.join(store.read(LEDGER), "job_id").join(store.read(ERROR_LOG), "job_id", "left")
+    audited = days.join(runs.runs_with_errors(store), "job_id")
     return audited.select("run_day", "job_status", *RUN_COUNTS, "pipeline_step", "task_name")

@@ -15,6 +15,7 @@ from closebell.operators.cleaning import (
     quality_measures,
     standardize,
 )
+from closebell.operators.lookup import lookup
 from closebell.plans.rejects import reject_table, set_aside
 from closebell.plans.trials import trial_store
 from closebell.sinks.store import Store
@@ -64,7 +65,7 @@ def screen_bars(raw_bars: DataFrame, company: DataFrame) -> DataFrame:
     judged = bars.select(*raw_bars.columns, bar_fault().alias("fault"))
     known = company.selectExpr("ticker", "true AS known")
     reason = "coalesce(fault, if(known, NULL, 'unknown_ticker')) AS reason"
-    return judged.join(known, "ticker", "left").selectExpr(*raw_bars.columns, reason)
+    return lookup(judged, known, ["ticker"], spread_by="ingest_seq").selectExpr(*raw_bars.columns, reason)
 
 
 def quarantine_bars(store: Store, raw_bars: DataFrame) -> None:

@@ -1,21 +1,27 @@
 """Apply the messages of outside collectors to the run ledger and the error log.
 
-Messages may be delivered more than once; rows with the same `msg_id` are copies and count once.
-Those that the tables would refuse are set aside with the reason.
+Messages may be delivered more than once; rows with the same `msg_id` are copies and count once,
+also when a job is run again. Those that the tables would refuse are set aside with the reason.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.operators.constraints import Rule, first_breach, length_rules, not_null_rules, row_rules
+from closebell.operators.lookup import lookup
 from closebell.plans.rejects import reject_table, set_aside
 from closebell.plans.runs import append_with_new_ids
 from closebell.plans.trials import trial_store
 from closebell.session import materialize
 from closebell.sinks.store import Store
 from closebell.sources.folder import read_table
-from closebell.tables import ERROR_LOG, LEDGER, PENDING_ERRORS, RUN_COUNTS, RUN_MESSAGES, Table
+from closebell.tables import ERROR_LOG, LEDGER, PENDING_ERRORS, RUN_COUNTS, RUN_MESSAGES, Partitioning, Table
 
+APPLIED_MESSAGES = Table(
+    "applied_messages",
+    {"target_table": "string", "msg_id": "bigint"},
+    partitioning=Partitioning("applied_to", "target_table"),
+)
 REFUSED_RUN_MESSAGES = reject_table("refused_run_messages", RUN_MESSAGES.columns)
 REFUSED_ERROR_REPORTS = reject_table("refused_error_reports", PENDING_ERRORS.columns)
 
@@ -45,7 +51,7 @@ def finish_runs(store: Store, messages: DataFrame) -> None:
     finishes = messages.where("msg_kind = 'finish'").dropDuplicates(["msg_id"]).selectExpr("*", "sent_at AS ended_at")
     started = store.read(LEDGER).selectExpr("job_id", "job_name AS run_name", "started_at")
     reason = first_breach([_UNKNOWN_RUN, *row_rules(LEDGER, ["job_status"])])
-    judged = materialize(finishes.join(started, "job_id", "left").withColumn("reason", reason))
+    judged = materialize(lookup(finishes, started, ["job_id"], spread_by="msg_id").withColumn("reason", reason))
     outcome = F.struct("ended_at", "msg_id", "job_status", *RUN_COUNTS)
     closed = (
         judged.where("reason IS NULL")
@@ -62,17 +68,18 @@ def append_errors(store: Store, reports: DataFrame) -> None:
     """Add one log row per error report of a known run. Stored rows are not rewritten."""
     started = store.read(LEDGER).select("job_id", "started_at")
     reason = first_breach([*row_rules(ERROR_LOG, reports.columns), _UNKNOWN_RUN])
-    judged = reports.dropDuplicates(["msg_id"]).join(started, "job_id", "left").withColumn("reason", reason)
+    judged = lookup(reports.dropDuplicates(["msg_id"]), started, ["job_id"], "msg_id").withColumn("reason", reason)
     columns = [name for name in reports.columns if name in ERROR_LOG.columns]
     _append_accepted(store, ERROR_LOG, judged, [*columns, "sent_at AS occurred_at"], REFUSED_ERROR_REPORTS)
 
 
 def _append_accepted(store: Store, table: Table, judged: DataFrame, columns: list[str], refused: Table) -> None:
-    judged = materialize(judged)
+    judged = materialize(judged.join(store.read(APPLIED_MESSAGES, [table.name]), "msg_id", "left_anti"))
     accepted = judged.where("reason IS NULL").selectExpr("msg_id", *columns)
     with store.changes() as changes:
         if count := accepted.count():
             append_with_new_ids(store, changes, table, accepted, ["msg_id"], count)
+            changes.append(APPLIED_MESSAGES, accepted.withColumn("target_table", F.lit(table.name)))
         set_aside(changes, refused, judged)
 
 

@@ -52,9 +52,10 @@ def reload_restated(store: Store, raw_bars: DataFrame, policy: RefreshPolicy = R
         return
     bars = for_tickers(delivered, restated).where(F.col("trade_date") >= policy.backfill_start)
     series = materialize(with_indicators(overlay(for_tickers(prices.select(*SERIES_COLUMNS), restated), bars)))
+    overlap = PRICES.partitions_in(series.where("is_stored"))
     with store.changes() as changes:
-        changes.upsert(PRICES, series.where("is_new"))
-        changes.upsert(INDICATORS, series)
+        changes.upsert(PRICES, series.where("is_new"), overlap)
+        changes.upsert(INDICATORS, series, overlap)
 
 
 def missed_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,13 +130,17 @@ def close_runs(store: Store, changes: Changes, summaries: Sequence[RunSummary])
         opened = still_open.pop(str(summary.job_id))
         started_at = datetime.fromisoformat(opened["started_at"])
         rows.append(opened | summary._asdict() | {"started_at": started_at, "ended_at": max(started_at, now)})
-    ids = [summary.job_id for summary in summaries]
-    pages = {(job_id >> RUN_PAGE_BITS) % RUN_PAGES for job_id in ids}
-    others = store.read(LEDGER, pages).where(~F.col("job_id").isin(ids))
-    changes.replace(LEDGER, others.unionByName(LEDGER.rows(store.spark, rows)), pages)
+    _put_ledger_rows(store, changes, rows)
     changes.mark(_OPEN_RUNS, still_open)
 
 
+def record_whole_run(store: Store, changes: Changes, job_name: str, started_at: datetime, tickers: int) -> None:
+    """Stage the closed row of a run that is never seen open: it appears with its data or not at all."""
+    (job_id,) = take_ids(store, changes, LEDGER, 1)
+    row = {"job_name": job_name, "started_at": started_at, "ended_at": max(started_at, store.clock())}
+    _put_ledger_rows(store, changes, [row | RunSummary.completed(job_id, tickers, tickers, 0)._asdict()])
+
+
 def record_failures(store: Store, failures: Sequence[Failure]) -> None:
     """Close runs as failed, and log for each an error without a ticker.
 
@@ -149,7 +153,7 @@ def record_failures(store: Store, failures: Sequence[Failure]) -> None:
     def log_causes(changes: Changes) -> None:
         ids = take_ids(store, changes, ERROR_LOG, len(failures))
         rows = [{"error_id": i, **failure._asdict(), **failure.task._asdict()} for i, failure in zip(ids, failures)]
-        changes.append(ERROR_LOG, ERROR_LOG.rows(store.spark, rows).coalesce(1))
+        changes.append(ERROR_LOG, ERROR_LOG.rows(store.spark, [row | {"occurred_at": store.clock()} for row in rows]))
 
     for failure in failures:
         logger.error("run %d failed at %s: %s", failure.job_id, failure.task.task_name, failure.error_msg)
@@ -164,11 +168,10 @@ def record_failures(store: Store, failures: Sequence[Failure]) -> None:
 
 def take_ids(store: Store, changes: Changes, table: Table, count: int) -> range:
     """Reserve the next ids of the ledger or the log. The table is scanned only the first time."""
-    mark = f"last_id:{table.name}"
-    last = store.mark(mark)
+    last = store.mark(_last_id(table))
     if last is None:
         last = store.read(table).agg(F.max(*table.key)).first()[0] or 0
-    changes.mark(mark, last + count)
+    changes.mark(_last_id(table), last + count)
     return range(last + 1, last + count + 1)
 
 
@@ -180,7 +183,24 @@ def append_with_new_ids(
     changes.append(table, with_serial_number(rows, order, *table.key, after=ids.start - 1, count=count))
 
 
+def runs_with_errors(store: Store) -> DataFrame:
+    """Each ledger row once per error logged since its run began, or once if there is none."""
+    errors = store.read(ERROR_LOG).withColumnRenamed("job_id", "logged_by")
+    return store.read(LEDGER).join(errors, F.expr("logged_by = job_id AND occurred_at >= started_at"), "left")
+
+
 def latest_run_with_errors(store: Store) -> DataFrame:
-    """The newest ledger row, once per error that its run logged, or once if there is none."""
-    job_id = store.mark(f"last_id:{LEDGER.name}")
-    return store.read(LEDGER).where(F.col("job_id") == job_id).join(store.read(ERROR_LOG), "job_id", "left")
+    """The same for the run that was opened last."""
+    return runs_with_errors(store).where(F.col("job_id") == store.mark(_last_id(LEDGER)))
+
+
+def _last_id(table: Table) -> str:
+    return f"last_id:{table.name}"
+
+
+def _put_ledger_rows(store: Store, changes: Changes, rows: Sequence[dict]) -> None:
+    """Add or overwrite a few rows by rewriting their pages, which also merges those pages' small files."""
+    ids = [row["job_id"] for row in rows]
+    pages = {(job_id >> RUN_PAGE_BITS) % RUN_PAGES for job_id in ids}
+    others = store.read(LEDGER, pages).where(~F.col("job_id").isin(ids))
+    changes.replace(LEDGER, others.unionByName(LEDGER.rows(store.spark, rows)), pages)

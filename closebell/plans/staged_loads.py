@@ -1,11 +1,14 @@
 """Hand-made batches of prices: judge each as a whole, and merge those that pass."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.functions.decimals import to_price
 from closebell.operators.constraints import Rule, first_breach, row_rules
 from closebell.operators.incremental import changed_indicators
+from closebell.operators.lookup import lookup
 from closebell.operators.merge import keep_last
 from closebell.plans.trials import trial_store
 from closebell.session import materialize
@@ -13,6 +16,8 @@ from closebell.sinks.store import Store
 from closebell.sources.folder import read_table
 from closebell.tables import BAR_KEY, COMPANY, INDICATORS, PRICE_FIELDS, PRICES, STAGED_PRICES
 
+logger = logging.getLogger(__name__)
+
 
 def rounded(staged: DataFrame) -> DataFrame:
     """Staged rows in the store's types. A price that does not fit is null; a null flag means valid."""
@@ -22,7 +27,7 @@ def rounded(staged: DataFrame) -> DataFrame:
 def judge_loads(staged: DataFrame, company: DataFrame) -> DataFrame:
     """Per `load_id`, its rows, those that break a rule of the price table, and its `outcome`."""
     rules = [*row_rules(PRICES, staged.columns), Rule("unknown_ticker", "known IS NULL")]
-    rows = rounded(staged).join(company.selectExpr("ticker", "true AS known"), "ticker", "left")
+    rows = rounded(lookup(staged, company.selectExpr("ticker", "true AS known"), ["ticker"], spread_by="stage_seq"))
     loads = rows.groupBy("load_id").agg(F.count("*").alias("row_count"), F.count(first_breach(rules)).alias("bad_rows"))
     return loads.selectExpr("*", "if(bad_rows > 0, 'rejected', 'loaded') AS outcome")
 
@@ -36,9 +41,11 @@ def load_staged_prices(store: Store, staged: DataFrame, repair_indicators: bool
     """
     before = store.read(PRICES)
     verdicts = materialize(judge_loads(staged, store.read(COMPANY)))
-    accepted = staged.join(verdicts.where("outcome = 'loaded'"), "load_id", "left_semi")
-    batch = materialize(rounded(keep_last(accepted.drop("load_id"), BAR_KEY, "stage_seq")))
-    if not batch.isEmpty():
+    loads = verdicts.selectExpr("count_if(bad_rows = 0) AS passed", "count_if(bad_rows > 0) AS rejected").first()
+    logger.log(logging.WARNING if loads.rejected else logging.INFO, "%d staged loads pass, %d are rejected", *loads)
+    accepted = lookup(staged, verdicts.where("bad_rows = 0").select("load_id"), ["load_id"], "stage_seq", "left_semi")
+    if loads.passed:
+        batch = materialize(rounded(keep_last(accepted.drop("load_id"), BAR_KEY, "stage_seq")))
         with store.changes() as changes:
             changes.upsert(PRICES, batch)
             if repair_indicators:

@@ -1,12 +1,13 @@
 """Housekeeping for a store that many runs have added to."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
+from closebell.catalog import STORE_TABLES
 from closebell.sinks.store import Store
-from closebell.tables import STORED_TABLES, Table
+from closebell.tables import Table
 
 
-def compact_tables(store: Store, tables: Sequence[Table] = STORED_TABLES) -> None:
+def compact_tables(store: Store, tables: Iterable[Table] = STORE_TABLES.values()) -> None:
     """Rewrite tables into one folder of evenly sized files per partition, without changing a row.
 
     Afterwards they no longer depend on the folder that they were adopted from.

@@ -17,6 +17,7 @@ from closebell.operators.constraints import (
     value_rules,
     violations,
 )
+from closebell.operators.lookup import lookup
 from closebell.plans.staged_loads import rounded
 from closebell.sinks.store import Store
 from closebell.sources.folder import read_table
@@ -112,7 +113,7 @@ def check_audit_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     finishes = read_table(spark, data_dir, RUN_MESSAGES).where("msg_kind = 'finish'")
     starts = read_table(spark, data_dir, LEDGER).select("job_id", "started_at")
     checked = [
-        (RUN_MESSAGES, finishes.withColumnRenamed("sent_at", "ended_at").join(starts, "job_id", "left"), LEDGER),
+        (RUN_MESSAGES, lookup(finishes.withColumnRenamed("sent_at", "ended_at"), starts, ["job_id"], "msg_id"), LEDGER),
         (PENDING_ERRORS, read_table(spark, data_dir, PENDING_ERRORS), ERROR_LOG),
     ]
     found = _union(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from closebell.functions.dates import MICROS_PER_DAY, MICROS_PER_SECOND, utc_day
 from closebell.operators.constraints import Rule, violations
+from closebell.operators.lookup import lookup
 from closebell.sources.folder import read_table
 from closebell.tables import ERROR_LOG, LEDGER
 
@@ -41,7 +42,8 @@ def error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     kind = ["job_name", "pipeline_step", "task_name", "error_type"]
     names = read_table(spark, data_dir, LEDGER).select("job_id", "job_name")
-    errors = read_table(spark, data_dir, ERROR_LOG).join(names, "job_id", "left").groupBy(F.struct(*kind).alias("kind"))
+    named = lookup(read_table(spark, data_dir, ERROR_LOG), names, ["job_id"], spread_by="error_id")
+    errors = named.groupBy(F.struct(*kind).alias("kind"))
     counts = errors.agg(
         F.expr("count(*) AS error_count"),
         F.expr("count(DISTINCT job_id) AS run_count"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from closebell.operators.components import smallest_connected
 from closebell.operators.correlation import TICKERS_PER_BLOCK, best_peers, link_forest
 from closebell.operators.indicators import bar_returns
+from closebell.operators.lookup import lookup
 from closebell.session import materialize
 from closebell.settings import MIN_RETURNS
 from closebell.sources.folder import read_table
@@ -36,8 +37,9 @@ def comovement_groups(
         .join(roots, "ticker", "left")
         .withColumn("group_ticker", F.coalesce("root", "ticker"))
     )
-    sizes = members.groupBy("group_ticker").agg(F.count("*").alias("group_size"))
-    return members.join(sizes, "group_ticker").select("ticker", "group_ticker", "group_size", "link_count")
+    sizes = roots.groupBy(F.col("root").alias("group_ticker")).agg(F.expr("count(*) + 1 AS group_size"))
+    sized = lookup(members, sizes, ["group_ticker"], spread_by="ticker")
+    return sized.select("ticker", "group_ticker", "group_size", "link_count")
 
 
 def _industry_returns(spark: SparkSession, data_dir: str) -> DataFrame:

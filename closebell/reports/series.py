@@ -34,11 +34,13 @@ def ma_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
         {f"turned{short}": F.lag(f"side{short}").over(by_date()) != F.col(f"side{short}") for short, _ in pairs}
     )
     stacked = ", ".join(f"{short}, {long}, side{short}, turned{short}, ma{short}, ma{long}" for short, long in pairs)
+    per_pair = f"stack({len(pairs)}, {stacked}) AS (short_rows, long_rows, side, turned, short_ma, long_ma)"
+    direction = "if(side > 0, 'up', 'down') AS direction"
     return (
         crossed.where(" OR ".join(f"turned{short}" for short, _ in pairs))
-        .selectExpr(*BAR_KEY, f"stack({len(pairs)}, {stacked}) AS (short_rows, long_rows, side, turned, short_ma, long_ma)")
+        .selectExpr(*BAR_KEY, per_pair)
         .where("turned AND side != 0")
-        .selectExpr(*BAR_KEY, "short_rows", "long_rows", "if(side > 0, 'up', 'down') AS direction", "short_ma", "long_ma")
+        .selectExpr(*BAR_KEY, "short_rows", "long_rows", direction, "short_ma", "long_ma")
     )
 
 

@@ -1,9 +1,13 @@
 """Small files and listings on any file system that Spark can reach."""
 
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
 
+# HDFS refuses to rename onto an existing file, but a local disk replaces it. So threads take turns.
+_RENAMING = threading.Lock()
+
 
 class Folder:
     """A folder on HDFS, an object store or a local disk. Names are relative to it."""
@@ -41,7 +45,12 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self.exists(name) and self._system.rename(draft, self._resolve(name))
+        with _RENAMING:
+            if not self.exists(name) and self._system.rename(draft, self._resolve(name)):
+                return True
+        if not self.exists(name):
+            raise OSError(f"could not create {self.path(name)}")
+        return False
 
     def _resolve(self, name: str):
         return self._path_class(self.path(name))

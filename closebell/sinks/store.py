@@ -29,6 +29,14 @@ def utc_now() -> datetime:
     return datetime.now(UTC)
 
 
+class Snapshot(NamedTuple):
+    """The content of a commit file: where each table lies, and the jobs' notes of progress."""
+
+    version: int
+    tables: dict[str, dict]
+    marks: dict[str, Any]
+
+
 class Write(NamedTuple):
     """Rows that take the place of the `replaced` partitions of a table, or of all of it for None."""
 
@@ -57,31 +65,32 @@ class Store:
         self.spark = spark
         self.folder = Folder(spark, root)
         self.clock = clock
-        self.version = 0
-        self._tables: dict[str, dict] = {}
-        self._marks: dict[str, Any] = {}
+        self._snapshot = Snapshot(0, {}, {})
         self.refresh()
-        if self.version == 0 and seed_dir is not None:
+        if self._snapshot.version == 0 and seed_dir is not None:
             self._adopt(Store(spark, seed_dir), seed_tables)
 
     def refresh(self) -> None:
         """Move on to the newest commit, which may be another writer's."""
-        commits = [name for name in self.folder.children("_commits") if name.endswith(".json")]
-        if commits:
-            self.version = int(max(commits).removesuffix(".json"))
-            state = json.loads(self.folder.read_text(_commit_file(self.version)))
-            self._tables, self._marks = state["tables"], state["marks"]
+        version = self._snapshot.version
+        if version == 0:
+            commits = [name for name in self.folder.children("_commits") if name.endswith(".json")]
+            version = int(max(commits, default="0").removesuffix(".json"))
+        while self.folder.exists(_commit_file(version + 1)):
+            version += 1
+        if version != self._snapshot.version:
+            self._snapshot = Snapshot(**json.loads(self.folder.read_text(_commit_file(version))))
 
     def has(self, table: Table) -> bool:
-        return table.name in self._tables
+        return table.name in self._snapshot.tables
 
     def mark(self, name: str) -> Any:
         """A note of progress that a job committed together with its data, or None."""
-        return self._marks.get(name)
+        return self._snapshot.marks.get(name)
 
     def read(self, table: Table, partitions: Iterable[object] | None = None) -> DataFrame:
         """A table, or only some of its partitions. A table that was never written is empty."""
-        entry = self._tables.get(table.name, _entry())
+        entry = self._snapshot.tables.get(table.name, _entry())
         wanted = None if partitions is None else set(map(str, partitions))
         paths = [
             self.folder.path(folder)
@@ -101,22 +110,31 @@ class Store:
 
     def changes(self) -> "Changes":
         """Begin a commit. Used in a `with` block, it is published unless the block raises."""
-        return Changes(self)
+        return Changes(self, self._snapshot)
 
-    def commit(self, base_version: int, writes: Sequence[Write], marks: dict[str, Any]) -> None:
-        """Run the writes side by side, then publish them, unless `base_version` is no longer the newest."""
+    def commit(self, base: Snapshot, writes: Sequence[Write], marks: dict[str, Any]) -> None:
+        """Run the writes side by side and publish them, unless what they change has moved on from `base`."""
         with ThreadPoolExecutor() as pool:
             running = [
                 pool.submit(inheritable_thread_target(self.spark)(self.write_files), write.table, write.rows)
                 for write in writes
             ]
-        tables = copy.deepcopy(self._tables)
-        for write, future in zip(writes, running):
-            _apply(tables, write, future.result())
-        state = {"tables": tables, "marks": self._marks | marks}
-        if not self.folder.create_text(_commit_file(base_version + 1), json.dumps(state, indent=1)):
-            raise ConcurrentWrite(f"{self.folder.root} has changed since version {base_version}; run the job again")
-        self.version, self._tables, self._marks = base_version + 1, tables, state["marks"]
+        written = [future.result() for future in running]
+        entries = {write.table.name: _after(base, write, folders) for write, folders in zip(writes, written)}
+        while True:
+            latest = self._snapshot
+            clashes = [name for name in entries if latest.tables.get(name) != base.tables.get(name)]
+            clashes += [name for name in marks if latest.marks.get(name) != base.marks.get(name)]
+            if clashes:
+                raise ConcurrentWrite(f"another writer has changed {', '.join(clashes)}; run the job again")
+            following = Snapshot(latest.version + 1, latest.tables | entries, latest.marks | marks)
+            if self.folder.create_text(_commit_file(following.version), json.dumps(following._asdict(), indent=1)):
+                break
+            self.refresh()
+        self._snapshot = following
+        for write, folders in zip(writes, written):
+            if write.on_written:
+                write.on_written(sorted(folders))
 
     def write_files(self, table: Table, rows: DataFrame) -> dict[str, str]:
         """Write rows where no reader looks yet, and return the new folder of each partition."""
@@ -133,19 +151,19 @@ class Store:
 
     def _adopt(self, source: "Store", tables: Sequence[Table]) -> None:
         for table in tables:
-            if entry := source._tables.get(table.name):
+            if entry := source._snapshot.tables.get(table.name):
                 folders = {value: list(map(source.folder.path, names)) for value, names in entry["folders"].items()}
-                self._tables[table.name] = entry | {"folders": folders}
+                self._snapshot.tables[table.name] = entry | {"folders": folders}
             elif source.folder.exists(table.file_name):
-                self._tables[table.name] = _entry(source.folder.path(table.file_name))
+                self._snapshot.tables[table.name] = _entry(source.folder.path(table.file_name))
 
 
 class Changes:
     """At most one write per table, all carried out by `publish` and visible together afterwards."""
 
-    def __init__(self, store: Store):
+    def __init__(self, store: Store, base: Snapshot):
         self._store = store
-        self._base_version = store.version
+        self._base = base
         self._now = store.clock()
         self._writes: list[Write] = []
         self._marks: dict[str, Any] = {}
@@ -175,8 +193,8 @@ class Changes:
         if not self._store.has(table):
             overlap = []
         elif overlap is None and table.partitioning:
-            stored = self._store.read(table, _partitions_of(table, batch))
-            overlap = _partitions_of(table, stored.join(batch, list(table.key), "left_semi"))
+            stored = self._store.read(table, table.partitions_in(batch))
+            overlap = table.partitions_in(stored.join(batch, list(table.key), "left_semi"))
         stamped = with_defaults(batch, table, self._now)
         keep = [table.stamp] if table.stamp else []
         self.replace(table, upsert(self._store.read(table, overlap), stamped, table.key, keep), overlap)
@@ -186,7 +204,7 @@ class Changes:
         self._marks[name] = value
 
     def publish(self) -> None:
-        self._store.commit(self._base_version, self._writes, self._marks)
+        self._store.commit(self._base, self._writes, self._marks)
 
     def _stage(self, write: Write) -> None:
         if any(staged.table.name == write.table.name for staged in self._writes):
@@ -200,18 +218,16 @@ def _entry(seed: str | None = None) -> dict:
     return {"seed": seed, "rewritten": [], "folders": {}}
 
 
-def _apply(tables: dict[str, dict], write: Write, written: dict[str, str]) -> None:
-    if write.replaced is None:
-        tables.pop(write.table.name, None)
-    entry = tables.setdefault(write.table.name, _entry())
+def _after(base: Snapshot, write: Write, written: dict[str, str]) -> dict:
+    """A table's entry once a write has put its rows into the `written` folders."""
+    entry = _entry() if write.replaced is None else copy.deepcopy(base.tables.get(write.table.name, _entry()))
     for partition in write.replaced or ():
         entry["folders"].pop(partition, None)
         if entry["seed"] and partition not in entry["rewritten"]:
             entry["rewritten"].append(partition)
     for partition, folder in written.items():
         entry["folders"].setdefault(partition, []).append(folder)
-    if write.on_written:
-        write.on_written(sorted(written))
+    return entry
 
 
 def _commit_file(version: int) -> str:
@@ -220,7 +236,3 @@ def _commit_file(version: int) -> str:
 
 def _in_partitions(table: Table, partitions: Iterable[str]) -> str:
     return f"({table.partitioning.expression}) IN ({', '.join(map(repr, sorted(partitions)))})"
-
-
-def _partitions_of(table: Table, rows: DataFrame) -> list[object]:
-    return rows.selectExpr(f"collect_set({table.partitioning.expression})").first()[0]

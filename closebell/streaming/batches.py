@@ -21,11 +21,12 @@ def start_stream(
     After a stop Spark delivers its last batch again; the committed number tells whether the store
     already has it. The stream's checkpoint lies inside the store, so the two stay together.
     With an interval such as "1 minute" in `every`, the query keeps running. Without one, it
-    stops when it has caught up.
+    stops when it has caught up. Streams that run at the same time need a `Store` object each.
     """
     progress = f"stream:{name}"
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
+        store.refresh()
         if store.mark(progress) == batch_id:
             # The batch must still be computed, or Spark's own state would miss it.
             batch.write.format("noop").mode("append").save()

@@ -11,6 +11,7 @@ from closebell.functions.bars import is_complete
 from closebell.functions.dates import MICROS_PER_SECOND, time_slot
 from closebell.operators.cleaning import dated_bars, quality_measures, standardize
 from closebell.operators.incremental import latest_bars
+from closebell.operators.lookup import lookup
 from closebell.operators.merge import keep_last
 from closebell.plans.trials import trial_store
 from closebell.session import materialize
@@ -109,9 +110,9 @@ def follow_error_bursts(store: Store, reports: DataFrame, every: str | None = No
 
 def _apply_error_reports(store: Store, changes: Changes, batch: DataFrame) -> None:
     arrived = materialize(SEEN_ERROR_REPORTS.conform(batch).distinct())
-    pages = arrived.selectExpr(f"collect_set({BY_RUN_PAGE.expression})").first()[0]
+    pages = ERROR_BURSTS.partitions_in(arrived)
     touched_runs = arrived.select("job_id").distinct()
-    seen = store.read(SEEN_ERROR_REPORTS, pages).join(touched_runs, "job_id", "left_semi")
+    seen = lookup(store.read(SEEN_ERROR_REPORTS, pages), touched_runs, ["job_id"], "msg_id", "left_semi")
     unseen = arrived.join(seen, "msg_id", "left_anti")
     untouched = store.read(ERROR_BURSTS, pages).join(touched_runs, "job_id", "left_anti")
     changes.append(SEEN_ERROR_REPORTS, unseen)
@@ -136,7 +137,7 @@ def group_into_bursts(reports: DataFrame, gap_seconds: int = BURST_GAP_SECONDS)
         .selectExpr("*", f"unix_micros(first_at) - unix_micros(lag(last_at) {over}) > {gap} AS after_gap")
         .selectExpr("job_id", "slot", f"count_if(after_gap) {over} AS burst")
     )
-    bursts = tickers.join(slots, ["job_id", "slot"]).groupBy("job_id", "burst")
+    bursts = lookup(tickers, materialize(slots), ["job_id", "slot"], spread_by="ticker").groupBy("job_id", "burst")
     counts = [F.sum("reports").alias("error_count"), F.count_distinct("ticker").alias("ticker_count")]
     return bursts.agg(*extent, *counts).drop("burst")
 

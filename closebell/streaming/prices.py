@@ -10,24 +10,14 @@ from closebell.operators.indicators import SERIES_COLUMNS, by_date, with_indicat
 from closebell.plans.feed import screen_bars
 from closebell.plans.price_run import bars_with_indicators
 from closebell.plans.rejects import reject_table, set_aside
-from closebell.plans.runs import STOCK_JOB, RunSummary, take_ids
+from closebell.plans.runs import STOCK_JOB, record_whole_run
 from closebell.plans.trials import trial_store
 from closebell.session import materialize
 from closebell.settings import RefreshPolicy
 from closebell.sinks.store import Changes, Store
 from closebell.sources.folder import stream_table
 from closebell.streaming.batches import start_stream
-from closebell.tables import (
-    BAR_KEY,
-    BY_TRADE_MONTH,
-    COMPANY,
-    INDICATOR_TYPES,
-    INDICATORS,
-    LEDGER,
-    PRICES,
-    RAW_BARS,
-    Table,
-)
+from closebell.tables import BAR_KEY, BY_TRADE_MONTH, COMPANY, INDICATOR_TYPES, INDICATORS, PRICES, RAW_BARS, Table
 
 STREAM_STARTS = Table("stream_starts", {"ticker": "string", "start_date": "date"}, key=("ticker",))
 REFUSED_BARS = reject_table("refused_bars", RAW_BARS.columns)
@@ -64,14 +54,11 @@ def apply_bars(store: Store, changes: Changes, batch: DataFrame) -> None:
         newer = bars.join(applied, list(BAR_KEY), "left").where("applied_seq IS NULL OR applied_seq < ingest_seq")
         series = with_indicators(overlay(bars_around(store.read(PRICES), bars), newer))
         affected = materialize(series.withColumn("stale", F.max("is_new").over(by_date())).where("stale"))
-        changes.upsert(STREAMED_BARS, affected.where("is_new"), overlap=months)
-        changes.upsert(PRICES, affected.where("is_new"))
-        changes.upsert(INDICATORS, affected)
-
-    (job_id,) = take_ids(store, changes, LEDGER, 1)
-    times = {"started_at": started_at, "ended_at": max(started_at, store.clock())}
-    row = {"job_name": STOCK_JOB, **times, **RunSummary.completed(job_id, tickers, tickers, 0)._asdict()}
-    changes.append(LEDGER, LEDGER.rows(store.spark, [row]))
+        overlap = PRICES.partitions_in(affected.where("is_stored"))
+        changes.upsert(STREAMED_BARS, affected.where("is_new"), overlap)
+        changes.upsert(PRICES, affected.where("is_new"), overlap)
+        changes.upsert(INDICATORS, affected, overlap)
+    record_whole_run(store, changes, STOCK_JOB, started_at, tickers)
 
 
 def stream_refresh(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

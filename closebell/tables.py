@@ -60,6 +60,10 @@ class Table:
         """Exactly the declared columns of `rows`, in the declared order and types."""
         return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items()))
 
+    def partitions_in(self, rows: DataFrame) -> list[object]:
+        """The partitions of the table into which `rows` fall."""
+        return rows.selectExpr(f"collect_set({self.partitioning.expression})").first()[0]
+
     def rows(self, spark: SparkSession, records: Sequence[Mapping[str, object]]) -> DataFrame:
         """A few rows given as dicts, with null for absent columns. No Python worker is started."""
         schema = StructType.fromDDL(self.ddl)

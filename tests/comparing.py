@@ -1,4 +1,4 @@
-"""Compare a DataFrame with a DuckDB statement over the same Parquet tables."""
+"""Compare results with DuckDB statements over the same Parquet tables, and stores with their rules."""
 
 import math
 from datetime import datetime
@@ -8,6 +8,9 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from closebell.reports.checks import check_stored_tables
+from closebell.sinks.store import Store
+
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
@@ -31,6 +34,10 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert len(actual_rows) == len(expected_rows)
 
 
+def assert_store_is_sound(store: Store) -> None:
+    assert check_stored_tables(store.spark, store.folder.root).where("bad_rows > 0").collect() == []
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).removeprefix("large_").partition("[")[0]) for field in table.schema]
 

@@ -4,11 +4,18 @@ import pytest
 
 from closebell.errors import ConstraintViolation, UnreadableRoster
 from closebell.plans.company_run import preview_roster_changes, sync_companies
-from closebell.plans.ingestion import PROFILE_REQUESTS, ROSTER_ENTRIES, UNREADABLE_PAGES, ingest_profiles, ingest_rosters
+from closebell.plans.ingestion import (
+    PROFILE_REQUESTS,
+    ROSTER_ENTRIES,
+    UNREADABLE_PAGES,
+    ingest_profiles,
+    ingest_rosters,
+)
 from closebell.plans.nightly import run_night
 from closebell.plans.runs import RunSummary
 from closebell.tables import COMPANY, ERROR_LOG, LEDGER, PRICES, PROFILE_FETCHES, RAW_BARS, ROSTER_PAGES
 from tests.builders import company, fetch, frame, raw_bar, roster_page, values
+from tests.comparing import assert_store_is_sound
 
 
 def landed(spark, pages, fetches):
@@ -61,7 +68,10 @@ def test_without_any_profile_nobody_is_deactivated(spark, make_store, symbols, s
 
 @pytest.mark.parametrize(
     "second_page, sector, error, task",
-    [({"html": None}, "ok", UnreadableRoster, "get_company_list"), ({}, "x" * 101, ConstraintViolation, "load_company_info")],
+    [
+        ({"html": None}, "ok", UnreadableRoster, "get_company_list"),
+        ({}, "x" * 101, ConstraintViolation, "load_company_info"),
+    ],
 )
 def test_a_refused_run_changes_no_company(spark, make_store, second_page, sector, error, task):
     store = make_store(company=[company("OLD")])
@@ -80,7 +90,9 @@ def test_an_incomplete_roster_previews_no_change_and_is_reported(spark, make_sto
     assert values(store.read(UNREADABLE_PAGES), "url", "reason") == [("two", "no_table")]
 
 
-@pytest.mark.parametrize("page, refreshed, status", [({}, "JOINER", "partial_success"), ({"html": ""}, "LEAVER", "failed")])
+@pytest.mark.parametrize(
+    "page, refreshed, status", [({}, "JOINER", "partial_success"), ({"html": ""}, "LEAVER", "failed")]
+)
 def test_prices_follow_the_company_run_of_the_same_night(spark, make_store, page, refreshed, status):
     store = make_store(company=[company("LEAVER"), company("QUIET")])
     bars = frame(spark, RAW_BARS, [raw_bar("JOINER", 1), raw_bar("LEAVER", 1)])
@@ -89,6 +101,7 @@ def test_prices_follow_the_company_run_of_the_same_night(spark, make_store, page
     ledger = values(store.read(LEDGER), "job_id", "job_name", "job_status")
     assert ledger == [(1, "company_etl", status), (2, "stock_etl", "partial_success")]
     assert values(store.read(ERROR_LOG), "error_id", "job_id") == [(1, 1), (2, 2)]
+    assert_store_is_sound(store)
 
 
 def test_roster_ingest_counts_empty_rows_and_reports_unreadable_pages(spark, make_store):

@@ -86,10 +86,12 @@ def test_both_runs_work_through_a_client_library(spark, make_store):
 
     store, fast = make_store(), FetchPolicy.unthrottled()
     profiles = profile_dict_provider(lambda ticker: {"A": {"shortName": "Ace"}, "B": {}}[ticker])
-    downloads.sync_from_provider(store, frame(spark, ROSTER_PAGES, [roster_page("one", "ABC")]), Service(profiles, fast))
+    pages = frame(spark, ROSTER_PAGES, [roster_page("one", "ABC")])
+    downloads.sync_from_provider(store, pages, Service(profiles, fast))
     downloads.refresh_from_provider(store, Service(bar_frame_provider(download), fast))
     assert values(store.read(COMPANY), "company_name") == ["Ace", "B"]
-    assert values(store.read(PRICES), "trade_date", "close_price", "volume") == [(day(-364), 2.5, 2), (day(-363), 2.5, 2)]
+    stored = values(store.read(PRICES), "trade_date", "close_price", "volume")
+    assert stored == [(day(-364), 2.5, 2), (day(-363), 2.5, 2)]
     logged = values(store.read(ERROR_LOG), "job_id", "ticker", "error_type", "error_msg")
     assert logged == [(1, "C", "KeyError", "'C'"), (2, "B", "ConnectionError", "refused")]
 

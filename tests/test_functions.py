@@ -18,7 +18,8 @@ from tests.awkward_tables import EDGE_DATES
 
 
 def evaluate(spark, expression: Column, kind: str, inputs: list) -> list:
-    rows = Table("inputs", {"place": "int", "x": kind}).rows(spark, [{"place": i, "x": x} for i, x in enumerate(inputs)])
+    table = Table("inputs", {"place": "int", "x": kind})
+    rows = table.rows(spark, [{"place": i, "x": x} for i, x in enumerate(inputs)])
     return [row.y for row in sorted(rows.select("place", expression.alias("y")).collect())]
 
 
@@ -65,7 +66,8 @@ def test_every_dot_of_a_symbol_becomes_a_hyphen(spark):
 
 def test_only_a_single_json_object_is_a_profile(spark):
     objects = ["{}", ' {"sector": 1}\n', '{"a": {"b": []}, "a": 2}']
-    others = [None, "", "null", "[]", "[{}]", "{", "{} x", "{}{}", "{},{}", "{}]", "{'a': 1}", '{"a": NaN}', '{"a": 1,}']
+    others = [None, "", "null", "[]", "[{}]", "{", "{} x", "{}{}", "{},{}", "{}]"]
+    others += ["{'a': 1}", '{"a": NaN}', '{"a": 1,}']
     parsed = evaluate(spark, parse_profile(F.col("x")).isNotNull(), "string", objects + others)
     assert parsed == [True] * len(objects) + [False] * len(others)
 

@@ -63,13 +63,15 @@ def test_refused_finishes_are_reported_and_change_nothing(spark, make_store):
     assert refused == ["unknown_run", "job_status_not_null", "bad_status", "ends_before_start"]
 
 
-def test_errors_are_appended_beside_the_stored_files(spark, make_store):
+def test_errors_are_appended_once_beside_the_stored_files(spark, make_store):
     store = make_store(etl_job_history=[ledger_row(1)], etl_error_log=[ERROR | {"error_id": 70, "occurred_at": NOW}])
     stored_files = set(store.read(ERROR_LOG).inputFiles())
     messages.append_errors(store, frame(spark, PENDING_ERRORS, [ERROR | {"sent_at": NOW, "pipeline_step": "init"}]))
     assert set(store.read(ERROR_LOG).inputFiles()) == stored_files
     assert values(store.read(messages.REFUSED_ERROR_REPORTS), "reason") == ["bad_step"]
-    messages.append_errors(store, frame(spark, PENDING_ERRORS, [ERROR | {"sent_at": NOW, "msg_id": i} for i in (5, 6)]))
+    for delivered in ([5], [5, 6]):
+        reports = [ERROR | {"sent_at": NOW, "msg_id": msg_id} for msg_id in delivered]
+        messages.append_errors(store, frame(spark, PENDING_ERRORS, reports))
     assert set(store.read(ERROR_LOG).inputFiles()) > stored_files
     assert values(store.read(ERROR_LOG), "error_id") == [70, 71, 72]
 

@@ -74,7 +74,8 @@ def test_volume_forecast_beats_repeating_the_last_bar_without_seeing_its_own_day
     assert forecast.loss <= 0.95 * forecast.baseline_loss
 
     other_future = forecasts.forecast_volume(scrambled(prices, F.col("trade_date") >= CUT))
-    before, after = (values(f.predictions.where(F.col("trade_date") <= CUT), "predicted") for f in (forecast, other_future))
+    early = F.col("trade_date") <= CUT
+    before, after = (values(f.predictions.where(early), "predicted") for f in (forecast, other_future))
     assert after == pytest.approx(before, abs=1e-9)
 
 
@@ -113,7 +114,8 @@ def test_sectors_are_inferred_well_and_never_from_the_own_label(spark, data_root
 
 def test_without_any_sector_none_is_predicted(spark):
     bars = frame(spark, PRICES, [stored_bar("A", number, 1 + number % 3) for number in range(61)])
-    assert values(sectors.infer_sectors(bars, frame(spark, COMPANY, [company("A")])).predictions, "*") == [("A", None, None)]
+    guesses = sectors.infer_sectors(bars, frame(spark, COMPANY, [company("A")]))
+    assert values(guesses.predictions, "*") == [("A", None, None)]
 
 
 def test_segments_are_five_tight_groups(prices):

@@ -20,7 +20,8 @@ def events() -> list[tuple]:
 
 
 def shuffled(spark, events):
-    return EVENTS.rows(spark, [dict(zip(EVENTS.columns, event)) for event in random.Random(6).sample(events, len(events))])
+    rows = [dict(zip(EVENTS.columns, event)) for event in events]
+    return EVENTS.rows(spark, random.Random(6).sample(rows, len(rows)))
 
 
 def test_groups_are_numbered_across_blocks(spark, events):

@@ -19,6 +19,7 @@ from closebell.sinks.store import Store
 from closebell.tables import COMPANY, ERROR_LOG, INDICATORS, LEDGER, PRICES, RAW_BARS, RUN_COUNTS
 from tests import brute_force
 from tests.builders import LONG_AGO, NOW, company, day, frame, ledger_row, raw_bar, stored_bar, values
+from tests.comparing import assert_store_is_sound
 from tests.faults import Killed, fail_write
 
 
@@ -139,6 +140,7 @@ def test_a_run_killed_between_its_tables_is_repeated_from_storage_alone(spark, m
     assert values(restarted.read(INDICATORS), "trade_date") == [day(n) for n in range(2, 7)]
     assert values(restarted.read(LEDGER), "job_id", "job_status") == [(1, "failed"), (2, "success")]
     assert values(restarted.read(ERROR_LOG), "job_id", "error_type") == [(1, "RunInterrupted")]
+    assert_store_is_sound(restarted)
 
 
 def test_replay_moves_cursors_skips_a_bad_day_and_resumes_after_a_stop(spark, make_store):
@@ -177,13 +179,15 @@ def test_each_delivery_is_a_run_that_writes_all_or_nothing(spark, make_store):
     outcomes = load_deliveries(store, frame(spark, RAW_BARS, bars))
     assert list(map(type, outcomes.values())) == [Failure, RunSummary, Failure]
     assert values(store.read(LEDGER), "job_id", "job_status") == [(1, "failed"), (2, "success"), (3, "failed")]
-    assert values(store.read(ERROR_LOG), "job_id", "ticker", "pipeline_step") == [(1, None, "load"), (3, None, "transform")]
+    logged = values(store.read(ERROR_LOG), "job_id", "ticker", "pipeline_step")
+    assert logged == [(1, None, "load"), (3, None, "transform")]
     load_deliveries(store, frame(spark, RAW_BARS, bars))
     assert values(store.read(CLEANED_DELIVERIES), "ticker", "trade_date") == [("A", day(2))]
 
 
 def test_only_restated_tickers_are_reloaded(spark, make_store):
-    store = make_store(company=map(company, "AB"), daily_stock_price=[stored_bar(t, n) for t in "AB" for n in (1, 2, 3)])
+    stored = [stored_bar(ticker, n) for ticker in "AB" for n in (1, 2, 3)]
+    store = make_store(company=map(company, "AB"), daily_stock_price=stored)
     bars = [raw_bar("A", 1, raw_adj_close=5.0), raw_bar("A", 4), raw_bar("B", 1, raw_volume=7.0), raw_bar("B", 2, 5)]
     reload_restated(store, frame(spark, RAW_BARS, bars))
     assert values(bars_with_indicators(store), "ticker", "trade_date", "daily_return", "created_at") == [

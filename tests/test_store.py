@@ -22,7 +22,8 @@ def upsert_bars(store, *bars):
 
 
 def test_upsert_overwrites_adds_and_keeps_creation_times(make_store):
-    store = make_store(daily_stock_price=[stored_bar("A", 1), stored_bar("A", 2, ohlc_valid=False), stored_bar("A", 40)])
+    stored = [stored_bar("A", 1), stored_bar("A", 2, ohlc_valid=False), stored_bar("A", 40)]
+    store = make_store(daily_stock_price=stored)
     for _ in range(2):
         upsert_bars(store, stored_bar("A", 2, 20), stored_bar("A", 41, 30))
         assert values(store.read(PRICES), "trade_date", "close_price", "ohlc_valid", "created_at") == [
@@ -68,7 +69,7 @@ def test_a_reader_keeps_the_version_it_started_with(make_store):
     assert values(earlier, "close_price") == [10]
 
 
-def test_a_second_writer_is_refused(spark, make_store):
+def test_a_second_writer_of_a_table_is_refused(spark, make_store):
     store = make_store()
     rival = Store(spark, store.folder.root)
     upsert_bars(store, stored_bar("A", 1))
@@ -113,3 +114,13 @@ def test_publishing_twice_keeps_keys_once_and_scans_open_only_their_years(make_s
     scan = scan_published(store, day(2), date(2016, 12, 31))
     assert values(scan, "trade_date") == [day(2)]
     assert [name.split("/")[-2] for name in scan.inputFiles() if "trade_year" in name] == ["trade_year=2016"]
+
+
+def test_writers_of_different_tables_do_not_disturb_each_other(spark, make_store):
+    store = make_store()
+    other = Store(spark, store.folder.root)
+    with other.changes() as changes:
+        changes.replace(COMPANY, frame(spark, COMPANY, [company("A")]))
+        upsert_bars(store, stored_bar("A", 1))
+    store.refresh()
+    assert store.read(COMPANY).count() == store.read(PRICES).count() == 1

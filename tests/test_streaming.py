@@ -7,11 +7,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from closebell.sinks.store import Store
+from closebell.sources.folder import stream_table
 from closebell.streaming import companies, monitors, prices
 from closebell.tables import INDICATORS, LEDGER, PENDING_ERRORS, PRICES, PROFILE_FETCHES, RAW_BARS, Table
 from tests.awkward_tables import awkward_tables
 from tests.builders import LONG_AGO, company, day, fetch, raw_bar, stored_bar, values, write_rows, write_tables
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_store_is_sound
 from tests.stated_queries import STATED_QUERIES
 
 
@@ -23,10 +24,10 @@ def run_until_power_cut(run: Callable, committed: bool) -> None:
     """Stop a stream just before or just after its batch is committed, when Spark has yet to note it."""
     commit = Store.commit
 
-    def interrupted(store, base_version, writes, marks):
+    def interrupted(store, base, writes, marks):
         is_batch = any(name.startswith("stream:") for name in marks)
         if committed or not is_batch:
-            commit(store, base_version, writes, marks)
+            commit(store, base, writes, marks)
         if is_batch:
             raise OSError("power cut")
 
@@ -78,6 +79,7 @@ def test_a_late_bar_repairs_later_indicators_and_refused_bars_are_set_aside(spar
     assert returns == [(day(2), -0.5), (day(3), 1), (day(4), 1), (day(5), 1), (day(6), 0)]
     assert values(store.read(PRICES), "created_at").count(LONG_AGO) == 3
     assert values(store.read(prices.REFUSED_BARS), "reason") == ["negative_value", "unknown_ticker"]
+    assert_store_is_sound(store)
 
 
 def test_unreadable_and_overlong_profiles_are_set_aside(spark, tmp_path):
@@ -87,3 +89,23 @@ def test_unreadable_and_overlong_profiles_are_set_aside(spark, tmp_path):
     assert values(companies.stream_company_upsert(spark, folder, str(tmp_path / "store")), "company_name") == ["Kept"]
     refused = Store(spark, str(tmp_path / "store")).read(companies.REFUSED_PROFILES)
     assert values(refused, "fetch_id", "reason") == [(2, "no_json_object"), (3, "country_too_long")]
+
+
+def test_several_streams_can_share_a_store(spark, tmp_path):
+    folder = write_tables(
+        tmp_path / "landed", company=[company("A")], raw_bars=[raw_bar("A", 1)], profile_fetches=[fetch("A", {})]
+    )
+    root = str(tmp_path / "store")
+    streams = {
+        prices.follow_bars: RAW_BARS,
+        monitors.follow_feed_quality: RAW_BARS,
+        monitors.follow_price_board: RAW_BARS,
+        companies.follow_profiles: PROFILE_FETCHES,
+    }
+    running = [
+        follow(Store(spark, root, folder), stream_table(spark, folder, table)) for follow, table in streams.items()
+    ]
+    for query in running:
+        query.awaitTermination()
+    written = (PRICES, monitors.HOURLY_FEED_QUALITY, monitors.PRICE_BOARD, companies.STREAMED_PROFILES)
+    assert [Store(spark, root).read(table).count() for table in written] == [1, 1, 1, 1]
