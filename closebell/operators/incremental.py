@@ -26,7 +26,7 @@ def for_tickers(rows: DataFrame, tickers: DataFrame) -> DataFrame:
 def latest_bars(prices: DataFrame, count: int) -> DataFrame:
     """Each ticker's last `count` bars, numbered by `recency` from 1 for the newest.
 
-    Spark applies the limit before the shuffle too, so older bars never leave the scanning task.
+    Spark applies the limit before the shuffle too, so no task sends more than that per ticker.
     """
     recency = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("trade_date")))
     return prices.withColumn("recency", recency).where(f"recency <= {count}")

@@ -82,7 +82,7 @@ def download_active_tickers(
 
     The two downloads run one after the other, so a provider that serves both sees one rate.
     """
-    planned = price_run.plan(store, policy)
+    planned = price_run.make_plan(store, policy).tickers
     with store.changes() as changes:
         changes.replace(PROFILE_DOWNLOADS, profiles.profiles(planned.select("ticker")))
     download_bars(store, planned.select("ticker", "start_date"), bars)
@@ -91,11 +91,13 @@ def download_active_tickers(
 def refresh_from_provider(store: Store, service: Service, policy: RefreshPolicy = RefreshPolicy()) -> RunSummary:
     """The price run on freshly downloaded bars. A ticker that fails is logged with the provider's error."""
     with audited_run(store, runs.STOCK_JOB, runs.PLAN_REFRESH) as run:
-        planned = price_run.plan(store, policy)
+        plan = price_run.make_plan(store, policy)
         run.task = runs.EXTRACT_BARS
-        results = materialize(service.bars(planned.select("ticker", "start_date")))
-        bars = flatten_answers(results.select("ticker", "payload")).withColumnRenamed("bar_no", "ingest_seq")
-        price_run.load(run, price_run.extract(run, planned, bars, fetch_errors=results), policy)
+        results = materialize(service.bars(plan.tickers.select("ticker", "start_date")))
+        # A few connections brought the answers, but the whole cluster can take them apart.
+        answers = results.select("ticker", "payload").hint("rebalance")
+        bars = flatten_answers(answers).withColumnRenamed("bar_no", "ingest_seq")
+        price_run.load(run, plan, price_run.extract(run, plan, bars, fetch_errors=results))
     return run.summary
 
 
@@ -103,7 +105,8 @@ def sync_from_provider(store: Store, pages: DataFrame, service: Service) -> RunS
     """The company run on freshly downloaded profiles. A ticker listed twice is asked for once."""
     with audited_run(store, runs.COMPANY_JOB, runs.READ_ROSTER) as run:
         entries = company_run.current_roster(pages)
-        requests = with_profile(service.profiles(entries.select("ticker").distinct()))
+        run.task = runs.EXTRACT_PROFILES
+        requests = with_profile(materialize(service.profiles(entries.select("ticker").distinct())))
         parsed = {**company_attributes(), "succeeded": F.col("profile").isNotNull()}
         company_run.apply_profiles(run, entries, requests.withColumns(parsed))
     return run.summary

@@ -44,8 +44,9 @@ def replay_missed_days(
 
 def _replay_day(store: Store, delivery: DataFrame, day: date, policy: RefreshPolicy) -> RunSummary:
     with audited_run(store, runs.STOCK_JOB, runs.PLAN_REFRESH) as run:
-        extracted = price_run.extract(run, price_run.plan(store, policy), delivery)
-        price_run.load(run, extracted, policy)
+        plan = price_run.make_plan(store, policy)
+        extracted = price_run.extract(run, plan, delivery)
+        price_run.load(run, plan, extracted)
         run.changes.append(REPLAYED_BARS, extracted.bars.withColumn("written_on", F.lit(day)))
         run.changes.mark(_PROGRESS, str(day))
     return run.summary

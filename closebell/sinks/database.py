@@ -45,8 +45,7 @@ class Database:
         """Insert or overwrite the rows of all batches by key, or of none. Stored time stamps stay."""
         staging_tables: list[str] = []
         try:
-            merges = [_merge(table, self._stage(table, rows, staging_tables)) for table, rows in batches]
-            self._execute(*merges)
+            self._execute(*(self._transfer(table, self._stage(table, rows, staging_tables)) for table, rows in batches))
         finally:
             self._execute(*(f"DROP TABLE {name}" for name in staging_tables if self._exists(name)))
 
@@ -82,6 +81,19 @@ class Database:
         )
         return f"{name}_once"
 
+    def _transfer(self, table: Table, staging: str) -> str:
+        """The statement that moves staged rows into their table. An empty table needs no merge."""
+        columns, values = _names(table.columns), ", ".join(_typed(table, name) for name in table.columns)
+        if self._first_row(f'SELECT MIN("{table.key[0]}") FROM {table.name}', width=1) == [None]:
+            return f"INSERT INTO {table.name} ({columns}) SELECT {values} FROM {staging} s"
+        same_key = " AND ".join(f't."{name}" = s."{name}"' for name in table.key)
+        updated = [name for name in table.columns if name not in (*table.key, table.stamp)]
+        assignments = ", ".join(f'"{name}" = {_typed(table, name)}' for name in updated)
+        return (
+            f"MERGE INTO {table.name} t USING {staging} s ON {same_key} WHEN MATCHED THEN UPDATE SET {assignments}"
+            f" WHEN NOT MATCHED THEN INSERT ({columns}) VALUES ({values})"
+        )
+
     def _execute(self, *statements: str) -> None:
         with self._transaction() as connection:
             for statement in statements:
@@ -144,17 +156,6 @@ def trial_database(spark: SparkSession) -> Iterator[Database]:
             java.sql.DriverManager.getConnection(f"{url};drop=true")
 
 
-def _merge(table: Table, staging: str) -> str:
-    same_key = " AND ".join(f't."{name}" = s."{name}"' for name in table.key)
-    updated = [name for name in table.columns if name not in (*table.key, table.stamp)]
-    assignments = ", ".join(f'"{name}" = {_typed(table, name)}' for name in updated)
-    values = ", ".join(_typed(table, name) for name in table.columns)
-    return (
-        f"MERGE INTO {table.name} t USING {staging} s ON {same_key} WHEN MATCHED THEN UPDATE SET {assignments}"
-        f" WHEN NOT MATCHED THEN INSERT ({_names(table.columns)}) VALUES ({values})"
-    )
-
-
 def _sql_type(table: Table, column: str) -> str:
     return f"VARCHAR({table.max_lengths[column]})" if column in table.max_lengths else table.columns[column].upper()
 
