@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from datetime import date
 from typing import NamedTuple
 
@@ -25,10 +26,11 @@ from closebell.plans import (
     publishing,
     replay,
     restatements,
+    runs,
     staged_loads,
     upkeep,
 )
-from closebell.plans.runs import Failure, RunSummary
+from closebell.plans.runs import Failure, RunSummary, Task, audited_run
 from closebell.reports import checks, coverage, feed_health, market, membership, operations, peers, refresh, series
 from closebell.session import build_session
 from closebell.settings import RefreshPolicy
@@ -52,11 +54,19 @@ logger = logging.getLogger(__name__)
 
 
 class Job(NamedTuple):
-    """A function of a store and of one DataFrame per landed table."""
+    """A function of a store and of one DataFrame per landed table.
+
+    If its input cannot even be opened, a failed run is recorded under the name and task in `audit`.
+    """
 
     function: Callable
     landed: Sequence[Table] = ()
     takes_policy: bool = False
+    audit: tuple[str, Task] | None = None
+
+
+_COMPANY_RUN = (runs.COMPANY_JOB, runs.READ_ROSTER)
+_PRICE_RUN = (runs.STOCK_JOB, runs.EXTRACT_BARS)
 
 
 def download_prices(store: Store, policy: RefreshPolicy) -> RunSummary:
@@ -75,15 +85,15 @@ def export_database(store: Store) -> None:
 
 
 JOBS = {
-    "nightly": Job(nightly.run_night, [ROSTER_PAGES, PROFILE_FETCHES, RAW_BARS], takes_policy=True),
-    "sync-companies": Job(company_run.sync_companies, [ROSTER_PAGES, PROFILE_FETCHES]),
-    "refresh-prices": Job(price_run.refresh_prices, [RAW_BARS], takes_policy=True),
-    "replay-days": Job(replay.replay_missed_days, [RAW_BARS], takes_policy=True),
+    "nightly": Job(nightly.run_night, [ROSTER_PAGES, PROFILE_FETCHES, RAW_BARS], takes_policy=True, audit=_COMPANY_RUN),
+    "sync-companies": Job(company_run.sync_companies, [ROSTER_PAGES, PROFILE_FETCHES], audit=_COMPANY_RUN),
+    "refresh-prices": Job(price_run.refresh_prices, [RAW_BARS], takes_policy=True, audit=_PRICE_RUN),
+    "replay-days": Job(replay.replay_missed_days, [RAW_BARS], takes_policy=True, audit=_PRICE_RUN),
     "reload-restated": Job(restatements.reload_restated, [RAW_BARS], takes_policy=True),
-    "audit-extract": Job(price_run.audit_extract, [RAW_BARS], takes_policy=True),
-    "download-companies": Job(download_companies, [ROSTER_PAGES]),
+    "audit-extract": Job(price_run.audit_extract, [RAW_BARS], takes_policy=True, audit=_PRICE_RUN),
+    "download-companies": Job(download_companies, [ROSTER_PAGES], audit=_COMPANY_RUN),
     "download-prices": Job(download_prices, takes_policy=True),
-    "load-deliveries": Job(deliveries.load_deliveries, [RAW_BARS]),
+    "load-deliveries": Job(deliveries.load_deliveries, [RAW_BARS], audit=_PRICE_RUN),
     "load-staged": Job(staged_loads.load_staged_prices, [STAGED_PRICES]),
     "rebuild-indicators": Job(indicator_jobs.rebuild_indicators),
     "upsert-corrections": Job(indicator_jobs.upsert_corrected_indicators, [STAGED_PRICES]),
@@ -176,18 +186,23 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
-    job = JOBS[options.name]
-    inputs = (
-        as_raw_bars(read_bar_files(spark, options.bar_files))
-        if table is RAW_BARS and options.bar_files
-        else read_table(spark, options.input, table)
-        for table in job.landed
-    )
-    result = job.function(Store(spark, options.store, options.input), *inputs, **_policy(job, options))
+    job, store = JOBS[options.name], Store(spark, options.store, options.input)
+    try:
+        inputs = [_read_input(spark, table, options) for table in job.landed]
+    except Exception:
+        with audited_run(store, *job.audit) if job.audit else nullcontext():
+            raise
+    result = job.function(store, *inputs, **_policy(job, options))
     outcomes = result.values() if isinstance(result, Mapping) else []
     return int(any(isinstance(outcome, DataRejected | Failure) for outcome in outcomes))
 
 
+def _read_input(spark: SparkSession, table: Table, options: argparse.Namespace) -> DataFrame:
+    if table is RAW_BARS and options.bar_files:
+        return as_raw_bars(read_bar_files(spark, options.bar_files))
+    return read_table(spark, options.input, table)
+
+
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     job = STREAMS[options.name]
     stream = stream_table(spark, options.input, *job.landed, files_per_batch=options.files_per_batch)

@@ -43,8 +43,11 @@ def infer_sectors(prices: DataFrame, company: DataFrame, min_returns: int = MIN_
         .agg(F.expr("round(try_divide(sum(move * others), sqrt(sum(others * others))), 6) AS similarity"))
     )
     nearest = F.expr("max_by(sector, struct(similarity, sector)) FILTER (WHERE similarity IS NOT NULL) AS nearest")
-    # Without any evidence one sector is as good as another.
-    predicted = F.coalesce("nearest", company.agg(F.min("sector")).scalar()).alias("predicted_sector")
+    # Without any evidence, take the first sector by name that another company has.
+    first_two = company.select("sector").dropna().orderBy("sector").limit(2)
+    first, second = (first_two.agg(pick("sector")).scalar() for pick in (F.min, F.max))
+    fallback = F.when(F.col("known_sector") == first, second).otherwise(first)
+    predicted = F.coalesce("nearest", fallback).alias("predicted_sector")
     guesses = similarities.groupBy("ticker", "known_sector").agg(nearest)
     predictions = materialize(guesses.select("ticker", "known_sector", predicted))
     accuracy = predictions.selectExpr("avg(double(known_sector = predicted_sector))").first()[0]

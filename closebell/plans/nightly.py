@@ -1,5 +1,7 @@
 """The nightly job: the company run, then the price run on the companies that result."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,20 +21,21 @@ def run_night(
 ) -> dict[str, RunSummary | DataRejected]:
     """Run both jobs, so that joiners are backfilled and leavers stop refreshing the same night.
 
-    Each run has its own ledger row and commit. If the company run is refused, prices are still
+    Each run has its own ledger row and commit. However the company run fails, prices are still
     refreshed for the companies known before. Returns each job's summary or refusal.
     """
-    jobs = {
-        COMPANY_JOB: lambda: sync_companies(store, pages, fetches),
-        STOCK_JOB: lambda: refresh_prices(store, raw_bars, policy),
-    }
-    outcomes = {}
-    for name, job in jobs.items():
-        try:
-            outcomes[name] = job()
-        except DataRejected as refusal:
-            outcomes[name] = refusal
-    return outcomes
+    try:
+        companies = _unless_refused(sync_companies, store, pages, fetches)
+    finally:
+        prices = _unless_refused(refresh_prices, store, raw_bars, policy)
+    return {COMPANY_JOB: companies, STOCK_JOB: prices}
+
+
+def _unless_refused(job: Callable[..., RunSummary], *arguments: object) -> RunSummary | DataRejected:
+    try:
+        return job(*arguments)
+    except DataRejected as refusal:
+        return refusal
 
 
 def nightly_run(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

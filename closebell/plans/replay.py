@@ -28,6 +28,7 @@ def replay_missed_days(
     The days cannot be loaded at once, because each run moves the cursors that decide what the
     next one takes. A day that is refused loads nothing and the later ones go on. Progress is
     committed with each day's data, so after a stop this resumes at the first unfinished day.
+    A finished day is never read again, so replay only days whose delivery is complete.
     """
     finished = date.fromisoformat(store.mark(_PROGRESS) or str(date.min))
     days = raw_bars.agg(F.collect_set(utc_day("landed_at"))).first()[0]

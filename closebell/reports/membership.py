@@ -58,18 +58,18 @@ def roster_index_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     prices = read_table(spark, data_dir, PRICES)
     pages = pages_in_force(page_members(parse_pages(read_table(spark, data_dir, ROSTER_PAGES))))
-    traded = pages.withColumns(
-        {
-            "first_day": F.greatest("first_day", prices.agg(F.min("trade_date")).scalar()),
-            "last_day": F.least("last_day", prices.agg(F.max("trade_date")).scalar()),
-        }
-    ).where("first_day <= last_day")
-    months = f"sequence({_month('first_day')}, {_month('last_day')})"
-    memberships = traded.selectExpr("*", "bigint(size(members)) AS member_count", f"explode({months}) AS month")
+    spans = prices.groupBy("ticker").agg(F.min("trade_date").alias("first_bar"), F.max("trade_date").alias("last_bar"))
+    memberships = (
+        pages.selectExpr("*", "bigint(size(members)) AS member_count")
+        .selectExpr("url", "first_day", "last_day", "member_count", "explode(members) AS ticker")
+        .join(spans, "ticker")
+        .withColumns({"first_day": F.greatest("first_day", "first_bar"), "last_day": F.least("last_day", "last_bar")})
+        .where("first_day <= last_day")
+        .selectExpr("*", f"explode(sequence({_month('first_day')}, {_month('last_day')})) AS month")
+    )
     returns = bar_returns(prices).selectExpr("*", f"{_month('trade_date')} AS month")
     return (
-        memberships.withColumn("ticker", F.explode("members"))
-        .join(returns, ["ticker", "month"])
+        memberships.join(returns, ["ticker", "month"])
         .where("trade_date BETWEEN first_day AND last_day")
         .groupBy("url", "trade_date", "member_count")
         .agg(F.count("*").alias("return_count"), F.avg("bar_return").alias("mean_return"))

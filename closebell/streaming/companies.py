@@ -1,9 +1,10 @@
 """Keep the company table current as profile answers land."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from closebell.functions.companies import company_attributes
+from closebell.functions.companies import company_attributes, parse_profile
 from closebell.operators.companies import upsert_companies
 from closebell.operators.constraints import Rule, first_breach, length_rules
 from closebell.operators.merge import keep_last
@@ -12,13 +13,10 @@ from closebell.plans.trials import trial_store
 from closebell.session import materialize
 from closebell.sinks.store import Changes, Store
 from closebell.sources.folder import stream_table
-from closebell.sources.profiles import with_profile
 from closebell.streaming.batches import start_stream
 from closebell.tables import COMPANY, COMPANY_ATTRIBUTES, PROFILE_FETCHES, Table
 
-REFUSED_PROFILES = reject_table(
-    "refused_profiles", PROFILE_FETCHES.pick("fetch_id", "ticker", "fetched_at", "error_type", "error_msg")
-)
+REFUSED_PROFILES = reject_table("refused_profiles", PROFILE_FETCHES.columns)
 
 # Which answer each company came from, so that an older one arriving late cannot displace it.
 STREAMED_PROFILES = Table("streamed_profiles", PROFILE_FETCHES.pick("ticker", "fetch_id"), key=("ticker",))
@@ -33,8 +31,9 @@ def follow_profiles(store: Store, fetches: DataFrame, every: str | None = None)
 
 def apply_profiles(store: Store, changes: Changes, batch: DataFrame) -> None:
     """Stage one batch: its newer profiles, and the unreadable and overlong ones as rejects."""
-    parsed = with_profile(batch).withColumns(company_attributes())
-    judged = materialize(parsed.withColumn("reason", first_breach(_RULES)).drop("profile"))
+    parsed = batch.withColumn("profile", parse_profile(F.col("payload"))).withColumns(company_attributes())
+    reasoned = parsed.withColumn("reason", first_breach(_RULES)).drop("profile")
+    judged = materialize(reasoned.withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)")))
     set_aside(changes, REFUSED_PROFILES, judged)
     storable = judged.where("reason IS NULL").select("ticker", "fetch_id", *COMPANY_ATTRIBUTES)
     applied = store.read(STREAMED_PROFILES).withColumnRenamed("fetch_id", "applied_id")

@@ -91,7 +91,10 @@ INDICATOR_TYPES = {
 JOB_STATUSES = ("running", "success", "failed", "partial_success")
 PIPELINE_STEPS = ("extract", "transform", "load")
 
-BY_TRADE_MONTH = Partitioning("trade_month", "year(trade_date) * 100 + month(trade_date)", clustered=True)
+# Stray dates share the first or the last month, which bounds the number of folders.
+BY_TRADE_MONTH = Partitioning(
+    "trade_month", "greatest(197001, least(209912, year(trade_date) * 100 + month(trade_date)))", clustered=True
+)
 
 # Runs with nearby ids share a page, so closing the latest runs rewrites little. The pages are
 # reused in turn, which bounds their number however the ids are spread.

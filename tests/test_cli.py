@@ -1,10 +1,11 @@
 """The command line, from input folder to store to report."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from closebell.cli import JOBS, REPORTS, STREAMS, main
 from closebell.sources.folder import read_table
-from closebell.tables import COMPANY, LEDGER, PRICES
+from closebell.tables import COMPANY, ERROR_LOG, LEDGER, PRICES
 from tests.builders import company, day, fetch, raw_bar, roster_page, values, write_tables
 
 
@@ -45,3 +46,11 @@ def test_help_lists_every_name(capsys, command, names):
         main([command, "--help"])
     text = capsys.readouterr().out
     assert all(name in text for name in names)
+
+
+def test_input_that_cannot_be_opened_is_recorded_as_a_failed_run(spark, tmp_path):
+    store = str(tmp_path / "store")
+    with pytest.raises(AnalysisException):
+        main(["run", "sync-companies", "--input", str(tmp_path / "nowhere"), "--store", store])
+    assert values(read_table(spark, store, LEDGER), "job_name", "job_status") == [("company_etl", "failed")]
+    assert values(read_table(spark, store, ERROR_LOG), "task_name") == ["get_company_list"]

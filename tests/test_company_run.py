@@ -16,6 +16,7 @@ from closebell.plans.runs import RunSummary
 from closebell.tables import COMPANY, ERROR_LOG, LEDGER, PRICES, PROFILE_FETCHES, RAW_BARS, ROSTER_PAGES
 from tests.builders import company, fetch, frame, raw_bar, roster_page, values
 from tests.comparing import assert_store_is_sound
+from tests.faults import fail_write
 
 
 def landed(spark, pages, fetches):
@@ -104,6 +105,16 @@ def test_prices_follow_the_company_run_of_the_same_night(spark, make_store, page
     assert_store_is_sound(store)
 
 
+def test_prices_are_refreshed_even_if_the_company_table_cannot_be_written(spark, make_store):
+    store = make_store(company=[company("A")])
+    fail_write(store, COMPANY, OSError("disk full"))
+    bars = frame(spark, RAW_BARS, [raw_bar("A", 1)])
+    with pytest.raises(OSError, match="disk full"):
+        run_night(store, *landed(spark, [roster_page("one", ["B"])], [fetch("B", {})]), bars)
+    assert values(store.read(PRICES), "ticker") == ["A"]
+    assert values(store.read(ERROR_LOG), "task_name", "error_msg") == [("load_company_info", "disk full")]
+
+
 def test_roster_ingest_counts_empty_rows_and_reports_unreadable_pages(spark, make_store):
     store = make_store()
     other_header = "<table><tr><th>symbol</th></tr><tr><td>A</td></tr></table>"
