@@ -55,4 +55,5 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where the result outlives any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Renaming gives the columns new identities; otherwise the result cannot be joined to its own source.
+    return rows.toDF(*rows.columns).checkpoint()
