@@ -84,6 +84,11 @@ def export_database(store: Store) -> None:
     publishing.export_store(store, configured_database(store.spark))
 
 
+def import_database(store: Store) -> None:
+    """Start a store from the tables of the database at `spark.closebell.jdbc.url`."""
+    publishing.import_store(store, configured_database(store.spark))
+
+
 JOBS = {
     "nightly": Job(nightly.run_night, [ROSTER_PAGES, PROFILE_FETCHES, RAW_BARS], takes_policy=True, audit=_COMPANY_RUN),
     "sync-companies": Job(company_run.sync_companies, [ROSTER_PAGES, PROFILE_FETCHES], audit=_COMPANY_RUN),
@@ -107,6 +112,7 @@ JOBS = {
     "append-errors": Job(messages.append_errors, [PENDING_ERRORS]),
     "publish-prices": Job(publishing.publish_prices),
     "export-database": Job(export_database),
+    "import-database": Job(import_database),
     "compact-store": Job(upkeep.compact_tables),
 }
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.operators.indicators import bar_returns
+from closebell.operators.lookup import lookup
 from closebell.session import materialize
 from closebell.settings import MIN_RETURNS
 from closebell.sources.folder import read_table
@@ -30,14 +31,13 @@ def infer_sectors(prices: DataFrame, company: DataFrame, min_returns: int = MIN_
     """
     labelled = company.selectExpr("ticker", "sector AS known_sector")
     moves = materialize(_moves_against_market(prices).join(labelled, "ticker"))
-    centroids = (
+    centroids = materialize(
         moves.where("known_sector IS NOT NULL")
         .groupBy("trade_date", F.col("known_sector").alias("sector"))
         .agg(F.sum("move").alias("total"))
     )
     similarities = (
-        moves.where(f"return_count >= {min_returns}")
-        .join(centroids, "trade_date", "left")
+        lookup(moves.where(f"return_count >= {min_returns}"), centroids, ["trade_date"], spread_by="ticker")
         .selectExpr("*", "double(total - if(sector <=> known_sector, move, 0)) AS others")
         .groupBy("ticker", "known_sector", "sector")
         .agg(F.expr("round(try_divide(sum(move * others), sqrt(sum(others * others))), 6) AS similarity"))

@@ -1,4 +1,4 @@
-"""Join rows in which one key may be very frequent to a table that has one row per key."""
+"""Join rows in which one key may be very frequent to a table that has one or a few rows per key."""
 
 from collections.abc import Sequence
 
@@ -12,7 +12,7 @@ BROADCAST_ROWS = 500_000
 
 # A key with more rows than this is split. Of such keys, the most frequent are handled here and
 # any others are left to Spark's adaptive skew join; none of those holds over 1 / HOT_KEYS of all rows.
-ROWS_PER_SPLIT = 1_000_000
+ROWS_PER_SPLIT = 250_000
 HOT_KEYS = 10_000
 
 

@@ -4,6 +4,7 @@ Spark's JDBC writer commits once per task and can only insert. So executors fill
 in parallel, and one transaction inside the database then merges them into their targets.
 """
 
+import re
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
@@ -11,7 +12,6 @@ from contextlib import contextmanager, suppress
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-from closebell.operators.constraints import require_valid
 from closebell.session import is_local
 from closebell.tables import Table
 
@@ -29,8 +29,11 @@ class Database:
         self._properties = dict(properties or {})
         self._connections = connections
 
+    def has(self, table: Table) -> bool:
+        return self._exists(table.name)
+
     def create_table(self, table: Table) -> None:
-        """Create a table with its primary and foreign key, unless it exists."""
+        """Create a table with its keys and value rules, unless it exists."""
         clauses = [
             f'"{name}" {_sql_type(table, name)}{" NOT NULL" if name in table.required else ""}'
             for name in table.columns
@@ -38,7 +41,10 @@ class Database:
         clauses.append(f"PRIMARY KEY ({_names(table.key)})")
         if parent := table.parent:
             clauses.append(f"FOREIGN KEY ({_names(parent.key)}) REFERENCES {parent.name} ({_names(parent.key)})")
-        if not self._exists(table.name):
+        for rule, breach in table.breaches.items():
+            condition = re.sub(rf"\b({'|'.join(table.columns)})\b", r'"\1"', breach)
+            clauses.append(f"CONSTRAINT {table.name}_{rule} CHECK (NOT ({condition}))")
+        if not self.has(table):
             self._execute(f"CREATE TABLE {table.name} ({', '.join(clauses)})")
 
     def upsert(self, batches: Sequence[tuple[Table, DataFrame]]) -> None:
@@ -62,7 +68,6 @@ class Database:
 
     def _stage(self, table: Table, rows: DataFrame, created: list[str]) -> str:
         """Copy rows into a new table that holds each of them once, noting in `created` what to drop."""
-        row_count = require_valid(table.conform(rows), table)
         name = f"stage_{uuid.uuid4().hex}"
         created.append(name)
         texts = ", ".join(f"{column} {_sql_type(table, column)}" for column in table.key if column in table.max_lengths)
@@ -71,7 +76,7 @@ class Database:
 
         # A task that commits and is then lost runs again, and leaves its rows twice.
         (staged,) = self._first_row(f"SELECT COUNT(*) FROM {name}", width=1)
-        if int(staged) == row_count:
+        if int(staged) == rows.count():
             return name
         created.append(f"{name}_once")
         typed = ", ".join(_typed(table, column) for column in table.columns)

@@ -128,8 +128,8 @@ PRICES = Table(
         **{f"negative_{name.removesuffix('_price')}": f"{name} < 0" for name in BAR_VALUES},
         "high_below_low": "high_price < low_price",
         "flag_mismatch": (
-            "ohlc_valid AND (low_price > least(open_price, high_price, close_price)"
-            " OR high_price < greatest(open_price, close_price))"
+            "ohlc_valid AND (low_price > open_price OR low_price > high_price OR low_price > close_price"
+            " OR high_price < open_price OR high_price < close_price)"
         ),
     },
     defaults={"ohlc_valid": True},
