@@ -63,8 +63,10 @@ def extract_bars(raw: DataFrame, plan: DataFrame) -> DataFrame:
     A day with only incomplete deliveries has a null `ingest_seq` and null values, and a ticker's
     unreadable dates are gathered under a null `trade_date`. Both decide the outcome of a run.
     The feed is reduced before the join, so a ticker that floods it does not skew the join.
+    If the feed has no `ingest_seq`, a hash of the values picks the same winner on every run.
     """
-    sequence = F.when(is_complete(), F.col("ingest_seq")).alias("ingest_seq")
+    arrival = F.col("ingest_seq") if "ingest_seq" in raw.columns else F.xxhash64(*BAR_VALUES)
+    sequence = F.when(is_complete(), arrival).alias("ingest_seq")
     days = keep_last(standardize(raw).select(*BAR_KEY, sequence, *BAR_VALUES), BAR_KEY, "ingest_seq")
     planned = days.join(plan.select("ticker", "start_date", "last_stored_date"), "ticker")
     return planned.where("trade_date IS NULL OR trade_date >= start_date").drop("start_date")

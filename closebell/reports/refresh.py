@@ -1,4 +1,4 @@
-"""What the next price run would ask for, read and change. Nothing here writes."""
+"""What the next price run would ask for, read and change. No table is written."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from closebell.operators import incremental
 from closebell.operators.cleaning import last_usable_bars
 from closebell.operators.indicators import SERIES_COLUMNS
+from closebell.session import materialize
 from closebell.settings import RefreshPolicy
 from closebell.sources.folder import read_table
 from closebell.tables import BAR_KEY, BAR_VALUES, COMPANY, INDICATOR_TYPES, PRICES, RAW_BARS
@@ -58,7 +59,7 @@ def daily_bar_ingest(spark: SparkSession, data_dir: str, policy: RefreshPolicy =
 
 def batch_counts(spark: SparkSession, data_dir: str, policy: RefreshPolicy = RefreshPolicy()) -> DataFrame:
     """Per `load_mode`, the tickers that the run would plan, extract and load, and the bars it would load."""
-    plan = _plan(spark, data_dir, policy)
+    plan = materialize(_plan(spark, data_dir, policy))
     outcomes = incremental.ticker_outcomes(plan, incremental.extract_bars(read_table(spark, data_dir, RAW_BARS), plan))
     return outcomes.groupBy("load_mode").agg(
         F.expr("count(*) AS planned_tickers"),
@@ -70,8 +71,10 @@ def batch_counts(spark: SparkSession, data_dir: str, policy: RefreshPolicy = Ref
 
 def incremental_indicators(spark: SparkSession, data_dir: str, policy: RefreshPolicy = RefreshPolicy()) -> DataFrame:
     """The indicator rows that the run would derive, and which of them it would fail on."""
-    history = incremental.warm_up_history(read_table(spark, data_dir, PRICES), _plan(spark, data_dir, policy), policy)
-    batch = incremental.derive_batch(daily_bar_ingest(spark, data_dir, policy), history)
+    plan = materialize(_plan(spark, data_dir, policy))
+    bars = incremental.winning_bars(incremental.extract_bars(read_table(spark, data_dir, RAW_BARS), plan))
+    history = incremental.warm_up_history(read_table(spark, data_dir, PRICES), plan, policy)
+    batch = incremental.derive_batch(bars, history)
     return batch.select(*BAR_KEY, *INDICATOR_TYPES, "ratio_overflow")
 
 

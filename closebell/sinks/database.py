@@ -8,15 +8,24 @@ import re
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
+from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-from closebell.session import is_local
+from closebell.session import is_local, scratch_folder
+from closebell.sinks.files import Folder
 from closebell.tables import Table
 
 URL_SETTING = "spark.closebell.jdbc.url"
 
+# A throwaway database needs no log file in the working directory and no flush after each commit.
+_EMBEDDED_SETTINGS = {
+    "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
+    "derby.system.durability": "test",
+    "derby.storage.pageSize": "32768",
+}
+
 
 class Database:
     """A database at a JDBC `url`. At most `connections` tasks use it at once."""
@@ -144,21 +153,24 @@ def configured_database(spark: SparkSession) -> Database:
 def trial_database(spark: SparkSession) -> Iterator[Database]:
     """The configured database, or in a local session without one, an embedded one for this block.
 
-    That is an in-memory Derby database, which the executors of a cluster could not see.
+    That is a Derby database in a scratch folder. Only this process can open it, so a cluster
+    must name a database of its own.
     """
-    if spark.conf.get(URL_SETTING, None) or not is_local(spark):
+    location = urlparse(Folder(spark, scratch_folder(spark, "database")).root)
+    if spark.conf.get(URL_SETTING, None) or not is_local(spark) or location.scheme != "file":
         yield configured_database(spark)
         return
     java = spark._jvm.java
-    java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    url = f"jdbc:derby:memory:closebell{uuid.uuid4().hex}"
+    for name, value in _EMBEDDED_SETTINGS.items():
+        java.lang.System.setProperty(name, value)
+    url = f"jdbc:derby:{location.path}"
     java.sql.DriverManager.getConnection(f"{url};create=true").close()
     try:
         yield Database(spark, url)
     finally:
-        # Derby confirms that a database is gone by throwing an exception.
+        # Derby confirms a shutdown by throwing an exception.
         with suppress(Py4JJavaError):
-            java.sql.DriverManager.getConnection(f"{url};drop=true")
+            java.sql.DriverManager.getConnection(f"{url};shutdown=true")
 
 
 def _sql_type(table: Table, column: str) -> str:

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from closebell.errors import ConstraintViolation, UnreadableDate
-from closebell.operators.incremental import plan_refresh
+from closebell.operators.incremental import extract_bars, plan_refresh
 from closebell.plans.deliveries import CLEANED_DELIVERIES, load_deliveries
 from closebell.plans.price_run import bars_with_indicators, refresh_prices
 from closebell.plans.replay import replay_missed_days, scheduled_refresh_replay
@@ -77,6 +77,14 @@ def test_new_bars_count_unrounded_and_a_dropped_refetch_leaves_the_stored_bar(ma
     ]
 
 
+def test_without_an_arrival_order_the_winner_is_whole_and_independent_of_row_order(spark):
+    plan = plan_refresh(frame(spark, COMPANY, [company("A")]), PRICES.empty(spark))
+    bars = [raw_bar("A", 1, price) for price in (1, 2, 3, 3)]
+    feeds = (frame(spark, RAW_BARS, rows).drop("ingest_seq") for rows in (bars, bars[::-1]))
+    forwards, backwards = (values(extract_bars(feed, plan), "open_price", "close_price") for feed in feeds)
+    assert forwards == backwards and forwards in ([(1, 1)], [(2, 2)], [(3, 3)])
+
+
 def test_tickers_succeed_fail_or_count_as_neither(make_store):
     companies = [*map(company, ["GOOD", "HOLLOW", "SILENT"]), company("OFF", False)]
     store = make_store(company=companies, etl_job_history=[ledger_row(41, "running")])
