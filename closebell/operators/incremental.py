@@ -93,9 +93,8 @@ def warm_up_history(prices: DataFrame, plan: DataFrame, policy: RefreshPolicy =
     return latest_bars(refreshed, policy.history_rows).drop("recency")
 
 
-def bars_around(prices: DataFrame, changes: DataFrame) -> DataFrame:
-    """The stored bars needed to recompute each ticker in `changes` from its first changed date on."""
-    first_dates = changes.groupBy("ticker").agg(F.min("trade_date").alias("first_date"))
+def bars_around(prices: DataFrame, first_dates: DataFrame) -> DataFrame:
+    """The stored bars needed to recompute each ticker in `first_dates` from its `first_date` on."""
     stored = prices.select(*SERIES_COLUMNS).join(first_dates, "ticker")
     warm_up = latest_bars(stored.where("trade_date < first_date"), max(MOVING_AVERAGE_ROWS) - 1).drop("recency")
     return warm_up.unionByName(stored.where("trade_date >= first_date")).drop("first_date")

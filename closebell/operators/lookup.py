@@ -16,6 +16,11 @@ ROWS_PER_SPLIT = 250_000
 HOT_KEYS = 10_000
 
 
+def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
+    """Mark a table of known size for broadcast. Spark cannot tell the size of a materialized result."""
+    return F.broadcast(table) if row_count <= BROADCAST_ROWS else table
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: str, how: str = "left") -> DataFrame:
     """`rows.join(table, key, how)` for an inner, left, semi or anti join, without a straggler.
 

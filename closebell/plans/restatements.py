@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from closebell.operators.cleaning import last_usable_bars
 from closebell.operators.incremental import for_tickers, overlay, plan_refresh
 from closebell.operators.indicators import SERIES_COLUMNS, with_indicators
+from closebell.operators.lookup import broadcast_if_small
 from closebell.plans.price_run import bars_with_indicators
 from closebell.plans.trials import trial_store
 from closebell.session import materialize
@@ -48,8 +49,9 @@ def reload_restated(store: Store, raw_bars: DataFrame, policy: RefreshPolicy = R
     delivered = materialize(last_usable_bars(raw_bars))
     missed = corrections_before_cursor(delivered, prices, plan_refresh(store.read(COMPANY), prices, policy))
     restated = materialize(missed.where("stored_adj_close != delivered_adj_close").select("ticker").distinct())
-    if restated.isEmpty():
+    if not (count := restated.count()):
         return
+    restated = broadcast_if_small(restated, count)
     bars = for_tickers(delivered, restated).where(F.col("trade_date") >= policy.backfill_start)
     series = materialize(with_indicators(overlay(for_tickers(prices.select(*SERIES_COLUMNS), restated), bars)))
     overlap = PRICES.partitions_in(series.where("is_stored"))

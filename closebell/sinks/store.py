@@ -92,13 +92,10 @@ class Store:
         """A table, or only some of its partitions. A table that was never written is empty."""
         entry = self._snapshot.tables.get(table.name, _entry())
         wanted = None if partitions is None else set(map(str, partitions))
-        paths = [
-            self.folder.path(folder)
-            for partition, folders in entry["folders"].items()
-            if wanted is None or partition in wanted
-            for folder in folders
-        ]
-        parts = [self.spark.read.schema(table.ddl).parquet(*paths)] if paths else []
+        chosen = [folders for value, folders in entry["folders"].items() if wanted is None or value in wanted]
+        # Appended files are scanned apart. Beside many tiny files, Spark would pack the large ones into one task.
+        scans = [folders[0] for folders in chosen], [name for folders in chosen for name in folders[1:]]
+        parts = [self.spark.read.schema(table.ddl).parquet(*map(self.folder.path, names)) for names in scans if names]
         if entry["seed"] and (wanted is None or wanted.difference(entry["rewritten"])):
             seed = self.spark.read.schema(table.ddl).parquet(entry["seed"])
             if wanted is not None:

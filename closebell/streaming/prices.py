@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from closebell.operators.cleaning import last_usable_bars
 from closebell.operators.incremental import bars_around, overlay, plan_refresh
 from closebell.operators.indicators import SERIES_COLUMNS, by_date, with_indicators
+from closebell.operators.lookup import broadcast_if_small
 from closebell.plans.feed import screen_bars
 from closebell.plans.price_run import bars_with_indicators
 from closebell.plans.rejects import reject_table, set_aside
@@ -52,7 +53,8 @@ def apply_bars(store: Store, changes: Changes, batch: DataFrame) -> None:
     if tickers:
         applied = store.read(STREAMED_BARS, months).withColumnRenamed("ingest_seq", "applied_seq")
         newer = bars.join(applied, list(BAR_KEY), "left").where("applied_seq IS NULL OR applied_seq < ingest_seq")
-        series = with_indicators(overlay(bars_around(store.read(PRICES), bars), newer))
+        first_dates = broadcast_if_small(bars.groupBy("ticker").agg(F.min("trade_date").alias("first_date")), tickers)
+        series = with_indicators(overlay(bars_around(store.read(PRICES), first_dates), newer))
         affected = materialize(series.withColumn("stale", F.max("is_new").over(by_date())).where("stale"))
         overlap = PRICES.partitions_in(affected.where("is_stored"))
         changes.upsert(STREAMED_BARS, affected.where("is_new"), overlap)
