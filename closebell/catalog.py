@@ -1,6 +1,16 @@
 """Every table that a job may keep in a store, by name."""
 
-from closebell.plans import deliveries, downloads, feed, indicator_jobs, ingestion, messages, publishing, replay
+from closebell.plans import (
+    deliveries,
+    downloads,
+    feed,
+    indicator_jobs,
+    ingestion,
+    messages,
+    publishing,
+    replay,
+    staged_loads,
+)
 from closebell.streaming import companies, monitors, prices
 from closebell.tables import STORED_TABLES
 
@@ -26,6 +36,7 @@ STORE_TABLES = {
         messages.REFUSED_ERROR_REPORTS,
         publishing.PUBLISHED_PRICES,
         replay.REPLAYED_BARS,
+        staged_loads.ACCEPTED_PRICES,
         companies.STREAMED_PROFILES,
         companies.REFUSED_PROFILES,
         monitors.HOURLY_FEED_QUALITY,

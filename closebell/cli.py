@@ -99,6 +99,7 @@ JOBS = {
     "download-companies": Job(download_companies, [ROSTER_PAGES], audit=_COMPANY_RUN),
     "download-prices": Job(download_prices, takes_policy=True),
     "load-deliveries": Job(deliveries.load_deliveries, [RAW_BARS], audit=_PRICE_RUN),
+    "admit-staged": Job(staged_loads.admit_loads, [STAGED_PRICES]),
     "load-staged": Job(staged_loads.load_staged_prices, [STAGED_PRICES]),
     "rebuild-indicators": Job(indicator_jobs.rebuild_indicators),
     "upsert-corrections": Job(indicator_jobs.upsert_corrected_indicators, [STAGED_PRICES]),
@@ -133,6 +134,7 @@ REPORTS = {
         checks.check_foreign_keys,
         checks.check_audit_rules,
         checks.check_stored_tables,
+        staged_loads.guarded_load,
         refresh.fetch_plan,
         refresh.history_tail,
         refresh.refresh_change_set,

@@ -53,7 +53,7 @@ def score_bars(raw_bars: DataFrame, prices: DataFrame, suspect_share: float = 0.
     }
     normal = stored.join(own, "ticker").withColumns(in_typical_sizes)
     distance = _fit_distance(normal)
-    threshold = normal.agg(F.percentile_approx(distance, 1 - suspect_share)).first()[0]
+    threshold = normal.agg(F.percentile_approx(distance, 1 - suspect_share, round(10 / suspect_share))).first()[0]
     logger.info("bar anomalies: scores above %s are suspect", threshold)
 
     landed = _describe(overlay(prices, last_usable_bars(raw_bars))).where("is_new AND ohlc_valid")

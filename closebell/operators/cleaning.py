@@ -10,7 +10,7 @@ from closebell.functions.bars import bar_fault, is_complete, ohlc_is_valid
 from closebell.functions.dates import to_trade_date
 from closebell.functions.decimals import to_price, to_volume
 from closebell.operators.merge import keep_last
-from closebell.tables import BAR_KEY, BAR_VALUES, PRICE_FIELDS, RAW_BARS
+from closebell.tables import BAR_KEY, BAR_VALUES, PRICE_FIELDS, PRICES, RAW_BARS
 
 # The provider's field names, and the names they land under, in the order of BAR_FIELDS.
 PROVIDER_FIELDS = ("Date", "Open", "High", "Low", "Close", "Adj Close", "Volume")
@@ -98,3 +98,8 @@ def as_stored(bars: DataFrame) -> DataFrame:
     """Flag unrounded bars, then round prices and truncate the volume. What does not fit is null."""
     prices = {name: to_price(name) for name in PRICE_FIELDS}
     return bars.withColumns({"ohlc_valid": ohlc_is_valid(), **prices, "volume": to_volume("volume")})
+
+
+def round_staged(staged: DataFrame) -> DataFrame:
+    """Hand-made rows in the store's types. A price that does not fit is null; a null flag means valid."""
+    return staged.withColumns({name: to_price(name) for name in PRICE_FIELDS}).fillna(dict(PRICES.defaults))

@@ -1,11 +1,12 @@
-"""Hand-made batches of prices: judge each as a whole, and merge those that pass."""
+"""Hand-made batches of prices. Each `load_id` is judged as a whole: one bad row rejects it."""
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebell.functions.decimals import to_price
+from closebell.operators.cleaning import round_staged
 from closebell.operators.constraints import Rule, first_breach, row_rules
 from closebell.operators.incremental import changed_indicators
 from closebell.operators.lookup import lookup
@@ -14,67 +15,82 @@ from closebell.plans.trials import trial_store
 from closebell.session import materialize
 from closebell.sinks.store import Store
 from closebell.sources.folder import read_table
-from closebell.tables import BAR_KEY, COMPANY, INDICATORS, PRICE_FIELDS, PRICES, STAGED_PRICES
+from closebell.tables import BAR_KEY, COMPANY, INDICATORS, PRICE_FIELDS, PRICES, STAGED_PRICES, Table
 
 logger = logging.getLogger(__name__)
 
+ACCEPTED_PRICES = Table("accepted_prices", {**STAGED_PRICES.columns, **PRICES.pick(*PRICE_FIELDS)}, key=("stage_seq",))
 
-def rounded(staged: DataFrame) -> DataFrame:
-    """Staged rows in the store's types. A price that does not fit is null; a null flag means valid."""
-    return staged.withColumns({name: to_price(name) for name in PRICE_FIELDS}).fillna(dict(PRICES.defaults))
 
+class JudgedLoads(NamedTuple):
+    """A verdict per load, the staged rows of the loads that pass, and how many loads do."""
 
-def judge_loads(staged: DataFrame, company: DataFrame) -> DataFrame:
-    """Per `load_id`, its rows, those that break a rule of the price table, and its `outcome`."""
+    verdicts: DataFrame
+    accepted_rows: DataFrame
+    accepted_loads: int
+
+
+def judge_loads(staged: DataFrame, company: DataFrame) -> JudgedLoads:
+    """Count each load's rows, and those that break a rule of the price table or name no company."""
     rules = [*row_rules(PRICES, staged.columns), Rule("unknown_ticker", "known IS NULL")]
-    rows = rounded(lookup(staged, company.selectExpr("ticker", "true AS known"), ["ticker"], spread_by="stage_seq"))
+    rows = round_staged(lookup(staged, company.selectExpr("ticker", "true AS known"), ["ticker"], "stage_seq"))
     loads = rows.groupBy("load_id").agg(F.count("*").alias("row_count"), F.count(first_breach(rules)).alias("bad_rows"))
-    return loads.selectExpr("*", "if(bad_rows > 0, 'rejected', 'loaded') AS outcome")
+    verdicts = materialize(loads.selectExpr("*", "if(bad_rows > 0, 'rejected', 'loaded') AS outcome"))
+    passed, rejected = verdicts.selectExpr("count_if(bad_rows = 0)", "count_if(bad_rows > 0)").first()
+    logger.log(logging.WARNING if rejected else logging.INFO, "%d staged loads pass, %d are rejected", passed, rejected)
+    passing = verdicts.where("bad_rows = 0").select("load_id")
+    return JudgedLoads(verdicts, lookup(staged, passing, ["load_id"], "stage_seq", "left_semi"), passed)
 
 
-def load_staged_prices(store: Store, staged: DataFrame, repair_indicators: bool = True) -> DataFrame:
-    """Merge the loads without a bad row into the price table, and return a verdict on each load.
+def admit_loads(store: Store, staged: DataFrame) -> DataFrame:
+    """Store every row of the loads that pass, rounded, as `accepted_prices`; if none does, write nothing.
 
-    The highest `stage_seq` wins a key. With `repair_indicators`, the same commit updates every
-    indicator row that the new prices affect. Nothing is written if no load passes. A verdict
-    counts the load's inserted and updated keys against the table as it was before any load.
+    Returns the verdicts, each with the keys that its load alone would insert into the price
+    table and update there.
     """
-    before = store.read(PRICES)
-    verdicts = materialize(judge_loads(staged, store.read(COMPANY)))
-    loads = verdicts.selectExpr("count_if(bad_rows = 0) AS passed", "count_if(bad_rows > 0) AS rejected").first()
-    logger.log(logging.WARNING if loads.rejected else logging.INFO, "%d staged loads pass, %d are rejected", *loads)
-    accepted = lookup(staged, verdicts.where("bad_rows = 0").select("load_id"), ["load_id"], "stage_seq", "left_semi")
-    if loads.passed:
-        batch = materialize(rounded(keep_last(accepted.drop("load_id"), BAR_KEY, "stage_seq")))
+    judged = judge_loads(staged, store.read(COMPANY))
+    if judged.accepted_loads:
         with store.changes() as changes:
-            changes.upsert(PRICES, batch)
-            if repair_indicators:
-                changes.upsert(INDICATORS, materialize(changed_indicators(before, batch)))
+            changes.replace(ACCEPTED_PRICES, round_staged(judged.accepted_rows))
 
-    keys = accepted.select("load_id", *BAR_KEY).distinct()
+    keys = judged.accepted_rows.select("load_id", *BAR_KEY).distinct()
     effects = (
-        keys.join(before.selectExpr(*BAR_KEY, "true AS stored"), list(BAR_KEY), "left")
+        keys.join(store.read(PRICES).selectExpr(*BAR_KEY, "true AS stored"), list(BAR_KEY), "left")
         .groupBy("load_id")
         .agg(F.expr("count_if(stored IS NULL) AS inserted_keys"), F.expr("count(stored) AS updated_keys"))
     )
-    return verdicts.join(effects, "load_id", "left").fillna({"inserted_keys": 0, "updated_keys": 0})
+    return judged.verdicts.join(effects, "load_id", "left").fillna({"inserted_keys": 0, "updated_keys": 0})
+
+
+def load_staged_prices(store: Store, staged: DataFrame, repair_indicators: bool = True) -> None:
+    """Merge the loads that pass into the price table, where the highest `stage_seq` wins a key.
+
+    With `repair_indicators`, the same commit updates every indicator row that the new prices affect.
+    """
+    judged = judge_loads(staged, store.read(COMPANY))
+    if not judged.accepted_loads:
+        return
+    batch = materialize(round_staged(keep_last(judged.accepted_rows, BAR_KEY, "stage_seq")))
+    with store.changes() as changes:
+        changes.upsert(PRICES, batch)
+        if repair_indicators:
+            changes.upsert(INDICATORS, materialize(changed_indicators(store.read(PRICES), batch)))
 
 
 def guarded_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Trial of loading the staged prices: the verdict on each load."""
-    store = trial_store(spark, data_dir, store_dir)
-    return load_staged_prices(store, read_table(spark, data_dir, STAGED_PRICES), repair_indicators=False)
+    """Trial of admitting the staged loads: the verdict on each."""
+    return admit_loads(trial_store(spark, data_dir, store_dir), read_table(spark, data_dir, STAGED_PRICES))
 
 
 def price_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Trial of loading the staged prices: the whole price table afterwards."""
+    """Trial of merging the staged prices: the whole price table afterwards."""
     store = trial_store(spark, data_dir, store_dir)
     load_staged_prices(store, read_table(spark, data_dir, STAGED_PRICES), repair_indicators=False)
     return store.read(PRICES)
 
 
 def staged_load_repair(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Trial of loading the staged prices with their indicators: the indicator rows that it wrote."""
+    """Trial of merging the staged prices with their indicators: the indicator rows that it wrote."""
     store = trial_store(spark, data_dir, store_dir)
     load_staged_prices(store, read_table(spark, data_dir, STAGED_PRICES))
     return store.read(INDICATORS).drop("created_at")

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from closebell.functions.companies import PROFILE_MEMBERS
+from closebell.operators.cleaning import round_staged
 from closebell.operators.constraints import (
     Rule,
     duplicate_keys,
@@ -18,7 +19,6 @@ from closebell.operators.constraints import (
     violations,
 )
 from closebell.operators.lookup import lookup
-from closebell.plans.staged_loads import rounded
 from closebell.sinks.store import Store
 from closebell.sources.folder import read_table
 from closebell.sources.profiles import with_profile
@@ -52,7 +52,7 @@ _FOREIGN_KEYS = [
 
 def check_price_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged row with each value rule that it breaks once rounded. Unknown values break none."""
-    staged = rounded(read_table(spark, data_dir, STAGED_PRICES))
+    staged = round_staged(read_table(spark, data_dir, STAGED_PRICES))
     return violations(staged, value_rules(PRICES), "stage_seq", "load_id").select("stage_seq", "rule_name", "load_id")
 
 

@@ -1,5 +1,6 @@
 """Small files and listings on any file system that Spark can reach."""
 
+import re
 import threading
 import uuid
 
@@ -9,6 +10,11 @@ from pyspark.sql import SparkSession
 _RENAMING = threading.Lock()
 
 
+def escape_glob(path: str) -> str:
+    """A path in which Spark's readers take no character for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder on HDFS, an object store or a local disk. Names are relative to it."""
 
@@ -30,6 +36,11 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._system.listStatus(self._resolve(name))]
 
+    def last_match(self, pattern: str) -> str | None:
+        """Of the files that match a glob, the bare name that sorts last. The others stay in the JVM."""
+        matches = self._system.globStatus(self._path_class(f"{escape_glob(self.root)}/{pattern}"))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._resolve(name))
         try:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closebell.errors import ConcurrentWrite
 from closebell.operators.merge import upsert, with_defaults
-from closebell.sinks.files import Folder
+from closebell.sinks.files import Folder, escape_glob
 from closebell.tables import STORED_TABLES, Table
 
 _UNPARTITIONED = "all"
@@ -72,14 +72,8 @@ class Store:
 
     def refresh(self) -> None:
         """Move on to the newest commit, which may be another writer's."""
-        version = self._snapshot.version
-        if version == 0:
-            commits = [name for name in self.folder.children("_commits") if name.endswith(".json")]
-            version = int(max(commits, default="0").removesuffix(".json"))
-        while self.folder.exists(_commit_file(version + 1)):
-            version += 1
-        if version != self._snapshot.version:
-            self._snapshot = Snapshot(**json.loads(self.folder.read_text(_commit_file(version))))
+        if newest := self.folder.last_match("_commits/*.json"):
+            self._snapshot = Snapshot(**json.loads(self.folder.read_text(f"_commits/{newest}")))
 
     def has(self, table: Table) -> bool:
         return table.name in self._snapshot.tables
@@ -95,9 +89,9 @@ class Store:
         chosen = [folders for value, folders in entry["folders"].items() if wanted is None or value in wanted]
         # Appended files are scanned apart. Beside many tiny files, Spark would pack the large ones into one task.
         scans = [folders[0] for folders in chosen], [name for folders in chosen for name in folders[1:]]
-        parts = [self.spark.read.schema(table.ddl).parquet(*map(self.folder.path, names)) for names in scans if names]
+        parts = [self.read_files(table, *names) for names in scans if names]
         if entry["seed"] and (wanted is None or wanted.difference(entry["rewritten"])):
-            seed = self.spark.read.schema(table.ddl).parquet(entry["seed"])
+            seed = self.read_files(table, entry["seed"])
             if wanted is not None:
                 seed = seed.where(_in_partitions(table, wanted))
             if entry["rewritten"]:
@@ -125,7 +119,7 @@ class Store:
             if clashes:
                 raise ConcurrentWrite(f"another writer has changed {', '.join(clashes)}; run the job again")
             following = Snapshot(latest.version + 1, latest.tables | entries, latest.marks | marks)
-            if self.folder.create_text(_commit_file(following.version), json.dumps(following._asdict(), indent=1)):
+            if self.folder.create_text(f"_commits/{following.version:012}.json", json.dumps(following._asdict())):
                 break
             self.refresh()
         self._snapshot = following
@@ -133,6 +127,10 @@ class Store:
             if write.on_written:
                 write.on_written(sorted(folders))
 
+    def read_files(self, table: Table, *names: str) -> DataFrame:
+        """Files or folders under the root, with a table's declared schema."""
+        return self.spark.read.schema(table.ddl).parquet(*(escape_glob(self.folder.path(name)) for name in names))
+
     def write_files(self, table: Table, rows: DataFrame) -> dict[str, str]:
         """Write rows where no reader looks yet, and return the new folder of each partition."""
         folder = f"{table.name}/{uuid.uuid4().hex}"
@@ -227,9 +225,5 @@ def _after(base: Snapshot, write: Write, written: dict[str, str]) -> dict:
     return entry
 
 
-def _commit_file(version: int) -> str:
-    return f"_commits/{version:012d}.json"
-
-
 def _in_partitions(table: Table, partitions: Iterable[str]) -> str:
     return f"({table.partitioning.expression}) IN ({', '.join(map(repr, sorted(partitions)))})"

@@ -1,7 +1,6 @@
 """Bars delivered as CSV files, in folders named `landing_day=yyyy-MM-dd`."""
 
 import csv
-import re
 from functools import reduce
 from urllib.parse import unquote
 
@@ -12,6 +11,7 @@ from pyspark.sql.types import StructType
 from closebell.errors import MissingColumn
 from closebell.functions.dates import MICROS_PER_DAY
 from closebell.operators.cleaning import BAR_FIELDS, LANDED_FIELDS, PROVIDER_FIELDS
+from closebell.sinks.files import escape_glob
 from closebell.tables import RAW_BARS, Table
 
 DELIVERED_BARS = Table(
@@ -32,6 +32,7 @@ def read_bar_files(spark: SparkSession, root: str) -> DataFrame:
     Spark's CSV reader matches columns by position. So files are first grouped by their header,
     and each layout is then read in one scan with a schema in its own order. Extra columns are
     dropped, values are not cleaned, and a file that lacks a required column raises `MissingColumn`.
+    A quoted value may span lines, so each file is read by one task: deliver large days in several.
     """
     scans = [_read_layout(spark, layout.header, layout.paths) for layout in _layouts(spark, root).collect()]
     return reduce(DataFrame.unionByName, scans, DELIVERED_BARS.empty(spark))
@@ -66,10 +67,5 @@ def _read_layout(spark: SparkSession, header: str | None, paths: list[str]) -> D
     for name in names:
         schema.add(name, DELIVERED_BARS.columns[_REQUIRED[name]] if name in _REQUIRED else "string")
     day = "try_cast(regexp_extract(_metadata.file_path, '.*/landing_day=([0-9-]+)/') AS date) AS landing_day"
-    rows = spark.read.schema(schema).options(**_CSV_OPTIONS).csv([_literal(path) for path in paths])
+    rows = spark.read.schema(schema).options(**_CSV_OPTIONS).csv([escape_glob(unquote(path)) for path in paths])
     return rows.selectExpr(day, *(f"`{old}` AS {new}" for old, new in _REQUIRED.items()))
-
-
-def _literal(uri: str) -> str:
-    """A file's URI as a path in which nothing is taken for a glob pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))

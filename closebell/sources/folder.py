@@ -12,9 +12,7 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     If the folder is also a store that holds the table, its latest commit is read instead.
     """
     store = Store(spark, folder)
-    if store.has(table):
-        return store.read(table)
-    return spark.read.schema(table.ddl).parquet(store.folder.path(table.file_name))
+    return store.read(table) if store.has(table) else store.read_files(table, table.file_name)
 
 
 def stream_table(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:

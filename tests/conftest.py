@@ -15,10 +15,11 @@ pytest.register_assert_rewrite("tests.comparing")
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     # A zone far from UTC, at an odd offset, exposes any result that depends on the session's zone.
+    # Tasks get a second attempt, as they would on a cluster.
     session = build_session(
         "closebell-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Marquesas",

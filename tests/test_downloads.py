@@ -1,10 +1,12 @@
 """Calling providers. Their answers and errors are made up for the tests."""
 
 import json
+import os
 import time
-from itertools import pairwise
+from itertools import count, pairwise
 
 import pandas as pd
+from pyspark import TaskContext
 
 from closebell.plans import downloads
 from closebell.plans.downloads import BAR_DOWNLOADS, Service
@@ -43,6 +45,21 @@ def test_the_last_attempt_decides_and_no_call_is_made_twice(spark, make_store, t
     assert [(tmp_path / ticker).read_text() for ticker in script] == ["1", "123", "123", "123"]
 
 
+def test_answers_are_written_once_although_a_worker_dies_half_way(spark, make_store, tmp_path):
+    calls = count()
+
+    def provider(request, attempt):
+        if TaskContext.get().attemptNumber() == 0 and next(calls) == 600:
+            (tmp_path / "died").touch()
+            os._exit(1)
+        return Answer(ONE_BAR)
+
+    store, tickers = make_store(), sorted(f"T{number}" for number in range(1_000))
+    downloads.download_bars(store, requests_for(spark, tickers), Service(provider, FetchPolicy(3, 0, 0, connections=1)))
+    assert (tmp_path / "died").exists()
+    assert values(store.read(BAR_DOWNLOADS), "ticker") == tickers
+
+
 def test_all_connections_together_keep_to_the_rate(spark, tmp_path):
     def provider(request, attempt):
         (tmp_path / f"{request['ticker']}{attempt}").write_text(str(time.monotonic()))

@@ -2,11 +2,13 @@
 
 from datetime import timedelta
 
+import pytest
+
 from closebell.operators.indicators import with_indicators
 from closebell.plans import messages
 from closebell.plans.indicator_jobs import rebuild_indicators
 from closebell.plans.runs import open_runs
-from closebell.plans.staged_loads import load_staged_prices
+from closebell.plans.staged_loads import ACCEPTED_PRICES, admit_loads, load_staged_prices
 from closebell.reports.checks import check_stored_tables
 from closebell.tables import (
     BAR_KEY,
@@ -28,16 +30,19 @@ def test_one_bad_row_rejects_its_load_and_no_other(spark, make_store):
     store = make_store(company=[company("A")], daily_stock_price=[stored_bar("A", n) for n in range(1, 30)])
     rebuild_indicators(store)
     staged = [staged_bar(1, "A", 5, 20), staged_bar(1, "A", 0), staged_bar(2, "A", 5, 30), staged_bar(2, "A", 6, -1)]
-    verdicts = load_staged_prices(store, frame(spark, STAGED_PRICES, staged))
+    verdicts = admit_loads(store, frame(spark, STAGED_PRICES, staged))
     assert values(verdicts, "*") == [(1, 2, 0, "loaded", 1, 1), (2, 2, 1, "rejected", 0, 0)]
+    assert values(store.read(ACCEPTED_PRICES), "stage_seq") == [1, 2]
+    load_staged_prices(store, frame(spark, STAGED_PRICES, staged))
     assert values(store.read(PRICES), "close_price") == [10] * 29 + [20]
     columns = [*BAR_KEY, *INDICATOR_TYPES]
     assert values(store.read(INDICATORS), *columns) == values(with_indicators(store.read(PRICES)), *columns)
 
 
-def test_nothing_is_written_when_no_load_passes(spark, make_store):
+@pytest.mark.parametrize("job", [admit_loads, load_staged_prices])
+def test_nothing_is_written_when_no_load_passes(spark, make_store, job):
     store = make_store(company=[company("A")])
-    load_staged_prices(store, frame(spark, STAGED_PRICES, [staged_bar(1, "A", 1), staged_bar(1, "UNKNOWN", 1)]))
+    job(store, frame(spark, STAGED_PRICES, [staged_bar(1, "A", 1), staged_bar(1, "UNKNOWN", 1)]))
     assert store.folder.children("") == []
 
 

@@ -86,9 +86,9 @@ def test_a_commit_writes_a_table_once(spark, make_store):
 
 
 def test_adopted_files_stay_untouched_and_compaction_leaves_them(spark, tmp_path):
-    seeds = write_tables(tmp_path / "seed tables", daily_stock_price=[stored_bar("A", 1), stored_bar("A", 40)])
+    seeds = write_tables(tmp_path / "seed {tables}", daily_stock_price=[stored_bar("A", 1), stored_bar("A", 40)])
     content = Path(seeds, PRICES.file_name).read_bytes()
-    store = Store(spark, str(tmp_path / "the store"), seeds)
+    store = Store(spark, str(tmp_path / "the store [1]"), seeds)
     upsert_bars(store, stored_bar("A", 1, 11), stored_bar("B", 40))
     rows = values(store.read(PRICES), "*")
     compact_tables(store)
