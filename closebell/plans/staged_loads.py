@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.operators.cleaning import round_staged
-from closebell.operators.constraints import Rule, first_breach, row_rules
+from closebell.operators.constraints import Rule, first_breach, not_null_rules, value_rules
 from closebell.operators.incremental import changed_indicators
 from closebell.operators.lookup import lookup
 from closebell.operators.merge import keep_last
@@ -32,7 +32,7 @@ class JudgedLoads(NamedTuple):
 
 def judge_loads(staged: DataFrame, company: DataFrame) -> JudgedLoads:
     """Count each load's rows, and those that break a rule of the price table or name no company."""
-    rules = [*row_rules(PRICES, staged.columns), Rule("unknown_ticker", "known IS NULL")]
+    rules = [*not_null_rules(PRICES, staged.columns), *value_rules(PRICES), Rule("unknown_ticker", "known IS NULL")]
     rows = round_staged(lookup(staged, company.selectExpr("ticker", "true AS known"), ["ticker"], "stage_seq"))
     loads = rows.groupBy("load_id").agg(F.count("*").alias("row_count"), F.count(first_breach(rules)).alias("bad_rows"))
     verdicts = materialize(loads.selectExpr("*", "if(bad_rows > 0, 'rejected', 'loaded') AS outcome"))

@@ -3,7 +3,7 @@
 import json
 import os
 import time
-from itertools import count, pairwise
+from itertools import pairwise
 
 import pandas as pd
 from pyspark import TaskContext
@@ -46,10 +46,11 @@ def test_the_last_attempt_decides_and_no_call_is_made_twice(spark, make_store, t
 
 
 def test_answers_are_written_once_although_a_worker_dies_half_way(spark, make_store, tmp_path):
-    calls = count()
+    calls = []
 
     def provider(request, attempt):
-        if TaskContext.get().attemptNumber() == 0 and next(calls) == 600:
+        calls.append(request)
+        if TaskContext.get().attemptNumber() == 0 and len(calls) == 600:
             (tmp_path / "died").touch()
             os._exit(1)
         return Answer(ONE_BAR)
