@@ -78,9 +78,9 @@ def raise_on_breach(table: Table, summary: Row) -> None:
         raise ConstraintViolation(f"{summary.bad_rows} rows break the rules of {table.name}, such as {summary.example}")
 
 
-def require_valid(rows: DataFrame, table: Table) -> int:
-    """Count the rows, and raise `ConstraintViolation` if any breaks a rule of the table."""
-    summary = rows.agg(F.count("*").alias("rows"), *breach_summary(row_rules(table, rows.columns), table.key)).first()
+def require_valid(rows: DataFrame, table: Table, rules: Sequence[Rule]) -> int:
+    """Count the rows, and raise `ConstraintViolation` if any breaks one of the table's `rules`."""
+    summary = rows.agg(F.count("*").alias("rows"), *breach_summary(rules, table.key)).first()
     raise_on_breach(table, summary)
     return summary.rows
 

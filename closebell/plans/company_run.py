@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from closebell.errors import DataRejected, UnreadableRoster
 from closebell.operators.companies import deactivate_unlisted, roster_changes, upsert_companies
-from closebell.operators.constraints import require_valid
+from closebell.operators.constraints import require_valid, row_rules
 from closebell.operators.lookup import lookup
 from closebell.plans import runs
 from closebell.plans.ingestion import UNREADABLE_PAGES
@@ -70,7 +70,7 @@ def apply_profiles(run: Run, entries: DataFrame, requests: DataFrame) -> None:
 
     run.task = runs.LOAD_COMPANIES
     profiles = listed.where("succeeded").select("ticker", *COMPANY_ATTRIBUTES)
-    require_valid(profiles, COMPANY)
+    require_valid(profiles, COMPANY, row_rules(COMPANY, profiles.columns))
     run.changes.replace(COMPANY, upsert_companies(deactivate_unlisted(run.store.read(COMPANY), listed), profiles))
 
 

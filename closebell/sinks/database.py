@@ -13,6 +13,7 @@ from urllib.parse import urlparse
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from closebell.operators.constraints import length_rules, require_valid
 from closebell.session import is_local, scratch_folder
 from closebell.sinks.files import Folder
 from closebell.tables import Table
@@ -77,6 +78,8 @@ class Database:
 
     def _stage(self, table: Table, rows: DataFrame, created: list[str]) -> str:
         """Copy rows into a new table that holds each of them once, noting in `created` what to drop."""
+        # The database would cut an overlong text short when it is cast, instead of refusing it.
+        row_count = require_valid(rows, table, length_rules(table, table.columns))
         name = f"stage_{uuid.uuid4().hex}"
         created.append(name)
         texts = ", ".join(f"{column} {_sql_type(table, column)}" for column in table.key if column in table.max_lengths)
@@ -85,7 +88,7 @@ class Database:
 
         # A task that commits and is then lost runs again, and leaves its rows twice.
         (staged,) = self._first_row(f"SELECT COUNT(*) FROM {name}", width=1)
-        if int(staged) == rows.count():
+        if int(staged) == row_count:
             return name
         created.append(f"{name}_once")
         typed = ", ".join(_typed(table, column) for column in table.columns)

@@ -48,6 +48,7 @@ def test_hot_keys_and_nulls_are_spread_over_the_tasks(sides, session_settings):
         messages.run_finish,
         messages.error_log_append,
         staged_loads.guarded_load,
+        staged_loads.price_upsert,
         checks.check_audit_rules,
         operations.error_summary,
         peers.comovement_groups,
