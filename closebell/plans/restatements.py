@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.operators.cleaning import last_usable_bars
-from closebell.operators.incremental import for_tickers, overlay, plan_refresh
+from closebell.operators.incremental import overlay, plan_refresh
 from closebell.operators.indicators import SERIES_COLUMNS, with_indicators
-from closebell.operators.lookup import broadcast_if_small
+from closebell.operators.lookup import lookup
 from closebell.plans.price_run import bars_with_indicators
 from closebell.plans.trials import trial_store
 from closebell.session import materialize
@@ -39,6 +39,14 @@ def corrections_before_cursor(delivered: DataFrame, prices: DataFrame, plan: Dat
     )
 
 
+def restated_tickers(delivered: DataFrame, prices: DataFrame, plan: DataFrame) -> DataFrame:
+    """The tickers whose delivered and stored adjusted close differ on some date before their cursor."""
+    closes = delivered.selectExpr(*BAR_KEY, "adj_close_price AS delivered_close")
+    differing = closes.join(prices, list(BAR_KEY)).where("delivered_close != adj_close_price")
+    earliest = differing.groupBy("ticker").agg(F.min("trade_date").alias("first_difference"))
+    return earliest.join(plan, "ticker").where("first_difference < refresh_start_date").select("ticker")
+
+
 def reload_restated(store: Store, raw_bars: DataFrame, policy: RefreshPolicy = RefreshPolicy()) -> None:
     """Backfill again each active ticker with a restated adjusted close before its cursor.
 
@@ -46,14 +54,14 @@ def reload_restated(store: Store, raw_bars: DataFrame, policy: RefreshPolicy = R
     in one commit. Other tickers, and the creation times of stored keys, stay as they are.
     """
     prices = store.read(PRICES)
-    delivered = materialize(last_usable_bars(raw_bars))
-    missed = corrections_before_cursor(delivered, prices, plan_refresh(store.read(COMPANY), prices, policy))
-    restated = materialize(missed.where("stored_adj_close != delivered_adj_close").select("ticker").distinct())
-    if not (count := restated.count()):
+    plan = plan_refresh(store.read(COMPANY), prices, policy)
+    restated = materialize(restated_tickers(last_usable_bars(raw_bars), prices, plan))
+    if restated.isEmpty():
         return
-    restated = broadcast_if_small(restated, count)
-    bars = for_tickers(delivered, restated).where(F.col("trade_date") >= policy.backfill_start)
-    series = materialize(with_indicators(overlay(for_tickers(prices.select(*SERIES_COLUMNS), restated), bars)))
+    deliveries = lookup(raw_bars, restated, ["ticker"], "ingest_seq", "left_semi")
+    stored = lookup(prices.select(*SERIES_COLUMNS), restated, ["ticker"], "trade_date", "left_semi")
+    bars = last_usable_bars(deliveries).where(F.col("trade_date") >= policy.backfill_start)
+    series = materialize(with_indicators(overlay(stored, bars)))
     overlap = PRICES.partitions_in(series.where("is_stored"))
     with store.changes() as changes:
         changes.upsert(PRICES, series.where("is_new"), overlap)
