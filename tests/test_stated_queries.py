@@ -2,8 +2,9 @@
 
 import pytest
 
+from closebell.plans import company_run, nightly, price_run
 from tests.awkward_tables import awkward_tables
-from tests.builders import write_tables
+from tests.builders import raw_bar, roster_page, write_tables
 from tests.comparing import assert_matches_sql
 from tests.stated_queries import STATED_QUERIES
 
@@ -21,3 +22,27 @@ def data_dir(request, data_root, tmp_path_factory) -> str:
 @pytest.mark.parametrize("query", STATED_QUERIES, ids=lambda query: query.__name__)
 def test_query_matches_its_statement(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), data_dir, STATED_QUERIES[query])
+
+
+# Rows that are corrupted on purpose for the test, each enough to fail a whole run.
+FATAL_ROWS = {
+    "unreadable": {
+        "raw_bars": [raw_bar("T1", 1, bar_date="soon", ingest_seq=2**62)],
+        "roster_pages": [roster_page("fourth", [], html=None, page_id=-1)],
+    },
+    "too_large": {
+        "raw_bars": [raw_bar("T1", 400, raw_volume=2.0**63, ingest_seq=2**62)],
+        "roster_pages": [roster_page("fourth", ["LONG"], page_id=-1)],
+    },
+}
+
+
+@pytest.mark.parametrize("fault", FATAL_ROWS)
+@pytest.mark.parametrize(
+    "query",
+    [company_run.company_run_audit, price_run.price_backfill, price_run.price_run_audit, nightly.nightly_run],
+)
+def test_trial_of_a_refused_run_matches_its_statement(spark, tmp_path, query, fault):
+    tables = {name: rows + FATAL_ROWS[fault].get(name, []) for name, rows in awkward_tables(seed=1).items()}
+    folder = write_tables(tmp_path, **tables)
+    assert_matches_sql(query(spark, folder), folder, STATED_QUERIES[query])
