@@ -176,6 +176,7 @@ REPORTS = {
         sectors.sector_imputation_model,
         segments.ticker_clusters,
         anomalies.bar_anomaly_model,
+        upkeep.unused_folders,
     ]
 }
 

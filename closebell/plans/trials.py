@@ -1,7 +1,8 @@
 """Trial runs: rehearse a job on a folder of tables without changing that folder.
 
 The job writes to a store of its own and reads a fixed clock, so two trials can be compared row
-by row. Every job has a function of `(spark, data_dir)` that runs its trial and returns the result.
+by row. Beside a job stands a function of `(spark, data_dir, store_dir)` that runs its trial and
+returns the result. A refusal does not raise there: it is logged, and recorded in the trial's ledger.
 """
 
 from collections.abc import Sequence

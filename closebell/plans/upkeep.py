@@ -2,10 +2,14 @@
 
 from collections.abc import Iterable
 
+from pyspark.sql import DataFrame, SparkSession
+
 from closebell.catalog import STORE_TABLES
 from closebell.sinks.store import Store
 from closebell.tables import Table
 
+_PATHS = Table("paths", {"path": "string"})
+
 
 def compact_tables(store: Store, tables: Iterable[Table] = STORE_TABLES.values()) -> None:
     """Rewrite tables into one folder of evenly sized files per partition, without changing a row.
@@ -15,3 +19,19 @@ def compact_tables(store: Store, tables: Iterable[Table] = STORE_TABLES.values()
     with store.changes() as changes:
         for table in filter(store.has, tables):
             changes.replace(table, store.read(table).hint("rebalance"))
+
+
+def unused_folders(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The folders of a store that its newest commit does not name: replaced data and that of stopped runs.
+
+    They are safe to remove once no job is writing and nothing reads an older commit, which
+    includes stores adopted from this one.
+    """
+    store = Store(spark, store_dir)
+    in_use, folder, unused = store.folders_in_use(), store.folder, []
+    for table in STORE_TABLES:
+        for write in folder.children(table):
+            name = f"{table}/{write}"
+            partitions = {f"{name}/{child}" for child in folder.children(name) if "=" in child}
+            unused += partitions - in_use if partitions & in_use else {name} - in_use
+    return _PATHS.rows(spark, [{"path": folder.path(name)} for name in sorted(unused)])

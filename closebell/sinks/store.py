@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from functools import reduce
+from itertools import chain
 from typing import Any, NamedTuple, Self
 
 from pyspark import inheritable_thread_target
@@ -99,6 +100,9 @@ class Store:
             parts.append(seed)
         return reduce(DataFrame.unionByName, parts) if parts else table.empty(self.spark)
 
+    def folders_in_use(self) -> set[str]:
+        return {name for entry in self._snapshot.tables.values() for name in chain(*entry["folders"].values())}
+
     def changes(self) -> "Changes":
         """Begin a commit. Used in a `with` block, it is published unless the block raises."""
         return Changes(self, self._snapshot)

@@ -1,12 +1,16 @@
 """The command line, from input folder to store to report."""
 
+import inspect
+
 import pytest
 from pyspark.errors import AnalysisException
 
 from closebell.cli import JOBS, REPORTS, STREAMS, main
+from closebell.sinks.store import Store
 from closebell.sources.folder import read_table
 from closebell.tables import COMPANY, ERROR_LOG, LEDGER, PRICES
 from tests.builders import company, day, fetch, raw_bar, roster_page, values, write_tables
+from tests.comparing import assert_store_is_sound
 
 
 def test_a_first_night_fills_an_empty_store_that_reports_can_read(spark, tmp_path):
@@ -54,3 +58,14 @@ def test_input_that_cannot_be_opened_is_recorded_as_a_failed_run(spark, tmp_path
         main(["run", "sync-companies", "--input", str(tmp_path / "nowhere"), "--store", store])
     assert values(read_table(spark, store, LEDGER), "job_name", "job_status") == [("company_etl", "failed")]
     assert values(read_table(spark, store, ERROR_LOG), "task_name") == ["get_company_list"]
+
+
+@pytest.mark.parametrize("job", ["load-staged", "quarantine-bars", "finish-runs", "publish-prices", "compact-store"])
+def test_maintenance_jobs_leave_a_sound_store(spark, data_root, tmp_path, job):
+    assert main(["run", job, "--input", str(data_root / "sf0.001"), "--store", str(tmp_path)]) == 0
+    assert_store_is_sound(Store(spark, str(tmp_path)))
+
+
+@pytest.mark.parametrize("job", [*JOBS.values(), *STREAMS.values()], ids=[*JOBS, *STREAMS])
+def test_every_job_accepts_what_the_command_line_passes(job):
+    inspect.signature(job.function).bind("store", *job.landed, **({"policy": None} if job.takes_policy else {}))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from closebell.errors import ConcurrentWrite
 from closebell.plans.publishing import PUBLISHED_PRICES, publish_prices, scan_published
-from closebell.plans.upkeep import compact_tables
+from closebell.plans.upkeep import compact_tables, unused_folders
 from closebell.sinks.store import Store
 from closebell.sources.folder import read_table
 from closebell.tables import COMPANY, PRICES
@@ -124,3 +124,17 @@ def test_writers_of_different_tables_do_not_disturb_each_other(spark, make_store
         upsert_bars(store, stored_bar("A", 1))
     store.refresh()
     assert store.read(COMPANY).count() == store.read(PRICES).count() == 1
+
+
+def test_exactly_the_replaced_folders_are_listed_as_unused(spark, make_store):
+    store = make_store()
+    upsert_bars(store, stored_bar("A", 1), stored_bar("A", 40))
+    for price in (11, 12):
+        upsert_bars(store, stored_bar("A", 40, price))
+        with store.changes() as changes:
+            changes.replace(COMPANY, frame(spark, COMPANY, [company("A")]))
+    unused = tuple(values(unused_folders(spark, store.folder.root), "path"))
+    files = {f"file:{path}" for path in Path(store.folder.root.removeprefix("file:")).rglob("*.parquet")}
+    live = {name.replace("///", "/") for table in (COMPANY, PRICES) for name in store.read(table).inputFiles()}
+    assert len(unused) == 3
+    assert {name for name in files if not name.startswith(unused)} == live

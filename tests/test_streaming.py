@@ -109,3 +109,18 @@ def test_several_streams_can_share_a_store(spark, tmp_path):
         query.awaitTermination()
     written = (PRICES, monitors.HOURLY_FEED_QUALITY, monitors.PRICE_BOARD, companies.STREAMED_PROFILES)
     assert [Store(spark, root).read(table).count() for table in written] == [1, 1, 1, 1]
+
+
+def test_a_running_stream_picks_up_files_as_they_land(spark, make_store, tmp_path):
+    store, folder = make_store(), str(tmp_path)
+    land(folder, RAW_BARS, 0, [raw_bar("A", 2, 30, ingest_seq=1)])
+    query = monitors.follow_price_board(store, stream_table(spark, folder, RAW_BARS), every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert values(store.read(monitors.PRICE_BOARD), "daily_return") == [None]
+        land(str(tmp_path / "incoming"), RAW_BARS, 1, [raw_bar("A", 1, 20, ingest_seq=2)])
+        (tmp_path / "incoming" / RAW_BARS.file_name / "1.parquet").rename(tmp_path / RAW_BARS.file_name / "1.parquet")
+        query.processAllAvailable()
+        assert values(store.read(monitors.PRICE_BOARD), "daily_return") == [0.5]
+    finally:
+        query.stop()
