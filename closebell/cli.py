@@ -227,7 +227,7 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.output:
         rows.write.parquet(options.output)
     else:
-        rows.show(truncate=60)
+        rows.show(truncate=200)
 
 
 def _policy(job: Job, options: argparse.Namespace) -> dict[str, RefreshPolicy]:

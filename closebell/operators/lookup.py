@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell.session import materialize
+from closebell.tables import COMPANY
 
-# Up to this many narrow rows are broadcast, which is some tens of megabytes.
-BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 32 * 2**20
+
+# What a value takes in a broadcast table, apart from the characters of a text.
+_BYTES_PER_VALUE = 16
 
 # A key with more rows than this is split. Of such keys, the most frequent are handled here and
 # any others are left to Spark's adaptive skew join; none of those holds over 1 / HOT_KEYS of all rows.
@@ -16,19 +19,23 @@ ROWS_PER_SPLIT = 250_000
 HOT_KEYS = 10_000
 
 
-def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
-    """Mark a table of known size for broadcast. Spark cannot tell the size of a materialized result."""
-    return F.broadcast(table) if row_count <= BROADCAST_ROWS else table
+def broadcast_if_small(tickers: DataFrame, count: int) -> DataFrame:
+    """Mark `count` company tickers, with a date each at most, for broadcast if they fit.
+
+    Spark cannot tell the size of a materialized result by itself.
+    """
+    row_bytes = 2 * _BYTES_PER_VALUE + 4 * COMPANY.max_lengths["ticker"]
+    return F.broadcast(tickers) if count * row_bytes <= BROADCAST_BYTES else tickers
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: str, how: str = "left") -> DataFrame:
     """`rows.join(table, key, how)` for an inner, left, semi or anti join, without a straggler.
 
-    `table` is counted, so it should be cheap to evaluate and hold only the columns needed. If it
-    is small it is broadcast. Otherwise the rows of each hot key are salted by the hash of
+    `table` is measured, so it should be cheap to evaluate and hold only the flat columns needed.
+    If it is small it is broadcast. Otherwise the rows of each hot key are salted by the hash of
     `spread_by`, an expression that varies within a key, and only those keys are copied in `table`.
     """
-    if table.count() <= BROADCAST_ROWS:
+    if _size_in_bytes(table) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(key), how)
 
     # Keys are matched by hash here, so that null can be a hot key too.
@@ -43,3 +50,9 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: str
 
     spread = salted(rows, f"pmod(xxhash64({spread_by}), _splits)")
     return spread.join(salted(table, "explode(sequence(0L, _splits - 1))"), [*key, "_salt"], how).drop("_salt")
+
+
+def _size_in_bytes(table: DataFrame) -> int:
+    texts = [f"coalesce(octet_length({name}), 0)" for name, kind in table.dtypes if kind == "string"]
+    row_bytes = " + ".join([f"{_BYTES_PER_VALUE * len(table.columns)}L", *texts])
+    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]

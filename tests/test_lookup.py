@@ -15,7 +15,7 @@ from tests.stated_queries import STATED_QUERIES
 
 @pytest.fixture(autouse=True)
 def nothing_is_small(monkeypatch, session_settings):
-    monkeypatch.setattr(lookup, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(lookup, "ROWS_PER_SPLIT", 3)
     session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
@@ -33,6 +33,14 @@ def test_salting_gives_the_plain_join(sides, how):
     assert values(lookup.lookup(rows, table, ["key"], "id", how), "*") == values(rows.join(table, "key", how), "*")
 
 
+@pytest.mark.parametrize("text_length, broadcast", [(10, True), (10_000, False)])
+def test_long_texts_count_against_the_broadcast_limit(spark, monkeypatch, capsys, sides, text_length, broadcast):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 5_000)
+    table = spark.range(3).selectExpr("id AS key", f"repeat('x', {text_length}) AS message")
+    lookup.lookup(sides[0], table, ["key"], "id").explain()
+    assert ("_salt" not in capsys.readouterr().out) == broadcast
+
+
 def test_hot_keys_and_nulls_are_spread_over_the_tasks(sides, session_settings):
     session_settings({"spark.sql.adaptive.enabled": "false"})
     tasks = lookup.lookup(*sides, ["key"], "id").groupBy(F.spark_partition_id()).count()
