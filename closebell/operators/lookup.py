@@ -53,6 +53,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: str
 
 
 def _size_in_bytes(table: DataFrame) -> int:
-    texts = [f"coalesce(octet_length({name}), 0)" for name, kind in table.dtypes if kind == "string"]
+    varying = [name for name, kind in table.dtypes if kind in ("string", "binary")]
+    texts = [f"coalesce(octet_length({name}), 0)" for name in varying]
     row_bytes = " + ".join([f"{_BYTES_PER_VALUE * len(table.columns)}L", *texts])
     return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
