@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closebell.operators.lookup import lookup
 from closebell.session import materialize
 
 
@@ -10,29 +11,30 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
     """For a graph given as pairs of nodes, each `node` with the smallest one, its `root`, that it can reach.
 
     Roots themselves have no row. The number of passes grows with the logarithm of a chain's
-    length. Each pass is joins and aggregations only: no node's neighbours are gathered.
+    length. Each pass is joins and aggregations only: no node's neighbours are gathered, and the
+    links of a hub are spread over tasks.
     """
     one, other = edges.columns
     directed = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
     links = materialize(directed.where("node != root").distinct())
     while not _forms_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize(_small_star(materialize(_large_star(links))))
     return links
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("lowest"))
+    return materialize(links.groupBy("node").agg(F.min("root").alias("lowest")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link's lower end to that end's own lowest neighbour."""
-    moved = links.join(_lowest_neighbours(links).withColumnRenamed("node", "root"), "root", "left")
+    moved = lookup(links, _lowest_neighbours(links).withColumnRenamed("node", "root"), ["root"], "node")
     return moved.selectExpr("node", "coalesce(lowest, root) AS root").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node, and all its lower neighbours, to the lowest of them."""
-    moved = links.join(_lowest_neighbours(links), "node")
+    moved = lookup(links, _lowest_neighbours(links), ["node"], "root", "inner")
     return moved.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct()
 
 

@@ -1,6 +1,6 @@
-"""Row numbers and neighbours where a plain window would send a huge group to one task."""
+"""Row numbers, neighbours and running totals where a plain window would send a huge group to one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +13,9 @@ BLOCK_BITS = 16
 # monotonically_increasing_id puts the partition number above a row counter of this many bits.
 _ROW_COUNTER_BITS = 33
 
+# How a running aggregate of one range goes on from that of the ranges before.
+_CONTINUED = {"sum": "coalesce(_before_{0}, 0) + {0}", "min": "least(_before_{0}, {0})"}
+
 
 def with_serial_number(
     rows: DataFrame, order: Sequence[str], name: str, after: int = 0, count: int | None = None
@@ -71,5 +74,38 @@ def with_previous(rows: DataFrame, group: Sequence[str], position: str, value: s
     return local.where("_number > 1").unionByName(heads).select(*rows.columns, name)
 
 
+def with_running(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    aggregates: Mapping[str, tuple[str, str]],
+    rows_per_task: int = 2**BLOCK_BITS,
+) -> DataFrame:
+    """Add, under each name, the "sum" or "min" of an expression over the group's rows up to this one.
+
+    This is one shuffle by group, unless some group has more than `rows_per_task` rows. Then rows
+    are sorted into sampled ranges, and a group that spans several carries its totals across.
+    """
+
+    def running(frame: DataFrame, *parts: str) -> DataFrame:
+        so_far = Window.partitionBy(*parts).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return frame.withColumns({name: total.over(so_far) for name, total in totals.items()})
+
+    totals = {name: F.expr(f"{kind}({value})") for name, (kind, value) in aggregates.items()}
+    if rows.groupBy(*group).count().where(F.col("count") > rows_per_task).isEmpty():
+        return running(rows, *group)
+
+    ranged = rows.repartitionByRange(*group, *order)
+    placed = materialize(ranged.withColumns({"_group": F.struct(*group), "_range": F.spark_partition_id()}))
+    per_range = placed.groupBy("_group", "_range").agg(*(total.alias(name) for name, total in totals.items()))
+    earlier = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = {f"_before_{name}": F.expr(f"{kind}({name})").over(earlier) for name, (kind, _) in aggregates.items()}
+    continuing = per_range.withColumns(before | {"_earlier": F.count("*").over(earlier)}).where("_earlier > 0")
+    carried = continuing.select("_group", "_range", *before)
+    joined = running(placed, "_group", "_range").join(carried, ["_group", "_range"], "left")
+    continued = (f"{_CONTINUED[kind].format(name)} AS {name}" for name, (kind, _) in aggregates.items())
+    return joined.selectExpr(*rows.columns, *continued)
+
+
 def _with_block(rows: DataFrame, position: str) -> DataFrame:
     return rows.selectExpr("*", f"shiftright(bigint({position}), {BLOCK_BITS}) AS _block")
