@@ -108,12 +108,12 @@ def split_words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray =
     return Words(mix(hashes), starts, ends, np.searchsorted(starts, offsets))
 
 
-def word_grams(words: Words, size: int) -> Grams:
-    """Every run of `size` words that lies within one text."""
-    count = max(0, len(words.hashes) - size + 1)
+def word_grams(words: np.ndarray, bounds: np.ndarray, size: int) -> Grams:
+    """Every run of `size` words that lies within one text, from hashes and bounds as in `Words`."""
+    count = max(0, len(words) - size + 1)
     hashes = np.zeros(count, np.uint64)
     for shift in range(size):
-        hashes = hashes * GOLDEN + words.hashes[shift : shift + count]
-    texts = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
+        hashes = hashes * GOLDEN + words[shift : shift + count]
+    texts = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     firsts = np.flatnonzero(texts[:count] == texts[size - 1 :])
     return Grams(mix(hashes[firsts]), texts[firsts], firsts)

@@ -22,6 +22,11 @@ def or_empty(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
 
 
+def readable_text() -> Column:
+    """`text` as Python can decode it: empty for null, and with broken UTF-8 replaced."""
+    return F.make_valid_utf8(or_empty("text")).alias("text")
+
+
 def text_digest(name: str = "text") -> Column:
     """Sixteen bytes that stand for a text in joins and groupings. Null counts as empty."""
     return F.unhex(F.substring(F.sha2(or_empty(name), 256), 1, 32)).alias("digest")
