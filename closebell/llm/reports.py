@@ -1,9 +1,35 @@
 """Each operator applied, with its default parameters, to the whole tables in a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from closebell.llm.chat import format_windows, read_back
 from closebell.llm.corpus import read_corpus_table
+from closebell.llm.decontamination import flag_contaminated
+from closebell.llm.languages import identify_languages, is_held_out, train_language_model
+from closebell.llm.near_duplicates import similarity_classes
+from closebell.llm.packing import pack_documents
+from closebell.llm.quality import BASE_STATISTICS, judge_quality
 from closebell.llm.repeats import remove_repeats
+from closebell.llm.secret_examples import starter_findings
+from closebell.llm.secrets import scan_secrets, train_forest
+from closebell.llm.urls import ALLOW, BLOCK, Rule, judge_urls, rule_table
+
+# The URL policy of the page report.
+PAGE_RULES = (
+    Rule(ALLOW, "org", "/"),
+    Rule(BLOCK, "example.org", "/es/"),
+    Rule(BLOCK, "example.org", "/en/1"),
+    Rule(ALLOW, "com", "/fr/"),
+    Rule(BLOCK, "com", "/de/"),
+)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by a model that has not seen the `held_out` ones."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = train_language_model(docs.where(~is_held_out()))
+    return identify_languages(docs.select("doc_id", is_held_out().alias("held_out"), "text"), model).drop("text")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,3 +41,65 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "bigint(size(removed)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
     )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it copies a benchmark item, and which one most closely."""
+    return flag_contaminated(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, whether its URL is allowed under `PAGE_RULES`."""
+    return judge_urls(read_corpus_table(spark, data_dir, "pages"), rule_table(spark, PAGE_RULES))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its base statistics and whether it is kept."""
+    judged = judge_quality(read_corpus_table(spark, data_dir, "documents"))
+    return judged.select("doc_id", *BASE_STATISTICS, "base_failed", "kept", F.round("distance", 2).alias("distance"))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Per conversation, digests of its turns and of its training targets, as read back from its windows."""
+    windows = read_back(format_windows(turns)).selectExpr(
+        "*", r"array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), '') AS transcript"
+    )
+    conversations = windows.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(F.struct("first_turn", "transcript", "loss_text"))).alias("parts"),
+        F.sum(F.size("turns")).alias("n_turns"),
+        F.sum(F.length("loss_text")).alias("loss_chars"),
+        F.sum(F.length("text")).alias("formatted_chars"),
+    )
+    return conversations.selectExpr(
+        "conv_id",
+        "n_turns",
+        "sha2(array_join(parts.transcript, ''), 256) AS turns_sha256",
+        "loss_chars",
+        "sha2(array_join(parts.loss_text, ''), 256) AS loss_sha256",
+        "formatted_chars",
+        "bigint(size(parts)) AS n_windows",
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document is packed, with a checksum of its ids."""
+    return pack_documents(read_corpus_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its class of near duplicates and the number of documents similar to it."""
+    return similarity_classes(read_corpus_table(spark, data_dir, "documents")).select("doc_id", "class_id", "n_links")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, where its secrets are, and a digest of its text without them."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", "source")
+    return scan_secrets(docs, train_forest(starter_findings(spark)), path="source").selectExpr(
+        "doc_id",
+        "n_candidates",
+        "bigint(size(secrets)) AS n_secrets",
+        "to_json(secrets) AS secrets",
+        "sha2(redacted, 256) AS redacted_sha256",
+    )
