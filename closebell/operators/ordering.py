@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from closebell.session import materialize
 
-# A block spans 2^16 consecutive values of an arrival counter, so it holds at most as many rows.
-BLOCK_BITS = 16
+# So many rows may simply go to one task.
+ROWS_PER_TASK = 2**16
+
+# Positions are cut into as many blocks as there are shuffle partitions, up to this number.
+_MAX_BLOCKS = 8192
 
 # monotonically_increasing_id puts the partition number above a row counter of this many bits.
 _ROW_COUNTER_BITS = 33
@@ -24,9 +27,9 @@ def with_serial_number(
 
     Rows are sorted into ranges of about equal size and counted there. Only one offset per range
     is combined centrally and broadcast. The ranges are sampled, so they are fixed by a checkpoint.
-    A known `count` of rows that fits one block is simply numbered by one task.
+    A known `count` of rows that is small is simply numbered by one task.
     """
-    if count is not None and count <= 2**BLOCK_BITS:
+    if count is not None and count <= ROWS_PER_TASK:
         return rows.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long") + after)
     sorted_rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     placed = materialize(sorted_rows.withColumn("_place", F.monotonically_increasing_id())).selectExpr(
@@ -79,7 +82,7 @@ def with_running(
     group: Sequence[str],
     order: Sequence[str],
     aggregates: Mapping[str, tuple[str, str]],
-    rows_per_task: int = 2**BLOCK_BITS,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Add, under each name, the "sum" or "min" of an expression over the group's rows up to this one.
 
@@ -108,4 +111,13 @@ def with_running(
 
 
 def _with_block(rows: DataFrame, position: str) -> DataFrame:
-    return rows.selectExpr("*", f"shiftright(bigint({position}), {BLOCK_BITS}) AS _block")
+    """Add `_block`, which rises with `position` and is cut at its quantiles, however sparse the values are."""
+    blocks = min(_MAX_BLOCKS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    shares = ", ".join(f"{number / blocks}D" for number in range(blocks))
+    cuts = rows.selectExpr(f"percentile_approx(bigint({position}), array({shares}), {8 * blocks})").first()[0] or [0]
+    starts = f"array({', '.join(f'{cut}L' for cut in cuts)})"
+    blocked = rows.selectExpr("*", "0 AS _block")
+    for step in (2**bit for bit in reversed(range((len(cuts) - 1).bit_length()))):
+        further = f"if(get({starts}, _block + {step}) <= {position}, _block + {step}, _block)"
+        blocked = blocked.withColumn("_block", F.expr(further))
+    return blocked

@@ -1,11 +1,12 @@
 """Block-wise numbering and neighbours, against sorting in Python."""
 
 import random
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import pytest
+from pyspark.sql import functions as F
 
-from closebell.operators.ordering import with_group_number, with_previous, with_serial_number
+from closebell.operators.ordering import with_group_number, with_previous, with_running, with_serial_number
 from closebell.tables import Table
 from tests.builders import values
 
@@ -42,3 +43,25 @@ def test_serial_numbers_have_no_gaps(spark, session_settings, events, count_is_k
     count = len(events) if count_is_known else None
     numbered = with_serial_number(shuffled(spark, events), ["owner", "position"], "id", after=2**40, count=count)
     assert values(numbered, "*") == [(*event, number) for number, event in enumerate(events, 2**40 + 1)]
+
+
+def test_a_hot_group_with_sparse_positions_is_spread_over_tasks(spark, session_settings):
+    session_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(4_000).selectExpr("'HOT' AS owner", "id * 1000000007 AS position", "int(id) AS value")
+    paired = with_previous(rows, ["owner"], "position", "value", "before").withColumn("task", F.spark_partition_id())
+    per_task = paired.groupBy("task").agg(F.count_if(F.expr("before = value - 1")).alias("right"))
+    counts = values(per_task, "right")
+    assert sum(counts) == 3_999 and max(counts) < 2_100
+
+
+@pytest.mark.parametrize("rows_per_task", [10, 10_000])
+def test_running_totals_do_not_depend_on_splitting(spark, session_settings, events, rows_per_task):
+    session_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    expected = []
+    for _, group in groupby(events, key=lambda event: event[0]):
+        members = list(group)
+        sums = accumulate(value or 0 for *_, value in members)
+        expected += [(*event, total, members[0][1]) for event, total in zip(members, sums)]
+    totals = {"total": ("sum", "coalesce(value, 0)"), "first": ("min", "position")}
+    summed = with_running(shuffled(spark, events), ["owner"], ["position"], totals, rows_per_task)
+    assert values(summed, "*") == expected
