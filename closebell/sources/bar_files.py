@@ -1,9 +1,14 @@
 """Bars delivered as CSV files, in folders named `landing_day=yyyy-MM-dd`."""
 
 import csv
+from collections import defaultdict
+from collections.abc import Iterator
 from functools import reduce
+from itertools import pairwise
 from urllib.parse import unquote
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,6 +16,7 @@ from pyspark.sql.types import StructType
 from closebell.errors import MissingColumn
 from closebell.functions.dates import MICROS_PER_DAY
 from closebell.operators.cleaning import BAR_FIELDS, LANDED_FIELDS, PROVIDER_FIELDS
+from closebell.session import materialize
 from closebell.sinks.files import escape_glob
 from closebell.tables import RAW_BARS, Table
 
@@ -24,6 +30,9 @@ _REQUIRED = {"ingest_seq": "ingest_seq", "ticker": "ticker", **dict(zip(PROVIDER
 # Quoting as in RFC 4180. Spark checks each file's header against the schema, and a cell that
 # does not fit its type fails the read instead of turning into null.
 _CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+_LISTING_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
+
+_HEADER_BYTES = 2**14
 
 
 def read_bar_files(spark: SparkSession, root: str) -> DataFrame:
@@ -34,7 +43,7 @@ def read_bar_files(spark: SparkSession, root: str) -> DataFrame:
     dropped, values are not cleaned, and a file that lacks a required column raises `MissingColumn`.
     A quoted value may span lines, so each file is read by one task: deliver large days in several.
     """
-    scans = [_read_layout(spark, layout.header, layout.paths) for layout in _layouts(spark, root).collect()]
+    scans = [_read_layout(spark, header, paths) for header, paths in layouts(spark, root).items()]
     return reduce(DataFrame.unionByName, scans, DELIVERED_BARS.empty(spark))
 
 
@@ -45,27 +54,61 @@ def as_raw_bars(delivered: DataFrame) -> DataFrame:
     return RAW_BARS.conform(renamed.selectExpr("*", "NULL AS repaired", midnight))
 
 
-def _layouts(spark: SparkSession, root: str) -> DataFrame:
-    """Each distinct header line with the paths of its files; null for files that have none."""
-    options = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
-    files = spark.read.format("binaryFile").load(root, **options).selectExpr("_metadata.file_path AS path")
-    lines = spark.read.text(root, **options).where("_metadata.file_block_start = 0 AND contains(value, 'ingest_seq')")
-    headers = (
-        lines.selectExpr("_metadata.file_path AS path", "value", "monotonically_increasing_id() AS line")
-        .groupBy("path")
-        .agg(F.min_by("value", "line").alias("header"))
-    )
-    return files.join(headers, "path", "left").groupBy("header").agg(F.collect_set("path").alias("paths"))
-
-
-def _read_layout(spark: SparkSession, header: str | None, paths: list[str]) -> DataFrame:
-    names = next(csv.reader([header or ""]))
-    if missing := [name for name in _REQUIRED if name not in names]:
-        lacking = ", ".join(missing) if header else "a header with ingest_seq"
-        raise MissingColumn(f"{len(paths)} files lack {lacking}, such as {min(paths)}")
+def layouts(spark: SparkSession, root: str) -> dict[str, list[str]]:
+    """Each distinct header line with where it is found: whole folders, and single files only where folders mix."""
+    files = _headers(spark, root).withColumn("folder", F.regexp_replace("path", "[^/]*$", ""))
+    kinds = files.groupBy("folder", "header").agg(F.count("*").alias("files"), F.min("path").alias("example"))
+    kinds = sorted(kinds.collect())
+    for kind in kinds:
+        if missing := [name for name in _REQUIRED if name not in _names(kind.header)]:
+            raise MissingColumn(f"{kind.files} files lack {', '.join(missing)}, such as {kind.example}")
+
+    # In this order a folder is directly followed by its other layouts and by its subfolders.
+    mixed = {kind.folder for kind, following in pairwise(kinds) if following.folder.startswith(kind.folder)}
+    places = [(kind.header, kind.folder) for kind in kinds if kind.folder not in mixed]
+    places += files.where(F.col("folder").isin(mixed)).select("header", "path").collect()
+    found = defaultdict(list)
+    for header, path in places:
+        found[header].append(unquote(path))
+    return dict(found)
+
+
+def _headers(spark: SparkSession, root: str) -> DataFrame:
+    """The `path` and first line of every file. Executors fetch just its first block, if Arrow can reach it."""
+
+    def first_line(path: str) -> str | None:
+        try:
+            system, name = FileSystem.from_uri(path)
+            with system.open_input_stream(name) as stream:
+                block = stream.read(_HEADER_BYTES)
+        except (OSError, pa.ArrowException):
+            return None
+        lines = block.removeprefix(b"\xef\xbb\xbf").lstrip(b"\r\n").splitlines() or [b""]
+        return lines[0].decode(errors="replace") if len(lines) > 1 or len(block) < _HEADER_BYTES else None
+
+    def read_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("header", pa.array(map(first_line, batch["path"].to_pylist()), pa.string()))
+
+    paths = spark.read.format("binaryFile").load(root, **_LISTING_OPTIONS).selectExpr("_metadata.file_path AS path")
+    headers = materialize(paths.mapInArrow(read_headers, "path string, header string"))
+    if headers.where("header IS NULL").isEmpty():
+        return headers
+
+    # Only Spark's own readers reach this file system, and they cannot stop after one line.
+    lines = spark.read.text(root, **_LISTING_OPTIONS).where("_metadata.file_block_start = 0 AND value != ''")
+    numbered = lines.selectExpr("_metadata.file_path AS path", "value", "monotonically_increasing_id() AS line")
+    return materialize(numbered.groupBy("path").agg(F.min_by("value", "line").alias("header")))
+
+
+def _names(header: str) -> list[str]:
+    return next(csv.reader([header]))
+
+
+def _read_layout(spark: SparkSession, header: str, paths: list[str]) -> DataFrame:
     schema = StructType()
-    for name in names:
+    for name in _names(header):
         schema.add(name, DELIVERED_BARS.columns[_REQUIRED[name]] if name in _REQUIRED else "string")
     day = "try_cast(regexp_extract(_metadata.file_path, '.*/landing_day=([0-9-]+)/') AS date) AS landing_day"
-    rows = spark.read.schema(schema).options(**_CSV_OPTIONS).csv([escape_glob(unquote(path)) for path in paths])
+    rows = spark.read.schema(schema).options(**_CSV_OPTIONS, **_LISTING_OPTIONS).csv(list(map(escape_glob, paths)))
     return rows.selectExpr(day, *(f"`{old}` AS {new}" for old, new in _REQUIRED.items()))

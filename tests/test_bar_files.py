@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from closebell.errors import MissingColumn
-from closebell.sources.bar_files import DELIVERED_BARS, read_bar_files
+from closebell.sources.bar_files import DELIVERED_BARS, layouts, read_bar_files
 from tests.builders import values
 
 HEADER = "ingest_seq,ticker,Date,Open,High,Low,Close,Adj Close,Volume"
@@ -47,3 +47,17 @@ def test_a_cell_of_the_wrong_type_is_not_silently_lost(spark, tmp_path):
 def test_no_files_give_the_declared_columns(spark, tmp_path):
     bars = read_bar_files(spark, str(tmp_path))
     assert bars.isEmpty() and bars.dtypes == DELIVERED_BARS.empty(spark).dtypes
+
+
+def test_uniform_folders_are_passed_as_folders(spark, tmp_path):
+    wider = f"{HEADER},Note"
+    for day, name, header in [(2, "a", HEADER), (2, "b", HEADER), (3, "a", HEADER), (3, "b", wider)]:
+        deliver(tmp_path, day, name, header)
+    folder = f"file:{tmp_path}/landing_day=2017-01-0"
+    assert layouts(spark, str(tmp_path)) == {HEADER: [f"{folder}2/", f"{folder}3/a.csv"], wider: [f"{folder}3/b.csv"]}
+
+
+def test_files_that_only_spark_can_reach_are_read_too(spark, tmp_path, session_settings):
+    deliver(tmp_path, 2, "bars", f"{HEADER}\n1,A,2017-01-02,1,2,3,4,5,6\n")
+    session_settings({"fs.viewfs.mounttable.deliveries.link./inbox": tmp_path.as_uri()})
+    assert values(read_bar_files(spark, "viewfs://deliveries/inbox"), "ticker", "volume") == [("A", 6)]
