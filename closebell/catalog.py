@@ -1,14 +1,18 @@
 """Every table that a job may keep in a store, by name."""
 
 from closebell.plans import (
+    company_run,
     deliveries,
     downloads,
     feed,
     indicator_jobs,
     ingestion,
     messages,
+    price_history,
+    price_run,
     publishing,
     replay,
+    runs,
     staged_loads,
 )
 from closebell.streaming import companies, monitors, prices
@@ -18,6 +22,7 @@ STORE_TABLES = {
     table.name: table
     for table in [
         *STORED_TABLES,
+        company_run.OVERLONG_ENTRIES,
         deliveries.CLEANED_DELIVERIES,
         downloads.BAR_DOWNLOADS,
         downloads.PROFILE_DOWNLOADS,
@@ -26,6 +31,7 @@ STORE_TABLES = {
         feed.UNCONVERTIBLE_BARS,
         indicator_jobs.PROVISIONAL_INDICATORS,
         indicator_jobs.OVERFLOWING_RATIOS,
+        indicator_jobs.ORPHAN_INDICATORS,
         ingestion.ROSTER_ENTRIES,
         ingestion.UNREADABLE_PAGES,
         ingestion.PROFILE_REQUESTS,
@@ -34,8 +40,11 @@ STORE_TABLES = {
         messages.APPLIED_MESSAGES,
         messages.REFUSED_RUN_MESSAGES,
         messages.REFUSED_ERROR_REPORTS,
+        price_history.RECENT_DATES,
+        price_run.BAR_ACCOUNTS,
         publishing.PUBLISHED_PRICES,
         replay.REPLAYED_BARS,
+        runs.UNLOGGED_ERRORS,
         staged_loads.ACCEPTED_PRICES,
         companies.STREAMED_PROFILES,
         companies.REFUSED_PROFILES,

@@ -93,6 +93,7 @@ JOBS = {
     "nightly": Job(nightly.run_night, [ROSTER_PAGES, PROFILE_FETCHES, RAW_BARS], takes_policy=True, audit=_COMPANY_RUN),
     "sync-companies": Job(company_run.sync_companies, [ROSTER_PAGES, PROFILE_FETCHES], audit=_COMPANY_RUN),
     "refresh-prices": Job(price_run.refresh_prices, [RAW_BARS], takes_policy=True, audit=_PRICE_RUN),
+    "account-prices": Job(price_run.refresh_and_account, [RAW_BARS], takes_policy=True, audit=_PRICE_RUN),
     "replay-days": Job(replay.replay_missed_days, [RAW_BARS], takes_policy=True, audit=_PRICE_RUN),
     "reload-restated": Job(restatements.reload_restated, [RAW_BARS], takes_policy=True),
     "audit-extract": Job(price_run.audit_extract, [RAW_BARS], takes_policy=True, audit=_PRICE_RUN),
@@ -102,6 +103,7 @@ JOBS = {
     "admit-staged": Job(staged_loads.admit_loads, [STAGED_PRICES]),
     "load-staged": Job(staged_loads.load_staged_prices, [STAGED_PRICES]),
     "rebuild-indicators": Job(indicator_jobs.rebuild_indicators),
+    "reconcile-indicators": Job(indicator_jobs.reconcile_indicators),
     "upsert-corrections": Job(indicator_jobs.upsert_corrected_indicators, [STAGED_PRICES]),
     "compact-feed": Job(feed.compact_feed, [RAW_BARS]),
     "quarantine-bars": Job(feed.quarantine_bars, [RAW_BARS]),

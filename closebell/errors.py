@@ -23,3 +23,7 @@ class ConstraintViolation(DataRejected):
 
 class ConcurrentWrite(Exception):
     """Another writer changed a table after this one had read it."""
+
+    def __init__(self, *changed: str):
+        super().__init__(f"another writer has changed {', '.join(changed)}; run the job again")
+        self.changed = set(changed)

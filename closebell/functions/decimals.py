@@ -72,6 +72,18 @@ def relative_change(value: str, previous: str, result: DecimalType) -> Column:
     return F.expr(_from_half_units(half_units, result))
 
 
+def is_minute(value: str) -> Column:
+    """Whether a double may have digits that `UNROUNDED_PRICE_TYPE` lacks."""
+    return F.expr(f"{value} != 0 AND abs({value}) < {1 / TICKS_PER_UNIT}D")
+
+
+def magnified(value: str, reference: str) -> Column:
+    """The decimal form of a double, times the power of ten that brings `reference` near 1; null if that is huge."""
+    mantissa = f"substring_index(string({value}), 'E', 1)"
+    exponent = f"coalesce(try_cast(split_part(string({value}), 'E', 2) AS int), 0) - floor(log10(abs({reference})))"
+    return F.expr(f"try_cast(if({value} = 0, '0', {mantissa} || 'E' || ({exponent})) AS decimal(30,24))")
+
+
 def _from_half_units(half_units: str, result: DecimalType) -> str:
     # A quotient truncated to half units of the last place rounds exactly as the true quotient
     # does. Plain decimal division would round once to its own scale first.

@@ -85,7 +85,7 @@ def dated_bars(raw: DataFrame) -> DataFrame:
 def last_deliveries(raw: DataFrame) -> DataFrame:
     """The last complete delivery of each ticker and day, unrounded, and how many there were."""
     deliveries = dated_bars(raw).select(*BAR_KEY, "ingest_seq", *BAR_VALUES)
-    return keep_last(deliveries, BAR_KEY, "ingest_seq", count_as="deliveries")
+    return keep_last(deliveries, BAR_KEY, "ingest_seq", F.count("*").alias("deliveries"))
 
 
 def last_usable_bars(raw: DataFrame) -> DataFrame:

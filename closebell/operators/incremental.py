@@ -5,14 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebell.functions.bars import is_complete
-from closebell.functions.decimals import to_unrounded_price
+from closebell.functions.bars import is_complete, ohlc_is_valid
 from closebell.operators.cleaning import as_stored, standardize
 from closebell.operators.indicators import SERIES_COLUMNS, with_indicators
+from closebell.operators.lookup import lookup
 from closebell.operators.merge import keep_last
-from closebell.settings import MOVING_AVERAGE_ROWS, RefreshPolicy
+from closebell.settings import RefreshPolicy
 from closebell.tables import BAR_KEY, BAR_VALUES, INDICATOR_TYPES
 
+# Of the rows taken from a feed: all, the incomplete ones, and the others with open or close out of range.
+FEED_COUNTS = ("extracted_rows", "dropped_rows", "flagged_rows")
+
 
 def active_tickers(company: DataFrame) -> DataFrame:
     return company.where("is_active").select("ticker")
@@ -49,8 +52,14 @@ def refresh_cursors(prices: DataFrame, refresh_rows: int) -> DataFrame:
 
 def plan_refresh(company: DataFrame, prices: DataFrame, policy: RefreshPolicy = RefreshPolicy()) -> DataFrame:
     """Per active company, its cursor, its `load_mode` and the `start_date` of its download."""
+    cursors = refresh_cursors(for_tickers(prices, active_tickers(company)), policy.refresh_rows)
+    return plan_from_cursors(company, cursors, policy)
+
+
+def plan_from_cursors(company: DataFrame, cursors: DataFrame, policy: RefreshPolicy) -> DataFrame:
+    """The same, given what `refresh_cursors` returns."""
     tickers = active_tickers(company)
-    return tickers.join(refresh_cursors(prices, policy.refresh_rows), "ticker", "left").selectExpr(
+    return tickers.join(cursors, "ticker", "left").selectExpr(
         "*",
         "if(refresh_start_date IS NULL, 'backfill', 'incremental') AS load_mode",
         f"coalesce(refresh_start_date, DATE '{policy.backfill_start}') AS start_date",
@@ -62,14 +71,17 @@ def extract_bars(raw: DataFrame, plan: DataFrame) -> DataFrame:
 
     A day with only incomplete deliveries has a null `ingest_seq` and null values, and a ticker's
     unreadable dates are gathered under a null `trade_date`. Both decide the outcome of a run.
-    The feed is reduced before the join, so a ticker that floods it does not skew the join.
+    Each day also has its `FEED_COUNTS`. Rows that the plan does not ask for are never shuffled.
     If the feed has no `ingest_seq`, a hash of the values picks the same winner on every run.
     """
     arrival = F.col("ingest_seq") if "ingest_seq" in raw.columns else F.xxhash64(*BAR_VALUES)
     sequence = F.when(is_complete(), arrival).alias("ingest_seq")
-    days = keep_last(standardize(raw).select(*BAR_KEY, sequence, *BAR_VALUES), BAR_KEY, "ingest_seq")
-    planned = days.join(plan.select("ticker", "start_date", "last_stored_date"), "ticker")
-    return planned.where("trade_date IS NULL OR trade_date >= start_date").drop("start_date")
+    rows = standardize(raw).select(*BAR_KEY, sequence, *BAR_VALUES, arrival.alias("arrival"))
+    planned = lookup(rows, plan.select("ticker", "start_date"), ["ticker"], "arrival", "inner")
+    due = planned.where("trade_date IS NULL OR trade_date >= start_date").drop("start_date", "arrival")
+    complete = F.col("ingest_seq").isNotNull()
+    counts = (F.count("*"), F.count_if(~complete), F.count_if(complete & ~ohlc_is_valid()))
+    return keep_last(due, BAR_KEY, "ingest_seq", *(count.alias(name) for count, name in zip(counts, FEED_COUNTS)))
 
 
 def winning_bars(extracted: DataFrame) -> DataFrame:
@@ -78,13 +90,15 @@ def winning_bars(extracted: DataFrame) -> DataFrame:
 
 
 def ticker_outcomes(plan: DataFrame, extracted: DataFrame) -> DataFrame:
-    """Per planned ticker, the days it `delivered`, those that are `loadable`, and `bad_date`."""
+    """Per planned ticker, the days it `delivered`, those that are `loadable`, `bad_date` and `FEED_COUNTS`."""
     counts = extracted.groupBy("ticker").agg(
         F.expr("count(trade_date) AS delivered"),
         F.expr("count(trade_date, ingest_seq) AS loadable"),
         F.expr("bool_or(trade_date IS NULL AND ingest_seq IS NOT NULL) AS bad_date"),
+        *(F.sum(name).alias(name) for name in FEED_COUNTS),
     )
-    return plan.join(counts, "ticker", "left").fillna({"delivered": 0, "loadable": 0, "bad_date": False})
+    nothing = dict.fromkeys(("delivered", "loadable", *FEED_COUNTS), 0) | {"bad_date": False}
+    return plan.join(counts, "ticker", "left").fillna(nothing)
 
 
 def warm_up_history(prices: DataFrame, plan: DataFrame, policy: RefreshPolicy = RefreshPolicy()) -> DataFrame:
@@ -93,13 +107,6 @@ def warm_up_history(prices: DataFrame, plan: DataFrame, policy: RefreshPolicy =
     return latest_bars(refreshed, policy.history_rows).drop("recency")
 
 
-def bars_around(prices: DataFrame, first_dates: DataFrame) -> DataFrame:
-    """The stored bars needed to recompute each ticker in `first_dates` from its `first_date` on."""
-    stored = prices.select(*SERIES_COLUMNS).join(first_dates, "ticker")
-    warm_up = latest_bars(stored.where("trade_date < first_date"), max(MOVING_AVERAGE_ROWS) - 1).drop("recency")
-    return warm_up.unionByName(stored.where("trade_date >= first_date")).drop("first_date")
-
-
 def overlay(history: DataFrame, batch: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One series per ticker from two sets of bars; `is_new` marks the batch's, which win a date.
 
@@ -126,7 +133,7 @@ def derive_batch(bars: DataFrame, history: DataFrame) -> DataFrame:
     New bars enter the windows unrounded and stored ones as they are stored. Stored bars only
     warm the windows up and are not returned.
     """
-    exact = to_unrounded_price("adj_close_price")
+    exact = F.col("adj_close_price").cast("double")
     series = overlay(history.withColumn("exact_close", exact), as_stored(bars.withColumn("exact_close", exact)))
     return with_indicators(series, price="exact_close").where("is_new").drop("is_new", "exact_close")
 

@@ -10,12 +10,20 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from closebell.functions.decimals import mean_price, relative_change, to_ticks
+from closebell.functions.decimals import (
+    is_minute,
+    magnified,
+    mean_price,
+    relative_change,
+    to_ticks,
+    to_unrounded_price,
+)
 from closebell.settings import MOVING_AVERAGE_ROWS
 
 SERIES_COLUMNS = ("ticker", "trade_date", "adj_close_price", "volume")
 
 _BY_DATE = "PARTITION BY ticker ORDER BY trade_date"
+_RETURN_TYPE = DecimalType(10, 6)
 
 # The types of one price and of a sum of prices, in ticks.
 _WHOLE_TICKS = ("bigint", "bigint")
@@ -32,7 +40,7 @@ def with_indicators(
 ) -> DataFrame:
     """Add `daily_return`, `volume_change_rate` and `ma<N>` for each N in `windows`.
 
-    `price` is a decimal column, stored or unrounded. Everything is computed exactly and rounded
+    `price` is a stored decimal or an unrounded double. Everything is computed exactly and rounded
     once. A ratio is null on a first row and after a zero, and an average is null until it has N
     rows. A ratio too large for its column is null as well, and `ratio_overflow` is then true.
 
@@ -41,11 +49,14 @@ def with_indicators(
     """
     if any(rows < 1 for rows in windows):
         raise ValueError("a moving average needs at least one row")
-    tick_type, sum_type = _WHOLE_TICKS if series.schema[price].dataType.scale <= 4 else _FRACTIONAL_TICKS
-    running = series.withColumn("_ticks", to_ticks(price, tick_type)).selectExpr(
+    unrounded = not isinstance(series.schema[price].dataType, DecimalType)
+    tick_type, sum_type = _FRACTIONAL_TICKS if unrounded else _WHOLE_TICKS
+    exact = series.withColumn("_exact", to_unrounded_price(price) if unrounded else F.col(price))
+    running = exact.withColumn("_ticks", to_ticks("_exact", tick_type)).selectExpr(
         "*",
         f"CAST(sum(_ticks) OVER ({_BY_DATE} ROWS UNBOUNDED PRECEDING) AS {sum_type}) AS _total",
         f"lag(_ticks) OVER ({_BY_DATE}) AS _previous_ticks",
+        f"lag({price}) OVER ({_BY_DATE}) AS _previous_price",
         f"lag(volume) OVER ({_BY_DATE}) AS _previous_volume",
     )
     sums = running.selectExpr(
@@ -55,12 +66,18 @@ def with_indicators(
             for rows in windows
         ),
     )
+    daily_return = relative_change("_ticks", "_previous_ticks", _RETURN_TYPE)
+    if unrounded:
+        sides = {"_now": price, "_before": "_previous_price"}
+        minute = is_minute(price) | is_minute("_previous_price")
+        sums = sums.withColumns({name: F.when(minute, magnified(x, "_previous_price")) for name, x in sides.items()})
+        daily_return = F.when(minute, relative_change(*sides, _RETURN_TYPE)).otherwise(daily_return)
     indicators = {
-        "daily_return": relative_change("_ticks", "_previous_ticks", DecimalType(10, 6)),
+        "daily_return": daily_return,
         "volume_change_rate": relative_change("volume", "_previous_volume", DecimalType(12, 4)),
         **{f"ma{rows}": mean_price(f"_sum{rows}", rows) for rows in windows},
     }
-    overflow = "_previous_ticks != 0 AND daily_return IS NULL OR _previous_volume != 0 AND volume_change_rate IS NULL"
+    overflow = "_previous_price != 0 AND daily_return IS NULL OR _previous_volume != 0 AND volume_change_rate IS NULL"
     return sums.withColumns(indicators).selectExpr(
         *series.columns, *indicators, f"({overflow}) IS TRUE AS ratio_overflow"
     )

@@ -35,7 +35,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: str
     If it is small it is broadcast. Otherwise the rows of each hot key are salted by the hash of
     `spread_by`, an expression that varies within a key, and only those keys are copied in `table`.
     """
-    if _size_in_bytes(table) <= BROADCAST_BYTES:
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(key), how)
 
     # Keys are matched by hash here, so that null can be a hot key too.
@@ -52,8 +52,9 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: str
     return spread.join(salted(table, "explode(sequence(0L, _splits - 1))"), [*key, "_salt"], how).drop("_salt")
 
 
-def _size_in_bytes(table: DataFrame) -> int:
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure whether a table of flat columns is small enough to be broadcast."""
     varying = [name for name, kind in table.dtypes if kind in ("string", "binary")]
     texts = [f"coalesce(octet_length({name}), 0)" for name in varying]
     row_bytes = " + ".join([f"{_BYTES_PER_VALUE * len(table.columns)}L", *texts])
-    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= BROADCAST_BYTES

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebell.tables import Table
@@ -26,18 +26,26 @@ def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str], keep: Sequen
     return joined.selectExpr(*key, *merged)
 
 
-def keep_last(rows: DataFrame, key: Sequence[str], sequence: str, count_as: str | None = None) -> DataFrame:
+def new_or_changed(stored: DataFrame, batch: DataFrame, key: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Just those rows of `upsert` that differ from `stored`; `is_stored` marks the ones that replace a row."""
+    compared = [name for name in stored.columns if name not in (*key, *keep)]
+    before = stored.select(*key, F.struct(*compared, *keep).alias("old"))
+    differs = " OR ".join(["old IS NULL", *(f"NOT {name} <=> old.{name}" for name in compared)])
+    kept = (f"coalesce(old.{name}, {name}) AS {name}" for name in keep)
+    differing = batch.join(before, list(key), "left").where(differs)
+    return differing.selectExpr(*key, *compared, *kept, "old IS NOT NULL AS is_stored")
+
+
+def keep_last(rows: DataFrame, key: Sequence[str], sequence: str, *measures: Column) -> DataFrame:
     """Per key, the row with the highest `sequence`, a column whose values do not repeat.
 
     Rows with a null `sequence` never win; a key that has no others comes out with null values.
     This is an aggregation, not a window, so each task reduces a hot key to one row before the
-    shuffle. `count_as` names an extra column that counts the key's rows.
+    shuffle. `measures` are further aggregates over all the key's rows.
     """
     values = [name for name in rows.columns if name not in (*key, sequence)]
     winners = [f"max({sequence}) AS {sequence}", *(f"max_by({name}, {sequence}) AS {name}" for name in values)]
-    if count_as:
-        winners.append(f"count(*) AS {count_as}")
-    return rows.groupBy(*key).agg(*map(F.expr, winners))
+    return rows.groupBy(*key).agg(*map(F.expr, winners), *measures)
 
 
 def with_defaults(rows: DataFrame, table: Table, now: datetime) -> DataFrame:

@@ -5,13 +5,13 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebell.errors import DataRejected, UnreadableRoster
+from closebell.errors import ConstraintViolation, DataRejected, UnreadableRoster
 from closebell.operators.companies import deactivate_unlisted, roster_changes, upsert_companies
 from closebell.operators.constraints import require_valid, row_rules
 from closebell.operators.lookup import lookup
 from closebell.plans import runs
-from closebell.plans.ingestion import UNREADABLE_PAGES
-from closebell.plans.rejects import set_aside
+from closebell.plans.ingestion import ROSTER_ENTRIES, UNREADABLE_PAGES
+from closebell.plans.rejects import reject_table, set_aside
 from closebell.plans.runs import Run, RunSummary, audited_run, latest_run_with_errors
 from closebell.plans.trials import trial_store
 from closebell.session import materialize
@@ -25,6 +25,10 @@ from closebell.tables import COMPANY, COMPANY_ATTRIBUTES, PROFILE_FETCHES, ROSTE
 # Logged for a listed ticker that has no profile although no request for it raised.
 NO_PROFILE = "NoProfileReturned"
 
+OVERLONG_ENTRIES = reject_table("overlong_roster_entries", ROSTER_ENTRIES.columns, ["page_id", "row_no"])
+
+_OVERLONG = f"length(ticker) > {COMPANY.max_lengths['ticker']}"
+
 
 def sync_companies(store: Store, pages: DataFrame, fetches: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> RunSummary:
     """Upsert every listed ticker that has a profile and deactivate the unlisted, as one audited run.
@@ -53,14 +57,21 @@ def apply_profiles(run: Run, entries: DataFrame, requests: DataFrame) -> None:
     """Count and log the roster's entries, repeats included, and stage the new company table.
 
     If not one profile arrived, the provider is more likely at fault than the companies, and
-    nothing is changed or deactivated.
+    nothing is changed or deactivated. An overlong ticker fits neither the table nor the log:
+    it fails the run, and its entries are set aside uncut.
     """
     run.task = runs.EXTRACT_PROFILES
     tickers = entries.groupBy("ticker").agg(F.count("*").alias("entries"))
     listed = materialize(tickers.join(requests, "ticker", "left"))
-    total, succeeded = listed.selectExpr(
-        "coalesce(sum(entries), 0)", "coalesce(sum(entries) FILTER (WHERE succeeded), 0)"
+    total, succeeded, overlong = listed.selectExpr(
+        "coalesce(sum(entries), 0)", "coalesce(sum(entries) FILTER (WHERE succeeded), 0)", f"count_if({_OVERLONG})"
     ).first()
+    if overlong:
+        run.task = runs.LOAD_COMPANIES
+        refused = entries.where(_OVERLONG).withColumn("reason", F.lit("ticker_too_long"))
+        with run.store.changes() as changes:
+            set_aside(changes, OVERLONG_ENTRIES, refused)
+        raise ConstraintViolation(f"{overlong} listed tickers are too long; see {OVERLONG_ENTRIES.name}")
     failed = listed.where("succeeded IS NOT TRUE").select("ticker", "error_type", "error_msg")
     failed_entries = lookup(entries, failed, ["ticker"], spread_by="page_id, row_no", how="inner")
     errors = failed_entries.select("page_id", "row_no", *failed.columns)

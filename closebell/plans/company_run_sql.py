@@ -13,7 +13,7 @@ WITH latest AS (SELECT * FROM ({PROFILE_REQUESTS}) QUALIFY round_no = max(round_
 entries AS (SELECT * FROM ({NEWEST_ENTRIES}) LEFT JOIN latest USING (ticker)),
 profiles AS (SELECT DISTINCT ticker, {ATTRIBUTE_LIST}, true AS is_active FROM entries WHERE succeeded),
 run AS (
-    SELECT {ROSTER_IS_BROKEN} AS broken, EXISTS (FROM profiles WHERE {COMPANY_IS_OVERLONG}) AS overlong,
+    SELECT {ROSTER_IS_BROKEN} AS broken, EXISTS (FROM entries WHERE {COMPANY_IS_OVERLONG}) AS overlong,
         count(*)::INTEGER AS total, count(*) FILTER (succeeded)::INTEGER AS successes
     FROM entries)"""
 

@@ -98,5 +98,6 @@ def failed_run_audit(spark: SparkSession, data_dir: str, store_dir: str | None =
     store = trial_store(spark, data_dir, store_dir)
     outcomes = load_deliveries(store, read_table(spark, data_dir, RAW_BARS))
     days = _RUN_DAYS.rows(spark, [{"run_day": day, "job_id": outcome.job_id} for day, outcome in outcomes.items()])
-    audited = days.join(runs.runs_with_errors(store), "job_id")
+    recorded = runs.runs_with_errors(store, [outcome.job_id for outcome in outcomes.values()])
+    audited = recorded.join(F.broadcast(days), "job_id")
     return audited.select("run_day", "job_status", *RUN_COUNTS, "pipeline_step", "task_name")

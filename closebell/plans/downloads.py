@@ -4,30 +4,37 @@ Answers go to shared storage as soon as they are in, and everything else reads t
 So the provider is asked once, even if a later step loses an executor.
 """
 
+import logging
 from contextlib import suppress
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebell.errors import DataRejected
+from closebell.errors import DataRejected, MissingColumn
 from closebell.functions.companies import company_attributes
 from closebell.operators.incremental import active_tickers
 from closebell.plans import company_run, price_run, runs
 from closebell.plans.runs import RunSummary, audited_run
 from closebell.plans.trials import trial_store
 from closebell.session import materialize
-from closebell.settings import FetchPolicy, RefreshPolicy
+from closebell.settings import MAX_ATTEMPTS, FetchPolicy, RefreshPolicy
+from closebell.sinks.files import Folder
 from closebell.sinks.store import Store
-from closebell.sources.bar_answers import flatten_answers
+from closebell.sources.bar_answers import flatten_answers, incomplete_answers
 from closebell.sources.fetching import FETCH_RESULTS, fetch_with_retry, with_recorded_answers
 from closebell.sources.folder import read_table
 from closebell.sources.profiles import with_profile
 from closebell.sources.providers import Provider, count_bar_lines, count_profiles, recorded_provider, url_provider
 from closebell.tables import BAR_FETCHES, COMPANY, PROFILE_FETCHES, Partitioning, Table
 
+logger = logging.getLogger(__name__)
+
 _SETTINGS = "spark.closebell.provider"
 
+# Calls per second where no setting names a rate. A recording needs less care than a provider.
+_LIVE_RATE, _REPLAY_RATE = 2.0, 1000.0
+
 _BY_OUTCOME = Partitioning("outcome", "if(succeeded, 'answers', 'errors')")
 BAR_DOWNLOADS = replace(FETCH_RESULTS, name="bar_downloads", partitioning=_BY_OUTCOME)
 PROFILE_DOWNLOADS = replace(FETCH_RESULTS, name="profile_downloads", partitioning=_BY_OUTCOME)
@@ -46,6 +53,10 @@ class Service:
         """A service that gives each ticker's recorded answers again, in their order."""
         return cls(recorded_provider, policy, fetches)
 
+    @property
+    def source(self) -> str:
+        return "live" if self.recording is None else "replayed"
+
     def bars(self, requests: DataFrame) -> DataFrame:
         return fetch_with_retry(self._prepared(requests), self.provider, count_bar_lines, self.policy)
 
@@ -58,15 +69,26 @@ class Service:
         return with_recorded_answers(requests, self.recording, self.policy.max_attempts)
 
 
-def configured_service(spark: SparkSession, kind: str) -> Service:
-    """The provider of `bars` or `profiles` that the session's settings name.
+def configured_policy(spark: SparkSession, default_rate: float = _LIVE_RATE) -> FetchPolicy:
+    """The pace that the settings under `spark.closebell.provider` allow.
 
-    `spark.closebell.provider.<kind>Url` is a template for `providers.url_provider`. The settings
-    `callsPerSecond` and `connections` under the same prefix limit the whole cluster's requests.
+    `callsPerSecond` and `connections` limit the whole cluster's requests. A request is made
+    `maxAttempts` times at most, with at least `retrySeconds` in between.
     """
-    rate = float(spark.conf.get(f"{_SETTINGS}.callsPerSecond", "2"))
-    connections = int(spark.conf.get(f"{_SETTINGS}.connections", "4"))
-    return Service(url_provider(spark.conf.get(f"{_SETTINGS}.{kind}Url")), FetchPolicy.at_rate(rate, connections))
+
+    def setting(name: str, default: float) -> float:
+        return type(default)(spark.conf.get(f"{_SETTINGS}.{name}", str(default)))
+
+    defaults = {"callsPerSecond": default_rate, "connections": 4, "maxAttempts": MAX_ATTEMPTS, "retrySeconds": 0.0}
+    return FetchPolicy.at_rate(*(setting(name, default) for name, default in defaults.items()))
+
+
+def configured_service(spark: SparkSession, kind: str) -> Service:
+    """The provider of `bars` or `profiles` whose URL template is `spark.closebell.provider.<kind>Url`."""
+    template = spark.conf.get(f"{_SETTINGS}.{kind}Url", None)
+    if not template:
+        raise ValueError(f"set {_SETTINGS}.{kind}Url to the provider's URL template")
+    return Service(url_provider(template), configured_policy(spark))
 
 
 def download_bars(store: Store, requests: DataFrame, service: Service) -> None:
@@ -97,7 +119,13 @@ def refresh_from_provider(store: Store, service: Service, policy: RefreshPolicy
         # A few connections brought the answers, but the whole cluster can take them apart.
         answers = results.select("ticker", "payload").hint("rebalance")
         bars = flatten_answers(answers).withColumnRenamed("bar_no", "ingest_seq")
-        price_run.load(run, plan, price_run.extract(run, plan, bars, fetch_errors=results))
+        lacking = incomplete_answers(results.select("ticker", "payload")).selectExpr(
+            "ticker",
+            f"'{MissingColumn.__name__}' AS error_type",
+            "'the answer lacks ' || array_join(missing_fields, ', ') AS error_msg",
+        )
+        causes = results.where("NOT succeeded").select(*lacking.columns).unionByName(lacking)
+        price_run.load(run, plan, price_run.extract(run, plan, bars, fetch_errors=causes))
     return run.summary
 
 
@@ -125,19 +153,25 @@ def keyed_fetch_retry(spark: SparkSession, data_dir: str, store_dir: str | None
 def live_provider_fetch(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Download profiles and bars of all active tickers: one outcome per ticker and `request_kind`.
 
-    See `configured_service` for naming the provider. Without one, recorded answers are replayed.
+    See `configured_service` for naming the provider. Without one, answers recorded in `data_dir` are
+    replayed at the configured pace, with a warning and the `source` `replayed`. Without either, this raises.
     """
 
     def service(kind: str, recording: Table) -> Service:
-        if spark.conf.get(f"{_SETTINGS}.{kind}Url", None):
+        setting = f"{_SETTINGS}.{kind}Url"
+        if spark.conf.get(setting, None) or not Folder(spark, data_dir).exists(recording.file_name):
             return configured_service(spark, kind)
-        return Service.replaying(read_table(spark, data_dir, recording))
+        logger.warning("%s is not set: replaying %s, whatever dates are asked for", setting, recording.name)
+        return Service.replaying(read_table(spark, data_dir, recording), configured_policy(spark, _REPLAY_RATE))
+
+    def outcomes(table: Table, kind: str, used: Service) -> DataFrame:
+        labels = (f"'{kind}' AS request_kind", f"'{used.source}' AS source")
+        return store.read(table).selectExpr("ticker", *labels, "attempts", "succeeded", "records", "error_type")
 
     store = trial_store(spark, data_dir, store_dir)
-    download_active_tickers(store, service("profiles", PROFILE_FETCHES), service("bars", BAR_FETCHES))
-    profile_results = store.read(PROFILE_DOWNLOADS).withColumn("request_kind", F.lit("profile"))
-    results = profile_results.unionByName(store.read(BAR_DOWNLOADS).withColumn("request_kind", F.lit("bars")))
-    return results.select("ticker", "request_kind", "attempts", "succeeded", "records", "error_type")
+    profiles, bars = service("profiles", PROFILE_FETCHES), service("bars", BAR_FETCHES)
+    download_active_tickers(store, profiles, bars)
+    return outcomes(PROFILE_DOWNLOADS, "profile", profiles).unionByName(outcomes(BAR_DOWNLOADS, "bars", bars))
 
 
 def provider_price_refresh(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -25,7 +25,7 @@ from closebell.tables import BAR_KEY, BAR_VALUES, COMPANY, PRICES, RAW_BARS, Par
 logger = logging.getLogger(__name__)
 
 UNCONVERTIBLE_BARS = reject_table(
-    "unconvertible_bars", {**RAW_BARS.pick("ingest_seq", "ticker", "bar_date"), "volume": "double"}
+    "unconvertible_bars", {**RAW_BARS.pick("ingest_seq", "ticker", "bar_date"), "volume": "double"}, ["ingest_seq"]
 )
 
 COMPACTED_BARS = Table(

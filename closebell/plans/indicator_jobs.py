@@ -1,4 +1,4 @@
-"""Rebuild the indicator table, and see what staged corrections would do to it."""
+"""Rebuild or mend the indicator table, and carry staged corrections into it."""
 
 from collections.abc import Sequence
 from dataclasses import replace
@@ -10,16 +10,17 @@ from closebell.functions.decimals import to_price
 from closebell.operators.constraints import Rule, breach_summary, raise_on_breach
 from closebell.operators.incremental import changed_indicators, for_tickers, overlay
 from closebell.operators.indicators import SERIES_COLUMNS, with_indicators
-from closebell.operators.merge import keep_last
+from closebell.operators.merge import keep_last, upsert, with_defaults
 from closebell.plans.rejects import reject_table, set_aside
-from closebell.plans.trials import trial_store
+from closebell.plans.trials import TRIAL_SEEDS, trial_store
 from closebell.session import materialize
 from closebell.settings import MOVING_AVERAGE_ROWS
 from closebell.sinks.store import Store
 from closebell.sources.folder import read_table
-from closebell.tables import BAR_KEY, COMPANY, INDICATORS, PRICE_TYPE, PRICES, STAGED_PRICES, Table
+from closebell.tables import BAR_KEY, COMPANY, INDICATOR_TYPES, INDICATORS, PRICE_TYPE, PRICES, STAGED_PRICES, Table
 
-OVERFLOWING_RATIOS = reject_table("overflowing_ratios", PRICES.pick(*SERIES_COLUMNS))
+OVERFLOWING_RATIOS = reject_table("overflowing_ratios", PRICES.pick(*SERIES_COLUMNS), BAR_KEY)
+ORPHAN_INDICATORS = reject_table("orphan_indicators", INDICATORS.columns)
 
 # Corrections may add days that the price table lacks until their load passes. Their indicators
 # are kept apart, so that every row of the main table keeps its price row.
@@ -47,6 +48,37 @@ def rebuild_indicators(store: Store, windows: Sequence[int] = MOVING_AVERAGE_ROW
         set_aside(changes, OVERFLOWING_RATIOS, overflows)
 
 
+def indicator_findings(prices: DataFrame, indicators: DataFrame) -> DataFrame:
+    """Each key whose indicator row is `missing`, `stale` or an `orphan`, with the right values and the `stored` row."""
+    expected = with_indicators(prices.select(*SERIES_COLUMNS)).selectExpr(*BAR_KEY, *INDICATOR_TYPES, "true AS priced")
+    stored = indicators.select(*BAR_KEY, F.struct(*INDICATOR_TYPES, "created_at").alias("stored"))
+    differing = " + ".join(f"int(NOT {name} <=> stored.{name})" for name in INDICATOR_TYPES)
+    finding = f"""CASE WHEN stored IS NULL THEN 'missing' WHEN priced IS NULL THEN 'orphan'
+                       WHEN {differing} > 0 THEN 'stale' END AS finding"""
+    found = expected.join(stored, list(BAR_KEY), "full").selectExpr("*", finding).where("finding IS NOT NULL")
+    stale_values = f"if(finding = 'stale', {differing}, NULL) AS stale_values"
+    return found.selectExpr(*BAR_KEY, "finding", stale_values, *INDICATOR_TYPES, "stored")
+
+
+def reconcile_indicators(store: Store) -> DataFrame:
+    """Bring the indicator table in step with the prices, in one commit, and return what was wrong.
+
+    Missing rows are added, stale ones overwritten with their creation time kept, and those without
+    a bar moved whole to `orphan_indicators`. Only months with a finding are written.
+    """
+    created_at = F.coalesce("stored.created_at", F.lit(store.clock()))
+    findings = indicator_findings(store.read(PRICES), store.read(INDICATORS))
+    findings = materialize(findings).withColumn("created_at", created_at)
+    if months := INDICATORS.partitions_in(findings):
+        sound = store.read(INDICATORS, months).join(findings, list(BAR_KEY), "left_anti")
+        mended = findings.where("finding != 'orphan'").select(*INDICATORS.columns)
+        orphans = findings.where("finding = 'orphan'").selectExpr(*BAR_KEY, "stored.*", "'no_price_row' AS reason")
+        with store.changes() as changes:
+            changes.replace(INDICATORS, sound.unionByName(mended), months)
+            set_aside(changes, ORPHAN_INDICATORS, orphans)
+    return findings.drop("stored")
+
+
 def staged_corrections(staged: DataFrame, company: DataFrame) -> DataFrame:
     """Per key of a known company, the last staged adjusted close and volume that could be stored."""
     typed = staged.withColumn("adj_close_price", to_price("adj_close_price")).select("stage_seq", *SERIES_COLUMNS)
@@ -55,24 +87,29 @@ def staged_corrections(staged: DataFrame, company: DataFrame) -> DataFrame:
 
 
 def upsert_corrected_indicators(store: Store, staged: DataFrame) -> None:
-    """Recompute the corrected keys, and only those, into the provisional indicator table.
+    """Merge the corrected keys' indicators into the table, and add rows for stored bars that lack one.
 
-    The first call builds that table from the stored prices. Recomputed rows replace or add rows,
-    nulls included, and keep their creation time. Later rows stay, even where they are now stale.
+    Recomputed rows replace or add rows, nulls included, and keep their creation time. Later rows
+    stay, even where they are now stale. Keys without a stored bar wait in the provisional table.
     """
-    prices = store.read(PRICES).select(*SERIES_COLUMNS, "created_at")
-    if not store.has(PROVISIONAL_INDICATORS):
-        with store.changes() as changes:
-            changes.replace(PROVISIONAL_INDICATORS, with_indicators(prices))
+    prices, key = store.read(PRICES).select(*SERIES_COLUMNS, "created_at"), list(BAR_KEY)
+    indicators = store.read(INDICATORS)
     corrections = materialize(staged_corrections(staged, store.read(COMPANY)))
-    batch = materialize(
-        with_indicators(overlay(for_tickers(prices.drop("created_at"), corrections), corrections)).where("is_new")
-    )
-    # An upsert keeps the keys of both sides, once each, so these are the keys of its result.
-    keys = store.read(PROVISIONAL_INDICATORS).join(batch, list(BAR_KEY), "left_anti").unionByName(batch, True)
+    series = overlay(for_tickers(prices, corrections), corrections, keep=["created_at"])
+    corrected = materialize(with_indicators(series).where("is_new"))
+
+    incomplete = for_tickers(prices, prices.join(indicators, key, "left_anti").select("ticker").distinct())
+    filled = with_indicators(incomplete).join(indicators, key, "left_anti").join(corrections, key, "left_anti")
+    batch = materialize(INDICATORS.conform(filled).unionByName(INDICATORS.conform(corrected.where("is_stored"))))
+    unpriced = with_defaults(corrected.where("NOT is_stored").drop("created_at"), INDICATORS, store.clock())
+    waiting = upsert(store.read(PROVISIONAL_INDICATORS).join(prices, key, "left_anti"), unpriced, key, ["created_at"])
+
+    # An upsert keeps the keys of both sides, once each, so these are the keys of the two tables afterwards.
+    keys = indicators.join(batch, key, "left_anti").unionByName(batch).unionByName(waiting)
     require_one_row_per_bar(keys, prices.unionByName(corrections, True))
     with store.changes() as changes:
-        changes.upsert(PROVISIONAL_INDICATORS, batch)
+        changes.upsert(INDICATORS, batch)
+        changes.replace(PROVISIONAL_INDICATORS, waiting)
 
 
 def require_one_row_per_bar(indicators: DataFrame, bars: DataFrame) -> None:
@@ -91,10 +128,15 @@ def indicator_rebuild(spark: SparkSession, data_dir: str, store_dir: str | None
 
 
 def indicator_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Trial of merging the corrected keys' indicators: the whole table afterwards."""
+    """Trial of merging the corrected keys' indicators: the whole table afterwards, with the provisional rows."""
     store = trial_store(spark, data_dir, store_dir)
     upsert_corrected_indicators(store, read_table(spark, data_dir, STAGED_PRICES))
-    return store.read(PROVISIONAL_INDICATORS)
+    return store.read(INDICATORS).unionByName(store.read(PROVISIONAL_INDICATORS))
+
+
+def indicator_reconciliation(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Trial of mending the stored indicator table: each key that was wrong, with the values it should have."""
+    return reconcile_indicators(trial_store(spark, data_dir, store_dir, (*TRIAL_SEEDS, INDICATORS)))
 
 
 def indicator_repair(spark: SparkSession, data_dir: str) -> DataFrame:

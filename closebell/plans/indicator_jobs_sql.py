@@ -26,3 +26,14 @@ changed AS (
     EXCEPT
     SELECT ticker, trade_date, {INDICATOR_LIST} FROM earlier)
 SELECT changed.*, is_new AS is_corrected FROM changed JOIN later USING (ticker, trade_date)"""
+
+_DIFFERING = " + ".join(f"(due.{name} IS DISTINCT FROM held.{name})::INTEGER" for name in INDICATOR_LIST.split(", "))
+
+INDICATOR_FINDINGS = f"""
+SELECT ticker, trade_date,
+    CASE WHEN held.ticker IS NULL THEN 'missing' WHEN due.ticker IS NULL THEN 'orphan'
+         WHEN {_DIFFERING} > 0 THEN 'stale' END AS finding,
+    if(finding = 'stale', {_DIFFERING}, NULL) AS stale_values,
+    due.* EXCLUDE (ticker, trade_date), coalesce(created_at, {TRIAL_TIMESTAMP}) AS created_at
+FROM ({REBUILT_INDICATORS}) due FULL JOIN daily_stock_indicator held USING (ticker, trade_date)
+WHERE finding IS NOT NULL"""

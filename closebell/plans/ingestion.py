@@ -25,7 +25,7 @@ from closebell.tables import (
 ROSTER_ENTRIES = Table(
     "roster_entries", {"page_id": "bigint", "row_no": "int", "url": "string", "symbol": "string", "ticker": "string"}
 )
-UNREADABLE_PAGES = reject_table("unreadable_pages", ROSTER_PAGES.pick("page_id", "url", "fetched_at"))
+UNREADABLE_PAGES = reject_table("unreadable_pages", ROSTER_PAGES.pick("page_id", "url", "fetched_at"), ["page_id"])
 
 PROFILE_REQUESTS = Table(
     "profile_requests",
@@ -41,7 +41,7 @@ PROFILE_REQUESTS = Table(
 
 ANSWERED_BARS = Table("answered_bars", {"fetch_id": "bigint", "bar_no": "int", "ticker": "string", **BAR_FIELDS})
 INCOMPLETE_ANSWERS = reject_table(
-    "incomplete_answers", {**BAR_FETCHES.pick("fetch_id", "ticker"), "missing_fields": "array<string>"}
+    "incomplete_answers", {**BAR_FETCHES.pick("fetch_id", "ticker"), "missing_fields": "array<string>"}, ["fetch_id"]
 )
 
 

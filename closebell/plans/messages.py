@@ -22,8 +22,8 @@ APPLIED_MESSAGES = Table(
     {"target_table": "string", "msg_id": "bigint"},
     partitioning=Partitioning("applied_to", "target_table"),
 )
-REFUSED_RUN_MESSAGES = reject_table("refused_run_messages", RUN_MESSAGES.columns)
-REFUSED_ERROR_REPORTS = reject_table("refused_error_reports", PENDING_ERRORS.columns)
+REFUSED_RUN_MESSAGES = reject_table("refused_run_messages", RUN_MESSAGES.columns, ["msg_id"])
+REFUSED_ERROR_REPORTS = reject_table("refused_error_reports", PENDING_ERRORS.columns, ["msg_id"])
 
 _UNKNOWN_RUN = Rule("unknown_run", "started_at IS NULL")
 

@@ -13,6 +13,9 @@ from closebell.sql_fragments import (
     with_indicators,
 )
 
+_REFUSED = f"""(EXISTS (FROM taken WHERE trade_date IS NULL)
+    OR EXISTS (FROM batch WHERE ratio_overflow OR ({STORABLE}) IS NOT TRUE))"""
+
 
 def derived_batch(plan: str = REFRESH_PLAN, landed: str = LANDED_BARS) -> str:
     """A WITH clause that ends in `batch`: the rounded winners of a run, with their indicators."""
@@ -33,8 +36,7 @@ def loaded_bars(plan: str = REFRESH_PLAN, landed: str = LANDED_BARS) -> str:
     """The batch of a run, or no rows if anything in it fails the run."""
     return f"""{derived_batch(plan, landed)}
     SELECT ticker, trade_date, {BAR_VALUE_LIST}, ohlc_valid, {INDICATOR_LIST} FROM batch
-    WHERE NOT EXISTS (FROM taken WHERE trade_date IS NULL)
-      AND NOT EXISTS (FROM batch WHERE ratio_overflow OR ({STORABLE}) IS NOT TRUE)"""
+    WHERE NOT {_REFUSED}"""
 
 
 def with_creation_time(bars: str) -> str:
@@ -68,3 +70,21 @@ errors AS (
 SELECT (SELECT coalesce(max(job_id), 0) + 1 FROM etl_job_history) AS job_id,
     if(failed_record > 0, 'partial_success', 'success') AS job_status, *
 FROM counts LEFT JOIN errors ON true"""
+
+PRICE_RUN_OUTCOME = f"""{derived_batch()},
+audit AS (SELECT DISTINCT job_id, job_status, total_record, success_record, failed_record FROM ({EXTRACT_AUDIT}))
+SELECT * FROM audit WHERE NOT {_REFUSED}
+UNION ALL
+SELECT job_id, 'failed', NULL, NULL, NULL FROM audit WHERE {_REFUSED}"""
+
+BAR_ACCOUNT = f"""
+WITH extracted AS (
+    SELECT planned.ticker, count(ingest_seq) AS extracted_rows, count(*) FILTER (NOT complete) AS dropped_rows,
+        count(*) FILTER (complete AND NOT ohlc_valid) AS flagged_rows
+    FROM ({REFRESH_PLAN}) planned
+    LEFT JOIN ({LANDED_BARS}) bars ON bars.ticker = planned.ticker AND coalesce(trade_date >= start_date, true)
+    GROUP BY ALL)
+SELECT ticker, job_id, job_status, extracted_rows, dropped_rows, flagged_rows,
+    count(trade_date) AS loaded_rows, count(*) FILTER (NOT ohlc_valid) AS loaded_flagged_rows
+FROM ({PRICE_RUN_OUTCOME}), extracted LEFT JOIN ({loaded_bars()}) USING (ticker)
+GROUP BY ALL"""

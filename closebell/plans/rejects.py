@@ -1,7 +1,7 @@
 """Tables of input rows that a job could not use, kept for someone to look at."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -11,9 +11,13 @@ from closebell.tables import Partitioning, Table
 logger = logging.getLogger(__name__)
 
 
-def reject_table(name: str, columns: Mapping[str, str]) -> Table:
-    """A table of the given columns and a `reason`, with one folder per reason."""
-    return Table(name, {**columns, "reason": "string"}, partitioning=Partitioning("rejected_for", "reason"))
+def reject_table(name: str, columns: Mapping[str, str], source_id: Sequence[str] = ()) -> Table:
+    """A table of the given columns and a `reason`, with one folder per reason.
+
+    If `source_id` names the columns that identify an input row, a rerun does not set that row aside again.
+    """
+    key = (*source_id, "reason") if source_id else ()
+    return Table(name, {**columns, "reason": "string"}, key, partitioning=Partitioning("rejected_for", "reason"))
 
 
 def set_aside(changes: Changes, table: Table, rows: DataFrame) -> None:
@@ -23,4 +27,4 @@ def set_aside(changes: Changes, table: Table, rows: DataFrame) -> None:
         if reasons:
             logger.warning("rows were set aside in %s for: %s", table.name, ", ".join(reasons))
 
-    changes.append(table, rows.where("reason IS NOT NULL"), on_written=warn)
+    changes.append_new(table, rows.where("reason IS NOT NULL"), on_written=warn)

@@ -15,9 +15,10 @@ from closebell.sinks.store import Store
 from closebell.sources.folder import read_table
 from closebell.tables import BAR_KEY, PRICES, RAW_BARS, Table
 
-REPLAYED_BARS = Table("replayed_bars", {**PRICES.pick(*BAR_KEY), "written_on": "date"})
+REPLAYED_BARS = Table("replayed_bars", {**PRICES.pick(*BAR_KEY), "written_on": "date", "job_id": "bigint"})
 
-_PROGRESS = "replayed_through"
+# Per landing day, the highest `ingest_seq` that a run has seen.
+_PROGRESS = "replayed_arrivals"
 
 
 def replay_missed_days(
@@ -28,28 +29,33 @@ def replay_missed_days(
     The days cannot be loaded at once, because each run moves the cursors that decide what the
     next one takes. A day that is refused loads nothing and the later ones go on. Progress is
     committed with each day's data, so after a stop this resumes at the first unfinished day.
-    A finished day is never read again, so replay only days whose delivery is complete.
+    Rows that arrive for a day after it was replayed are a further run of that day.
     """
-    finished = date.fromisoformat(store.mark(_PROGRESS) or str(date.min))
-    days = raw_bars.agg(F.collect_set(utc_day("landed_at"))).first()[0]
+    arrivals = raw_bars.groupBy(utc_day("landed_at")).agg(F.min("ingest_seq"), F.max("ingest_seq")).collect()
     outcomes = {}
-    for day in sorted(day for day in days if day > finished):
+    for day, first, last in sorted(arrivals):
+        progress = store.mark(_PROGRESS) or {}
+        seen = progress.get(str(day), first - 1)
+        if last <= seen:
+            continue
+        delivery = raw_bars.where(on_utc_day("landed_at", day) & F.col("ingest_seq").between(seen + 1, last))
+        progress = progress | {str(day): last}
         try:
-            outcomes[day] = _replay_day(store, raw_bars.where(on_utc_day("landed_at", day)), day, policy)
+            outcomes[day] = _replay_day(store, delivery, day, progress, policy)
         except DataRejected as refusal:
             outcomes[day] = refusal
             with store.changes() as changes:
-                changes.mark(_PROGRESS, str(day))
+                changes.mark(_PROGRESS, progress)
     return outcomes
 
 
-def _replay_day(store: Store, delivery: DataFrame, day: date, policy: RefreshPolicy) -> RunSummary:
+def _replay_day(store: Store, delivery: DataFrame, day: date, progress: dict, policy: RefreshPolicy) -> RunSummary:
     with audited_run(store, runs.STOCK_JOB, runs.PLAN_REFRESH) as run:
         plan = price_run.make_plan(store, policy)
-        extracted = price_run.extract(run, plan, delivery)
-        price_run.load(run, plan, extracted)
-        run.changes.append(REPLAYED_BARS, extracted.bars.withColumn("written_on", F.lit(day)))
-        run.changes.mark(_PROGRESS, str(day))
+        loaded = price_run.load(run, plan, price_run.extract(run, plan, delivery))
+        written = loaded.withColumns({"written_on": F.lit(day), "job_id": F.lit(run.summary.job_id)})
+        run.changes.append(REPLAYED_BARS, written)
+        run.changes.mark(_PROGRESS, progress)
     return run.summary
 
 
@@ -57,6 +63,6 @@ def scheduled_refresh_replay(spark: SparkSession, data_dir: str, store_dir: str
     """Trial of the replay: all stored bars afterwards, with the day of the last run that wrote each."""
     store = trial_store(spark, data_dir, store_dir)
     replay_missed_days(store, read_table(spark, data_dir, RAW_BARS))
-    last_writes = store.read(REPLAYED_BARS).groupBy(*BAR_KEY).agg(F.max("written_on").alias("written_on"))
+    last_writes = store.read(REPLAYED_BARS).groupBy(*BAR_KEY).agg(F.expr("max_by(written_on, job_id) AS written_on"))
     prices = store.read(PRICES).select(*BAR_KEY, "close_price", "adj_close_price", "volume")
     return prices.join(last_writes, list(BAR_KEY), "left")

@@ -11,6 +11,7 @@ from closebell.operators.cleaning import last_usable_bars
 from closebell.operators.incremental import overlay, plan_refresh
 from closebell.operators.indicators import SERIES_COLUMNS, with_indicators
 from closebell.operators.lookup import lookup
+from closebell.plans.price_history import PriceHistory
 from closebell.plans.price_run import bars_with_indicators
 from closebell.plans.trials import trial_store
 from closebell.session import materialize
@@ -53,19 +54,18 @@ def reload_restated(store: Store, raw_bars: DataFrame, policy: RefreshPolicy = R
     Its delivered bars are laid over the stored ones and all of its indicators are recomputed,
     in one commit. Other tickers, and the creation times of stored keys, stay as they are.
     """
-    prices = store.read(PRICES)
-    plan = plan_refresh(store.read(COMPANY), prices, policy)
-    restated = materialize(restated_tickers(last_usable_bars(raw_bars), prices, plan))
+    prices, history = store.read(PRICES), PriceHistory(store)
+    restated = materialize(restated_tickers(last_usable_bars(raw_bars), prices, history.plan(policy)))
     if restated.isEmpty():
         return
     deliveries = lookup(raw_bars, restated, ["ticker"], "ingest_seq", "left_semi")
     stored = lookup(prices.select(*SERIES_COLUMNS), restated, ["ticker"], "trade_date", "left_semi")
     bars = last_usable_bars(deliveries).where(F.col("trade_date") >= policy.backfill_start)
     series = materialize(with_indicators(overlay(stored, bars)))
-    overlap = PRICES.partitions_in(series.where("is_stored"))
+    months = PRICES.partitions_in(series)
     with store.changes() as changes:
-        changes.upsert(PRICES, series.where("is_new"), overlap)
-        changes.upsert(INDICATORS, series, overlap)
+        history.upsert(changes, series.where("is_new"), months)
+        changes.upsert(INDICATORS, series, months)
 
 
 def missed_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

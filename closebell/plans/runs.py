@@ -9,10 +9,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closebell.errors import ConcurrentWrite
+from closebell.operators.constraints import first_breach, row_rules
 from closebell.operators.ordering import with_serial_number
+from closebell.plans.rejects import reject_table, set_aside
 from closebell.sinks.store import Changes, Store
 from closebell.sources.fetching import NO_DATA, NO_DATA_MESSAGE
-from closebell.tables import ERROR_LOG, LEDGER, RUN_PAGE_BITS, RUN_PAGES, Table
+from closebell.tables import ERROR_FIELDS, ERROR_LOG, LEDGER, RUN_PAGE_BITS, RUN_PAGES, Table
 
 logger = logging.getLogger(__name__)
 
@@ -35,6 +38,9 @@ DERIVE_INDICATORS = Task("transform", "transform_daily_stock_indicator")
 LOAD_BARS = Task("load", "load_stock_info")
 CLOSE_RUN = Task("load", "finish_etl_job")
 
+# Errors of a run that the log's own rules would refuse, such as one of an overlong type. They are kept whole.
+UNLOGGED_ERRORS = reject_table("unlogged_errors", ERROR_LOG.pick("job_id", *ERROR_FIELDS, "occurred_at"))
+
 _OPEN_RUNS = "open_runs"
 
 
@@ -78,11 +84,21 @@ class Run:
         back. Further columns only help to put them in order. No errors, no write.
         """
         self.summary = RunSummary.completed(self.summary.job_id, total, succeeded, failed)
-        if failed:
-            context = {"job_id": self.summary.job_id, **self.task._asdict()}
-            explained = errors.fillna({"error_type": NO_DATA, "error_msg": NO_DATA_MESSAGE})
-            rows = explained.withColumns({name: F.lit(value) for name, value in context.items()})
-            append_with_new_ids(self.store, self.changes, ERROR_LOG, rows, errors.columns, failed)
+        if not failed:
+            return
+        context = {"job_id": self.summary.job_id, "occurred_at": self.store.clock(), **self.task._asdict()}
+        explained = errors.fillna({"error_type": NO_DATA, "error_msg": NO_DATA_MESSAGE})
+        rows = explained.withColumns({name: F.lit(value) for name, value in context.items()})
+        judged = rows.withColumn("reason", first_breach(row_rules(ERROR_LOG, ERROR_FIELDS)))
+        if refused := judged.where("reason IS NOT NULL").count():
+            self.changes.stage_last(lambda changes: set_aside(changes, UNLOGGED_ERRORS, judged))
+
+        def log(changes: Changes) -> None:
+            fit = judged.where("reason IS NULL")
+            append_with_new_ids(self.store, changes, ERROR_LOG, fit, errors.columns, failed - refused)
+
+        if refused < failed:
+            self.changes.stage_last(log)
 
 
 @contextmanager
@@ -107,38 +123,53 @@ def audited_run(store: Store, job_name: str, first_task: Task) -> Iterator[Run]:
 def open_runs(store: Store, job_name: str, count: int = 1) -> range:
     """Commit `running` rows and return their ids.
 
-    A store has one writer at a time, so runs still open from before were killed on the way.
-    They are recorded as failed first.
+    Different jobs may overlap, but each runs once at a time. So runs of this job that are still open
+    were killed on the way, and are recorded as failed first. One that was only slow cannot publish.
     """
-    if stopped := store.mark(_OPEN_RUNS):
-        message = "the run stopped before it could publish anything"
-        record_failures(store, [Failure(int(job_id), CLOSE_RUN, "RunInterrupted", message) for job_id in stopped])
-    now = store.clock()
-    with store.changes() as changes:
+
+    def add_rows(changes: Changes) -> None:
         ids = take_ids(store, changes, LEDGER, count)
         rows = [{"job_id": job_id, "job_name": job_name, "started_at": now, "job_status": "running"} for job_id in ids]
         changes.append(LEDGER, LEDGER.rows(store.spark, rows))
         opened = {str(job_id): {"job_name": job_name, "started_at": now.isoformat()} for job_id in ids}
         changes.mark(_OPEN_RUNS, (store.mark(_OPEN_RUNS) or {}) | opened)
-    return ids
+
+    store.refresh()
+    if stopped := [job_id for job_id, run in (store.mark(_OPEN_RUNS) or {}).items() if run["job_name"] == job_name]:
+        message = "the run stopped before it could publish anything"
+        record_failures(store, [Failure(int(job_id), CLOSE_RUN, "RunInterrupted", message) for job_id in stopped])
+    now = store.clock()
+    with store.changes() as changes:
+        changes.stage_last(add_rows)
+    return range(latest_job_id(store) - count + 1, latest_job_id(store) + 1)
 
 
 def close_runs(store: Store, changes: Changes, summaries: Sequence[RunSummary]) -> None:
     """Stage the end time, status and counts of runs that `open_runs` began."""
-    still_open, now, rows = dict(store.mark(_OPEN_RUNS)), store.clock(), []
-    for summary in summaries:
-        opened = still_open.pop(str(summary.job_id))
-        started_at = datetime.fromisoformat(opened["started_at"])
-        rows.append(opened | summary._asdict() | {"started_at": started_at, "ended_at": max(started_at, now)})
-    _put_ledger_rows(store, changes, rows)
-    changes.mark(_OPEN_RUNS, still_open)
+
+    def close(changes: Changes) -> None:
+        still_open, now, rows = dict(store.mark(_OPEN_RUNS)), store.clock(), []
+        for summary in summaries:
+            opened = still_open.pop(str(summary.job_id), None)
+            if opened is None:
+                raise ConcurrentWrite(f"run {summary.job_id}")
+            started_at = datetime.fromisoformat(opened["started_at"])
+            rows.append(opened | summary._asdict() | {"started_at": started_at, "ended_at": max(started_at, now)})
+        _put_ledger_rows(store, changes, rows)
+        changes.mark(_OPEN_RUNS, still_open)
+
+    changes.stage_last(close)
 
 
 def record_whole_run(store: Store, changes: Changes, job_name: str, started_at: datetime, tickers: int) -> None:
     """Stage the closed row of a run that is never seen open: it appears with its data or not at all."""
-    (job_id,) = take_ids(store, changes, LEDGER, 1)
-    row = {"job_name": job_name, "started_at": started_at, "ended_at": max(started_at, store.clock())}
-    _put_ledger_rows(store, changes, [row | RunSummary.completed(job_id, tickers, tickers, 0)._asdict()])
+
+    def add_row(changes: Changes) -> None:
+        (job_id,) = take_ids(store, changes, LEDGER, 1)
+        row = {"job_name": job_name, "started_at": started_at, "ended_at": max(started_at, store.clock())}
+        _put_ledger_rows(store, changes, [row | RunSummary.completed(job_id, tickers, tickers, 0)._asdict()])
+
+    changes.stage_last(add_row)
 
 
 def record_failures(store: Store, failures: Sequence[Failure]) -> None:
@@ -157,9 +188,8 @@ def record_failures(store: Store, failures: Sequence[Failure]) -> None:
 
     for failure in failures:
         logger.error("run %d failed at %s: %s", failure.job_id, failure.task.task_name, failure.error_msg)
-    for write in (close, log_causes):
+    for write in (close, lambda changes: changes.stage_last(log_causes)):
         try:
-            store.refresh()
             with store.changes() as changes:
                 write(changes)
         except Exception:
@@ -183,24 +213,38 @@ def append_with_new_ids(
     changes.append(table, with_serial_number(rows, order, *table.key, after=ids.start - 1, count=count))
 
 
-def runs_with_errors(store: Store) -> DataFrame:
-    """Each ledger row once per error logged since its run began, or once if there is none."""
-    errors = store.read(ERROR_LOG).withColumnRenamed("job_id", "logged_by")
-    return store.read(LEDGER).join(errors, F.expr("logged_by = job_id AND occurred_at >= started_at"), "left")
+def runs_with_errors(store: Store, job_ids: Sequence[int]) -> DataFrame:
+    """The ledger rows of a few runs, once per error since the run began, logged or set aside, or once if it has none.
+
+    An outage puts all its errors under one run. So the errors stay where they are, and the rows come to them.
+    """
+    ledger = store.read(LEDGER, _pages(job_ids)).where(F.col("job_id").isin(job_ids))
+    errors = store.read(ERROR_LOG).unionByName(store.read(UNLOGGED_ERRORS).drop("reason"), allowMissingColumns=True)
+    wanted = errors.where(F.col("job_id").isin(job_ids)).withColumnRenamed("job_id", "logged_by")
+    with_errors = wanted.join(F.broadcast(ledger), F.expr("logged_by = job_id AND occurred_at >= started_at"))
+    troubled = with_errors.agg(F.collect_set("job_id")).first()[0]
+    return with_errors.unionByName(ledger.where(~F.col("job_id").isin(troubled)), allowMissingColumns=True)
 
 
 def latest_run_with_errors(store: Store) -> DataFrame:
     """The same for the run that was opened last."""
-    return runs_with_errors(store).where(F.col("job_id") == store.mark(_last_id(LEDGER)))
+    return runs_with_errors(store, [latest_job_id(store)])
+
+
+def latest_job_id(store: Store) -> int:
+    return store.mark(_last_id(LEDGER))
 
 
 def _last_id(table: Table) -> str:
     return f"last_id:{table.name}"
 
 
+def _pages(job_ids: Sequence[int]) -> set[int]:
+    return {(job_id >> RUN_PAGE_BITS) % RUN_PAGES for job_id in job_ids}
+
+
 def _put_ledger_rows(store: Store, changes: Changes, rows: Sequence[dict]) -> None:
     """Add or overwrite a few rows by rewriting their pages, which also merges those pages' small files."""
     ids = [row["job_id"] for row in rows]
-    pages = {(job_id >> RUN_PAGE_BITS) % RUN_PAGES for job_id in ids}
-    others = store.read(LEDGER, pages).where(~F.col("job_id").isin(ids))
-    changes.replace(LEDGER, others.unionByName(LEDGER.rows(store.spark, rows)), pages)
+    others = store.read(LEDGER, _pages(ids)).where(~F.col("job_id").isin(ids))
+    changes.replace(LEDGER, others.unionByName(LEDGER.rows(store.spark, rows)), _pages(ids))

@@ -11,6 +11,7 @@ from closebell.operators.constraints import Rule, first_breach, not_null_rules,
 from closebell.operators.incremental import changed_indicators
 from closebell.operators.lookup import lookup
 from closebell.operators.merge import keep_last
+from closebell.plans.price_history import PriceHistory
 from closebell.plans.trials import trial_store
 from closebell.session import materialize
 from closebell.sinks.store import Store
@@ -43,15 +44,15 @@ def judge_loads(staged: DataFrame, company: DataFrame) -> JudgedLoads:
 
 
 def admit_loads(store: Store, staged: DataFrame) -> DataFrame:
-    """Store every row of the loads that pass, rounded, as `accepted_prices`; if none does, write nothing.
+    """Add every row of the loads that pass, rounded, to `accepted_prices`; if none does, write nothing.
 
-    Returns the verdicts, each with the keys that its load alone would insert into the price
-    table and update there.
+    There they wait, once per `stage_seq`, for `load_staged_prices`. Returns the verdicts, each
+    with the keys that its load alone would insert into the price table and update there.
     """
     judged = judge_loads(staged, store.read(COMPANY))
     if judged.accepted_loads:
         with store.changes() as changes:
-            changes.replace(ACCEPTED_PRICES, round_staged(judged.accepted_rows))
+            changes.upsert(ACCEPTED_PRICES, round_staged(judged.accepted_rows))
 
     keys = judged.accepted_rows.select("load_id", *BAR_KEY).distinct()
     effects = (
@@ -63,16 +64,21 @@ def admit_loads(store: Store, staged: DataFrame) -> DataFrame:
 
 
 def load_staged_prices(store: Store, staged: DataFrame, repair_indicators: bool = True) -> None:
-    """Merge the loads that pass into the price table, where the highest `stage_seq` wins a key.
+    """Merge the loads that pass, and those admitted earlier, into the price table.
 
-    With `repair_indicators`, the same commit updates every indicator row that the new prices affect.
+    The highest `stage_seq` wins a key. The same commit empties `accepted_prices` and, with
+    `repair_indicators`, updates every indicator row that the new prices affect.
     """
-    judged = judge_loads(staged, store.read(COMPANY))
-    if not judged.accepted_loads:
+    judged, waiting = judge_loads(staged, store.read(COMPANY)), store.read(ACCEPTED_PRICES)
+    any_waiting = not waiting.isEmpty()
+    if not (judged.accepted_loads or any_waiting):
         return
-    batch = materialize(round_staged(keep_last(judged.accepted_rows, BAR_KEY, "stage_seq")))
+    rows = judged.accepted_rows.select(*STAGED_PRICES.columns).unionByName(STAGED_PRICES.conform(waiting))
+    batch = materialize(round_staged(keep_last(rows, BAR_KEY, "stage_seq")))
     with store.changes() as changes:
-        changes.upsert(PRICES, batch)
+        PriceHistory(store).upsert(changes, batch)
+        if any_waiting:
+            changes.replace(ACCEPTED_PRICES, waiting.limit(0))
         if repair_indicators:
             changes.upsert(INDICATORS, materialize(changed_indicators(store.read(PRICES), batch)))
 

@@ -5,8 +5,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from closebell.catalog import STORE_TABLES
+from closebell.plans.price_history import RECENT_DATES, recent_dates
 from closebell.sinks.store import Store
-from closebell.tables import Table
+from closebell.tables import PRICES, Table
 
 _PATHS = Table("paths", {"path": "string"})
 
@@ -14,11 +15,14 @@ _PATHS = Table("paths", {"path": "string"})
 def compact_tables(store: Store, tables: Iterable[Table] = STORE_TABLES.values()) -> None:
     """Rewrite tables into one folder of evenly sized files per partition, without changing a row.
 
-    Afterwards they no longer depend on the folder that they were adopted from.
+    Patches are folded in, and the tables no longer depend on the folder that they were adopted from.
     """
     with store.changes() as changes:
         for table in filter(store.has, tables):
-            changes.replace(table, store.read(table).hint("rebalance"))
+            if table is not RECENT_DATES:
+                changes.replace(table, store.read(table).hint("rebalance"))
+            if table is PRICES:
+                changes.replace(RECENT_DATES, recent_dates(store.read(PRICES)))
 
 
 def unused_folders(spark: SparkSession, store_dir: str) -> DataFrame:

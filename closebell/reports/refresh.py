@@ -53,7 +53,8 @@ def refresh_change_set(spark: SparkSession, data_dir: str, policy: RefreshPolicy
 
 def daily_bar_ingest(spark: SparkSession, data_dir: str, policy: RefreshPolicy = RefreshPolicy()) -> DataFrame:
     """The unrounded bars that the run would take: per active ticker, from its own start date on."""
-    extracted = incremental.extract_bars(read_table(spark, data_dir, RAW_BARS), _plan(spark, data_dir, policy))
+    plan = materialize(_plan(spark, data_dir, policy))
+    extracted = incremental.extract_bars(read_table(spark, data_dir, RAW_BARS), plan)
     return incremental.winning_bars(extracted).select(*BAR_KEY, "ingest_seq", *BAR_VALUES)
 
 

@@ -60,7 +60,11 @@ def volume_spikes(spark: SparkSession, data_dir: str, rows: int = 20, factor: in
 
 
 def period_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly bars, from Monday, and monthly bars. Both are built in one scan and one shuffle."""
+    """Weekly bars, from Monday, and monthly bars. Both are built in one scan and one shuffle.
+
+    A period whose volume exceeds 64 bits fails the report, with an error that names it.
+    """
+    too_large = "raise_error(concat_ws(' ', 'the volume of', ticker, 'overflows in the', period_kind, period_start))"
     periods = "stack(2, 'week', trunc(trade_date, 'week'), 'month', trunc(trade_date, 'month'))"
     bars = read_table(spark, data_dir, PRICES).selectExpr("*", f"{periods} AS (period_kind, period_start)")
     return bars.groupBy("ticker", "period_kind", "period_start").agg(
@@ -69,7 +73,7 @@ def period_bars(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("min(low_price) AS low_price"),
         F.expr("max_by(close_price, trade_date) AS close_price"),
         F.expr("max_by(adj_close_price, trade_date) AS adj_close_price"),
-        F.expr("try_sum(volume) AS volume"),
+        F.expr(f"coalesce(try_cast(sum(CAST(volume AS decimal(19,0))) AS bigint), {too_large}) AS volume"),
         F.expr("count(*) AS bar_count"),
         F.expr("count_if(NOT ohlc_valid) AS flagged_bars"),
     )

@@ -55,10 +55,12 @@ class FetchPolicy:
             raise ValueError("max_attempts must be at least 1")
 
     @classmethod
-    def at_rate(cls, calls_per_second: float, connections: int, max_attempts: int = MAX_ATTEMPTS) -> "FetchPolicy":
-        """Share a provider's request budget, retries included, evenly between the connections."""
+    def at_rate(
+        cls, calls_per_second: float, connections: int, max_attempts: int = MAX_ATTEMPTS, retry_delay: float = 0.0
+    ) -> "FetchPolicy":
+        """Share a provider's request budget evenly between the connections. Retries count, and may wait longer."""
         pause = connections / calls_per_second
-        return cls(max_attempts, pause, pause, connections)
+        return cls(max_attempts, max(pause, retry_delay), pause, connections)
 
     @classmethod
     def unthrottled(cls, max_attempts: int = MAX_ATTEMPTS) -> "FetchPolicy":

@@ -3,6 +3,9 @@
 Spark cannot update Parquet in place, and overwriting a folder is not atomic. So every write goes
 to a new folder, and a small JSON file in `_commits/` lists the folders that make up each table.
 A job that stops before adding that file has changed nothing. Nothing is overwritten or deleted.
+
+An upsert writes only the rows that it changes, into patch folders beside their partitions.
+Readers lay these over the older rows, until the partition is next replaced.
 """
 
 import copy
@@ -10,21 +13,29 @@ import json
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import UTC, datetime
 from functools import reduce
-from itertools import chain
+from itertools import chain, count
 from typing import Any, NamedTuple, Self
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from closebell.errors import ConcurrentWrite
-from closebell.operators.merge import upsert, with_defaults
+from closebell.operators.lookup import fits_broadcast
+from closebell.operators.merge import keep_last, new_or_changed, upsert, with_defaults
 from closebell.sinks.files import Folder, escape_glob
 from closebell.tables import STORED_TABLES, Table
 
 _UNPARTITIONED = "all"
 
+# A partition's patches are listed under its value with this ending. The column tells which of them is newest.
+_PATCH, _PATCH_NUMBER = ".patch", "patch_no"
+
+_RESTAGING_ATTEMPTS = 10
+
 
 def utc_now() -> datetime:
     return datetime.now(UTC)
@@ -45,6 +56,7 @@ class Write(NamedTuple):
     rows: DataFrame
     replaced: Sequence[str] | None
     on_written: Callable[[list[str]], None] | None = None
+    folders: dict[str, str] | None = None
 
 
 class Store:
@@ -79,6 +91,11 @@ class Store:
     def has(self, table: Table) -> bool:
         return table.name in self._snapshot.tables
 
+    def written_together(self, one: Table, other: Table) -> bool:
+        """Whether the same commit last wrote both tables, or neither exists."""
+        entries = [self._snapshot.tables.get(table.name, {"commit": "none"}) for table in (one, other)]
+        return entries[0].get("commit") == entries[1].get("commit") is not None
+
     def mark(self, name: str) -> Any:
         """A note of progress that a job committed together with its data, or None."""
         return self._snapshot.marks.get(name)
@@ -87,17 +104,18 @@ class Store:
         """A table, or only some of its partitions. A table that was never written is empty."""
         entry = self._snapshot.tables.get(table.name, _entry())
         wanted = None if partitions is None else set(map(str, partitions))
-        chosen = [folders for value, folders in entry["folders"].items() if wanted is None or value in wanted]
-        # Appended files are scanned apart. Beside many tiny files, Spark would pack the large ones into one task.
-        scans = [folders[0] for folders in chosen], [name for folders in chosen for name in folders[1:]]
-        parts = [self.read_files(table, *names) for names in scans if names]
-        if entry["seed"] and (wanted is None or wanted.difference(entry["rewritten"])):
-            seed = self.read_files(table, entry["seed"])
-            if wanted is not None:
-                seed = seed.where(_in_partitions(table, wanted))
-            if entry["rewritten"]:
-                seed = seed.where(f"NOT {_in_partitions(table, entry['rewritten'])}")
-            parts.append(seed)
+        chosen = [value for value in entry["folders"] if wanted is None or value.removesuffix(_PATCH) in wanted]
+        patches = [entry["folders"][value] for value in chosen if value.endswith(_PATCH)]
+        under = [value for value in chosen if value + _PATCH in entry["folders"]]
+        clear = [value for value in chosen if value not in under and not value.endswith(_PATCH)]
+        parts = self._scans(table, entry, under) + self._seed_scans(table, entry, wanted)
+        if patches:
+            numbered = replace(table, columns={**table.columns, _PATCH_NUMBER: "bigint"})
+            newer = self.read_files(numbered, *chain(*patches))
+            older = reduce(DataFrame.unionByName, parts).join(newer.select(*table.key), list(table.key), "left_anti")
+            newest = keep_last(newer, table.key, _PATCH_NUMBER) if max(map(len, patches)) > 1 else newer
+            parts = [rows.select(*table.columns) for rows in (older, newest)]
+        parts += self._scans(table, entry, clear)
         return reduce(DataFrame.unionByName, parts) if parts else table.empty(self.spark)
 
     def folders_in_use(self) -> set[str]:
@@ -107,29 +125,35 @@ class Store:
         """Begin a commit. Used in a `with` block, it is published unless the block raises."""
         return Changes(self, self._snapshot)
 
-    def commit(self, base: Snapshot, writes: Sequence[Write], marks: dict[str, Any]) -> None:
-        """Run the writes side by side and publish them, unless what they change has moved on from `base`."""
+    def write_all(self, writes: Sequence[Write]) -> list[Write]:
+        """Run the writes side by side, and return them with their `folders`. Those that have some are done."""
+
+        def carry_out(write: Write) -> Write:
+            done = write.folders is not None
+            return write if done else write._replace(folders=self.write_files(write.table, write.rows))
+
         with ThreadPoolExecutor() as pool:
-            running = [
-                pool.submit(inheritable_thread_target(self.spark)(self.write_files), write.table, write.rows)
-                for write in writes
-            ]
-        written = [future.result() for future in running]
-        entries = {write.table.name: _after(base, write, folders) for write, folders in zip(writes, written)}
+            running = [pool.submit(inheritable_thread_target(self.spark)(carry_out), write) for write in writes]
+        return [future.result() for future in running]
+
+    def commit(self, base: Snapshot, writes: Sequence[Write], marks: dict[str, Any]) -> None:
+        """Publish finished writes, unless what they change has moved on from `base`."""
+        token = uuid.uuid4().hex
+        entries = {write.table.name: _after(base, write) | {"commit": token} for write in writes}
         while True:
             latest = self._snapshot
             clashes = [name for name in entries if latest.tables.get(name) != base.tables.get(name)]
             clashes += [name for name in marks if latest.marks.get(name) != base.marks.get(name)]
             if clashes:
-                raise ConcurrentWrite(f"another writer has changed {', '.join(clashes)}; run the job again")
+                raise ConcurrentWrite(*clashes)
             following = Snapshot(latest.version + 1, latest.tables | entries, latest.marks | marks)
             if self.folder.create_text(f"_commits/{following.version:012}.json", json.dumps(following._asdict())):
                 break
             self.refresh()
         self._snapshot = following
-        for write, folders in zip(writes, written):
+        for write in writes:
             if write.on_written:
-                write.on_written(sorted(folders))
+                write.on_written(sorted(write.folders))
 
     def read_files(self, table: Table, *names: str) -> DataFrame:
         """Files or folders under the root, with a table's declared schema."""
@@ -142,12 +166,29 @@ class Store:
         if layout is None:
             rows.write.parquet(self.folder.path(folder))
             return {_UNPARTITIONED: folder}
-        rows = rows.selectExpr("*", f"{layout.expression} AS {layout.name}")
+        value = layout.expression
+        if _PATCH_NUMBER in rows.columns:
+            value = f"concat({value}, if({_PATCH_NUMBER} IS NULL, '', '{_PATCH}'))"
+        rows = rows.selectExpr("*", f"{value} AS {layout.name}")
         if layout.clustered:
             rows = rows.hint("rebalance", layout.name).sortWithinPartitions(layout.name, *table.key)
         rows.write.partitionBy(layout.name).parquet(self.folder.path(folder))
         return {name.partition("=")[2]: f"{folder}/{name}" for name in self.folder.children(folder) if "=" in name}
 
+    def _scans(self, table: Table, entry: dict, partitions: Sequence[str]) -> list[DataFrame]:
+        listed = [entry["folders"][value] for value in partitions]
+        # Appended files are scanned apart. Beside many tiny files, Spark would pack the large ones into one task.
+        scans = [folders[0] for folders in listed], [name for folders in listed for name in folders[1:]]
+        return [self.read_files(table, *names) for names in scans if names]
+
+    def _seed_scans(self, table: Table, entry: dict, wanted: set[str] | None) -> list[DataFrame]:
+        if not entry["seed"] or (wanted is not None and wanted.issubset(entry["rewritten"])):
+            return []
+        seed = self.read_files(table, entry["seed"])
+        if wanted is not None:
+            seed = seed.where(_in_partitions(table, wanted))
+        return [seed.where(f"NOT {_in_partitions(table, entry['rewritten'])}") if entry["rewritten"] else seed]
+
     def _adopt(self, source: "Store", tables: Sequence[Table]) -> None:
         for table in tables:
             if entry := source._snapshot.tables.get(table.name):
@@ -166,6 +207,7 @@ class Changes:
         self._now = store.clock()
         self._writes: list[Write] = []
         self._marks: dict[str, Any] = {}
+        self._last_steps: list[Callable[[Changes], None]] = []
 
     def __enter__(self) -> Self:
         return self
@@ -178,6 +220,12 @@ class Changes:
         """Add rows without touching a stored file. `on_written` learns which partitions received some."""
         self._stage(Write(table, rows, [], on_written))
 
+    def append_new(self, table: Table, rows: DataFrame, on_written: Callable[[list[str]], None] | None = None) -> None:
+        """The same, but without rows whose key is already stored, if the table has a key."""
+        if table.key and self._store.has(table):
+            rows = rows.join(self._store.read(table), list(table.key), "left_anti")
+        self.append(table, rows, on_written)
+
     def replace(self, table: Table, rows: DataFrame, partitions: Iterable[object] | None = None) -> None:
         """Drop the whole table, or the given partitions of it, and append `rows`."""
         self._stage(Write(table, rows, None if partitions is None else list(map(str, partitions))))
@@ -185,30 +233,57 @@ class Changes:
     def upsert(self, table: Table, batch: DataFrame, overlap: Sequence[object] | None = None) -> None:
         """Add or overwrite rows by key, which is unique in `batch`. Stored time stamps survive.
 
-        Only partitions that already hold one of the batch's keys are rewritten; elsewhere the
-        new rows are appended. Finding those partitions evaluates `batch` twice more, so pass a
-        materialized batch, or name them in `overlap`.
+        No stored file of a partitioned table is rewritten: new keys are appended, changed rows become
+        patches, and rows equal to the stored ones are not written. `overlap` may name the partitions
+        that can hold one of the keys. `batch` is evaluated several times, so materialize it.
         """
-        if not self._store.has(table):
-            overlap = []
-        elif overlap is None and table.partitioning:
-            stored = self._store.read(table, table.partitions_in(batch))
-            overlap = table.partitions_in(stored.join(batch, list(table.key), "left_semi"))
-        stamped = with_defaults(batch, table, self._now)
+        stamped = table.conform(with_defaults(batch, table, self._now))
         keep = [table.stamp] if table.stamp else []
-        self.replace(table, upsert(self._store.read(table, overlap), stamped, table.key, keep), overlap)
+        if not self._store.has(table):
+            self.append(table, stamped)
+        elif table.partitioning is None:
+            self.replace(table, upsert(self._store.read(table), stamped, table.key, keep))
+        else:
+            stored = self._store.read(table, table.partitions_in(batch) if overlap is None else overlap)
+            if fits_broadcast(keys := stamped.select(*table.key)):
+                stored = stored.join(F.broadcast(keys), list(table.key), "left_semi")
+            writes = self._base.tables.get(table.name, {}).get("writes", 0)
+            number = f"if(is_stored, {writes + 1}L, NULL) AS {_PATCH_NUMBER}"
+            self.append(table, new_or_changed(stored, stamped, table.key, keep).selectExpr("*", number))
 
     def mark(self, name: str, value: Any) -> None:
         """Commit a JSON value along with the data, so that progress and data never disagree."""
         self._marks[name] = value
 
+    def stage_last(self, step: Callable[["Changes"], None]) -> None:
+        """Let `step` stage writes to tables that all jobs share, on the newest commit, when this one is published.
+
+        If another writer changes those tables first, only such steps are done again; all else stays written.
+        """
+        self._last_steps.append(step)
+
     def publish(self) -> None:
-        self._store.commit(self._base, self._writes, self._marks)
+        own = self._writes
+        for attempt in count(1):
+            if self._last_steps:
+                self._store.refresh()
+            last = self._store.changes()
+            for step in self._last_steps:
+                step(last)
+            shared = {write.table.name for write in last._writes} | last._marks.keys()
+            writes = self._store.write_all([*own, *last._writes])
+            own = writes[: len(own)]
+            try:
+                return self._store.commit(_rebased(self._base, last._base, shared), writes, self._marks | last._marks)
+            except ConcurrentWrite as clash:
+                if not clash.changed <= shared or attempt == _RESTAGING_ATTEMPTS:
+                    raise
 
     def _stage(self, write: Write) -> None:
         if any(staged.table.name == write.table.name for staged in self._writes):
             raise ValueError(f"{write.table.name} is already written by this commit")
-        rows = write.table.conform(with_defaults(write.rows, write.table, self._now))
+        extra = {_PATCH_NUMBER}.intersection(write.rows.columns)
+        rows = write.table.conform(with_defaults(write.rows, write.table, self._now), *extra)
         self._writes.append(write._replace(rows=rows))
 
 
@@ -217,16 +292,26 @@ def _entry(seed: str | None = None) -> dict:
     return {"seed": seed, "rewritten": [], "folders": {}}
 
 
-def _after(base: Snapshot, write: Write, written: dict[str, str]) -> dict:
-    """A table's entry once a write has put its rows into the `written` folders."""
+def _rebased(base: Snapshot, newer: Snapshot, names: set[str]) -> Snapshot:
+    """`base` with the named tables and marks as they are in `newer`."""
+
+    def updated(old: dict, new: dict) -> dict:
+        return old | {name: new[name] for name in names & new.keys()}
+
+    return Snapshot(base.version, updated(base.tables, newer.tables), updated(base.marks, newer.marks))
+
+
+def _after(base: Snapshot, write: Write) -> dict:
+    """A table's entry once a write has put its rows into their folders."""
     entry = _entry() if write.replaced is None else copy.deepcopy(base.tables.get(write.table.name, _entry()))
     for partition in write.replaced or ():
         entry["folders"].pop(partition, None)
+        entry["folders"].pop(partition + _PATCH, None)
         if entry["seed"] and partition not in entry["rewritten"]:
             entry["rewritten"].append(partition)
-    for partition, folder in written.items():
+    for partition, folder in write.folders.items():
         entry["folders"].setdefault(partition, []).append(folder)
-    return entry
+    return entry | {"writes": entry.get("writes", 0) + 1}
 
 
 def _in_partitions(table: Table, partitions: Iterable[str]) -> str:

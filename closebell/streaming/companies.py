@@ -30,7 +30,10 @@ def follow_profiles(store: Store, fetches: DataFrame, every: str | None = None)
 
 
 def apply_profiles(store: Store, changes: Changes, batch: DataFrame) -> None:
-    """Stage one batch: its newer profiles, and the unreadable and overlong ones as rejects."""
+    """Stage one batch: its newer profiles, and the unreadable and overlong ones as rejects.
+
+    The company table is written only if a profile changes it.
+    """
     parsed = batch.withColumn("profile", parse_profile(F.col("payload"))).withColumns(company_attributes())
     reasoned = parsed.withColumn("reason", first_breach(_RULES)).drop("profile")
     judged = materialize(reasoned.withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)")))
@@ -39,8 +42,11 @@ def apply_profiles(store: Store, changes: Changes, batch: DataFrame) -> None:
     applied = store.read(STREAMED_PROFILES).withColumnRenamed("fetch_id", "applied_id")
     latest = keep_last(storable, ["ticker"], "fetch_id").join(applied, "ticker", "left")
     newer = materialize(latest.where("applied_id IS NULL OR applied_id < fetch_id"))
-    changes.upsert(STREAMED_PROFILES, newer)
-    changes.replace(COMPANY, upsert_companies(store.read(COMPANY), newer))
+    if not newer.isEmpty():
+        changes.upsert(STREAMED_PROFILES, newer)
+    described = newer.selectExpr("ticker", *COMPANY_ATTRIBUTES, "true AS is_active")
+    if not described.subtract(store.read(COMPANY)).isEmpty():
+        changes.replace(COMPANY, upsert_companies(store.read(COMPANY), newer))
 
 
 def stream_company_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from closebell.functions.bars import is_complete
 from closebell.functions.dates import MICROS_PER_SECOND, time_slot
 from closebell.operators.cleaning import dated_bars, quality_measures, standardize
-from closebell.operators.incremental import latest_bars
+from closebell.operators.incremental import for_tickers, latest_bars
 from closebell.operators.lookup import lookup
 from closebell.operators.merge import keep_last
 from closebell.plans.trials import trial_store
@@ -88,7 +88,8 @@ def _apply_to_board(store: Store, changes: Changes, batch: DataFrame) -> None:
     latest, previous = "trade_date, ingest_seq, adj_close_price", "previous_date, previous_seq, previous_close"
     shown = store.read(PRICE_BOARD).selectExpr("ticker", f"stack(2, {latest}, {previous}) AS ({latest})").dropna()
     finite = dated_bars(batch).where(" AND ".join(f"abs({name}) < double('inf')" for name in BAR_VALUES))
-    candidates = keep_last(finite.select(shown.columns).unionByName(shown), BAR_KEY, "ingest_seq")
+    arrived = materialize(latest_bars(keep_last(finite.select(shown.columns), BAR_KEY, "ingest_seq"), 2))
+    candidates = keep_last(arrived.drop("recency").unionByName(for_tickers(shown, arrived)), BAR_KEY, "ingest_seq")
     over = "OVER (PARTITION BY ticker ORDER BY trade_date DESC)"
     board = latest_bars(candidates, 2).selectExpr(
         "*",
@@ -97,7 +98,9 @@ def _apply_to_board(store: Store, changes: Changes, batch: DataFrame) -> None:
         f"lead(adj_close_price) {over} AS previous_close",
     )
     daily_return = F.expr("try_divide(adj_close_price, previous_close) - 1")
-    changes.replace(PRICE_BOARD, board.where("recency = 1").withColumn("daily_return", daily_return))
+    rows = PRICE_BOARD.conform(board.where("recency = 1").withColumn("daily_return", daily_return))
+    if not (moved := materialize(rows.subtract(store.read(PRICE_BOARD)))).isEmpty():
+        changes.upsert(PRICE_BOARD, moved)
 
 
 def follow_error_bursts(store: Store, reports: DataFrame, every: str | None = None) -> StreamingQuery:

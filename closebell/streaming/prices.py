@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from closebell.operators.cleaning import last_usable_bars
-from closebell.operators.incremental import bars_around, overlay, plan_refresh
+from closebell.operators.incremental import overlay
 from closebell.operators.indicators import SERIES_COLUMNS, by_date, with_indicators
-from closebell.operators.lookup import broadcast_if_small
 from closebell.plans.feed import screen_bars
+from closebell.plans.price_history import PriceHistory
 from closebell.plans.price_run import bars_with_indicators
 from closebell.plans.rejects import reject_table, set_aside
 from closebell.plans.runs import STOCK_JOB, record_whole_run
@@ -37,7 +37,7 @@ def follow_bars(
     Each active company's start date is fixed when a stream first starts with it, and kept across
     restarts. Rows that the store would refuse are set aside instead of stopping the stream.
     """
-    plan = plan_refresh(store.read(COMPANY), store.read(PRICES), policy)
+    plan = PriceHistory(store).plan(policy)
     with store.changes() as changes:
         changes.append(STREAM_STARTS, plan.join(store.read(STREAM_STARTS), "ticker", "left_anti"))
     return start_stream(store, "prices", raw_bars, apply_bars, every)
@@ -53,13 +53,15 @@ def apply_bars(store: Store, changes: Changes, batch: DataFrame) -> None:
     if tickers:
         applied = store.read(STREAMED_BARS, months).withColumnRenamed("ingest_seq", "applied_seq")
         newer = bars.join(applied, list(BAR_KEY), "left").where("applied_seq IS NULL OR applied_seq < ingest_seq")
-        first_dates = broadcast_if_small(bars.groupBy("ticker").agg(F.min("trade_date").alias("first_date")), tickers)
-        series = with_indicators(overlay(bars_around(store.read(PRICES), first_dates), newer))
+        history = PriceHistory(store)
+        stored = history.bars_around(bars.groupBy("ticker").agg(F.min("trade_date").alias("first_date")), tickers)
+        series = with_indicators(overlay(stored, newer))
         affected = materialize(series.withColumn("stale", F.max("is_new").over(by_date())).where("stale"))
-        overlap = PRICES.partitions_in(affected.where("is_stored"))
+        in_months = f"collect_set({BY_TRADE_MONTH.expression})"
+        touched, overlap = affected.selectExpr(in_months, f"{in_months} FILTER (WHERE is_new AND is_stored)").first()
         changes.upsert(STREAMED_BARS, affected.where("is_new"), overlap)
-        changes.upsert(PRICES, affected.where("is_new"), overlap)
-        changes.upsert(INDICATORS, affected, overlap)
+        history.upsert(changes, affected.where("is_new"), overlap)
+        changes.upsert(INDICATORS, affected, touched)
     record_whole_run(store, changes, STOCK_JOB, started_at, tickers)
 
 

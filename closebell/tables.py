@@ -56,9 +56,10 @@ class Table:
         """Some of the columns with their types, for declaring a related table."""
         return {name: self.columns[name] for name in names}
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """Exactly the declared columns of `rows`, in the declared order and types."""
-        return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items()))
+    def conform(self, rows: DataFrame, *extra: str) -> DataFrame:
+        """The declared columns of `rows`, in the declared order and types, and no others but `extra`."""
+        declared = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items())
+        return rows.selectExpr(*declared, *extra)
 
     def partitions_in(self, rows: DataFrame) -> list[object]:
         """The partitions of the table into which `rows` fall."""

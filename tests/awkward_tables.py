@@ -50,6 +50,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "etl_error_log": _with_sparse_ids(rng, "error_id", [_logged_error(rng, job_ids) for _ in range(80)]),
         "run_messages": _with_copies(rng, [_run_message(rng, job_ids) for _ in range(90)]),
         "pending_errors": _with_copies(rng, [_error_report(rng, job_ids) for _ in range(150)]),
+        "daily_stock_indicator": _indicators(rng),
     }
 
 
@@ -96,6 +97,13 @@ def _prices(rng: random.Random) -> list[dict]:
     return rows
 
 
+def _indicators(rng: random.Random) -> list[dict]:
+    right = {"daily_return": 0, "volume_change_rate": 0, **dict.fromkeys(("ma5", "ma20", "ma60", "ma120"), 7)}
+    faults = [{}, {}, {}, {"ma120": None}, {"ma5": Decimal("7.0001"), "daily_return": Decimal("-0.000001")}]
+    keys = [("FLAT", number) for number in rng.sample(range(190, 370), 150)] + [("ONE", 350), ("t1", 350)]
+    return [stored_bar(*key, created_at=START) | right | rng.choice(faults) for key in keys]
+
+
 def _raw_bars(rng: random.Random) -> list[dict]:
     harmless = [
         {"raw_open": 50.0}, {"raw_close": None}, {"raw_volume": math.nan}, {"raw_volume": -0.9}, {"raw_volume": 10.9},

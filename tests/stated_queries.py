@@ -17,6 +17,8 @@ from closebell.plans import (
     messages_sql,
     nightly,
     nightly_sql,
+    overlap,
+    overlap_sql,
     price_run,
     price_run_sql,
     publishing,
@@ -55,6 +57,8 @@ STATED_QUERIES = {
     price_run.price_backfill: price_run_sql.BACKFILLED_BARS,
     price_run.price_refresh: price_run_sql.REFRESHED_BARS,
     price_run.price_run_audit: price_run_sql.EXTRACT_AUDIT,
+    price_run.price_run_quality: price_run_sql.BAR_ACCOUNT,
+    overlap.overlapping_runs: overlap_sql.LEDGER_AFTER_OVERLAP,
     nightly.nightly_run: nightly_sql.COMPANIES_AFTER_NIGHT,
     deliveries.failed_run_audit: deliveries_sql.DELIVERY_OUTCOMES,
     ingestion.roster_from_html: ingestion_sql.PAGE_MEMBERS,
@@ -72,6 +76,7 @@ STATED_QUERIES = {
     staged_loads.staged_load_repair: staged_loads_sql.INDICATORS_CHANGED_BY_LOADS,
     indicator_jobs.indicator_rebuild: indicator_jobs_sql.REBUILT_INDICATORS,
     indicator_jobs.indicator_upsert: indicator_jobs_sql.MERGED_INDICATORS,
+    indicator_jobs.indicator_reconciliation: indicator_jobs_sql.INDICATOR_FINDINGS,
     indicator_jobs.indicator_repair: indicator_jobs_sql.REPAIRED_INDICATORS,
     restatements.missed_corrections: restatements_sql.MISSED_CORRECTIONS,
     restatements.restatement_reload: restatements_sql.RELOADED_SERIES,

@@ -3,7 +3,7 @@
 import pytest
 
 from closebell.errors import ConstraintViolation, UnreadableRoster
-from closebell.plans.company_run import preview_roster_changes, sync_companies
+from closebell.plans.company_run import OVERLONG_ENTRIES, preview_roster_changes, sync_companies
 from closebell.plans.ingestion import (
     PROFILE_REQUESTS,
     ROSTER_ENTRIES,
@@ -12,7 +12,7 @@ from closebell.plans.ingestion import (
     ingest_rosters,
 )
 from closebell.plans.nightly import run_night
-from closebell.plans.runs import RunSummary
+from closebell.plans.runs import UNLOGGED_ERRORS, RunSummary, latest_run_with_errors
 from closebell.tables import COMPANY, ERROR_LOG, LEDGER, PRICES, PROFILE_FETCHES, RAW_BARS, ROSTER_PAGES
 from tests.builders import company, fetch, frame, raw_bar, roster_page, values
 from tests.comparing import assert_store_is_sound
@@ -84,6 +84,23 @@ def test_a_refused_run_changes_no_company(spark, make_store, second_page, sector
     assert values(store.read(ERROR_LOG), "ticker", "task_name") == [(None, task)]
 
 
+def test_an_overlong_ticker_fails_the_run_and_is_kept_uncut_outside_the_log(spark, make_store):
+    store = make_store(company=[company("OLD")], daily_stock_price=[], daily_stock_indicator=[])
+    with pytest.raises(ConstraintViolation):
+        sync_companies(store, *landed(spark, [roster_page("one", ["A", "ELEVENCHARS"])], [fetch("A", {})]))
+    assert values(store.read(OVERLONG_ENTRIES), "ticker") == ["ELEVENCHARS"]
+    assert values(store.read(ERROR_LOG), "ticker", "task_name") == [(None, "load_company_info")]
+    assert_store_is_sound(store)
+
+
+def test_an_error_that_the_log_would_refuse_is_kept_whole_beside_it(spark, make_store):
+    store, kind = make_store(), "E" * 101
+    sync_companies(store, *landed(spark, [roster_page("one", "AB")], [fetch("A", None, error_type=kind)]))
+    assert values(store.read(ERROR_LOG), "error_id", "ticker") == [(1, "B")]
+    assert values(store.read(UNLOGGED_ERRORS), "reason") == ["error_type_too_long"]
+    assert values(latest_run_with_errors(store), "ticker", "error_type") == [("A", kind), ("B", "NoProfileReturned")]
+
+
 def test_an_incomplete_roster_previews_no_change_and_is_reported(spark, make_store):
     store = make_store(company=[company("OLD")])
     pages = frame(spark, ROSTER_PAGES, [roster_page("one", ["A"]), roster_page("two", [], html="<p>Busy</p>")])

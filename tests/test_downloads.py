@@ -6,6 +6,7 @@ import time
 from itertools import pairwise
 
 import pandas as pd
+import pytest
 from pyspark import TaskContext
 
 from closebell.plans import downloads
@@ -88,10 +89,10 @@ def test_configured_urls_are_fetched_from_each_tickers_start(spark, tmp_path, se
         }
     )
     assert values(downloads.live_provider_fetch(spark, folder), "*") == [
-        ("A B", "bars", 1, True, 1, None),
-        ("A B", "profile", 1, True, 1, None),
-        ("LOST", "bars", 3, False, 0, "URLError"),
-        ("LOST", "profile", 3, False, 0, "NoDataReturned"),
+        ("A B", "bars", "live", 1, True, 1, None),
+        ("A B", "profile", "live", 1, True, 1, None),
+        ("LOST", "bars", "live", 3, False, 0, "URLError"),
+        ("LOST", "profile", "live", 3, False, 0, "NoDataReturned"),
     ]
 
 
@@ -120,3 +121,27 @@ def test_answers_that_lack_a_field_are_reported(spark, make_store):
     ingest_bar_answers(store, frame(spark, BAR_FETCHES, [fetch("A", payload) for payload in payloads]))
     assert values(store.read(ANSWERED_BARS), "fetch_id", "bar_no") == [(1, 1)]
     assert values(store.read(INCOMPLETE_ANSWERS), "fetch_id", "missing_fields") == [(4, ["Adj Close"])]
+
+
+def test_a_run_logs_which_field_an_answer_lacks(spark, make_store):
+    store = make_store(company=map(company, "AB"))
+    recorded = [fetch("A", ONE_BAR.replace("Adj Close", "Adj close")), fetch("B", ONE_BAR.replace("2016", "2001"))]
+    downloads.refresh_from_provider(store, Service.replaying(frame(spark, BAR_FETCHES, recorded)))
+    assert values(store.read(ERROR_LOG), "ticker", "error_type", "error_msg") == [
+        ("A", "MissingColumn", "the answer lacks Adj Close"),
+        ("B", "NoDataReturned", "the provider returned no usable data"),
+    ]
+
+
+def test_a_replay_is_labelled_and_follows_the_settings(spark, tmp_path, session_settings, caplog):
+    folder = write_tables(tmp_path, company=[company("A")], daily_stock_price=[])
+    with pytest.raises(ValueError, match="spark.closebell.provider.profilesUrl"):
+        downloads.live_provider_fetch(spark, folder)
+
+    write_tables(tmp_path, profile_fetches=[fetch("A", {})], bar_fetches=[fetch("A", None)] * 2 + [fetch("A", ONE_BAR)])
+    settings = {"callsPerSecond": "20", "connections": "2", "maxAttempts": "2", "retrySeconds": "0.25"}
+    session_settings({f"spark.closebell.provider.{name}": value for name, value in settings.items()})
+    assert downloads.configured_policy(spark) == FetchPolicy(2, retry_delay=0.25, request_delay=0.1, connections=2)
+    outcomes = values(downloads.live_provider_fetch(spark, folder), "request_kind", "source", "attempts", "succeeded")
+    assert outcomes == [("bars", "replayed", 2, False), ("profile", "replayed", 1, True)]
+    assert "barsUrl is not set" in caplog.text

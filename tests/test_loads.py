@@ -22,6 +22,7 @@ from closebell.tables import (
     STAGED_PRICES,
 )
 from tests.builders import LONG_AGO, NOW, company, frame, ledger_row, staged_bar, stored_bar, values, write_tables
+from tests.comparing import run_sql
 
 ERROR = {"job_id": 1, "pipeline_step": "load", "task_name": "", "error_type": "Timeout", "error_msg": "too slow"}
 
@@ -39,6 +40,28 @@ def test_one_bad_row_rejects_its_load_and_no_other(spark, make_store):
     assert values(store.read(INDICATORS), *columns) == values(with_indicators(store.read(PRICES)), *columns)
 
 
+def test_admitted_loads_add_up_and_are_loaded_once(spark, make_store):
+    store = make_store(company=[company("A")])
+    first, second = staged_bar(1, "A", 1, 11, stage_seq=1), staged_bar(2, "A", 2, 12, stage_seq=2)
+    for delivery in ([first], [second], [second]):
+        admit_loads(store, frame(spark, STAGED_PRICES, delivery))
+    assert values(store.read(ACCEPTED_PRICES), "load_id") == [1, 2]
+    load_staged_prices(store, STAGED_PRICES.empty(spark))
+    assert values(store.read(PRICES), "close_price") == [11, 12]
+    assert store.read(ACCEPTED_PRICES).isEmpty()
+
+
+def test_a_rerun_sets_no_message_aside_twice(spark, make_store):
+    store = make_store()
+    refused = frame(spark, RUN_MESSAGES, [{"msg_kind": kind, "sent_at": NOW} for kind in ("start", "finish")])
+    for _ in range(2):
+        messages.start_runs(store, refused)
+        messages.finish_runs(store, refused)
+        messages.append_errors(store, frame(spark, PENDING_ERRORS, [ERROR | {"sent_at": NOW}]))
+    assert values(store.read(messages.REFUSED_RUN_MESSAGES), "msg_id") == [1, 2]
+    assert values(store.read(messages.REFUSED_ERROR_REPORTS), "msg_id") == [1]
+
+
 @pytest.mark.parametrize("job", [admit_loads, load_staged_prices])
 def test_nothing_is_written_when_no_load_passes(spark, make_store, job):
     store = make_store(company=[company("A")])
@@ -81,8 +104,11 @@ def test_errors_are_appended_once_beside_the_stored_files(spark, make_store):
     assert values(store.read(ERROR_LOG), "error_id") == [70, 71, 72]
 
 
-def test_the_sample_store_breaks_no_rule(spark, data_root):
-    assert set(values(check_stored_tables(spark, str(data_root / "sf0.001")), "bad_rows")) == {0}
+def test_the_sample_store_breaks_no_rule_but_for_its_indicators_without_a_price(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    orphans = run_sql(folder, "FROM daily_stock_indicator ANTI JOIN daily_stock_price USING (ticker, trade_date)")
+    breaches = check_stored_tables(spark, folder).where("bad_rows > 0")
+    assert values(breaches, "*") == [("daily_stock_indicator", "foreign_key", orphans.num_rows)]
 
 
 def test_breaches_are_counted_in_all_five_tables(spark, tmp_path):

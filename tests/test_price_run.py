@@ -10,7 +10,7 @@ import pytest
 from closebell.errors import ConstraintViolation, UnreadableDate
 from closebell.operators.incremental import extract_bars, plan_refresh
 from closebell.plans.deliveries import CLEANED_DELIVERIES, load_deliveries
-from closebell.plans.price_run import bars_with_indicators, refresh_prices
+from closebell.plans.price_run import BAR_ACCOUNTS, bars_with_indicators, refresh_and_account, refresh_prices
 from closebell.plans.replay import replay_missed_days, scheduled_refresh_replay
 from closebell.plans.restatements import reload_restated
 from closebell.plans.runs import Failure, RunSummary
@@ -171,6 +171,35 @@ def test_replay_moves_cursors_skips_a_bad_day_and_resumes_after_a_stop(spark, ma
     assert statuses == ["success", "failed", "failed", "success"]
 
 
+def test_rows_that_land_late_on_a_replayed_day_are_a_further_run(spark, make_store):
+    store = make_store(company=map(company, "AB"))
+    early, late = raw_bar("A", 1), raw_bar("B", 1, landed_at=NOW + timedelta(hours=6))
+    replay_missed_days(store, frame(spark, RAW_BARS, [early]))
+    both = frame(spark, RAW_BARS, [early, late])
+    assert replay_missed_days(store, both) == {NOW.date(): RunSummary(2, "partial_success", 2, 1, 1)}
+    assert values(store.read(PRICES), "ticker") == ["A", "B"]
+    commits = store.folder.children("_commits")
+    assert replay_missed_days(store, both) == {} and store.folder.children("_commits") == commits
+
+
+def test_a_run_accounts_for_its_bars_and_warns_of_dropped_and_flagged_ones(spark, make_store, caplog):
+    store = make_store(company=map(company, "AB"))
+    flagged = [raw_bar("A", 1, raw_open=9.0), raw_bar("A", 2, raw_close=11.0)]
+    dropped = [raw_bar("A", 3, raw_volume=math.nan), raw_bar("A", 3, bar_date=None), raw_bar("A", 4, raw_low=None)]
+    refresh_and_account(store, frame(spark, RAW_BARS, [*flagged, *dropped, raw_bar("A", 1), raw_bar("A", -900)]))
+    assert "dropped 3 incomplete" in caplog.text and "flagged 2 bars" in caplog.text
+    caplog.clear()
+    with pytest.raises(ConstraintViolation):
+        refresh_and_account(store, frame(spark, RAW_BARS, [raw_bar("B", 1, -1)]))
+    assert "dropped" not in caplog.text and "flagged" not in caplog.text
+    assert values(store.read(BAR_ACCOUNTS), "*") == [
+        (1, "A", 6, 3, 2, 2, 1),
+        (1, "B", 0, 0, 0, 0, 0),
+        (2, "A", 0, 0, 0, 0, 0),
+        (2, "B", 1, 0, 0, 0, 0),
+    ]
+
+
 def test_replay_of_the_sample_matches_a_row_by_row_version(spark, data_root):
     folder = data_root / "sf0.001"
     tables = (pq.read_table(folder / table.file_name).to_pylist() for table in (RAW_BARS, COMPANY, PRICES))

@@ -1,11 +1,14 @@
 """Every query that SQL can state, against that statement: on sample data, awkward rows and no rows."""
 
+from itertools import product
+
 import pytest
 
-from closebell.plans import company_run, nightly, price_run
+from closebell.plans import company_run, nightly, overlap, price_run
+from closebell.reports import series
 from tests.awkward_tables import awkward_tables
 from tests.builders import raw_bar, roster_page, write_tables
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, run_sql
 from tests.stated_queries import STATED_QUERIES
 
 
@@ -20,7 +23,12 @@ def data_dir(request, data_root, tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize("query", STATED_QUERIES, ids=lambda query: query.__name__)
-def test_query_matches_its_statement(spark, data_dir, query):
+def test_query_matches_its_statement(spark, data_dir, tmp_path, query):
+    if query is series.period_bars and run_sql(data_dir, STATED_QUERIES[query])["volume"].null_count:
+        with pytest.raises(Exception, match="the volume of WILD overflows"):
+            query(spark, data_dir).collect()
+        bars = [bar | {"volume": min(bar["volume"], 2**58)} for bar in awkward_tables(seed=1)["daily_stock_price"]]
+        data_dir = write_tables(tmp_path, daily_stock_price=bars)
     assert_matches_sql(query(spark, data_dir), data_dir, STATED_QUERIES[query])
 
 
@@ -34,13 +42,21 @@ FATAL_ROWS = {
         "raw_bars": [raw_bar("T1", 400, raw_volume=2.0**63, ingest_seq=2**62)],
         "roster_pages": [roster_page("fourth", ["LONG"], page_id=-1)],
     },
+    "overlong": {"roster_pages": [roster_page("fourth", ["NEVER-FETCHED"], page_id=-1)]},
 }
 
+REFUSABLE = [
+    company_run.company_run_audit,
+    price_run.price_backfill,
+    price_run.price_run_audit,
+    price_run.price_run_quality,
+    nightly.nightly_run,
+    overlap.overlapping_runs,
+]
+
 
-@pytest.mark.parametrize("fault", FATAL_ROWS)
 @pytest.mark.parametrize(
-    "query",
-    [company_run.company_run_audit, price_run.price_backfill, price_run.price_run_audit, nightly.nightly_run],
+    "query, fault", [*product(REFUSABLE, ["unreadable", "too_large"]), (company_run.company_run_audit, "overlong")]
 )
 def test_trial_of_a_refused_run_matches_its_statement(spark, tmp_path, query, fault):
     tables = {name: rows + FATAL_ROWS[fault].get(name, []) for name, rows in awkward_tables(seed=1).items()}

@@ -41,13 +41,25 @@ def test_an_incoming_null_overwrites(spark, make_store):
     assert values(store.read(COMPANY), "ticker", "sector") == [("A", None), ("B", "Media")]
 
 
-def test_only_months_with_an_overwritten_key_are_rewritten(make_store):
+def test_an_upsert_writes_only_new_and_changed_rows_and_retires_no_file(spark, make_store):
     store = make_store()
-    upsert_bars(store, stored_bar("A", 1), stored_bar("A", 40), stored_bar("A", 70))
+    upsert_bars(store, stored_bar("A", 1), stored_bar("A", 40), stored_bar("A", 70), stored_bar("C", 70))
     before = set(store.read(PRICES).inputFiles())
-    upsert_bars(store, stored_bar("B", 40), stored_bar("A", 70, 11))
-    (retired,) = before - set(store.read(PRICES).inputFiles())
-    assert "trade_month=201603" in retired
+    upsert_bars(store, stored_bar("A", 1), stored_bar("B", 40), stored_bar("A", 70, 11))
+    after = set(store.read(PRICES).inputFiles())
+    assert after > before
+    assert values(spark.read.parquet(*after - before), "ticker", "trade_date") == [("A", day(70)), ("B", day(40))]
+
+
+def test_the_newest_patch_wins_also_in_an_adopting_store(spark, make_store, tmp_path):
+    live = make_store(daily_stock_price=[stored_bar("A", 1), stored_bar("A", 2), stored_bar("A", 40)])
+    for price in (13, 11, 12):
+        upsert_bars(live, stored_bar("A", 1, price))
+    assert values(live.read(PRICES, [201601]), "close_price") == [10, 12]
+    assert values(live.read(PRICES, [201602]), "close_price") == [10]
+    trial = Store(spark, str(tmp_path), live.folder.root)
+    upsert_bars(trial, stored_bar("A", 1, 10))
+    assert values(trial.read(PRICES), "close_price", "created_at") == [(10, LONG_AGO)] * 3
 
 
 def test_a_failing_write_publishes_no_table(spark, make_store):
@@ -133,8 +145,10 @@ def test_exactly_the_replaced_folders_are_listed_as_unused(spark, make_store):
         upsert_bars(store, stored_bar("A", 40, price))
         with store.changes() as changes:
             changes.replace(COMPANY, frame(spark, COMPANY, [company("A")]))
+            changes.replace(PRICES, store.read(PRICES, [201602]), [201602])
+    upsert_bars(store, stored_bar("A", 1, 11))
     unused = tuple(values(unused_folders(spark, store.folder.root), "path"))
     files = {f"file:{path}" for path in Path(store.folder.root.removeprefix("file:")).rglob("*.parquet")}
     live = {name.replace("///", "/") for table in (COMPANY, PRICES) for name in store.read(table).inputFiles()}
-    assert len(unused) == 3
+    assert len(unused) == 5
     assert {name for name in files if not name.startswith(unused)} == live
