@@ -120,7 +120,7 @@ def _repeated_spans(texts: DataFrame, layout: _Layout, common_slots: np.ndarray)
 
     def forward(level: int):
         def merge_and_deal(parcels: pa.Table) -> pa.Table:
-            suffixes, _, settled = _merge(parcels, layout)
+            suffixes, _, settled = _merge(parcels.sort_by("spans"), layout)
             return _deal(suffixes, settled, layout, level)
 
         return merge_and_deal
@@ -131,7 +131,8 @@ def _repeated_spans(texts: DataFrame, layout: _Layout, common_slots: np.ndarray)
         packed = spans["start"].astype(np.int64) << 32 | spans["end"]
         return pa.table({"doc_id": spans["doc_id"].copy(), "variant": spans["variant"].copy(), "span": packed})
 
-    parcels = texts.mapInArrow(sort_runs, _PARCELS)
+    # What a task settles and where it sends that depends on row order, which a repeated task must reproduce.
+    parcels = texts.sortWithinPartitions("doc_id", "variant").mapInArrow(sort_runs, _PARCELS)
     for level in range(2, layout.levels + 1):
         parcels = parcels.groupBy("target").applyInArrow(forward(level), _PARCELS)
     return parcels.groupBy("target").applyInArrow(find, "doc_id long, variant long, span long")
