@@ -70,16 +70,46 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     A row without `doc_id` or without a word (null too) has no links and is first in a class of its
     own. Repeated rows link to each other and get equal results. Other columns are ignored.
     """
-    signatures, texts = _signatures(docs, similarity)
+    return _classes(docs, similarity, every_link=True)
 
-    def summarize(tile: pa.Table) -> pa.Table:
-        left, right, _ = _similar_rows(tile, similarity)
-        nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-        links = np.bincount(left, copies[right], len(nodes)) + np.bincount(right, copies[left], len(nodes))
-        hubs = nodes[_local_components(left, right, len(nodes))]
-        return pa.table({"node": nodes, "hub": hubs, "links": links.astype(np.int64)}).filter(links > 0)
 
-    found = materialize(_in_tiles(docs, texts, similarity, summarize, "node long, hub long, links long"))
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Each two different texts that are similar, named by their smallest ids, with their `jaccard`.
+
+    A group of near copies has quadratically many pairs; `similarity_classes` does not list them.
+    """
+
+    def pairs(tile: pa.Table) -> pa.Table:
+        left, right, jaccard = _similar_rows(tile, similarity)
+        ids = np.sort(tile["doc_id"].to_numpy()[np.stack([left, right])], axis=0)
+        return pa.table({"doc_id": ids[0], "other_id": ids[1], "jaccard": jaccard})
+
+    _, texts = _signatures(docs, similarity)
+    members, homes = _bucket_mates(texts)
+    trips = _trips(members, _blocks(homes, similarity))
+    return _in_tiles(docs, texts, trips, pairs, "doc_id long, other_id long, jaccard double")
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """One row of each class, that with the smallest `doc_id`, with all its columns.
+
+    Links need not be counted for this, so the work on a large group of near copies grows only as the group does.
+    """
+    key = ["doc_id", "digest"]
+    classes = _classes(docs, similarity, every_link=False).where("n_links > 0")
+    copies = classes.groupBy(*key, "is_first").count().where("NOT is_first OR count > 1")
+    surplus = materialize(copies.drop("count"))
+    rows = docs.select(doc_id(), text_digest(), F.struct("*").alias("row"))
+    single = lookup(rows, surplus, key, "row", "left_anti")
+    if surplus.where("is_first").isEmpty():
+        return single.select("row.*")
+    repeated = lookup(rows, surplus.where("is_first"), key, "row", "left_semi").dropDuplicates(key)
+    return single.unionByName(repeated).select("row.*")
+
+
+def _classes(docs: DataFrame, similarity: Similarity, every_link: bool) -> DataFrame:
+    signatures, texts = _signatures(docs, similarity)
+    found = _links(docs, texts, similarity, every_link)
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     linked = links.join(smallest_connected(found.select("node", "hub")), "node", "left")
     grouped = materialize(texts.drop("bands").join(linked, "node", "left").where("copies > 1 OR links > 0"))
@@ -100,33 +130,35 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     )
 
 
-def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Each two different texts that are similar, named by their smallest ids, with their `jaccard`.
+def _links(docs: DataFrame, texts: DataFrame, similarity: Similarity, every_link: bool) -> DataFrame:
+    """Per tile and `node` that is linked in it, its `links` to other texts' rows and a `hub` that they lead to.
 
-    A group of near copies has quadratically many pairs; `similarity_classes` does not list them.
+    Unless `every_link` is wanted, the blocks of a crowded home first meet just one of them. Texts that this
+    connects form a settled home, numbered below zero, within which nothing more needs comparing.
     """
 
-    def pairs(tile: pa.Table) -> pa.Table:
-        left, right, jaccard = _similar_rows(tile, similarity)
-        ids = np.sort(tile["doc_id"].to_numpy()[np.stack([left, right])], axis=0)
-        return pa.table({"doc_id": ids[0], "other_id": ids[1], "jaccard": jaccard})
+    def summarize(tile: pa.Table) -> pa.Table:
+        left, right, _ = _similar_rows(tile, similarity)
+        nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+        links = np.bincount(left, copies[right], len(nodes)) + np.bincount(right, copies[left], len(nodes))
+        hubs = nodes[_local_components(left, right, len(nodes))]
+        return pa.table({"node": nodes, "hub": hubs, "links": links.astype(np.int64)}).filter(links > 0)
 
-    _, texts = _signatures(docs, similarity)
-    return _in_tiles(docs, texts, similarity, pairs, "doc_id long, other_id long, jaccard double")
+    def compare(trips: DataFrame) -> DataFrame:
+        return materialize(_in_tiles(docs, texts, trips, summarize, "node long, hub long, links long"))
 
+    members, homes = _bucket_mates(texts)
+    blocks = _blocks(homes, similarity)
+    crowded = blocks.where("parts > 1")
+    if every_link or crowded.isEmpty():
+        return compare(_trips(members, blocks))
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each class, that with the smallest `doc_id`, with all its columns."""
-    key = ["doc_id", "digest"]
-    classes = similarity_classes(docs, similarity).where("n_links > 0")
-    copies = classes.groupBy(*key, "is_first").count().where("NOT is_first OR count > 1")
-    surplus = materialize(copies.drop("count"))
-    rows = docs.select(doc_id(), text_digest(), F.struct("*").alias("row"))
-    single = lookup(rows, surplus, key, "row", "left_anti")
-    if surplus.where("is_first").isEmpty():
-        return single.select("row.*")
-    repeated = lookup(rows, surplus.where("is_first"), key, "row", "left_semi").dropDuplicates(key)
-    return single.unionByName(repeated).select("row.*")
+    met = "if(part = 0, sequence(0, parts - 1), array(0, part))"
+    early = compare(crowded.selectExpr("node", "block", f"transform({met}, other -> xxhash64(home, other)) AS meets"))
+    connected = early.select("node").distinct().join(smallest_connected(early.select("node", "hub")), "node", "left")
+    moved = homes.join(connected.selectExpr("node", "-1 - coalesce(root, node) AS settled"), "node", "left")
+    homes = materialize(moved.selectExpr("node", "grams", "coalesce(settled, home) AS home"))
+    return early.union(compare(_trips(members, _blocks(homes, similarity))))
 
 
 def _shingles(texts: pa.Array, size: int) -> Grams:
@@ -162,37 +194,54 @@ def _signatures(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, Dat
     return signatures, materialize(numbered)
 
 
-def _itineraries(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per candidate `node`, its own `block` and the blocks it `meets`, where it has a bucket mate."""
+def _bucket_mates(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members of each bucket that has several; and each such node's `home`, its lowest bucket mate.
+
+    Near copies mostly agree on that mate, so a home keeps them together.
+    """
     entries = texts.selectExpr("node", "grams", "explode(bands) AS bucket")
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("lowest"), F.max("node").alias("highest"))
     shared = materialize(buckets.where("lowest < highest").drop("highest"))
     members = materialize(lookup(entries, shared, ["bucket"], "node", "inner"))
+    return members, materialize(members.groupBy("node", "grams").agg(F.min("lowest").alias("home")))
+
 
-    # Near copies mostly agree on their lowest bucket mate, so that is what a block is named after.
-    homes = materialize(members.groupBy("node", "grams").agg(F.min("lowest").alias("home")))
+def _blocks(homes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each node's `block`, which is one `part` of the `parts` that its home needs."""
     load = f"greatest(grams / {similarity.block_grams}, 1 / {similarity.block_texts})"
     crowded = homes.groupBy("home").agg(F.expr(f"ceil(sum({load})) AS parts")).where("parts > 1")
-    blocks = lookup(homes, materialize(crowded), ["home"], "node").selectExpr(
-        "node", "xxhash64(home, pmod(xxhash64(node), coalesce(parts, 1))) AS block"
+    return (
+        lookup(homes, materialize(crowded), ["home"], "node")
+        .selectExpr("node", "home", "parts", "pmod(xxhash64(node), coalesce(parts, 1)) AS part")
+        .withColumn("block", F.xxhash64("home", "part"))
     )
-    placed = materialize(members.join(blocks, "node").select("bucket", "node", "block"))
-    present = materialize(placed.selectExpr("bucket", "block AS other").distinct())
-    meetings = lookup(placed, present, ["bucket"], "node", "inner")
-    return materialize(meetings.groupBy("node", "block").agg(F.collect_set("other").alias("meets")))
+
+
+def _trips(members: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Per `node`, its own `block` and those it `meets`: all with a bucket mate, but for its own settled home."""
+    placed = materialize(members.join(blocks, "node").select("bucket", "node", "home", "block"))
+    present = materialize(placed.selectExpr("bucket", "home AS other_home", "block AS other").distinct())
+    neighbours = lookup(present.selectExpr("bucket", "other_home AS home").distinct(), present, ["bucket"], "home")
+    due = materialize(neighbours.where("home != other_home OR home >= 0").drop("other_home"))
+    meetings = lookup(placed, due, ["bucket", "home"], "node", "inner")
+    return meetings.groupBy("node", "block").agg(F.collect_set("other").alias("meets"))
 
 
 def _in_tiles(
-    docs: DataFrame, texts: DataFrame, similarity: Similarity, compare: Callable[[pa.Table], pa.Table], schema: str
+    docs: DataFrame, texts: DataFrame, trips: DataFrame, compare: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
-    """What `compare` returns for each tile. Every candidate pair lies in exactly one."""
-    candidates = materialize(texts.join(_itineraries(texts, similarity), "node"))
+    """What `compare` returns for each tile, which it gets in node order. No pair of texts lies in two tiles."""
+
+    def compare_in_order(tile: pa.Table) -> pa.Table:
+        return compare(tile.sort_by("node"))
+
+    candidates = materialize(texts.join(trips, "node"))
     keyed = docs.select(doc_id(), text_digest(), or_empty("text"))
     fetched = lookup(keyed, candidates.select("doc_id", "digest", "node"), ["doc_id", "digest"], "text", "inner")
     loaded = fetched.select("node", "text").dropDuplicates(["node"]).join(candidates, "node")
     sent = loaded.selectExpr("node", "doc_id", "copies", "bands", "text", "block", "explode(meets) AS other")
     tiles = sent.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    return tiles.groupBy("low", "high").applyInArrow(compare, schema)
+    return tiles.groupBy("low", "high").applyInArrow(compare_in_order, schema)
 
 
 def _similar_rows(tile: pa.Table, similarity: Similarity) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
