@@ -3,6 +3,7 @@
 import pytest
 
 from closebell.llm import reports, reports_sql
+from closebell.llm.__main__ import main
 from closebell.llm.corpus import read_corpus_table
 from tests.builders import values
 from tests.comparing import assert_same_table, run_sql
@@ -38,8 +39,9 @@ def test_every_verbatim_benchmark_item_is_found(spark, data_root):
     assert verbatim and verbatim <= flagged and len(flagged) < 1.2 * len(verbatim)
 
 
-def test_exactly_the_assigned_tokens_are_secrets(spark, data_root):
+def test_the_command_line_reports_exactly_the_assigned_tokens_as_secrets(spark, data_root, tmp_path):
     folder = str(data_root / "sf0.01")
     assigned = """SELECT doc_id, len(regexp_extract_all(text, '(?i)token = "')) AS n_secrets FROM documents"""
-    found = reports.document_secrets(spark, folder).select("doc_id", "n_secrets")
+    main(["document_secrets", "--input", folder, "--output", f"{tmp_path}/secrets"])
+    found = spark.read.parquet(f"{tmp_path}/secrets").select("doc_id", "n_secrets")
     assert_same_table(found.toArrow(), run_sql(folder, assigned))
