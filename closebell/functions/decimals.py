@@ -77,10 +77,10 @@ def is_minute(value: str) -> Column:
     return F.expr(f"{value} != 0 AND abs({value}) < {1 / TICKS_PER_UNIT}D")
 
 
-def magnified(value: str, reference: str) -> Column:
-    """The decimal form of a double, times the power of ten that brings `reference` near 1; null if that is huge."""
+def magnified(value: str, yardstick: str) -> Column:
+    """The decimal form of a double, times the power of ten that brings `yardstick` near 1; null if that is huge."""
     mantissa = f"substring_index(string({value}), 'E', 1)"
-    exponent = f"coalesce(try_cast(split_part(string({value}), 'E', 2) AS int), 0) - floor(log10(abs({reference})))"
+    exponent = f"coalesce(try_cast(split_part(string({value}), 'E', 2) AS int), 0) - floor(log10(abs({yardstick})))"
     return F.expr(f"try_cast(if({value} = 0, '0', {mantissa} || 'E' || ({exponent})) AS decimal(30,24))")
 
 

@@ -60,9 +60,12 @@ def test_input_that_cannot_be_opened_is_recorded_as_a_failed_run(spark, tmp_path
     assert values(read_table(spark, store, ERROR_LOG), "task_name") == ["get_company_list"]
 
 
-@pytest.mark.parametrize("job", ["load-staged", "quarantine-bars", "finish-runs", "publish-prices", "compact-store"])
-def test_maintenance_jobs_leave_a_sound_store(spark, data_root, tmp_path, job):
-    assert main(["run", job, "--input", str(data_root / "sf0.001"), "--store", str(tmp_path)]) == 0
+@pytest.mark.parametrize(
+    "job", ["account-prices", "load-staged", "quarantine-bars", "finish-runs", "publish-prices", "compact-store"]
+)
+def test_maintenance_jobs_leave_a_reconciled_store_sound(spark, data_root, tmp_path, job):
+    for name in ("reconcile-indicators", job):
+        assert main(["run", name, "--input", str(data_root / "sf0.001"), "--store", str(tmp_path)]) == 0
     assert_store_is_sound(Store(spark, str(tmp_path)))
 
 
