@@ -113,8 +113,8 @@ def _correlate_tile(tile: pd.DataFrame, min_days: int) -> tuple[np.ndarray, ...]
         right_tickers = left_tickers
         np.fill_diagonal(comparable, False)
     doubtful = comparable & ((spread_x < _RELIABLE_VARIANCE * sum_xx) | (spread_y < _RELIABLE_VARIANCE * sum_yy))
-    for row, column in zip(*np.nonzero(doubtful)):
-        correlation[row, column] = _correlate_pair(left.iloc[row], right.iloc[column])
+    for row in np.flatnonzero(doubtful.any(axis=1)):
+        correlation[row, doubtful[row]] = _correlate_centred(left.iloc[row], right[doubtful[row]])
     return left_tickers, right_tickers, days, np.where(comparable, correlation.clip(-1, 1), np.nan)
 
 
@@ -143,10 +143,16 @@ def _on_calendar(side: pd.DataFrame, calendar: np.ndarray) -> np.ndarray:
     return matrices
 
 
-def _correlate_pair(one: pd.Series, other: pd.Series) -> float:
-    _, in_one, in_other = np.intersect1d(one.days, other.days, return_indices=True)
-    x, y = one.returns[in_one], other.returns[in_other]
-    return np.corrcoef(x, y)[0, 1] if np.ptp(x) and np.ptp(y) else np.nan
+def _correlate_centred(one: pd.Series, others: pd.DataFrame) -> np.ndarray:
+    """One series against several at once, each pair centred on the days that it shares. NaN if either is constant."""
+    days, returns = (np.concatenate(list(others[name])) for name in ("days", "returns"))
+    rows, columns = np.repeat(np.arange(len(others)), others.days.map(len)), pd.Index(one.days).get_indexer(days)
+    y = np.full((len(others), len(one.days)), np.nan)
+    y[rows[columns >= 0], columns[columns >= 0]] = returns[columns >= 0]
+    both = np.stack([np.where(np.isnan(y), np.nan, one.returns), y])
+    varies = (np.nanmax(both, axis=2) > np.nanmin(both, axis=2)).all(axis=0)
+    x, y = np.nan_to_num(both - np.nanmean(both, axis=2, keepdims=True))
+    return (x * y).sum(axis=1) / np.where(varies, np.linalg.norm(x, axis=1) * np.linalg.norm(y, axis=1), np.nan)
 
 
 def _top_of_rows(tickers, peers, days: np.ndarray, correlation: np.ndarray, count: int) -> pd.DataFrame:
