@@ -100,10 +100,10 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     copies = classes.groupBy(*key, "is_first").count().where("NOT is_first OR count > 1")
     surplus = materialize(copies.drop("count"))
     rows = docs.select(doc_id(), text_digest(), F.struct("*").alias("row"))
-    single = lookup(rows, surplus, key, "row", "left_anti")
+    single = lookup(rows, surplus, key, "doc_id", "left_anti")
     if surplus.where("is_first").isEmpty():
         return single.select("row.*")
-    repeated = lookup(rows, surplus.where("is_first"), key, "row", "left_semi").dropDuplicates(key)
+    repeated = lookup(rows, surplus.where("is_first"), key, "doc_id", "left_semi").dropDuplicates(key)
     return single.unionByName(repeated).select("row.*")
 
 

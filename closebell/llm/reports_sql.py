@@ -2,10 +2,13 @@
 
 REPEATED_BYTES = """
 WITH texts AS (SELECT doc_id, hex(encode(coalesce(text, ''))) AS digits, length(digits) // 2 AS n_bytes FROM documents),
-bytes AS (
-    SELECT doc_id, unnest(range(n_bytes)) AS place,
-        unnest([digits[2 * i + 1 : 2 * i + 100] FOR i IN range(n_bytes)]) AS ahead
+stretches AS (
+    SELECT doc_id, n_bytes, unnest(range(0, n_bytes, 128)) AS base,
+        unnest([digits[2 * i + 1 : 2 * i + 356] FOR i IN range(0, n_bytes, 128)]) AS digits
     FROM texts),
+bytes AS (
+    SELECT doc_id, base + step AS place, digits[2 * step + 1 : 2 * step + 100] AS ahead
+    FROM stretches, range(128) steps(step) WHERE place < n_bytes),
 repeats AS (SELECT *, length(ahead) = 100 AND doc_id > min(doc_id) OVER (PARTITION BY ahead) AS repeated FROM bytes),
 covered AS (
     SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS cut FROM repeats),

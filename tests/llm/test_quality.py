@@ -47,7 +47,11 @@ def test_a_fit_ignores_a_fifth_of_outliers_and_sees_correlation(spark):
     assert 1_000 <= with_distance(points, fits, 2).where("distance > 4").count() < 1_020
 
 
-def test_documents_are_judged_among_their_peers(spark):
+@pytest.mark.parametrize("salted", [False, True])
+def test_documents_are_judged_among_their_peers(spark, request, salted):
+    if salted:
+        request.getfixturevalue("without_broadcasts")
+
     def cells(seed: int) -> str:
         return prose(seed, 80).replace(" ", "| ")
 
