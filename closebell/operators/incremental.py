@@ -39,12 +39,14 @@ def refresh_cursors(prices: DataFrame, refresh_rows: int) -> DataFrame:
     """Per stored ticker, its `last_stored_date` and the `refresh_start_date` to fetch again from.
 
     The latter is the date `refresh_rows` bars from the end, and null for a shorter series.
+    `overlap_start_date` is that date, or the first of a shorter series.
     """
     return (
         latest_bars(prices.select(*BAR_KEY), refresh_rows)
         .groupBy("ticker")
         .agg(
             F.expr(f"max(trade_date) FILTER (WHERE recency = {refresh_rows}) AS refresh_start_date"),
+            F.expr("min(trade_date) AS overlap_start_date"),
             F.expr("max(trade_date) AS last_stored_date"),
         )
     )
@@ -71,14 +73,16 @@ def extract_bars(raw: DataFrame, plan: DataFrame) -> DataFrame:
 
     A day with only incomplete deliveries has a null `ingest_seq` and null values, and a ticker's
     unreadable dates are gathered under a null `trade_date`. Both decide the outcome of a run.
-    Each day also has its `FEED_COUNTS`. Rows that the plan does not ask for are never shuffled.
+    Each day also has its `FEED_COUNTS` and `may_be_stored`. Rows outside the plan are never shuffled.
     If the feed has no `ingest_seq`, a hash of the values picks the same winner on every run.
     """
     arrival = F.col("ingest_seq") if "ingest_seq" in raw.columns else F.xxhash64(*BAR_VALUES)
     sequence = F.when(is_complete(), arrival).alias("ingest_seq")
     rows = standardize(raw).select(*BAR_KEY, sequence, *BAR_VALUES, arrival.alias("arrival"))
-    planned = lookup(rows, plan.select("ticker", "start_date"), ["ticker"], "arrival", "inner")
-    due = planned.where("trade_date IS NULL OR trade_date >= start_date").drop("start_date", "arrival")
+    dates = plan.select("ticker", "start_date", "overlap_start_date", "last_stored_date")
+    planned = lookup(rows, dates, ["ticker"], "arrival", "inner").where("(trade_date < start_date) IS NOT TRUE")
+    overlaps = "trade_date BETWEEN overlap_start_date AND last_stored_date AS may_be_stored"
+    due = planned.selectExpr(*BAR_KEY, "ingest_seq", *BAR_VALUES, overlaps)
     complete = F.col("ingest_seq").isNotNull()
     counts = (F.count("*"), F.count_if(~complete), F.count_if(complete & ~ohlc_is_valid()))
     return keep_last(due, BAR_KEY, "ingest_seq", *(count.alias(name) for count, name in zip(counts, FEED_COUNTS)))
@@ -86,7 +90,7 @@ def extract_bars(raw: DataFrame, plan: DataFrame) -> DataFrame:
 
 def winning_bars(extracted: DataFrame) -> DataFrame:
     """The extracted rows that are bars to be loaded."""
-    return extracted.where("trade_date IS NOT NULL AND ingest_seq IS NOT NULL")
+    return extracted.where("trade_date IS NOT NULL AND ingest_seq IS NOT NULL").drop(*FEED_COUNTS)
 
 
 def ticker_outcomes(plan: DataFrame, extracted: DataFrame) -> DataFrame:

@@ -23,7 +23,6 @@ from closebell.settings import MOVING_AVERAGE_ROWS
 SERIES_COLUMNS = ("ticker", "trade_date", "adj_close_price", "volume")
 
 _BY_DATE = "PARTITION BY ticker ORDER BY trade_date"
-_RETURN_TYPE = DecimalType(10, 6)
 
 # The types of one price and of a sum of prices, in ticks.
 _WHOLE_TICKS = ("bigint", "bigint")
@@ -55,7 +54,7 @@ def with_indicators(
     running = exact.withColumn("_ticks", to_ticks("_exact", tick_type)).selectExpr(
         "*",
         f"CAST(sum(_ticks) OVER ({_BY_DATE} ROWS UNBOUNDED PRECEDING) AS {sum_type}) AS _total",
-        f"lag(_ticks) OVER ({_BY_DATE}) AS _previous_ticks",
+        f"lag(_exact) OVER ({_BY_DATE}) AS _previous_exact",
         f"lag({price}) OVER ({_BY_DATE}) AS _previous_price",
         f"lag(volume) OVER ({_BY_DATE}) AS _previous_volume",
     )
@@ -66,14 +65,12 @@ def with_indicators(
             for rows in windows
         ),
     )
-    daily_return = relative_change("_ticks", "_previous_ticks", _RETURN_TYPE)
     if unrounded:
-        sides = {"_now": price, "_before": "_previous_price"}
         minute = is_minute(price) | is_minute("_previous_price")
-        sums = sums.withColumns({name: F.when(minute, magnified(x, "_previous_price")) for name, x in sides.items()})
-        daily_return = F.when(minute, relative_change(*sides, _RETURN_TYPE)).otherwise(daily_return)
+        for name, raw in {"_exact": price, "_previous_exact": "_previous_price"}.items():
+            sums = sums.withColumn(name, F.when(minute, magnified(raw, "_previous_price")).otherwise(F.col(name)))
     indicators = {
-        "daily_return": daily_return,
+        "daily_return": relative_change("_exact", "_previous_exact", DecimalType(10, 6)),
         "volume_change_rate": relative_change("volume", "_previous_volume", DecimalType(12, 4)),
         **{f"ma{rows}": mean_price(f"_sum{rows}", rows) for rows in windows},
     }

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell.session import materialize
-from closebell.tables import COMPANY
+from closebell.tables import COMPANY, Table
 
 BROADCAST_BYTES = 32 * 2**20
 
@@ -28,6 +28,12 @@ def broadcast_if_small(tickers: DataFrame, count: int) -> DataFrame:
     return F.broadcast(tickers) if count * row_bytes <= BROADCAST_BYTES else tickers
 
 
+def few_enough(count: int, table: Table) -> bool:
+    """Whether `count` rows of a flat table are sure to fit a broadcast, by its declared lengths."""
+    texts = [table.max_lengths.get(name, BROADCAST_BYTES) for name, kind in table.columns.items() if kind == "string"]
+    return count * (_BYTES_PER_VALUE * len(table.columns) + 4 * sum(texts)) <= BROADCAST_BYTES
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: str, how: str = "left") -> DataFrame:
     """`rows.join(table, key, how)` for an inner, left, semi or anti join, without a straggler.
 
@@ -35,7 +41,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: str
     If it is small it is broadcast. Otherwise the rows of each hot key are salted by the hash of
     `spread_by`, an expression that varies within a key, and only those keys are copied in `table`.
     """
-    if fits_broadcast(table):
+    if _fits_broadcast(table):
         return rows.join(F.broadcast(table), list(key), how)
 
     # Keys are matched by hash here, so that null can be a hot key too.
@@ -52,8 +58,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: str
     return spread.join(salted(table, "explode(sequence(0L, _splits - 1))"), [*key, "_salt"], how).drop("_salt")
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure whether a table of flat columns is small enough to be broadcast."""
+def _fits_broadcast(table: DataFrame) -> bool:
     varying = [name for name, kind in table.dtypes if kind in ("string", "binary")]
     texts = [f"coalesce(octet_length({name}), 0)" for name in varying]
     row_bytes = " + ".join([f"{_BYTES_PER_VALUE * len(table.columns)}L", *texts])

@@ -62,10 +62,9 @@ def reload_restated(store: Store, raw_bars: DataFrame, policy: RefreshPolicy = R
     stored = lookup(prices.select(*SERIES_COLUMNS), restated, ["ticker"], "trade_date", "left_semi")
     bars = last_usable_bars(deliveries).where(F.col("trade_date") >= policy.backfill_start)
     series = materialize(with_indicators(overlay(stored, bars)))
-    months = PRICES.partitions_in(series)
     with store.changes() as changes:
-        history.upsert(changes, series.where("is_new"), months)
-        changes.upsert(INDICATORS, series, months)
+        history.upsert(changes, series.where("is_new"), "is_stored")
+        changes.upsert(INDICATORS, series)
 
 
 def missed_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,11 +20,11 @@ from itertools import chain, count
 from typing import Any, NamedTuple, Self
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.errors import ConcurrentWrite
-from closebell.operators.lookup import fits_broadcast
+from closebell.operators.lookup import few_enough
 from closebell.operators.merge import keep_last, new_or_changed, upsert, with_defaults
 from closebell.sinks.files import Folder, escape_glob
 from closebell.tables import STORED_TABLES, Table
@@ -230,12 +230,12 @@ class Changes:
         """Drop the whole table, or the given partitions of it, and append `rows`."""
         self._stage(Write(table, rows, None if partitions is None else list(map(str, partitions))))
 
-    def upsert(self, table: Table, batch: DataFrame, overlap: Sequence[object] | None = None) -> None:
+    def upsert(self, table: Table, batch: DataFrame, may_be_stored: Column | str = "true") -> None:
         """Add or overwrite rows by key, which is unique in `batch`. Stored time stamps survive.
 
         No stored file of a partitioned table is rewritten: new keys are appended, changed rows become
-        patches, and rows equal to the stored ones are not written. `overlap` may name the partitions
-        that can hold one of the keys. `batch` is evaluated several times, so materialize it.
+        patches, and rows equal to the stored ones are not written. Keys are looked up only for the
+        rows that `may_be_stored`, in their partitions. `batch` is evaluated several times, so materialize it.
         """
         stamped = table.conform(with_defaults(batch, table, self._now))
         keep = [table.stamp] if table.stamp else []
@@ -244,9 +244,11 @@ class Changes:
         elif table.partitioning is None:
             self.replace(table, upsert(self._store.read(table), stamped, table.key, keep))
         else:
-            stored = self._store.read(table, table.partitions_in(batch) if overlap is None else overlap)
-            if fits_broadcast(keys := stamped.select(*table.key)):
-                stored = stored.join(F.broadcast(keys), list(table.key), "left_semi")
+            sought = batch.where(may_be_stored)
+            keys, partitions = sought.selectExpr("count(*)", f"collect_set({table.partitioning.expression})").first()
+            stored = self._store.read(table, partitions)
+            if few_enough(keys, table):
+                stored = F.broadcast(stored.join(F.broadcast(sought.select(*table.key)), list(table.key), "left_semi"))
             writes = self._base.tables.get(table.name, {}).get("writes", 0)
             number = f"if(is_stored, {writes + 1}L, NULL) AS {_PATCH_NUMBER}"
             self.append(table, new_or_changed(stored, stamped, table.key, keep).selectExpr("*", number))

@@ -25,7 +25,11 @@ REFUSED_BARS = reject_table("refused_bars", RAW_BARS.columns)
 
 # Which delivery each streamed bar came from, so that an older one arriving late cannot displace it.
 STREAMED_BARS = Table(
-    "streamed_bars", {**PRICES.pick(*BAR_KEY), "ingest_seq": "bigint"}, key=BAR_KEY, partitioning=BY_TRADE_MONTH
+    "streamed_bars",
+    {**PRICES.pick(*BAR_KEY), "ingest_seq": "bigint"},
+    key=BAR_KEY,
+    max_lengths=PRICES.max_lengths,
+    partitioning=BY_TRADE_MONTH,
 )
 
 
@@ -57,11 +61,9 @@ def apply_bars(store: Store, changes: Changes, batch: DataFrame) -> None:
         stored = history.bars_around(bars.groupBy("ticker").agg(F.min("trade_date").alias("first_date")), tickers)
         series = with_indicators(overlay(stored, newer))
         affected = materialize(series.withColumn("stale", F.max("is_new").over(by_date())).where("stale"))
-        in_months = f"collect_set({BY_TRADE_MONTH.expression})"
-        touched, overlap = affected.selectExpr(in_months, f"{in_months} FILTER (WHERE is_new AND is_stored)").first()
-        changes.upsert(STREAMED_BARS, affected.where("is_new"), overlap)
-        history.upsert(changes, affected.where("is_new"), overlap)
-        changes.upsert(INDICATORS, affected, touched)
+        changes.upsert(STREAMED_BARS, affected.where("is_new"), "is_stored")
+        history.upsert(changes, affected.where("is_new"), "is_stored")
+        changes.upsert(INDICATORS, affected)
     record_whole_run(store, changes, STOCK_JOB, started_at, tickers)
 
 
