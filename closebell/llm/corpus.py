@@ -1,12 +1,21 @@
-"""The tables of a text corpus, and column expressions that several operators share."""
+"""The tables of a text corpus, and what the operators on its texts share."""
 
+import gc
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from closebell.sinks.files import escape_glob
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+Batches = Iterator[pa.RecordBatch]
+
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table that lies in `data_dir` as `<name>.parquet`, a file or a directory of files."""
@@ -30,3 +39,21 @@ def readable_text() -> Column:
 def text_digest(name: str = "text") -> Column:
     """Sixteen bytes that stand for a text in joins and groupings. Null counts as empty."""
     return F.unhex(F.substring(F.sha2(or_empty(name), 256), 1, 32)).alias("digest")
+
+
+def map_texts(rows: DataFrame, function: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
+    """`mapInArrow` for rows with whole texts, in little memory.
+
+    Spark's default batch is tens of megabytes of text, held several times on its way to Python. So a session
+    that names no limit gets one. And a worker outlives its task, so it hands back what it has freed.
+    """
+
+    def map_and_release(batches: Batches) -> Batches:
+        yield from function(batches)
+        gc.collect()
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    settings = rows.sparkSession.conf
+    settings.set(_BATCH_LIMIT, settings.get(_BATCH_LIMIT, "4m"))
+    return rows.mapInArrow(map_and_release, schema)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell.llm.arrays import Words, byte_class, flat_bytes, run_starts, split_words, text_chunks, word_grams
-from closebell.llm.corpus import doc_id, readable_text, text_digest
+from closebell.llm.corpus import doc_id, map_texts, readable_text, text_digest
 from closebell.operators.lookup import lookup
 from closebell.session import materialize
 
@@ -162,7 +162,7 @@ def _word_surprisal(texts: DataFrame, items: DataFrame) -> Broadcast:
     context = texts.sparkSession.sparkContext
     used = items.mapInArrow(used_slots, "slot long").distinct().toArrow()["slot"].to_numpy()
     wanted = context.broadcast(np.append(used, _WORD_SLOTS))
-    summed = texts.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").sum("n").toArrow()
+    summed = map_texts(texts.select("text"), count, "slot long, n long").groupBy("slot").sum("n").toArrow()
     totals = np.ones(_WORD_SLOTS + 1)
     totals[summed[0].to_numpy()] += summed[1].to_numpy()
     return context.broadcast(np.log2(totals[_WORD_SLOTS] / totals).astype(np.float32))
@@ -213,7 +213,7 @@ def _seeded_passages(texts: DataFrame, seeds: DataFrame, rule: LeakRule, reach:
             }
             yield pa.record_batch(passages)
 
-    return texts.mapInArrow(cut, "digest binary, first_word long, offset long, words binary, seeds array<long>")
+    return map_texts(texts, cut, "digest binary, first_word long, offset long, words binary, seeds array<long>")
 
 
 def _aligned(pairs: DataFrame, rule: LeakRule) -> DataFrame:
@@ -228,4 +228,4 @@ def _aligned(pairs: DataFrame, rule: LeakRule) -> DataFrame:
             aligned = pa.record_batch({"digest": batch["digest"], "item": batch["item"]} | found)
             yield aligned.filter(worth >= [rule.words_needed(size) for size in sizes])
 
-    return pairs.mapInArrow(align, "digest binary, item binary, score double, start_word long, end_word long")
+    return map_texts(pairs, align, "digest binary, item binary, score double, start_word long, end_word long")

@@ -8,6 +8,7 @@ counts as much as that classifier is right about the language.
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebell.llm.arrays import offsets_of, text_chunks
-from closebell.llm.corpus import readable_text
+from closebell.llm.corpus import map_texts, readable_text
 from closebell.session import materialize
 
 UNDETERMINED = "und"
@@ -28,6 +29,7 @@ _SLOT_BITS = 17
 _VOID = 2**_SLOT_BITS
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _SPACE = ord(" ")
+_TALLIES_HELD = 32
 
 # The share that an unseen n-gram is given, and the n-grams' worth of doubt that every text starts with.
 _UNSEEN_SHARE = 1e-6
@@ -103,7 +105,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_gap: float = 0
             yield pa.record_batch(chunk.columns + verdict, [*chunk.schema.names, "lang_pred", "score", "ambiguous"])
 
     valid = passed.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
-    return valid.mapInArrow(predict, f"{valid.schema.toNullable().toDDL()}, {_VERDICT}")
+    return map_texts(valid, predict, f"{valid.schema.toNullable().toDDL()}, {_VERDICT}")
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, wanted: Sequence[str] | None = None) -> DataFrame:
@@ -166,18 +168,23 @@ def _decode(margins: np.ndarray, has_letter: np.ndarray, model: LanguageModel, m
 def _fit_classifiers(texts: DataFrame, codewords: np.ndarray) -> np.ndarray:
     """Per bit and slot, the log-ratio of the n-gram's mean share in the languages on the two sides."""
 
+    def as_rows(label: pa.Scalar, counts: np.ndarray) -> pa.RecordBatch:
+        slots = np.flatnonzero(counts[:_VOID])
+        return pa.record_batch({"label": pa.repeat(label, len(slots)), "slot": slots, "n": counts[slots]})
+
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        letters = _letter_table()
+        letters, tallies = _letter_table(), {}
         for batch in batches:
             for label in pc.unique(batch["label"]):
-                counts = np.zeros(_VOID + 1, np.int64)
+                counts = tallies.setdefault(label, np.zeros(_VOID + 1, np.int64))
                 for chunk in text_chunks([batch.filter(pc.equal(batch["label"], label))]):
                     for order in _gram_slots(chunk["text"], letters)[0]:
                         counts += np.bincount(order, minlength=_VOID + 1)
-                slots = np.flatnonzero(counts[:_VOID])
-                yield pa.record_batch({"label": pa.repeat(label, len(slots)), "slot": slots, "n": counts[slots]})
+                if len(tallies) > _TALLIES_HELD:
+                    yield as_rows(*tallies.popitem())
+        yield from starmap(as_rows, tallies.items())
 
-    partial = texts.mapInArrow(count, "label int, slot long, n long")
+    partial = map_texts(texts, count, "label int, slot long, n long")
     counts = materialize(partial.groupBy("label", "slot").agg(F.sum("n").alias("n")))
     totals = np.ones(len(codewords))
     for label, total in counts.groupBy("label").sum("n").collect():
@@ -207,6 +214,6 @@ def _measure_reliability(sample: DataFrame, model: LanguageModel) -> np.ndarray:
             yield pa.record_batch({"label": labels[rows], "bit": bits})
 
     right = np.ones_like(codewords)
-    for label, bit, count in sample.mapInArrow(hits, "label int, bit long").groupBy("label", "bit").count().collect():
+    for label, bit, count in map_texts(sample, hits, "label int, bit long").groupBy("label", "bit").count().collect():
         right[label, bit] += count
     return right / right.sum(axis=1, keepdims=True)

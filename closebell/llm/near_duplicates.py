@@ -27,7 +27,7 @@ from closebell.llm.arrays import (
     text_chunks,
     word_grams,
 )
-from closebell.llm.corpus import doc_id, or_empty, text_digest
+from closebell.llm.corpus import doc_id, map_texts, or_empty, text_digest
 from closebell.operators.components import smallest_connected
 from closebell.operators.lookup import lookup
 from closebell.session import materialize
@@ -187,7 +187,7 @@ def _signatures(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, Dat
             yield chunk.drop_columns("text").append_column("grams", pa.array(sizes)).append_column("bands", lists)
 
     keyed = docs.select(doc_id(), text_digest(), or_empty("text"))
-    signatures = materialize(keyed.mapInArrow(sign, "doc_id long, digest binary, grams long, bands array<long>"))
+    signatures = materialize(map_texts(keyed, sign, "doc_id long, digest binary, grams long, bands array<long>"))
     merged = ("min(doc_id) AS doc_id", "count(*) AS copies", "first(grams) AS grams", "first(bands) AS bands")
     texts = signatures.where("doc_id IS NOT NULL AND grams > 0").groupBy("digest").agg(*map(F.expr, merged))
     numbered = texts.orderBy("doc_id", "digest").withColumn("node", F.monotonically_increasing_id())

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from closebell.llm.arrays import text_chunks
-from closebell.llm.corpus import doc_id, readable_text
+from closebell.llm.corpus import doc_id, map_texts, readable_text
 from closebell.llm.tokens import ID_BYTES, Encoder
 
 SEQUENCE_TOKENS = 2048
@@ -130,7 +130,7 @@ def pack_documents(
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = Encoder(definition.value)
-        for chunk in text_chunks(batches, 2**22):
+        for chunk in text_chunks(batches, 2**20):
             for document, ids in zip(chunk["doc_id"].to_pylist(), encoder.encode(chunk["text"])):
                 yield Piece(document, 0, len(ids) // ID_BYTES + 1, ids + ending)
 
@@ -141,7 +141,7 @@ def pack_documents(
                 yield pa.RecordBatch.from_pylist([row for numbered in some for row in _rows(*numbered)], _PIECES)
 
     texts = docs.select(doc_id(), readable_text()).sortWithinPartitions("doc_id", "text")
-    return texts.withColumn("task", F.spark_partition_id()).mapInArrow(pack, from_arrow_schema(_PIECES))
+    return map_texts(texts.withColumn("task", F.spark_partition_id()), pack, from_arrow_schema(_PIECES))
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pad_id: int = 0) -> DataFrame:

@@ -23,7 +23,7 @@ from closebell.llm.arrays import (
     text_chunks,
     word_grams,
 )
-from closebell.llm.corpus import doc_id, or_empty
+from closebell.llm.corpus import doc_id, map_texts, or_empty
 from closebell.llm.covariance import fit_mcd, with_distance
 from closebell.operators.lookup import lookup
 from closebell.session import materialize
@@ -70,7 +70,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
     texts = docs.select(doc_id(), F.col("lang").cast("string"), F.col("source").cast("string"), or_empty("text"))
     counted = ", ".join(f"{name} long" for name in STATISTICS)
-    return texts.mapInArrow(count, f"doc_id long, lang string, source string, {counted}")
+    return map_texts(texts, count, f"doc_id long, lang string, source string, {counted}")
 
 
 def judge_quality(

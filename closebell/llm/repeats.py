@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from closebell.llm import suffix_runs
 from closebell.llm.arrays import GOLDEN, eight_bytes_at, flat_bytes, mix, run_starts, text_chunks
-from closebell.llm.corpus import doc_id, or_empty
+from closebell.llm.corpus import doc_id, map_texts, or_empty
 from closebell.llm.suffix_runs import PLACE, Suffixes, as_strings, first_columns, neighbour_lcp
 from closebell.session import materialize, shuffle_files_released
 
@@ -91,21 +91,21 @@ def remove_repeats(
         spans = _repeated_spans(ranked, layout, common)
         per_text = materialize(spans.groupBy("doc_id", "variant").agg(F.collect_list("span").alias("spans")))
     joined = texts.join(per_text, ["doc_id", "variant"], "left").select("doc_id", "text", "spans")
-    return joined.mapInArrow(_cut, "doc_id long, n_bytes long, removed array<struct<start:int,end:int>>, kept binary")
+    return map_texts(joined, _cut, "doc_id long, n_bytes long, removed array<struct<start:int,end:int>>, kept binary")
 
 
 def _common_seeds(texts: DataFrame, layout: _Layout, bytes_per_sample: int) -> np.ndarray:
     """The hash slots of the seeds that a sample meets most often; a quarter of all slots at most."""
 
     def sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, 2**24):
+        for chunk in text_chunks(batches, 2**22):
             data, _ = flat_bytes(chunk["text"])
             if len(data) >= layout.width:
                 seeds = sliding_window_view(data, layout.seed_bytes)
                 picks = np.random.default_rng(len(data)).integers(len(seeds), size=len(seeds) // bytes_per_sample)
                 yield pa.record_batch({"seed": _leading_seeds(seeds[np.unique(picks)], layout).view(np.int64)})
 
-    counts = texts.select("text").mapInArrow(sample, "seed long").groupBy("seed").count()
+    counts = map_texts(texts.select("text"), sample, "seed long").groupBy("seed").count()
     frequent = counts.where(F.col("count") >= _COMMON_SAMPLES).orderBy(F.desc("count"), "seed")
     slots = frequent.limit(2**_SEED_SLOT_BITS // 4).select(F.shiftrightunsigned("seed", 64 - _SEED_SLOT_BITS))
     return slots.toArrow().column(0).to_numpy()
@@ -132,7 +132,7 @@ def _repeated_spans(texts: DataFrame, layout: _Layout, common_slots: np.ndarray)
         return pa.table({"doc_id": spans["doc_id"].copy(), "variant": spans["variant"].copy(), "span": packed})
 
     # What a task settles and where it sends that depends on row order, which a repeated task must reproduce.
-    parcels = texts.sortWithinPartitions("doc_id", "variant").mapInArrow(sort_runs, _PARCELS)
+    parcels = map_texts(texts.sortWithinPartitions("doc_id", "variant"), sort_runs, _PARCELS)
     for level in range(2, layout.levels + 1):
         parcels = parcels.groupBy("target").applyInArrow(forward(level), _PARCELS)
     return parcels.groupBy("target").applyInArrow(find, "doc_id long, variant long, span long")
