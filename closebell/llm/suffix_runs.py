@@ -17,10 +17,12 @@ PLACE = np.dtype([("doc_id", "<i8"), ("variant", "<i8"), ("start", "<i4"), ("aft
 _LCP = np.dtype("<i2")
 _HEADER_BYTES = PLACE.itemsize + _LCP.itemsize
 _LEAVES = 16
-_ROWS_PER_RANGE = 256
 _EXHAUSTED = -1
 _BYTE_STEPS = np.array([256**power for power in range(8)], np.uint64)
 
+# A merge takes as many steps as its largest key range has rows, and several samples per range even them out.
+_ROWS_PER_SAMPLE, _SAMPLES_PER_RANGE = 16, 12
+
 
 class Suffixes(NamedTuple):
     """One row per suffix: its first bytes, the bytes before it from right to left, and its place.
@@ -100,8 +102,7 @@ def merge_runs(strings: np.ndarray, lcp: np.ndarray, run_numbers: np.ndarray) ->
     Splitters cut the runs into key ranges. Each range has its own loser trees, and all trees
     advance together, so that one NumPy step plays a game in every one of them.
     """
-    keys, judge = as_strings(strings), _Judge(strings)
-    key_range = np.searchsorted(np.unique(keys[_ROWS_PER_RANGE::_ROWS_PER_RANGE]), keys)
+    key_range, judge = _key_ranges(strings), _Judge(strings)
     order = np.argsort(key_range, kind="stable")
     key_range, lcp = key_range[order], lcp[order]
     firsts = run_starts(key_range << 32 | run_numbers[order])
@@ -115,6 +116,13 @@ def merge_runs(strings: np.ndarray, lcp: np.ndarray, run_numbers: np.ndarray) ->
     return order, lcp
 
 
+def _key_ranges(strings: np.ndarray) -> np.ndarray:
+    """For each row, the number of its range between sampled splitters. Row numbers split equal strings."""
+    row_numbers = np.arange(len(strings), dtype=">u4").view(np.uint8).reshape(-1, 4)
+    keys = as_strings(np.hstack([strings, row_numbers]))
+    return np.searchsorted(np.sort(keys[::_ROWS_PER_SAMPLE])[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE], keys)
+
+
 class _Judge:
     """Decides games between rows of a byte matrix."""
 
