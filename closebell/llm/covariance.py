@@ -58,10 +58,15 @@ def consistency_factor(support: float, dimensions: int) -> float:
 
 
 def _median_start(points: DataFrame, floors: Sequence[float]) -> DataFrame:
+    """Medians and interquartile ranges, from histograms whose bins are as wide as the floors."""
     axes = range(len(floors))
-    quartiles = (F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75], 200).alias(f"q{i}") for i in axes)
+    binned = ", ".join(f"rint(x{i} / {floors[i]}) * {floors[i]}" for i in axes)
+    histograms = points.selectExpr("scope", f"posexplode(array({binned})) AS (axis, x)")
+    quartiles = (F.expr(f"percentile(x, array(.25, .5, .75), count) FILTER (WHERE axis = {i}) AS q{i}") for i in axes)
     return (
-        points.groupBy("scope")
+        histograms.groupBy("scope", "axis", "x")
+        .count()
+        .groupBy("scope")
         .agg(*quartiles)
         .selectExpr(
             "scope",
