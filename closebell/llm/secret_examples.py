@@ -40,20 +40,24 @@ def starter_findings(spark: SparkSession, count: int = 6000) -> DataFrame:
     def pick(salt: str, choices: Sequence[str | Column]) -> Column:
         return F.array(*map(F.lit, choices))[number(salt, len(choices))]
 
-    digest = F.sha2(F.col("id").cast("string"), 512)
-    base64 = F.regexp_replace(F.base64(F.unhex(digest)), r"[\s=]", "")
-    rows = spark.range(count, numPartitions=1).select("id", digest.alias("hex"), base64.alias("base64"))
-
     length = pick("length", ["20", "24", "32", "36", "40", "40", "48", "64"]).cast("int")
-    hexadecimal, base62 = F.left("hex", length), F.left(F.translate("base64", "+/", ""), length)
-    uuid = F.regexp_replace("hex", "^(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5")
-    digests = [hexadecimal, hexadecimal, F.upper(hexadecimal), uuid]
-    random_values = [*digests, base62, F.left("base64", length)]
+    mark = pick("mark", ["!", "#x", "$", ""])
+    rows = (
+        spark.range(count, numPartitions=1)
+        .withColumns({"digest": F.sha2(F.col("id").cast("string"), 512), "length": length})
+        .withColumn("base64", F.regexp_replace(F.base64(F.unhex("digest")), r"[\s=]", ""))
+        .withColumns({"hex": F.left("digest", "length"), "base62": F.left(F.translate("base64", "+/", ""), "length")})
+        .withColumn("uuid", F.regexp_replace("digest", "^(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5"))
+        .withColumn("digits", F.left(F.translate("digest", "abcdef", "012345"), number("digits", 8) + 16))
+        .withColumn("password", F.concat(pick("stem", _PASSWORD_STEMS), number("year", 9000) + 1000, mark))
+        .withColumn("parts", F.array(*(pick(f"part{index}", _NAME_PARTS) for index in range(3))))
+    )
+    hexadecimal, base62, digits, password = map(F.col, ("hex", "base62", "digits", "password"))
+    digests = [hexadecimal, hexadecimal, F.upper(hexadecimal), F.col("uuid")]
+    random_values = [*digests, base62, F.left("base64", "length")]
     issued = [F.concat(pick("prefix", _PREFIXES), base62), F.concat(F.lit("AKIA"), F.upper(base62.substr(1, 16)))]
-    password = F.concat(pick("stem", _PASSWORD_STEMS), number("year", 9000) + 1000, pick("mark", ["!", "#x", "$", ""]))
-    parts = [pick(f"part{index}", _NAME_PARTS) for index in range(3)]
-    names = [F.concat(*parts), F.lower(F.concat_ws("_", *parts)), F.lower(F.concat_ws("/", *parts, number("n", 9999)))]
-    digits = F.left(F.translate("hex", "abcdef", "012345"), number("digits", 8) + 16)
+    route = F.concat_ws("/", "parts", number("n", 9999))
+    names = [F.concat_ws("", "parts"), F.lower(F.concat_ws("_", "parts")), F.lower(route)]
 
     # Each kind of finding: its label, values, what stands before them, and where they are found.
     anywhere = (*_LIVE_PATHS, *_SAMPLE_PATHS)
@@ -78,5 +82,4 @@ def starter_findings(spark: SparkSession, count: int = 6000) -> DataFrame:
         )
         for is_secret, values, leads, paths in kinds
     ]
-    chosen = rows.select(pick("kind", findings).alias("finding"), pick("trail", _TRAILS).alias("after"))
-    return chosen.select("finding.*", "after")
+    return rows.select(F.inline(F.array(pick("kind", findings))), pick("trail", _TRAILS).alias("after"))
