@@ -3,8 +3,8 @@
 Exact copies are collapsed first. Texts that share a band hash are candidates, but candidate pairs
 are never listed: candidates are dealt into blocks of bounded size that keep bucket mates together,
 and each two blocks that share a bucket meet in one task, a tile. It compares full n-gram sets by a
-matrix product and returns one row per text. So a large group costs arithmetic, spread over many
-tasks, and not rows.
+matrix product and returns one row per text. A large group of near copies needs few tiles: the texts
+close to the group's consensus are provably all similar, so their links are counted and not compared.
 """
 
 import math
@@ -133,8 +133,9 @@ def _classes(docs: DataFrame, similarity: Similarity, every_link: bool) -> DataF
 def _links(docs: DataFrame, texts: DataFrame, similarity: Similarity, every_link: bool) -> DataFrame:
     """Per tile and `node` that is linked in it, its `links` to other texts' rows and a `hub` that they lead to.
 
-    Unless `every_link` is wanted, the blocks of a crowded home first meet just one of them. Texts that this
-    connects form a settled home, numbered below zero, within which nothing more needs comparing.
+    The blocks of a crowded home first meet just one of them. Texts that this connects form a settled home,
+    numbered below zero, within which nothing more needs comparing. If `every_link` is wanted, only texts
+    that are all similar to each other settle.
     """
 
     def summarize(tile: pa.Table) -> pa.Table:
@@ -150,17 +151,38 @@ def _links(docs: DataFrame, texts: DataFrame, similarity: Similarity, every_link
     members, homes = _bucket_mates(texts)
     blocks = _blocks(homes, similarity)
     crowded = blocks.where("parts > 1")
-    if every_link or crowded.isEmpty():
+    if crowded.isEmpty():
         return compare(_trips(members, blocks))
 
-    met = "if(part = 0, sequence(0, parts - 1), array(0, part))"
-    early = compare(crowded.selectExpr("node", "block", f"transform({met}, other -> xxhash64(home, other)) AS meets"))
+    def first_trips(parts_met: str) -> DataFrame:
+        meets = f"transform(if(part = 0, sequence(0, parts - 1), {parts_met}), other -> xxhash64(home, other))"
+        return crowded.selectExpr("node", "home", "part", "block", f"{meets} AS meets")
+
+    if every_link:
+        early = _core_links(docs, texts, first_trips("array(0)"), similarity)
+    else:
+        early = compare(first_trips("array(0, part)"))
     connected = early.select("node").distinct().join(smallest_connected(early.select("node", "hub")), "node", "left")
     moved = homes.join(connected.selectExpr("node", "-1 - coalesce(root, node) AS settled"), "node", "left")
     homes = materialize(moved.selectExpr("node", "grams", "coalesce(settled, home) AS home"))
     return early.union(compare(_trips(members, _blocks(homes, similarity))))
 
 
+def _core_links(docs: DataFrame, texts: DataFrame, trips: DataFrame, similarity: Similarity) -> DataFrame:
+    """The links within the core of each crowded home: its texts close to the consensus of its first block."""
+
+    def core_rows(tile: pa.Table) -> pa.Table:
+        parts = tile["part"].to_numpy()
+        grams = _shingles(tile["text"].combine_chunks(), similarity.words)
+        close = _near_consensus(grams, parts == 0, similarity.threshold)
+        return tile.select(["node", "home", "copies"]).filter(close & (parts == parts.max()))
+
+    core = materialize(_in_tiles(docs, texts, trips, core_rows, "node long, home long, copies long"))
+    totals = materialize(core.groupBy("home").agg(F.min("node").alias("hub"), F.sum("copies").alias("total")))
+    counted = lookup(core, totals, ["home"], "node", "inner").selectExpr("node", "hub", "total - copies AS links")
+    return materialize(counted.where("links > 0"))
+
+
 def _shingles(texts: pa.Array, size: int) -> Grams:
     words = split_words(*flat_bytes(texts))
     counts = np.diff(words.bounds)
@@ -239,7 +261,7 @@ def _in_tiles(
     keyed = docs.select(doc_id(), text_digest(), or_empty("text"))
     fetched = lookup(keyed, candidates.select("doc_id", "digest", "node"), ["doc_id", "digest"], "text", "inner")
     loaded = fetched.select("node", "text").dropDuplicates(["node"]).join(candidates, "node")
-    sent = loaded.selectExpr("node", "doc_id", "copies", "bands", "text", "block", "explode(meets) AS other")
+    sent = loaded.withColumn("other", F.explode("meets")).drop("meets", "digest", "grams")
     tiles = sent.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     return tiles.groupBy("low", "high").applyInArrow(compare_in_order, schema)
 
@@ -260,13 +282,31 @@ def _similar_rows(tile: pa.Table, similarity: Similarity) -> tuple[np.ndarray, n
     return left[similar], right[similar], jaccard[similar]
 
 
-def _overlaps(grams: Grams, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The size of every text's set, and of the intersection of each `left` text with each `right` one."""
+def _set_members(grams: Grams) -> tuple[np.ndarray, np.ndarray]:
+    """Each n-gram, by its rank among the different ones, with each text that holds it; ordered by both."""
     order = np.argsort(grams.hashes)
     firsts = run_starts(grams.hashes[order])
     cells = np.sort(np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(order))) << 32 | grams.texts[order])
     cells = cells[run_starts(cells)]
-    gram, text = cells >> 32, cells & 0xFFFFFFFF
+    return cells >> 32, cells & 0xFFFFFFFF
+
+
+def _near_consensus(grams: Grams, voters: np.ndarray, threshold: float) -> np.ndarray:
+    """Which texts are so close to the n-grams held by most `voters` that any two such texts are similar.
+
+    Two texts that lack m and m' of those c n-grams, and add a and a', have a Jaccard index of at least
+    (c - m - m') / (c + a + a'). That lies between the values (c - 2m) / (c + 2a) of each text alone.
+    """
+    gram, text = _set_members(grams)
+    agreed = 2 * np.bincount(gram, voters[text]) > voters.sum()
+    size, held = agreed.sum(), np.bincount(text, agreed[gram])
+    lacking, added = size - held, np.bincount(text) - held
+    return (size - 2 * lacking) / (size + 2 * added) >= threshold
+
+
+def _overlaps(grams: Grams, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The size of every text's set, and of the intersection of each `left` text with each `right` one."""
+    gram, text = _set_members(grams)
     sizes, is_shared = np.bincount(text), np.bincount(gram) > 1
     column, text = (np.cumsum(is_shared) - 1)[gram[is_shared[gram]]], text[is_shared[gram]]
 
