@@ -5,6 +5,7 @@ are never listed: candidates are dealt into blocks of bounded size that keep buc
 and each two blocks that share a bucket meet in one task, a tile. It compares full n-gram sets by a
 matrix product and returns one row per text. A large group of near copies needs few tiles: the texts
 close to the group's consensus are provably all similar, so their links are counted and not compared.
+Nor does a bucket that boilerplate has filled: texts with too many n-grams of their own leave it first.
 """
 
 import math
@@ -34,6 +35,9 @@ from closebell.session import materialize
 
 _MATRIX_CELLS = 2**22
 
+# Stands for the holder of an n-gram that more than one text has.
+_SEVERAL = -1
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -85,7 +89,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
         return pa.table({"doc_id": ids[0], "other_id": ids[1], "jaccard": jaccard})
 
     _, texts = _signatures(docs, similarity)
-    members, homes = _bucket_mates(texts)
+    members, homes = _bucket_mates(docs, texts, similarity)
     trips = _trips(members, _blocks(homes, similarity))
     return _in_tiles(docs, texts, trips, pairs, "doc_id long, other_id long, jaccard double")
 
@@ -148,7 +152,7 @@ def _links(docs: DataFrame, texts: DataFrame, similarity: Similarity, every_link
     def compare(trips: DataFrame) -> DataFrame:
         return materialize(_in_tiles(docs, texts, trips, summarize, "node long, hub long, links long"))
 
-    members, homes = _bucket_mates(texts)
+    members, homes = _bucket_mates(docs, texts, similarity)
     blocks = _blocks(homes, similarity)
     crowded = blocks.where("parts > 1")
     if crowded.isEmpty():
@@ -216,18 +220,46 @@ def _signatures(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, Dat
     return signatures, materialize(numbered)
 
 
-def _bucket_mates(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _bucket_mates(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """The members of each bucket that has several; and each such node's `home`, its lowest bucket mate.
 
-    Near copies mostly agree on that mate, so a home keeps them together.
+    Near copies mostly agree on that mate, so a home keeps them together. Buckets larger than a block
+    lose the texts that cannot be similar to any other in such buckets.
     """
-    entries = texts.selectExpr("node", "grams", "explode(bands) AS bucket")
-    buckets = entries.groupBy("bucket").agg(F.min("node").alias("lowest"), F.max("node").alias("highest"))
-    shared = materialize(buckets.where("lowest < highest").drop("highest"))
-    members = materialize(lookup(entries, shared, ["bucket"], "node", "inner"))
+    members = _in_company(texts.selectExpr("node", "grams", "explode(bands) AS bucket"))
+    overfull = F.col("mates") > similarity.block_texts
+    if not members.where(overfull).isEmpty():
+        crowd = materialize(texts.drop("bands").join(members.where(overfull), "node", "left_semi"))
+        thinned = members.where(overfull).join(_loners(docs, crowd, similarity), "node", "left_anti")
+        members = members.where(~overfull).unionByName(_in_company(thinned.select("node", "grams", "bucket")))
     return members, materialize(members.groupBy("node", "grams").agg(F.min("lowest").alias("home")))
 
 
+def _in_company(entries: DataFrame) -> DataFrame:
+    """The entries that are not alone in their `bucket`, with its number of `mates` and its `lowest` node."""
+    buckets = entries.groupBy("bucket").agg(F.min("node").alias("lowest"), F.count("*").alias("mates"))
+    return materialize(lookup(entries, materialize(buckets.where("mates > 1")), ["bucket"], "node", "inner"))
+
+
+def _loners(docs: DataFrame, crowd: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes of `crowd` that share too few n-grams with all the others together to be similar to one."""
+
+    def holders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            grams = _shingles(chunk["text"], similarity.words)
+            order = np.argsort(grams.hashes)
+            hashes, nodes = grams.hashes[order].view(np.int64), chunk["node"].to_numpy()[grams.texts[order]]
+            firsts = run_starts(hashes)
+            lowest, highest = np.minimum.reduceat(nodes, firsts), np.maximum.reduceat(nodes, firsts)
+            yield pa.record_batch({"gram": hashes[firsts], "holder": np.where(lowest == highest, lowest, _SEVERAL)})
+
+    held = map_texts(_node_texts(docs, crowd), holders, "gram long, holder long")
+    ends = held.groupBy("gram").agg(F.min("holder").alias("node"), F.max("holder").alias("last"))
+    own = ends.where(f"node = last AND node != {_SEVERAL}").groupBy("node").agg(F.count("*").alias("own"))
+    most_shared = (F.col("grams") - F.col("own")) / F.col("grams")
+    return materialize(crowd.join(own, "node").where(most_shared < similarity.threshold).select("node"))
+
+
 def _blocks(homes: DataFrame, similarity: Similarity) -> DataFrame:
     """Each node's `block`, which is one `part` of the `parts` that its home needs."""
     load = f"greatest(grams / {similarity.block_grams}, 1 / {similarity.block_texts})"
@@ -249,6 +281,13 @@ def _trips(members: DataFrame, blocks: DataFrame) -> DataFrame:
     return meetings.groupBy("node", "block").agg(F.collect_set("other").alias("meets"))
 
 
+def _node_texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The `text` of each `node`, as often as its row is repeated."""
+    keyed = docs.select(doc_id(), text_digest(), or_empty("text"))
+    wanted = nodes.select("doc_id", "digest", "node")
+    return lookup(keyed, wanted, ["doc_id", "digest"], "text", "inner").select("node", "text")
+
+
 def _in_tiles(
     docs: DataFrame, texts: DataFrame, trips: DataFrame, compare: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
@@ -258,9 +297,7 @@ def _in_tiles(
         return compare(tile.sort_by("node"))
 
     candidates = materialize(texts.join(trips, "node"))
-    keyed = docs.select(doc_id(), text_digest(), or_empty("text"))
-    fetched = lookup(keyed, candidates.select("doc_id", "digest", "node"), ["doc_id", "digest"], "text", "inner")
-    loaded = fetched.select("node", "text").dropDuplicates(["node"]).join(candidates, "node")
+    loaded = _node_texts(docs, candidates).dropDuplicates(["node"]).join(candidates, "node")
     sent = loaded.withColumn("other", F.explode("meets")).drop("meets", "digest", "grams")
     tiles = sent.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     return tiles.groupBy("low", "high").applyInArrow(compare_in_order, schema)
