@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebell.llm.arrays import Words, byte_class, flat_bytes, run_starts, split_words, text_chunks, word_grams
+from closebell.llm.arrays import Grams, Words, byte_class, flat_bytes, run_starts, split_words, text_chunks, word_grams
 from closebell.llm.corpus import doc_id, map_texts, readable_text, text_digest
 from closebell.operators.lookup import lookup
 from closebell.session import materialize
@@ -27,6 +27,12 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 _WORD_SLOTS = 2**20
 _SEED_SLOTS = 2**26
 
+# Items are classed by the words that a passage needs on either side of a seed: 128, 512, 2048 and so on.
+_LEAST_REACH, _REACH_STEP = 128, 4
+
+_PASSAGE = "digest binary, reach long, stretch long, offset long, words binary, seeds array<long>"
+_PASSAGE_KEY = ["digest", "reach", "stretch"]
+
 _ASCII_SEPARATORS = byte_class(bytes(code for code in range(128) if not chr(code).isalnum()))
 
 # The punctuation and spaces of the Latin-1, General Punctuation and CJK Symbols blocks.
@@ -64,13 +70,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     distinct_items = benchmark.select(text_digest(), readable_text()).dropDuplicates(["digest"])
     items = materialize(distinct_items.mapInArrow(_item_words, "item binary, item_words binary"))
     seeds = materialize(_rare_seeds(items, _word_surprisal(texts, items), rule))
-    longest = items.selectExpr("coalesce(max(length(item_words)), 0) div 8").first()[0]
-    passages = _seeded_passages(texts, seeds, rule, reach=max(64, 2 * longest))
-    passages = materialize(passages.dropDuplicates(["digest", "first_word"]))
+    passages = materialize(_seeded_passages(texts, seeds, rule).dropDuplicates(_PASSAGE_KEY))
 
-    hits = passages.selectExpr("digest", "first_word", "explode(seeds) AS seed")
-    pairs = lookup(hits, seeds, ["seed"], "digest", "inner").drop("seed").distinct()
-    with_words = pairs.join(passages.drop("seeds"), ["digest", "first_word"])
+    hits = passages.selectExpr(*_PASSAGE_KEY, "explode(seeds) AS seed")
+    pairs = lookup(hits, seeds, ["seed", "reach"], "digest", "inner").drop("seed").distinct()
+    with_words = pairs.join(passages.drop("seeds"), _PASSAGE_KEY)
     copies = _aligned(lookup(with_words, items, ["item"], "digest", "inner"), rule)
     ids = benchmark.select(text_digest().alias("item"), F.col("item_id").cast("long")).distinct()
     named = lookup(materialize(copies), ids, ["item"], "digest", "inner")
@@ -168,6 +172,19 @@ def _word_surprisal(texts: DataFrame, items: DataFrame) -> Broadcast:
     return context.broadcast(np.log2(totals[_WORD_SLOTS] / totals).astype(np.float32))
 
 
+def _reach(item_words: int) -> int:
+    """The least reach that holds a copy of twice the item's length."""
+    reach = _LEAST_REACH
+    while reach < 2 * item_words:
+        reach *= _REACH_STEP
+    return reach
+
+
+def _seed_keys(grams: Grams, reach: int) -> np.ndarray:
+    """The n-grams as seeds of the items of one reach, so that a long item widens no other item's passages."""
+    return grams.hashes.view(np.int64) + reach
+
+
 def _rare_seeds(items: DataFrame, surprisal: Broadcast, rule: LeakRule) -> DataFrame:
     def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,13 +192,15 @@ def _rare_seeds(items: DataFrame, surprisal: Broadcast, rule: LeakRule) -> DataF
                 if len(hashes) >= rule.seed_words:
                     grams = word_grams(hashes, np.array([0, len(hashes)]), rule.seed_words)
                     bits = np.convolve(surprisal.value[_slots(hashes, _WORD_SLOTS)], np.ones(rule.seed_words), "valid")
-                    seeds = np.unique(grams.hashes[bits >= min(rule.rare_bits, np.median(bits))])
-                    yield pa.record_batch({"seed": seeds.view(np.int64), "item": pa.repeat(item, len(seeds))})
+                    reach = _reach(len(hashes))
+                    seeds = np.unique(_seed_keys(grams, reach)[bits >= min(rule.rare_bits, np.median(bits))])
+                    owner = {"item": pa.repeat(item, len(seeds)), "reach": pa.repeat(reach, len(seeds))}
+                    yield pa.record_batch({"seed": seeds} | owner)
 
-    return items.mapInArrow(choose, "seed long, item binary")
+    return items.mapInArrow(choose, "seed long, item binary, reach long")
 
 
-def _seeded_passages(texts: DataFrame, seeds: DataFrame, rule: LeakRule, reach: int) -> DataFrame:
+def _seeded_passages(texts: DataFrame, seeds: DataFrame, rule: LeakRule) -> DataFrame:
     """Each stretch of `reach` words that may hold a seed, with as many words on either side of it."""
     slot = f"(seed & {_SEED_SLOTS - 1})"
     filled = seeds.groupBy(F.expr(f"shiftright({slot}, 6)")).agg(F.expr(f"bit_or(shiftleft(1L, int({slot} & 63)))"))
@@ -189,31 +208,36 @@ def _seeded_passages(texts: DataFrame, seeds: DataFrame, rule: LeakRule, reach:
     bitmap = np.zeros(_SEED_SLOTS // 64, np.int64)
     bitmap[cells.to_numpy()] = masks.to_numpy()
     shared = texts.sparkSession.sparkContext.broadcast(bitmap)
+    reaches = seeds.select(F.collect_set("reach")).first()[0]
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             words = _words(chunk["text"])
             grams = word_grams(words.hashes, words.bounds, rule.seed_words)
-            slots = _slots(grams.hashes, _SEED_SLOTS)
-            hits = np.flatnonzero(shared.value[slots >> 6] >> (slots & 63) & 1)
-            if not len(hits):
-                continue
-            rows = grams.texts[hits]
-            stretches = (grams.firsts[hits] - words.bounds[rows]) // reach
-            firsts = run_starts(rows << 32 | stretches)
-            rows, stretches = rows[firsts], stretches[firsts]
-            starts = words.bounds[rows] + np.maximum(0, stretches - 1) * reach
-            ends = np.minimum(words.bounds[rows + 1], words.bounds[rows] + (stretches + 2) * reach)
-            passages = {
-                "digest": chunk["digest"].take(rows),
-                "first_word": stretches * reach,
-                "offset": starts - words.bounds[rows],
-                "words": [words.hashes[start:end].tobytes() for start, end in zip(starts, ends)],
-                "seeds": pa.ListArray.from_arrays(np.append(firsts, len(hits)), grams.hashes[hits].view(np.int64)),
-            }
-            yield pa.record_batch(passages)
-
-    return map_texts(texts, cut, "digest binary, first_word long, offset long, words binary, seeds array<long>")
+            for reach in reaches:
+                slots = _slots(_seed_keys(grams, reach), _SEED_SLOTS)
+                hits = np.flatnonzero(shared.value[slots >> 6] >> (slots & 63) & 1)
+                if len(hits):
+                    yield _passages_around(Grams(*(column[hits] for column in grams)), words, chunk["digest"], reach)
+
+    return map_texts(texts, cut, _PASSAGE)
+
+
+def _passages_around(hits: Grams, words: Words, digests: pa.Array, reach: int) -> pa.RecordBatch:
+    stretches = (hits.firsts - words.bounds[hits.texts]) // reach
+    firsts = run_starts(hits.texts << 32 | stretches)
+    rows, stretches = hits.texts[firsts], stretches[firsts]
+    starts = words.bounds[rows] + np.maximum(0, stretches - 1) * reach
+    ends = np.minimum(words.bounds[rows + 1], words.bounds[rows] + (stretches + 2) * reach)
+    passages = {
+        "digest": digests.take(rows),
+        "reach": pa.repeat(reach, len(rows)),
+        "stretch": stretches,
+        "offset": starts - words.bounds[rows],
+        "words": [words.hashes[start:end].tobytes() for start, end in zip(starts, ends)],
+        "seeds": pa.ListArray.from_arrays(np.append(firsts, len(hits.texts)), _seed_keys(hits, reach)),
+    }
+    return pa.record_batch(passages)
 
 
 def _aligned(pairs: DataFrame, rule: LeakRule) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from closebell.llm import decontamination
 from closebell.llm.decontamination import drop_contaminated, flag_contaminated, smith_waterman
 from tests.builders import values
 from tests.llm.texts import documents, edited, in_order, prose, table
@@ -47,6 +48,22 @@ def test_an_item_in_most_documents_is_still_found(spark, without_broadcasts):
     assert kept.columns == docs.columns and values(kept, "doc_id") == list(range(0, 80, 4))
 
 
+def test_a_long_item_is_aligned_whole_and_widens_no_other_passage(spark, monkeypatch):
+    compared, aligned = [], decontamination._aligned
+
+    def recording(pairs, rule):
+        compared.extend(pairs.selectExpr("length(item_words) div 8", "length(words) div 8").collect())
+        return aligned(pairs, rule)
+
+    monkeypatch.setattr(decontamination, "_aligned", recording)
+    essay = prose(20, 3_000)
+    rows = [(1, f"{prose(21, 9_000)} {edited(essay, [1_500])}"), (2, f"{prose(22, 9_000)} {ITEM} {prose(23, 900)}")]
+    flagged = flag_contaminated(documents(spark, rows), benchmark(spark, [(7, essay), (8, ITEM)]))
+    found = values(flagged, "doc_id", "item_id", "score", "start_word", "end_word")
+    assert found == [(1, 7, (2 * 2_999 - 1) / 6_000, 9_000, 12_000), (2, 8, 1.0, 9_000, 9_040)]
+    assert max(passage for item, passage in compared if item == len(WORDS)) < 400
+
+
 @pytest.mark.parametrize("rows, items", [([], ITEMS), ([(1, ITEM)], [])])
 def test_an_empty_table_on_either_side(spark, rows, items):
     flagged = flag_contaminated(documents(spark, rows), benchmark(spark, items))
