@@ -57,8 +57,18 @@ _TEXTS = [
         the License for the specific language governing permissions and limitations under the License.""",
     ),
     ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("Artistic-1.0", "The Artistic License"),
+    ("Artistic-2.0", "The Artistic License 2.0"),
     ("BSD-2-Clause", _BSD_TEXT.format(endorsement="")),
     ("BSD-3-Clause", _BSD_TEXT.format(endorsement=_BSD_ENDORSEMENT)),
+    ("BSL-1.0", "Boost Software License - Version 1.0 - August 17th, 2003"),
+    ("CC0-1.0", "CC0 1.0 Universal"),
+    ("CDDL-1.0", "COMMON DEVELOPMENT AND DISTRIBUTION LICENSE (CDDL) Version 1.0"),
+    ("EPL-1.0", "Eclipse Public License - v 1.0"),
+    ("EPL-2.0", "Eclipse Public License - v 2.0"),
+    ("GFDL-1.2", "GNU Free Documentation License Version 1.2, November 2002"),
+    ("GFDL-1.3", "GNU Free Documentation License Version 1.3, 3 November 2008"),
+    ("GPL-1.0", "GNU GENERAL PUBLIC LICENSE Version 1, February 1989"),
     ("GPL-2.0", _GNU_HEADER.format(kind="General", version="2")),
     ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
     ("GPL-3.0", _GNU_HEADER.format(kind="General", version="3")),
@@ -70,6 +80,7 @@ _TEXTS = [
         SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
         IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS.""",
     ),
+    ("LGPL-2.0", "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991"),
     ("LGPL-2.1", _GNU_HEADER.format(kind="Lesser General", version="2.1")),
     ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
     ("LGPL-3.0", _GNU_HEADER.format(kind="Lesser General", version="3")),
@@ -83,11 +94,14 @@ _TEXTS = [
         above copyright notice and this permission notice shall be included in all copies or substantial portions of
         the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED.""",
     ),
+    ("MPL-1.1", "MOZILLA PUBLIC LICENSE Version 1.1"),
     (
         "MPL-2.0",
         """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
         was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
     ),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("PSF-2.0", "PYTHON SOFTWARE FOUNDATION LICENSE VERSION 2"),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     (RESERVED, "All rights reserved."),
 ]

@@ -20,7 +20,7 @@ from closebell.session import materialize
 UNRECOGNIZED = "NOASSERTION"
 
 # A sentence belongs to a header if it has one of these.
-CUES = ("licens", "licenc", "copyright", "rights", "permission", "warrant", "distribut", "public domain", "endorse")
+CUES = ("licen", "copyright", "rights", "permission", "warrant", "distribut", "public domain", "endorse", "cc0 ")
 
 _LICENSE_FILE = r"(?i)^(?:(?:un)?licen[sc]e|copying)(?:-[a-z0-9-]+(?:\.[0-9]+)*)?(?:\.(?:txt|md|rst|lesser))?\z"
 
@@ -37,8 +37,9 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_cosi
 
     A file's header is all its sentences that speak of rights, wherever they stand; a licence file (LICENSE,
     COPYING and the like) is taken whole. It is compared with the `templates` (`license`, `text`) as a whole
-    and, failing that, sentence by sentence. A grant outranks "all rights reserved", and equal cosines go by
-    name. `origin` is `header`, `license_file` or `inherited`. A licence file that reaches `min_cosine` with no
+    and by its title, the first such sentence. Only if neither matches do the others count, for a long licence
+    often names further ones. A grant outranks "all rights reserved", and equal cosines go by name.
+    `origin` is `header`, `license_file` or `inherited`. A licence file that reaches `min_cosine` with no
     template is `NOASSERTION`, which is inherited too. A file with no licence has nulls in all four columns.
 
     A null text is empty. A row without a path neither inherits nor bequeaths. Repeated rows each get their
@@ -113,7 +114,7 @@ def _best_templates(notices: DataFrame, templates: DataFrame, min_cosine: float)
     products = lookup(known.drop("tf", "idf"), vectors.drop("idf"), ["term"], "digest", "inner")
     cosine = F.round(F.sum(F.col("weight") * F.col("template_weight")), 6).alias("cosine")
     cosines = products.groupBy("digest", "part", "license", "template").agg(cosine)
-    best = f"min(struct(license = '{RESERVED}', part > 0, -cosine AS loss, license)) AS best"
+    best = f"min(struct(license = '{RESERVED}', part > 1, -cosine AS loss, license)) AS best"
     matched = cosines.where(F.col("cosine") >= min_cosine).groupBy("digest").agg(F.expr(best))
     return matched.selectExpr("digest", "best.license", "-best.loss AS cosine")
 

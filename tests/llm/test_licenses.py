@@ -35,6 +35,18 @@ def test_notices_are_recognized_wherever_they_stand(spark):
     assert values(scanned, "doc_id", "license") == [(number, case[1]) for number, case in enumerate(cases)]
 
 
+def test_a_title_outranks_the_licences_that_the_text_goes_on_to_name(spark):
+    bundled = f"{prose(5, 300)}.\nOne part is\nlicensed under the GNU Lesser General Public License, version 2.1"
+    cases = [
+        (f"Mozilla Public License Version 2.0 (the Terms)\n=====\n{bundled}", "MPL-2.0"),
+        (f"   Apache License\n   Version 2.0\n\n{bundled}", "Apache-2.0"),
+        (f"Creative Commons Legal Code\n\nCC0 1.0 Universal\n\n{bundled}", "CC0-1.0"),
+        (f"Copyright 2020 Some Body\n{bundled}", "LGPL-2.1"),
+    ]
+    scanned = scan_licenses(files(spark, [(number, "LICENSE", text) for number, (text, _) in enumerate(cases)]))
+    assert values(scanned, "doc_id", "license") == [(number, case[1]) for number, case in enumerate(cases)]
+
+
 @pytest.mark.parametrize("salted", [False, True])
 def test_the_nearest_licensed_ancestor_is_inherited(spark, request, salted):
     if salted:
