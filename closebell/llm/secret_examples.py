@@ -5,28 +5,36 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# What stands before a value: names of credentials, names of harmless values, and ordinary text.
+# What stands before a value: names of credentials, names of harmless values, ordinary text, and code.
 _CREDENTIAL_LEADS = (
     *('token = "', 'TOKEN = "', "api_key: '", "API_KEY=", '"client_secret": "', "secret_key = '", "access_token="),
     *("Authorization: Bearer ", 'password = "', "DB_PASSWORD=", "the token is ", "token: ", "auth_key => '"),
+    *('sort(key="', "self.token = "),
 )
 _HARMLESS_LEADS = (
     *("commit ", 'sha256 = "', "checksum: ", '"integrity": "', "request_id=", 'etag: "', 'uuid = "', "md5 "),
     *("revision = '", '"hash": "', "image/png;base64,", "order number ", 'token_id = "', "key fingerprint "),
 )
 _PLAIN_LEADS = ("", "and then ", "see the ", "as shown in\n", "(", "value = ", 'name = "', "it was | ", "class=")
+_CODE_LEADS = (
+    *("self.", "    return ", "import ", "class ", 'error="', 'table["', ') -> "', "mode == '", "limit=", "${"),
+    *("https://example.", '"unit": "', "for key in ", "(token, ", "    FIRST_EXPORTED_NAME\n", "b'\\x12\\"),
+)
 _KEY_LEADS = ("-----BEGIN PRIVATE KEY-----\n", "-----BEGIN RSA PRIVATE KEY-----\n")
 _TRAILS = ('"', '" and so on', "'\n", "\n", " in the text", '",\n', ". Then", "")
 
 # The publicly documented prefixes of some providers' tokens.
-_PREFIXES = ("ghp_", "gho_", "glpat-", "sk_live_", "sk-", "xoxb-", "AIza", "hf_", "npm_")
+_PREFIXES = ("ghp_", "gho_", "glpat-", "sk_live_", "sk-", "xoxb-", "AIza", "hf_", "npm_", "eyJ")
 _PLACEHOLDERS = (
     *("YOUR_API_KEY_HERE", "xxxxxxxxxxxxxxxxxxxxxxxx", "<insert-token-here>", "${SECRET_TOKEN}", "changeme"),
     *("00000000000000000000000000000000", "replace_with_your_key", "example-password", "****************"),
     *("process.env.ACCESS_TOKEN", "my_secret_value", "{{vault_password}}"),
 )
-_NAME_PARTS = ("Default", "User", "Request", "Handler", "Config", "Service", "Account", "Manager", "Session", "Index")
-_PASSWORD_STEMS = ("Winter", "dragon", "Tr0ub4dor", "hunter", "Qwzx", "blueFox", "p4ssW")
+# Programmers' words. As in real code, many are in no short dictionary, and some are acronyms or end in digits.
+_NAME_PARTS = """Account Block Buffer Column Config Decimal128 Default Encoder Float64 Frame HTTP Handler Index Int32
+JSON Layout Manager Matrix Max Offset Precision Query Request SQL Service Session Sha256 Size Stream Timestamp Tmp UTF8
+User V2 Whitespace Window X XML""".split()
+_PASSWORD_STEMS = ("Winter", "dragon", "Tr0ub4dor", "hunter", "Qwzx", "blueFox", "p4ssW", "Marigold", "sunshine")
 _LIVE_PATHS = ("", "", "src/client.py", "deploy/prod.env", "config/settings.yaml", "notes.txt", "web")
 _SAMPLE_PATHS = ("tests/test_login.py", "docs/setup.md", "examples/demo.js", "fixtures/users.json")
 
@@ -41,7 +49,18 @@ def starter_findings(spark: SparkSession, count: int = 6000) -> DataFrame:
         return F.array(*map(F.lit, choices))[number(salt, len(choices))]
 
     length = pick("length", ["20", "24", "32", "36", "40", "40", "48", "64"]).cast("int")
-    mark = pick("mark", ["!", "#x", "$", ""])
+    mark = pick("mark", ["!", "#x", "$", "", ""])
+    words = F.array(*(pick(f"part{index}", _NAME_PARTS) for index in range(4)))
+    camel, snake, kebab, dotted, route = (F.concat_ws(joint, "parts") for joint in ("", "_", "-", ".", "/"))
+    spellings = [camel, camel, snake, F.lower(snake), F.upper(snake), F.upper(snake), F.upper(camel), F.lower(kebab)]
+    expressions = [
+        F.lower(dotted),
+        F.concat(camel, pick("bracket", ["()", "[T]", "\\n", "(0.5", ":{}"])),
+        F.concat(F.lower(route), F.lit("/"), number("n", 9999)),
+        F.concat(F.lit("org/"), route, F.lit("-"), number("n", 9)),
+        F.concat(number("year", 60) + 1970, F.lit("-03-14T"), number("hour", 14) + 10, F.lit(":05:00")),
+        F.concat(F.lit("0."), "digits"),
+    ]
     rows = (
         spark.range(count, numPartitions=1)
         .withColumns({"digest": F.sha2(F.col("id").cast("string"), 512), "length": length})
@@ -50,14 +69,17 @@ def starter_findings(spark: SparkSession, count: int = 6000) -> DataFrame:
         .withColumn("uuid", F.regexp_replace("digest", "^(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5"))
         .withColumn("digits", F.left(F.translate("digest", "abcdef", "012345"), number("digits", 8) + 16))
         .withColumn("password", F.concat(pick("stem", _PASSWORD_STEMS), number("year", 9000) + 1000, mark))
-        .withColumn("parts", F.array(*(pick(f"part{index}", _NAME_PARTS) for index in range(3))))
+        .withColumn("parts", F.slice(words, 1, number("parts", 3) + 2))
+        .withColumn("name", F.concat(pick("sign", ["", "", "", "_", "+", "--", "x0e"]), pick("style", spellings)))
+        .withColumn("code", pick("expression", expressions))
     )
     hexadecimal, base62, digits, password = map(F.col, ("hex", "base62", "digits", "password"))
     digests = [hexadecimal, hexadecimal, F.upper(hexadecimal), F.col("uuid")]
     random_values = [*digests, base62, F.left("base64", "length")]
     issued = [F.concat(pick("prefix", _PREFIXES), base62), F.concat(F.lit("AKIA"), F.upper(base62.substr(1, 16)))]
-    route = F.concat_ws("/", "parts", number("n", 9999))
-    names = [F.concat_ws("", "parts"), F.lower(F.concat_ws("_", "parts")), F.lower(route)]
+    typed = [F.left(F.translate("base64", "+/AbQz", marks), number("typed", 9) + 10) for marks in ("!#$%*@", "x7")]
+    passwords = [password, password, *typed]
+    names = [F.col("name"), F.col("name"), F.col("code")]
 
     # Each kind of finding: its label, values, what stands before them, and where they are found.
     anywhere = (*_LIVE_PATHS, *_SAMPLE_PATHS)
@@ -66,12 +88,14 @@ def starter_findings(spark: SparkSession, count: int = 6000) -> DataFrame:
         (True, random_values, _CREDENTIAL_LEADS, _LIVE_PATHS),
         (True, issued, (*_CREDENTIAL_LEADS, *_PLAIN_LEADS), anywhere),
         (True, [F.substring("base64", 1, 64)], (*_KEY_LEADS, F.concat(F.reverse("base64"), F.lit("\n"))), anywhere),
-        (True, [password], (*_CREDENTIAL_LEADS, "postgres://admin:", "https://deploy:"), _LIVE_PATHS),
+        (True, passwords, (*_CREDENTIAL_LEADS, "postgres://admin:", "https://deploy:"), _LIVE_PATHS),
+        (True, passwords, _CREDENTIAL_LEADS, _LIVE_PATHS),
         (False, [password], _CREDENTIAL_LEADS, _SAMPLE_PATHS),
         (False, random_values, _HARMLESS_LEADS, anywhere),
         (False, [*digests, digits, digits], _PLAIN_LEADS, anywhere),
         (False, [*names, password, digits], (*_PLAIN_LEADS, *_HARMLESS_LEADS), anywhere),
-        (False, [*_PLACEHOLDERS, *names], _CREDENTIAL_LEADS, anywhere),
+        (False, [*names, *names, hexadecimal, digits], _CODE_LEADS, anywhere),
+        (False, [pick("placeholder", _PLACEHOLDERS), *names], _CREDENTIAL_LEADS, anywhere),
     ]
     findings = [
         F.struct(

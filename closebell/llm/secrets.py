@@ -33,6 +33,16 @@ manager message model name null number object page pass path placeholder private
 request response sample secret server service session set string test text this token type update user value vault
 view with word your""".split()
 
+# Each letter, and the letters that commonly follow it in words. Random strings have few of these transitions.
+_FOLLOWERS = """a:bcdfgiklmnprstuvwxy b:aeijlorsuy c:acehiklortu d:adeilorsuy e:acdefgilmnpqrstvwxy f:aefilortu
+g:aeghilnorsu h:aeiortu i:abcdefglmnoprstvxz j:aeosu k:aeios l:adeilostuy m:abeimopsu n:acdefgiknostuvy
+o:abcdfgiklmnoprstuvw p:aehiloprstuy q:u r:acdegikmnorstuvy s:acehikopstuy t:acehilorstuy u:abcdeflmnprst v:aeio
+w:aehinors x:ceipt y:enopst z:aeio""".split()
+_COMMON_TRANSITION = "(?i)" + "|".join(f"{entry[0]}(?=[{entry[2:]}])" for entry in _FOLLOWERS)
+
+# The publicly documented beginnings of some providers' tokens, and that of a JSON Web Token.
+_ISSUED = r"^(?:gh[opsu]_|github_pat_|glpat-|[rs]k_live_|sk-|xox[abps]-|AIza|A[KS]IA|hf_|npm_|pypi-|eyJ)"
+
 _CREDENTIAL_WORDS = "token|secret|key|password|passwd|pwd|credentials?|bearer|auth"
 _HARMLESS_WORDS = "commit|sha[0-9]*|md5|hash|checksum|digest|integrity|etag|revision|fingerprint|base64|number|id"
 _SAMPLE_PATH = r"(?i)(?:^|[/_.-])(?:tests?|spec|docs?|examples?|samples?|fixtures?|mocks?)(?:[/_.-]|\z)"
@@ -60,22 +70,30 @@ def features(value: Column, before: Column, after: Column, path: Column) -> Colu
 
     length = F.greatest(F.length(value), F.lit(1))
     dictionary = f"(?i){'|'.join(sorted(_DICTIONARY, key=len, reverse=True))}"
+    transitions = F.greatest(F.regexp_count(value, F.lit(r"\p{Alnum}(?=\p{Alnum})")), F.lit(1))
     measures = [
         length,
         per_character("[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+"),
         per_character(r"(.)(?=\1)"),
+        F.regexp_count(value, F.lit(_COMMON_TRANSITION)) / transitions,
+        per_character("[0-9](?=[a-zA-Z])|[a-zA-Z](?=[0-9])"),
         per_character("[0-9]"),
         per_character("[A-Z]"),
         per_character("[^a-zA-Z0-9]"),
         value.rlike(r"^[0-9a-fA-F-]+\z"),
-        value.rlike("^(?:[a-z]{2,5}[_-]|A[A-Z][A-Za-z]{2})"),
+        value.rlike(r"[()\[\]{}<>\\.:]"),
+        value.rlike("[!#$%*@^?]"),
+        value.rlike(r"[0-9]{2}\W*\z"),
+        value.rlike(_ISSUED),
         1 - F.length(F.regexp_replace(value, dictionary, "")) / length,
         path.rlike(_SAMPLE_PATH),
         path.rlike(_SETTINGS_PATH),
         before.rlike(rf"(?i)(?:{_CREDENTIAL_WORDS})(?: is)?\W*\z|://\w+:\z"),
+        before.rlike(r"(?i)(?:password|passwd|pwd)(?: is)?\W*\z|://\w+:\z"),
         before.rlike(rf"(?i)(?:{_HARMLESS_WORDS})\W*\z"),
         F.concat(before, F.lit(" "), after).rlike(f"(?i){_CREDENTIAL_WORDS}"),
         before.rlike(r"""[=:>]\s*["']?\z"""),
+        before.rlike(r"[.\\%]\z"),
         before.rlike(r"(?:-----|[\w+/]{16})\r?\n\z"),
     ]
     return F.array(*(measure.cast("double") for measure in measures))

@@ -46,6 +46,29 @@ def test_secrets_are_redacted_and_lookalikes_left(spark, forest):
     assert located == [value for _, value in secrets]
 
 
+def test_ordinary_source_code_is_left_alone(spark, forest):
+    lines = [
+        "#    http://www.apache.org/licenses/LICENSE-2.0",
+        "pickle.dumps(value, pickle.HIGHEST_PROTOCOL)",
+        ">>> frame.head()  # doctest: +NORMALIZE_WHITESPACE",
+        'raise Failure(errorClass="INVALID_WHEN_USAGE")',
+        'def cache(self) -> "DStream[T]":',
+        "class LxmlXMLFormatter:",
+        "limit = MAX_DECIMAL16_PRECISION",
+        'rows.sort(key="arrival_time_utc")',
+    ]
+    scanned = scan_secrets(documents(spark, enumerate(lines)), forest).orderBy("doc_id").collect()
+    assert all(row.n_candidates for row in scanned)
+    assert [row.redacted for row in scanned] == lines
+
+
+@pytest.mark.parametrize("alphabet, length", [(HEX, 32), (BASE62 + "-_", 43), (BASE62 + "!#$%*", 14)])
+def test_assigned_credentials_of_an_independent_generator_are_found(spark, forest, alphabet, length):
+    forms = ['SLACK_TOKEN = "{}"', "apiKey: '{}',", "export APP_SECRET={}", '{{"password": "{}"}}'] * 25
+    texts = [form.format(made_up(alphabet, length, seed)) for seed, form in enumerate(forms)]
+    assert scan_secrets(documents(spark, enumerate(texts)), forest).where("size(secrets) = 1").count() >= 95
+
+
 def test_the_path_tells_a_sample_password_from_a_live_one(spark, forest):
     rows = [(None, 'password = "Zebra4821!"', None, path) for path in ("prod/app.ini", "spec/login.rb")] * 2
     scanned = scan_secrets(documents(spark, rows), forest, path="source")
