@@ -179,7 +179,9 @@ def _core_links(docs: DataFrame, texts: DataFrame, trips: DataFrame, similarity:
         parts = tile["part"].to_numpy()
         grams = _shingles(tile["text"].combine_chunks(), similarity.words)
         close = _near_consensus(grams, parts == 0, similarity.threshold)
-        return tile.select(["node", "home", "copies"]).filter(close & (parts == parts.max()))
+        # The first block votes in the tile of every part, even an empty one, but is counted only in its own.
+        counted_here = (parts > 0) | (tile["low"].to_numpy() == tile["high"].to_numpy())
+        return tile.select(["node", "home", "copies"]).filter(close & counted_here)
 
     core = materialize(_in_tiles(docs, texts, trips, core_rows, "node long, home long, copies long"))
     totals = materialize(core.groupBy("home").agg(F.min("node").alias("hub"), F.sum("copies").alias("total")))
