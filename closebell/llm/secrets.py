@@ -19,12 +19,27 @@ from closebell.session import materialize
 
 CONTEXT_CHARS = 48
 
+_CREDENTIAL_WORDS = "token|secret|key|password|passwd|pwd|credentials?|bearer|auth"
+
 _RUN = r"[\w+/-]"
 _QUOTED_VALUE = r"""(?<=[=:>] {0,2}["'])[^\s"']{8,}+(?=["'])"""
 _SETTING_VALUE = r"""(?<=\w=)[^\s"'&;,=][^\s"'&;,]{7,}+"""
 _URL_PASSWORD = r"""(?<=\w:)[^\s"':/@]{6,}+(?=@)"""
 _LONG_RUN = rf"(?={_RUN}{{16}})(?!(?:[A-Z]?[a-z]++|[A-Z]++)(?!{_RUN})){_RUN}++(?:={{1,2}}+(?![\w\"']))?"
-CANDIDATE = rf"(?<!{_RUN})(?:{_QUOTED_VALUE}|{_SETTING_VALUE}|{_URL_PASSWORD}|{_LONG_RUN})"
+
+# An unquoted value follows a credential's name, as far off as the forest sees. A short look back skips most words.
+_PADDING = rf"[ \t]{{0,{CONTEXT_CHARS}}}"
+_ASSIGNED = rf"""(?<=[:=]|[:=> \t][ \t])(?<!\w=)(?<=(?i:{_CREDENTIAL_WORDS})["']?{_PADDING}(?::=?|=>?){_PADDING})"""
+_ANNOUNCED = rf"(?<=[rsRS] )(?<=(?i:(?:{_CREDENTIAL_WORDS}) is|bearer) )(?![\p{{L}}-]++\W?(?!\S))"
+_NAMED = rf"(?:{_ASSIGNED}|{_ANNOUNCED})(?![:=>])"
+_BARE_VALUE = rf"""{_NAMED}[\w+/!#$%&*@^?~-]{{8,}}+(?=[.,;)\]}}]*+(?![^\s"'])|[,;]\w++[:=])"""
+
+# A value with other marks may be a URL or a call, and must not hide a candidate within it.
+_INNER = rf"(?<!{_RUN})(?:{_SETTING_VALUE}|{_URL_PASSWORD}|{_LONG_RUN}|{_NAMED})"
+_MARKED_VALUE = rf"""{_NAMED}(?![^\s"']+?{_INNER})[^\s"']{{7,}}[^\s"'.,;]"""
+
+_VALUES = (_QUOTED_VALUE, _SETTING_VALUE, _URL_PASSWORD, _BARE_VALUE, _LONG_RUN, _MARKED_VALUE)
+CANDIDATE = rf"(?<!{_RUN})(?:{'|'.join(_VALUES)})"
 
 # Words of which names and placeholders are made, and random strings are not.
 _DICTIONARY = """access account admin api app auth base build cache change class client code config content data
@@ -43,7 +58,6 @@ _COMMON_TRANSITION = "(?i)" + "|".join(f"{entry[0]}(?=[{entry[2:]}])" for entry
 # The publicly documented beginnings of some providers' tokens, and that of a JSON Web Token.
 _ISSUED = r"^(?:gh[opsu]_|github_pat_|glpat-|[rs]k_live_|sk-|xox[abps]-|AIza|A[KS]IA|hf_|npm_|pypi-|eyJ)"
 
-_CREDENTIAL_WORDS = "token|secret|key|password|passwd|pwd|credentials?|bearer|auth"
 _HARMLESS_WORDS = "commit|sha[0-9]*|md5|hash|checksum|digest|integrity|etag|revision|fingerprint|base64|number|id"
 _SAMPLE_PATH = r"(?i)(?:^|[/_.-])(?:tests?|spec|docs?|examples?|samples?|fixtures?|mocks?)(?:[/_.-]|\z)"
 _SETTINGS_PATH = r"(?i)config|settings|credentials|\.(?:env|ini|ya?ml|properties|pem)\z"

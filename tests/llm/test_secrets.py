@@ -46,6 +46,37 @@ def test_secrets_are_redacted_and_lookalikes_left(spark, forest):
     assert located == [value for _, value in secrets]
 
 
+def test_unquoted_credentials_are_redacted_whole(spark, forest):
+    # These credentials are made up for the test.
+    secrets = [
+        ("db:\n  password: {}\n  port: 5432", "Winter2024!"),
+        ("[db]\r\npassword = {}\r\n", "Zebra4821!"),
+        ("DB_PASSWORD            =\t{} # live", "Zebra4821!"),
+        ("{{pwd:{}, port: 1}}", "Qx7!kP29"),
+        ("auth:{{password:{},key:1}}", "Zebra4821!"),
+        ("password: {}", "x9!" + made_up(BASE62, 18) + "&4"),
+        ("the password is {} for now", "Zebra4821!"),
+        ("token: {}. Then", made_up(HEX, 40)),
+        ("auth: mysql://root:{}@db.test/app", "Zebra4821!"),
+        ("token = wrap({})", "ghp_" + made_up(BASE62, 36)),
+    ]
+    harmless = [
+        *("password: ${SECRET_TOKEN}", "password: required", "season: Winter2024!", "the key is somewhere."),
+        *("token = self.next_token()", "key: Optional[str] = None"),
+    ]
+    texts = [*(around.format(value) for around, value in secrets), *harmless]
+    scanned = scan_secrets(documents(spark, enumerate(texts)), forest).orderBy("doc_id").collect()
+    assert [row.redacted for row in scanned] == [*(around.format("[SECRET]") for around, _ in secrets), *harmless]
+
+
+def test_an_unquoted_value_with_marks_is_scored_like_a_quoted_one(spark, forest):
+    # This password is made up for the test.
+    texts = ["password: Zebra.4821!", 'password: "Zebra.4821!"']
+    scanned = scan_secrets(documents(spark, enumerate(texts)), forest, min_score=0).orderBy("doc_id").collect()
+    [unquoted], [quoted] = (row.secrets for row in scanned)
+    assert (unquoted.length, unquoted.score) == (11, quoted.score)
+
+
 def test_ordinary_source_code_is_left_alone(spark, forest):
     lines = [
         "#    http://www.apache.org/licenses/LICENSE-2.0",
@@ -91,6 +122,15 @@ def test_accuracy_on_held_out_findings(spark, forest):
     assert count > 500 and accuracy > 0.97
 
 
+def test_accuracy_on_held_out_findings_after_every_lead(spark, forest):
+    unseen = starter_findings(spark, 8_000).subtract(starter_findings(spark))
+    closing = r"""CASE WHEN before RLIKE '["\']$' THEN '"' WHEN before LIKE '%://%:' THEN '@host' ELSE '\n' END"""
+    texts = unseen.selectExpr("*", f"before || value || {closing} AS text")
+    measures = "count(*)", "avg(int(is_secret = (size(secrets) > 0)))", "avg(if(is_secret, sign(size(secrets)), NULL))"
+    count, accuracy, recall = scan_secrets(texts, forest, path="path").selectExpr(*measures).first()
+    assert count > 1_500 and accuracy > 0.97 and recall > 0.97
+
+
 @pytest.mark.parametrize("findings, count", [([], 1), ([("a", None, None, None, False), ("b", "", "", "", None)], 0)])
 def test_labels_of_one_kind_give_a_constant_forest(spark, findings, count):
     forest = train_forest(table(spark, FINDINGS, findings))
