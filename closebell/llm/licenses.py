@@ -22,10 +22,14 @@ UNRECOGNIZED = "NOASSERTION"
 # A sentence belongs to a header if it has one of these.
 CUES = ("licen", "copyright", "rights", "permission", "warrant", "distribut", "public domain", "endorse", "cc0 ")
 
+# So does one with a name by which the templates know a licence, even without the word "licence".
+_NAME = r"gpl|apache|cc0|cc\W++by\b|creative\W++commons|public\W++domain|under\W++(?:the\W++)?(?:mit|bsd|isc|mpl)\b"
+
 _LICENSE_FILE = r"(?i)^(?:(?:un)?licen[sc]e|copying)(?:-[a-z0-9-]+(?:\.[0-9]+)*)?(?:\.(?:txt|md|rst|lesser))?\z"
 
-# Sentences end at a stop or a line break, but a title keeps the version on its next line.
-_SENTENCE_BREAK = r"(?<=[a-z0-9]{2}[.!?])\s+|\n(?![ \t]*version\b)"
+# Sentences end at a stop or a line without a word. Among their lines, a title keeps the version on its next one.
+_SENTENCE_BREAK = r"(?<=[a-z0-9]{2}[.!?])\s+|\n[^\p{L}0-9\n]*+\n"
+_LINE_BREAK = r"\n(?![ \t]*version\b)"
 _WORD = r"\p{L}+|[0-9]+(?:\.[0-9]+)?"
 
 # A term that no template has weighs as little as one that all have: names and dates should not hide a notice.
@@ -35,10 +39,11 @@ _UNKNOWN_IDF = 1.0
 def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_cosine: float = 0.6) -> DataFrame:
     """Per row of `files` (`doc_id`, `path`, `text`): its `license`, the `cosine`, `origin` and `declared_in`.
 
-    A file's header is all its sentences that speak of rights, wherever they stand; a licence file (LICENSE,
-    COPYING and the like) is taken whole. It is compared with the `templates` (`license`, `text`) as a whole
-    and by its title, the first such sentence. Only if neither matches do the others count, for a long licence
-    often names further ones. A grant outranks "all rights reserved", and equal cosines go by name.
+    A file's header is all its sentences that speak of rights or name a licence, wherever they stand and however
+    they are wrapped; a licence file (LICENSE, COPYING and the like) is taken whole. It is compared with the
+    `templates` (`license`, `text`) as a whole and by its title, the first such sentence or line. Only if neither
+    matches do the others count, for a long licence often names further ones. A grant outranks "all rights
+    reserved", and equal cosines go by name.
     `origin` is `header`, `license_file` or `inherited`. A licence file that reaches `min_cosine` with no
     template is `NOASSERTION`, which is inherited too. A file with no licence has nulls in all four columns.
 
@@ -48,7 +53,7 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_cosi
     segments = F.array_remove(F.array_remove(F.split(F.col("path").cast("string"), "/"), ""), ".")
     parsed = files.select(doc_id(), "path", segments.alias("segments"), F.lower(or_empty("text")).alias("text"))
     is_license_file = F.coalesce(F.try_element_at("segments", F.lit(-1)).rlike(_LICENSE_FILE), F.lit(False))
-    header = F.when(_has_cue(F.col("text")), F.array_join(_cue_sentences(F.col("text")), "\n"))
+    header = F.when(_is_notice(F.col("text")), F.array_join(_notice_sentences(F.col("text")), "\n\n"))
     noticed = parsed.select(
         "doc_id",
         F.col("path").cast("string"),
@@ -56,9 +61,10 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_cosi
         is_license_file.alias("is_license_file"),
         F.when(is_license_file, F.col("text")).otherwise(header).alias("notice"),
     )
-    noticed = materialize(noticed).withColumn("digest", text_digest("notice"))
+    kind = F.col("is_license_file").cast("string").cast("binary")
+    noticed = materialize(noticed).withColumn("digest", F.concat(text_digest("notice"), kind))
 
-    notices = noticed.where("notice IS NOT NULL").select("digest", "notice").dropDuplicates(["digest"])
+    notices = noticed.select("digest", "is_license_file", "notice").dropna().dropDuplicates(["digest"])
     templates = default_templates(files.sparkSession) if templates is None else templates
     matches = materialize(_best_templates(notices, templates, min_cosine))
     own = lookup(noticed.drop("notice"), matches, ["digest"], "doc_id, path")
@@ -78,14 +84,49 @@ def _has_cue(text: Column) -> Column:
     return reduce(or_, (text.contains(cue) for cue in CUES))
 
 
-def _cue_sentences(text: Column) -> Column:
-    return F.filter(F.split(text, _SENTENCE_BREAK), _has_cue)
+def _is_notice(text: Column) -> Column:
+    return _has_cue(text) | text.rlike(_NAME)
+
+
+def _notice_sentences(text: Column) -> Column:
+    return F.filter(F.split(text, _SENTENCE_BREAK), _is_notice)
+
+
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.replace(text, F.lit("licenc"), F.lit("licens")), F.lit(_WORD), 0)
+
+
+def _parts(notices: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """Per notice, the `text` of each `part` to compare. All but its wholes and titles are `minor`.
+
+    A line break may wrap a notice or end it, and unrelated lines dilute a cosine. So a notice is read line by line,
+    by whole sentences, and by sentences without the lines that are mostly outside the templates' `vocabulary`.
+    """
+
+    def belongs(line: Column) -> Column:
+        known = F.filter(_words(line), lambda word: word.isin(vocabulary))
+        return _is_notice(line) | (2 * F.size(known) >= F.size(_words(line)))
+
+    def trimmed(sentence: Column) -> Column:
+        return F.array_join(F.filter(F.split(sentence, _LINE_BREAK), belongs), "\n")
+
+    lines = F.filter(F.split(F.array_join("sentences", "\n\n"), _LINE_BREAK), _is_notice)
+    readings = F.array(F.filter(lines, _has_cue), lines, "sentences", F.transform("sentences", trimmed))
+    headers = F.transform("readings", lambda reading: F.array_join(reading, "\n\n"))
+    wholes = F.when(F.col("is_license_file"), F.array("notice")).otherwise(headers)
+    titles = F.array_compact(F.transform("readings", lambda reading: F.get(reading, 0)))
+    return (
+        notices.withColumn("sentences", _notice_sentences(F.col("notice")))
+        .withColumn("readings", readings)
+        .withColumn("major", F.array_union(wholes, titles))
+        .select("digest", F.size("major").alias("majors"), F.posexplode(F.array_union("major", F.flatten("readings"))))
+        .selectExpr("digest", "pos AS part", "pos >= majors AS minor", "col AS text")
+    )
 
 
 def _term_frequencies(texts: DataFrame, *key: str) -> DataFrame:
     """Per key and `term` of its lower-case `text`, the dampened count `tf`."""
-    spelled = F.replace(F.col("text"), F.lit("licenc"), F.lit("licens"))
-    words = texts.select(*key, F.regexp_extract_all(spelled, F.lit(_WORD), 0).alias("words"))
+    words = texts.select(*key, _words(F.col("text")).alias("words"))
     pairs = "zip_with(words, slice(words, 2, size(words)), (word, next) -> word || ' ' || next)"
     terms = words.selectExpr(*key, f"explode(concat(words, {pairs})) AS term").where("term IS NOT NULL")
     return terms.groupBy(*key, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
@@ -105,16 +146,16 @@ def _template_vectors(templates: DataFrame) -> DataFrame:
 
 
 def _best_templates(notices: DataFrame, templates: DataFrame, min_cosine: float) -> DataFrame:
-    """Per notice that matches, its `license` and `cosine`. Part 0 is the whole notice, the others its sentences."""
+    """Per notice that matches, its `license` and `cosine`."""
     vectors = materialize(_template_vectors(templates))
-    parts = F.array_distinct(F.array_prepend(_cue_sentences(F.col("notice")), F.col("notice")))
-    terms = _term_frequencies(notices.select("digest", F.posexplode(parts).alias("part", "text")), "digest", "part")
+    vocabulary = vectors.where("NOT contains(term, ' ')").agg(F.collect_set("term")).first()[0]
+    terms = _term_frequencies(_parts(notices, vocabulary), "digest", "part", "minor")
     weighted = lookup(terms, materialize(vectors.select("term", "idf").distinct()), ["term"], "digest")
     known = weighted.withColumn("weight", _unit_weight("digest", "part")).where("idf IS NOT NULL")
     products = lookup(known.drop("tf", "idf"), vectors.drop("idf"), ["term"], "digest", "inner")
     cosine = F.round(F.sum(F.col("weight") * F.col("template_weight")), 6).alias("cosine")
-    cosines = products.groupBy("digest", "part", "license", "template").agg(cosine)
-    best = f"min(struct(license = '{RESERVED}', part > 1, -cosine AS loss, license)) AS best"
+    cosines = products.groupBy("digest", "part", "minor", "license", "template").agg(cosine)
+    best = f"min(struct(license = '{RESERVED}', minor, -cosine AS loss, license)) AS best"
     matched = cosines.where(F.col("cosine") >= min_cosine).groupBy("digest").agg(F.expr(best))
     return matched.selectExpr("digest", "best.license", "-best.loss AS cosine")
 

@@ -35,6 +35,27 @@ def test_notices_are_recognized_wherever_they_stand(spark):
     assert values(scanned, "doc_id", "license") == [(number, case[1]) for number, case in enumerate(cases)]
 
 
+def test_a_wrapped_notice_keeps_the_lines_that_name_its_licence(spark):
+    notice = "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"
+    wrapped = [textwrap.fill(notice, width, break_long_words=False) for width in (12, 20, 30, 46, 60)]
+    texts = [*wrapped, *(f"{prose(6, 300)}\n{textwrap.indent(text, '# ')}\n{prose(7, 300)}" for text in wrapped)]
+    scanned = scan_licenses(files(spark, [(number, "a.txt", text) for number, text in enumerate(texts)]))
+    assert values(scanned, "doc_id", "license") == [(number, "CC-BY-NC-4.0") for number in range(len(texts))]
+
+
+def test_the_name_of_a_licence_is_enough_for_a_notice(spark):
+    cases = [
+        ("Released under the GPLv3", "GPL-3.0"),
+        (f"{prose(8, 300)}\nAvailable under CC BY-SA 4.0\n{prose(9, 300)}", "CC-BY-SA-4.0"),
+        ("Available under CC\nBY-SA 4.0", "CC-BY-SA-4.0"),
+        ("Offered under Apache 2.0", "Apache-2.0"),
+        ("Creative Commons Attribution-ShareAlike 4.0 International", "CC-BY-SA-4.0"),
+        *((text, None) for text in ("import org.apache.spark", "The Apache server is down.", "the MIT campus")),
+    ]
+    scanned = scan_licenses(files(spark, [(number, "a.txt", text) for number, (text, _) in enumerate(cases)]))
+    assert values(scanned, "doc_id", "license") == [(number, case[1]) for number, case in enumerate(cases)]
+
+
 def test_a_title_outranks_the_licences_that_the_text_goes_on_to_name(spark):
     bundled = f"{prose(5, 300)}.\nOne part is\nlicensed under the GNU Lesser General Public License, version 2.1"
     cases = [
