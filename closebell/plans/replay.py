@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from closebell.errors import DataRejected
 from closebell.functions.dates import on_utc_day, utc_day
+from closebell.operators.key_ranges import join_in_ranges
 from closebell.plans import price_run, runs
 from closebell.plans.runs import RunSummary, audited_run
 from closebell.plans.trials import trial_store
@@ -65,4 +66,4 @@ def scheduled_refresh_replay(spark: SparkSession, data_dir: str, store_dir: str
     replay_missed_days(store, read_table(spark, data_dir, RAW_BARS))
     last_writes = store.read(REPLAYED_BARS).groupBy(*BAR_KEY).agg(F.expr("max_by(written_on, job_id) AS written_on"))
     prices = store.read(PRICES).select(*BAR_KEY, "close_price", "adj_close_price", "volume")
-    return prices.join(last_writes, list(BAR_KEY), "left")
+    return join_in_ranges(prices, last_writes, BAR_KEY)
