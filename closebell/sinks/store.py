@@ -10,6 +10,7 @@ Readers lay these over the older rows, until the partition is next replaced.
 
 import copy
 import json
+import math
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -35,6 +36,12 @@ _UNPARTITIONED = "all"
 # A partition's patches are listed under its value with this ending. The column tells which of them is newest.
 _PATCH, _PATCH_NUMBER = ".patch", "patch_no"
 
+# Rows with this column set are written by the tasks that hold them, also in a clustered table.
+_IN_PLACE = "_in_place"
+
+# Such a task takes about so many rows. Where its files would average fewer than the second number, rows are shuffled.
+ROWS_PER_WRITER, ROWS_PER_FILE = 2**20, 2**14
+
 _RESTAGING_ATTEMPTS = 10
 
 
@@ -172,7 +179,7 @@ class Store:
             value = f"concat({value}, if({_PATCH_NUMBER} IS NULL, '', '{_PATCH}'))"
         rows = rows.selectExpr("*", f"{value} AS {layout.name}")
         if layout.clustered:
-            rows = rows.hint("rebalance", layout.name).sortWithinPartitions(layout.name, *table.key)
+            rows = _gathered(rows, layout.name).sortWithinPartitions(layout.name, *table.key)
         rows.write.partitionBy(layout.name).parquet(self.folder.path(folder))
         return {name.partition("=")[2]: f"{folder}/{name}" for name in self.folder.children(folder) if "=" in name}
 
@@ -236,17 +243,32 @@ class Changes:
 
         No stored file of a partitioned table is rewritten: new keys are appended, changed rows become
         patches, and rows equal to the stored ones are not written. Keys are looked up only for the
-        rows that `may_be_stored`, in their partitions. `batch` is evaluated several times, so materialize it.
+        rows that `may_be_stored`, in their partitions. If the others are many, they are appended without a
+        shuffle. `batch` is evaluated several times, so materialize it.
         """
-        stamped = table.conform(with_defaults(batch, table, self._now))
-        keep = [table.stamp] if table.stamp else []
-        if not self._store.has(table):
-            self.append(table, stamped)
-        elif table.partitioning is None:
-            self.replace(table, upsert(self._store.read(table), stamped, table.key, keep))
-        else:
-            sought = batch.where(may_be_stored)
-            keys, partitions = sought.selectExpr("count(*)", f"collect_set({table.partitioning.expression})").first()
+
+        def stamped(rows: DataFrame) -> DataFrame:
+            return table.conform(with_defaults(rows, table, self._now))
+
+        keep, exists = [table.stamp] if table.stamp else [], self._store.has(table)
+        if table.partitioning is None:
+            rows = stamped(batch)
+            self.replace(table, upsert(self._store.read(table), rows, table.key, keep) if exists else rows)
+            return
+
+        condition = F.expr(may_be_stored) if isinstance(may_be_stored, str) else may_be_stored
+        is_sought, partition = condition.eqNullSafe(True) & F.lit(exists), F.expr(table.partitioning.expression)
+        keys, partitions, others, other_partitions = batch.agg(
+            F.count_if(is_sought),
+            F.collect_set(F.when(is_sought, partition)),
+            F.count_if(~is_sought),
+            F.size(F.collect_set(F.when(~is_sought, partition))),
+        ).first()
+        writers = math.ceil(others / ROWS_PER_WRITER)
+        in_place = table.partitioning.clustered and others > writers * other_partitions * ROWS_PER_FILE
+        sought = batch.where(is_sought)
+        rows = stamped(sought if in_place else batch)
+        if exists:
             stored = self._store.read(table, partitions)
             if few_enough(keys, table):
                 stored = F.broadcast(stored.join(F.broadcast(sought.select(*table.key)), list(table.key), "left_semi"))
@@ -254,7 +276,11 @@ class Changes:
                 stored = within_ranges(stored, sought, table.key)
             writes = self._base.tables.get(table.name, {}).get("writes", 0)
             number = f"if(is_stored, {writes + 1}L, NULL) AS {_PATCH_NUMBER}"
-            self.append(table, new_or_changed(stored, stamped, table.key, keep).selectExpr("*", number))
+            rows = new_or_changed(stored, rows, table.key, keep).selectExpr("*", number)
+        if in_place:
+            added = stamped(batch.where(~is_sought)).coalesce(writers).withColumn(_IN_PLACE, F.lit(True))
+            rows = rows.withColumn(_IN_PLACE, F.lit(False)).unionByName(added, allowMissingColumns=True)
+        self.append(table, rows)
 
     def mark(self, name: str, value: Any) -> None:
         """Commit a JSON value along with the data, so that progress and data never disagree."""
@@ -287,7 +313,7 @@ class Changes:
     def _stage(self, write: Write) -> None:
         if any(staged.table.name == write.table.name for staged in self._writes):
             raise ValueError(f"{write.table.name} is already written by this commit")
-        extra = {_PATCH_NUMBER}.intersection(write.rows.columns)
+        extra = {_PATCH_NUMBER, _IN_PLACE}.intersection(write.rows.columns)
         rows = write.table.conform(with_defaults(write.rows, write.table, self._now), *extra)
         self._writes.append(write._replace(rows=rows))
 
@@ -297,6 +323,14 @@ def _entry(seed: str | None = None) -> dict:
     return {"seed": seed, "rewritten": [], "folders": {}}
 
 
+def _gathered(rows: DataFrame, partition: str) -> DataFrame:
+    """Rows dealt out evenly by their `partition`, except those marked to be written in place."""
+    if _IN_PLACE not in rows.columns:
+        return rows.hint("rebalance", partition)
+    moved = rows.where(f"NOT {_IN_PLACE}").hint("rebalance", partition)
+    return moved.unionByName(rows.where(_IN_PLACE)).drop(_IN_PLACE)
+
+
 def _without_keys(rows: DataFrame, keys: DataFrame, table: Table) -> DataFrame:
     """The rows of a table that have none of `keys`. Only those near a key are shuffled, and none if keys are few."""
     if few_enough(keys.count(), replace(table, columns=table.pick(*table.key))):

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from closebell.errors import ConcurrentWrite
@@ -14,6 +15,7 @@ from closebell.sinks.store import Store
 from closebell.sources.folder import read_table
 from closebell.tables import COMPANY, PRICES
 from tests.builders import LONG_AGO, NOW, company, day, frame, stored_bar, values, write_tables
+from tests.shuffles import shuffled_rows
 
 
 def upsert_bars(store, *bars):
@@ -51,6 +53,26 @@ def test_an_upsert_writes_only_new_and_changed_rows_and_retires_no_file(spark, m
     assert values(spark.read.parquet(*after - before), "ticker", "trade_date") == [("A", day(70)), ("B", day(40))]
 
 
+@pytest.mark.parametrize("is_first_write", [False, True])
+def test_many_new_rows_are_written_without_a_shuffle(spark, make_store, monkeypatch, is_first_write):
+    write, moved = DataFrameWriter.parquet, []
+
+    def watched(writer, path):
+        moved.append(shuffled_rows(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    store = make_store() if is_first_write else make_store(daily_stock_price=[stored_bar("0", 1)])
+    bar = frame(spark, PRICES, [stored_bar("0", 1, 20)]).drop("ticker", "created_at")
+    batch = spark.range(20_000).selectExpr("string(id) AS ticker").crossJoin(F.broadcast(bar))
+    with store.changes() as changes:
+        changes.upsert(PRICES, batch, "ticker = '0' OR NULL")
+    assert sum(moved) < 10
+    counts = values(store.read(PRICES, [201601]).groupBy("close_price", "created_at").count(), "*")
+    assert counts == ([(20, NOW, 20_000)] if is_first_write else [(20, LONG_AGO, 1), (20, NOW, 19_999)])
+    assert "_in_place" not in spark.read.parquet(*store.read(PRICES).inputFiles(), mergeSchema=True).columns
+
+
 def test_the_newest_patch_wins_also_in_an_adopting_store(spark, make_store, tmp_path):
     live = make_store(daily_stock_price=[stored_bar("A", 1), stored_bar("A", 2), stored_bar("A", 40)])
     for price in (13, 11, 12):
