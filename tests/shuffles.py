@@ -1,18 +1,26 @@
-"""How much a query moves between tasks."""
+"""How much a query reads, and how much it moves between tasks."""
 
 from pyspark.sql import DataFrame
 
 
 def shuffled_rows(rows: DataFrame) -> int:
     """Run a query, and count the rows that all its shuffles wrote."""
+    return _total(rows, "ShuffleExchangeExec", "shuffleRecordsWritten")
 
+
+def scanned_rows(rows: DataFrame) -> int:
+    """Run a query, and count the rows that it took from files."""
+    return _total(rows, "FileSourceScanExec", "numOutputRows")
+
+
+def _total(rows: DataFrame, operator: str, metric: str) -> int:
     def below(node) -> int:
         kind = node.getClass().getSimpleName()
         if kind == "AdaptiveSparkPlanExec":
             return below(node.executedPlan())
         if kind.endswith("QueryStageExec"):
             return below(node.plan())
-        own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        own = node.metrics().apply(metric).value() if kind == operator else 0
         children = node.children()
         return own + sum(below(children.apply(position)) for position in range(children.size()))
 
