bar_revisions: split only hot bars into blocks

Symptom: The report wrote six times its input to shuffles and read nine times it back.
Evidence: The first row of every block was shuffled a second time with a copy of its values, and for bars with few deliveries that is nearly every row.
Fix: Find hot bars from counts per hash bucket and keep the blocks for those; all other bars take one plain window. A feed with a hot bar is scanned twice more.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 741 -> 756 s, shuffle 3.85 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 2.35 GB, longest task 14 -> 52 s, peak JVM execution memory of a task 235 -> 201 MB; at 6 GB of input CPU 2514 -> 2174 s, shuffle 23.20 -> 9.96 GB, spill 0.00 -> 0.00 GB, read 7.25 -> 14.07 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 235 -> 268 MB; with hot keys, at 1 GB of input CPU 710 -> 688 s, shuffle 3.64 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 2.40 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -13,6 +13,9 @@ ROWS_PER_TASK = 2**16
 # Positions are cut into as many blocks as there are shuffle partitions, up to this number.
 _MAX_BLOCKS = 8192
 
+# Groups are counted in so many hash buckets per shuffle partition, which keeps an ordinary bucket far from hot.
+_BUCKETS_PER_TASK = 16
+
 # monotonically_increasing_id puts the partition number above a row counter of this many bits.
 _ROW_COUNTER_BITS = 33
 
@@ -41,31 +44,50 @@ def with_serial_number(
     return placed.join(F.broadcast(offsets), "_range").selectExpr(*rows.columns, number)
 
 
-def with_group_number(rows: DataFrame, group: Sequence[str], position: str, name: str) -> DataFrame:
+def in_hot_group(rows: DataFrame, group: Sequence[str]) -> str:
+    """A SQL condition that is true for each group with over half of a shuffle partition's even share of `rows`.
+
+    Only counts per hash bucket are shuffled. So it is also true for the groups that share such a full bucket.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = f"pmod(xxhash64({', '.join(group)}), {_BUCKETS_PER_TASK * tasks})"
+    sizes = dict(rows.groupBy(F.expr(bucket)).count().collect())
+    even_share = sum(sizes.values()) / tasks
+    hot = ", ".join(str(number) for number, size in sorted(sizes.items()) if size > even_share / 2)
+    return f"{bucket} IN ({hot})" if hot else "false"
+
+
+def with_group_number(rows: DataFrame, group: Sequence[str], position: str, name: str, hot: str = "true") -> DataFrame:
     """Number each group's rows from 1 by `position`, an integer that is unique within the group.
 
     Each block of positions is numbered on its own, then shifted by the sizes of earlier blocks.
+    A group that is not `hot`, a condition as from `in_hot_group`, is a single block.
     """
-    blocked = _with_block(rows, position)
+    blocked = _with_block(rows, position, hot)
     block = [*group, "_block"]
     earlier = Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocked.groupBy(*block).count().select(*block, F.sum("count").over(earlier).alias("_offset"))
+    offsets = blocked.where(hot).groupBy(*block).count().select(*block, F.sum("count").over(earlier).alias("_offset"))
     numbered = blocked.withColumn("_number", F.row_number().over(Window.partitionBy(*block).orderBy(position)))
     return numbered.join(offsets.where("_offset > 0"), block, "left").selectExpr(
         *rows.columns, f"coalesce(_offset, 0) + _number AS {name}"
     )
 
 
-def with_previous(rows: DataFrame, group: Sequence[str], position: str, value: str, name: str) -> DataFrame:
+def with_previous(
+    rows: DataFrame, group: Sequence[str], position: str, value: str, name: str, hot: str = "true"
+) -> DataFrame:
     """Add the `value` of the group's row before, by `position`; null on a group's first row.
 
     `position` is an integer expression that is unique within the group; negate it to look ahead.
     Rows find their neighbour inside their block. Only the first row of each block takes a second
-    step, to the last value of the block before.
+    step, to the last value of the block before. Where groups are small, that is most rows. So the
+    groups that are not `hot`, a condition as from `in_hot_group`, take one plain window instead.
     """
+    whole_group = Window.partitionBy(*group).orderBy(F.expr(position))
+    ordinary = rows.where(f"NOT ({hot})").withColumn(name, F.lag(value).over(whole_group))
     inside = Window.partitionBy(*group, "_block").orderBy(F.expr(position))
     whole_block = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    local = _with_block(rows, position).withColumns(
+    local = _with_block(rows.where(hot), position).withColumns(
         {
             name: F.lag(value).over(inside),
             "_number": F.row_number().over(inside),
@@ -74,7 +96,7 @@ def with_previous(rows: DataFrame, group: Sequence[str], position: str, value: s
     )
     handed_over = F.lag("_last").over(Window.partitionBy(*group).orderBy("_block"))
     heads = local.where("_number = 1").withColumn(name, handed_over)
-    return local.where("_number > 1").unionByName(heads).select(*rows.columns, name)
+    return local.where("_number > 1").unionByName(heads).select(*rows.columns, name).unionByName(ordinary)
 
 
 def with_running(
@@ -110,14 +132,18 @@ def with_running(
     return joined.selectExpr(*rows.columns, *continued)
 
 
-def _with_block(rows: DataFrame, position: str) -> DataFrame:
-    """Add `_block`, which rises with `position` and is cut at its quantiles, however sparse the values are."""
+def _with_block(rows: DataFrame, position: str, hot: str = "true") -> DataFrame:
+    """Add `_block`, which rises with `position` and is cut at its quantiles, however sparse the values are.
+
+    Only the `hot` rows count. All others are in block 0.
+    """
     blocks = min(_MAX_BLOCKS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     shares = ", ".join(f"{number / blocks}D" for number in range(blocks))
-    cuts = rows.selectExpr(f"percentile_approx(bigint({position}), array({shares}), {8 * blocks})").first()[0] or [0]
+    quantiles = f"percentile_approx(bigint({position}), array({shares}), {8 * blocks})"
+    cuts = rows.where(hot).selectExpr(quantiles).first()[0] or [0]
     starts = f"array({', '.join(f'{cut}L' for cut in cuts)})"
     blocked = rows.selectExpr("*", "0 AS _block")
     for step in (2**bit for bit in reversed(range((len(cuts) - 1).bit_length()))):
         further = f"if(get({starts}, _block + {step}) <= {position}, _block + {step}, _block)"
         blocked = blocked.withColumn("_block", F.expr(further))
-    return blocked
+    return blocked.withColumn("_block", F.expr(f"if({hot}, _block, 0)"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from closebell.functions.dates import utc_day
 from closebell.operators.cleaning import dated_bars, quality_measures, standardize
-from closebell.operators.ordering import with_group_number, with_previous
+from closebell.operators.ordering import in_hot_group, with_group_number, with_previous
 from closebell.session import materialize
 from closebell.sources.folder import read_table
 from closebell.tables import BAR_KEY, BAR_VALUES, RAW_BARS
@@ -28,7 +28,7 @@ def bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery that differs from the one before it for the same bar, and how many days late it came.
 
     The spread of `days_late` tells whether a refresh fetches enough rows again. One bar may be
-    polled without end, so its deliveries are compared and numbered block by block.
+    polled without end. The deliveries of such a bar are compared and numbered block by block.
     """
     deliveries = dated_bars(read_table(spark, data_dir, RAW_BARS)).select(
         "ingest_seq",
@@ -36,7 +36,8 @@ def bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct(*BAR_VALUES).alias("new"),
         F.datediff(utc_day("landed_at"), "trade_date").alias("days_late"),
     )
-    changed = with_previous(deliveries, BAR_KEY, "ingest_seq", "new", "old").where("old != new")
+    hot = in_hot_group(deliveries, BAR_KEY)
+    changed = with_previous(deliveries, BAR_KEY, "ingest_seq", "new", "old", hot).where("old != new")
     compared = {
         "old_adj_close": F.col("old.adj_close_price"),
         "new_adj_close": F.col("new.adj_close_price"),
@@ -44,7 +45,7 @@ def bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
         "new_volume": F.col("new.volume"),
     }
     revisions = materialize(changed.withColumns(compared).drop("old", "new"))
-    return with_group_number(revisions, BAR_KEY, "ingest_seq", "number").selectExpr(
+    return with_group_number(revisions, BAR_KEY, "ingest_seq", "number", hot).selectExpr(
         "ingest_seq", *BAR_KEY, "int(number) AS revision_no", *compared, "days_late"
     )
 
